@@ -1,0 +1,163 @@
+"""The step that a task runs on one block of rows: growing that block's regression trees.
+
+MLlib runs several Spark jobs for each forest, and importance testing needs tens of thousands of
+forests. So Spark deals the rows into blocks and combines what comes back, while each task grows
+its trees together, level by level, with a few array operations.
+"""
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+# A threshold that no code exceeds. With it, a leaf sends every row to itself.
+_NO_SPLIT = np.iinfo(np.uint8).max
+
+
+@dataclass(frozen=True)
+class TreeShape:
+    """The rows drawn for each tree, its depth, its smallest split node and its bins per column."""
+
+    bag_rows: int
+    depth: int
+    min_split: int
+    bins: int
+
+
+def bin_codes(values: np.ndarray, bins: int) -> np.ndarray:
+    """Order-preserving codes below ``bins``: one per distinct value, or else by quantiles."""
+    edges = np.unique(values)[:-1]
+    if len(edges) >= bins:
+        edges = np.unique(np.quantile(values, np.arange(1, bins) / bins, method="lower"))
+        # If most rows hold the largest value, an edge just below it keeps the others apart.
+        edges[-1] = min(edges[-1], values[values < values.max()].max())
+    return np.searchsorted(edges, values).astype(np.uint8)
+
+
+class Trees:
+    """Trees of a random forest on ``codes`` (columns by rows), each from its own bootstrap draw.
+
+    Each node takes the split that lowers the squared error most among √(columns) random columns.
+    Nodes are numbered across all trees, the roots first; a node's right child follows its left.
+    """
+
+    def __init__(
+        self,
+        codes: np.ndarray,
+        target: np.ndarray,
+        n_trees: int,
+        shape: TreeShape,
+        random: np.random.Generator,
+    ):
+        self.codes, self.target, self.n_trees = codes, target, n_trees
+        n_rows = len(target)
+        bags = random.integers(n_rows, size=(n_trees, min(shape.bag_rows, n_rows)))
+        self.unseen = np.ones((n_trees, n_rows), bool)
+        np.put_along_axis(self.unseen, bags, False, axis=1)
+
+        row, node = bags.ravel(), np.repeat(np.arange(n_trees), bags.shape[1])
+        levels, first = [], 0
+        while len(row):
+            count = np.bincount(node)
+            mean = np.bincount(node, target[row]) / count
+            column = np.zeros(len(count), np.intp)
+            threshold = np.full(len(count), _NO_SPLIT, np.uint8)
+            if len(levels) < shape.depth:
+                residual = target[row] - mean[node]
+                varied = np.bincount(node, np.abs(residual)) > 1e-9 * count * np.abs(mean)
+                trying = varied & (count >= shape.min_split)
+                row, node, residual = _rows_of(trying, row, node, residual)
+                column[trying], threshold[trying] = self._best_splits(
+                    row, node, residual, count[trying], shape.bins, random
+                )
+                node = np.flatnonzero(trying)[node]
+            split = threshold != _NO_SPLIT
+            own = first + np.arange(len(count))
+            first += len(count)
+            left = np.where(split, first + 2 * (np.cumsum(split) - 1), own)
+            levels.append((column, threshold, left, mean))
+            goes_right = codes[column[node], row] > threshold[node]
+            row, node, goes_right = _rows_of(split, row, node, goes_right)
+            node = 2 * node + goes_right
+        self.depth = len(levels) - 1
+        self.column, self.threshold, self.left, self.mean = map(np.concatenate, zip(*levels))
+
+    def predict(self, codes: np.ndarray, voters: np.ndarray | None = None) -> np.ndarray:
+        """Each row's mean prediction over all trees, or over those that ``voters`` marks for it."""
+        n_rows = codes.shape[1]
+        voters = np.ones((self.n_trees, n_rows), bool) if voters is None else voters
+        start_of_column, rows, total = self.column * n_rows, np.arange(n_rows), np.zeros(n_rows)
+        flat = codes.ravel()
+        # A few trees at a time, so that the arrays stay in the processor's cache.
+        for roots in np.array_split(np.arange(self.n_trees), 1 + self.n_trees * n_rows // 2**14):
+            node = roots[:, None]
+            for _ in range(self.depth):
+                code = flat.take(start_of_column.take(node) + rows)
+                node = self.left.take(node) + (code > self.threshold.take(node))
+            total += (self.mean.take(node) * voters[roots]).sum(axis=0)
+        n_voters = voters.sum(axis=0)
+        return np.where(n_voters > 0, total / np.maximum(n_voters, 1), self.target.mean())
+
+    def predict_out_of_bag(self) -> np.ndarray:
+        """Each training row's prediction by the trees that did not draw it."""
+        return self.predict(self.codes, self.unseen)
+
+    def held_out_gain(self, rows_per_tree: int, random: np.random.Generator) -> np.ndarray:
+        """How much of the target's variance each column's splits explain in rows not drawn.
+
+        Each step down a tree moves the prediction; its column is credited with that move times
+        the residual before it. A split on noise gains nothing on average, however many values its
+        column has, which is not true of the gain on the training rows.
+        """
+        n_columns, n_rows = self.codes.shape
+        node = np.repeat(np.arange(self.n_trees), rows_per_tree)
+        row = random.integers(n_rows, size=len(node))
+        unseen = self.unseen[node, row]
+        node, row = node[unseen], row[unseen]
+        target, flat, gain = self.target[row], self.codes.ravel(), np.zeros(n_columns)
+        before = self.mean[node]
+        for _ in range(self.depth):
+            column = self.column.take(node)
+            node = self.left.take(node) + (flat.take(column * n_rows + row) > self.threshold.take(node))
+            after = self.mean.take(node)
+            gain += np.bincount(column, (after - before) * (target - before), n_columns)
+            before = after
+        return gain / max(len(row), 1)
+
+    def _best_splits(
+        self,
+        row: np.ndarray,
+        node: np.ndarray,
+        residual: np.ndarray,
+        count: np.ndarray,
+        bins: int,
+        random: np.random.Generator,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best column and threshold, from histograms of its candidate columns."""
+        (n_columns, n_rows), n_nodes = self.codes.shape, len(count)
+        turn = np.arange(math.isqrt(n_columns))[:, None]
+        picks = (random.integers(n_columns, size=n_nodes) + turn) % n_columns
+        candidates = random.permutation(n_columns)[picks]
+        nodes, flat, cells = np.arange(n_nodes), self.codes.ravel(), node * bins
+        # Multiplying a histogram by this matrix sums it up to each bin.
+        up_to = np.tri(bins).T
+        gains, thresholds = np.empty(picks.shape), np.empty(picks.shape, np.intp)
+        for index, start_of_column in enumerate(candidates * n_rows):
+            cell = cells + flat.take(start_of_column.take(node) + row)
+            n_left = np.bincount(cell, minlength=n_nodes * bins).reshape(-1, bins) @ up_to
+            sum_left = np.bincount(cell, residual, n_nodes * bins).reshape(-1, bins) @ up_to
+            pairs = n_left * (count[:, None] - n_left)
+            pairs[pairs == 0] = np.inf
+            gain = sum_left * sum_left / pairs
+            thresholds[index] = gain.argmax(axis=1)
+            gains[index] = gain[nodes, thresholds[index]]
+        best = gains.argmax(axis=0), nodes
+        return candidates[best], np.where(gains[best] > 0, thresholds[best], _NO_SPLIT)
+
+
+def _rows_of(
+    chosen: np.ndarray, row: np.ndarray, node: np.ndarray, value: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows in the chosen nodes, with those nodes numbered again from 0."""
+    inside = chosen[node]
+    return row[inside], (np.cumsum(chosen) - 1)[node[inside]], value[inside]
