@@ -1,3 +1,8 @@
 """Longitudinal (panel) analytics on Spark: from messy repeated measures to tables and models."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code they run with them, so executors need only NumPy, pandas and Arrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from panelkit.functions.missing import label_missing
-from panelkit.functions.syntax import ColumnOrName, all_quoted, as_column
+from panelkit.functions.syntax import ColumnOrName, all_quoted, array_sql, as_column, literal
 
 
 class TimePoint(NamedTuple):
@@ -32,11 +32,14 @@ def month_start(year: ColumnOrName, month: ColumnOrName) -> Column:
 
 def replace_first(text: ColumnOrName, replacements: Mapping[str, str]) -> Column:
     """``text`` with the first occurrence of each key replaced, one key after the other."""
-    text = as_column(text)
-    for old, new in replacements.items():
-        start = F.instr(text, old)
-        text = F.when(start > 0, F.overlay(text, F.lit(new), start, len(old))).otherwise(text)
-    return text
+
+    def replace(before: Column, pair: Column) -> Column:
+        old, new = pair[0], pair[1]
+        start = F.instr(before, old)
+        return F.when(start > 0, F.overlay(before, new, start, F.length(old))).otherwise(before)
+
+    pairs = array_sql(array_sql(map(literal, pair)) for pair in replacements.items())
+    return F.aggregate(F.expr(pairs), as_column(text), replace)
 
 
 def decode_slot(code: ColumnOrName, slots_per_day: int = 3) -> TimePoint:

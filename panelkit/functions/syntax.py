@@ -4,7 +4,7 @@ Operators that span hundreds of columns write their expressions as SQL text, bec
 ``Column`` call is a separate trip to the JVM.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -58,3 +58,9 @@ def struct_sql(names: Iterable[str], items: Iterable[str]) -> str:
     """SQL for a struct that holds the given SQL expressions under ``names``."""
     fields = (f"{literal(name)}, {item}" for name, item in zip(names, items, strict=True))
     return f"named_struct({', '.join(fields)})"
+
+
+def match_sql(values: Mapping[str, Scalar], qualifier: str = "") -> str:
+    """SQL that tests whether each named column holds its value, null matching null."""
+    tests = (f"{qualifier}{quoted(name)} <=> {literal(value)}" for name, value in values.items())
+    return " AND ".join(tests) or "true"

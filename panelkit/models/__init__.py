@@ -1,8 +1 @@
 """Regression, resampling and random forests as distributed jobs."""
-
-from pyspark import cloudpickle
-
-import panelkit
-
-# Tasks carry the code they run with them, so executors need only NumPy, pandas and Arrow.
-cloudpickle.register_pickle_by_value(panelkit)

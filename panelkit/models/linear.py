@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from panelkit.functions.syntax import all_quoted, as_column
 from panelkit.functions.tails import student_p_value
 from panelkit.operators.joins import attach_summary
+from panelkit.operators.quantiles import QUARTILES, describe
+from panelkit.session import materialise
 
 COEFFICIENT_COLUMNS = ("n_rows", "estimate", "std_error", "statistic", "p_value")
 
@@ -39,6 +41,25 @@ def fit_through_origin(df: DataFrame, y: str, x: str, by: Sequence[str] = ()) ->
     )
 
 
+def origin_fit_diagnostics(df: DataFrame, y: str, x: str) -> DataFrame:
+    """One row to judge :func:`fit_through_origin` by.
+
+    It has ``n_rows``, ``adj_r_squared``, ``f_statistic``, and the residuals' extremes and exact
+    quartiles, which show skew and outliers.
+    """
+    pairs = materialise(_pairs(df, y, x, ()))
+    fit = materialise(fit_through_origin(pairs, "_y", "_x"))
+    residual = F.col("_y") - fit.select("estimate").scalar() * F.col("_x")
+    spread = describe(pairs.select(residual.alias("residual")), [], "residual")
+    figures = [F.col(name).alias(f"residual_{name}") for name in ("min", *QUARTILES, "max")]
+    return fit.withColumn("_spread", spread.select(F.struct(*figures)).scalar()).selectExpr(
+        "n_rows",
+        "1 - try_divide((1 - r_squared) * n_rows, n_rows - 1) AS adj_r_squared",
+        "statistic * statistic AS f_statistic",
+        "_spread.*",
+    )
+
+
 def with_slope_test(sums: DataFrame, n_coefficients: int = 1) -> DataFrame:
     """Add ``sigma``, ``std_error``, ``statistic`` and ``p_value`` to fits given by their sums.
 

@@ -138,21 +138,21 @@ class Trees:
         turn = np.arange(math.isqrt(n_columns))[:, None]
         picks = (random.integers(n_columns, size=n_nodes) + turn) % n_columns
         candidates = random.permutation(n_columns)[picks]
-        nodes, flat, cells = np.arange(n_nodes), self.codes.ravel(), node * bins
+        start_of_column = (candidates * n_rows).take(node, axis=1)
+        cell = self.codes.ravel().take(start_of_column + row) * np.intp(picks.size)
+        cell += turn * n_nodes
+        cell += node
         # Multiplying a histogram by this matrix sums it up to each bin.
-        up_to = np.tri(bins).T
-        gains, thresholds = np.empty(picks.shape), np.empty(picks.shape, np.intp)
-        for index, start_of_column in enumerate(candidates * n_rows):
-            cell = cells + flat.take(start_of_column.take(node) + row)
-            n_left = np.bincount(cell, minlength=n_nodes * bins).reshape(-1, bins) @ up_to
-            sum_left = np.bincount(cell, residual, n_nodes * bins).reshape(-1, bins) @ up_to
-            pairs = n_left * (count[:, None] - n_left)
-            pairs[pairs == 0] = np.inf
-            gain = sum_left * sum_left / pairs
-            thresholds[index] = gain.argmax(axis=1)
-            gains[index] = gain[nodes, thresholds[index]]
-        best = gains.argmax(axis=0), nodes
-        return candidates[best], np.where(gains[best] > 0, thresholds[best], _NO_SPLIT)
+        up_to, size = np.tri(bins, dtype=np.float32), bins * picks.size
+        n_left, sum_left = (
+            up_to @ np.bincount(cell.ravel(), weights, size).reshape(bins, -1).astype(np.float32)
+            for weights in (None, np.tile(residual, len(turn)))
+        )
+        pairs = n_left * (n_left[-1] - n_left)
+        gain = (sum_left**2 * np.sign(pairs) / np.maximum(pairs, 1)).reshape(bins * len(turn), -1)
+        best, nodes = gain.argmax(axis=0), np.arange(n_nodes)
+        threshold, candidate = np.divmod(best, len(turn))
+        return candidates[candidate, nodes], np.where(gain[best, nodes] > 0, threshold, _NO_SPLIT)
 
 
 def _rows_of(

@@ -37,7 +37,7 @@ def running_total(
     """
     sliced = _slice_if_large(df, by, order)
     if sliced is None:
-        group = Window.partitionBy(*all_quoted(by))
+        group = _whole_groups(by)
         so_far = F.sum(amount).over(_up_to_here(group, order))
         return df.withColumns({name: so_far, total_name: F.sum(amount).over(group)})
 
@@ -73,7 +73,7 @@ def fill_down_up(
     """Give each null its group's nearest earlier value, or else the nearest later one."""
     sliced = _slice_if_large(df, by, order)
     if sliced is None:
-        group = Window.partitionBy(*all_quoted(by))
+        group = _whole_groups(by)
         so_far = _up_to_here(group, order)
         # With no earlier value, the nearest later one is simply the group's first.
         whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -159,6 +159,12 @@ def _position_on_one_axis(df: DataFrame, order: Sequence[str]) -> Column:
     return replace_na(position, math.nan)
 
 
+def _whole_groups(by: Sequence[str]) -> WindowSpec:
+    keys = all_quoted(by)
+    # Spark sorts quickly by the first 8 bytes of the first key, which file names tend to share.
+    return Window.partitionBy(F.xxhash64(*keys), *keys) if keys else Window.partitionBy()
+
+
 def _up_to_here(group: WindowSpec, order: Sequence[str]) -> WindowSpec:
     ordered = group.orderBy(*[as_column(name).asc_nulls_last() for name in order])
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
@@ -12,46 +12,38 @@ from panelkit.functions.numbers import percent, percent_text
 from panelkit.functions.syntax import all_quoted, array_sql, literal, quoted
 from panelkit.operators.columns import columns_except, columns_of_type
 from panelkit.operators.quantiles import QUARTILES, describe_counts
-from panelkit.operators.reshape import label_table
+from panelkit.operators.reshape import bind_rows, label_table
 from panelkit.session import materialise
 
 LABEL = "column_label"
-
-
-def per_column(
-    df: DataFrame,
-    columns: Sequence[str],
-    aggregates: Mapping[str, Sequence[str]],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """One row per group and column: ``column_label``, ``column_no``, ``n_rows`` and aggregates.
-
-    ``aggregates`` maps each output name to one SQL aggregate for each of ``columns``.
-    """
-    arrays = {LABEL: [literal(name) for name in columns], **aggregates}
-    totals = df.groupBy(*all_quoted(by)).agg(
-        F.count("*").alias("n_rows"),
-        *[F.expr(array_sql(items)).alias(name) for name, items in arrays.items()],
-    )
-    return totals.select(
-        *all_quoted(by), "n_rows", F.posexplode(F.arrays_zip(*arrays)).alias("_index", "_column")
-    ).selectExpr(*all_quoted(by), "_column.*", "_index + 1 AS column_no", "n_rows")
+MISSING_COUNTS = ("n_rows", "n_null", "n_null_or_zero")
 
 
 def count_missing(
     df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`per_column` with ``n_null`` and ``n_null_or_zero``.
+    """Per group and column: ``column_no`` from 1, ``n_rows``, ``n_null`` and ``n_null_or_zero``.
 
     A zero is the number 0 or the text '0': in data entered by hand it often means "nothing".
     """
     columns = columns_except(df, by) if columns is None else columns
-    schema = df.schema
-    counts = {
-        "n_null": [f"count(1) - count({quoted(name)})" for name in columns],
-        "n_null_or_zero": [f"count(1) - {_count_nonzero(schema[name])}" for name in columns],
-    }
-    return per_column(df, columns, counts, by)
+    schema, keys = df.schema, all_quoted(by)
+    nonzero = array_sql([_is_nonzero(schema[name]) for name in columns] or ["true"])
+    cells = df.selectExpr(*keys, f"posexplode({nonzero}) AS (_index, _nonzero)", "1 AS _row")
+    if not by:
+        # Even an empty table lists its columns.
+        listed = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) _index")
+        cells = bind_rows([cells, listed])
+    return (
+        cells.groupBy(*keys, "_index")
+        .agg(
+            F.expr("count(_row) AS n_rows"),
+            F.expr("count(_row) - count(_nonzero) AS n_null"),
+            F.expr("count(_row) - count_if(_nonzero) AS n_null_or_zero"),
+        )
+        .where(F.col("_index") < len(columns))
+        .selectExpr(*keys, _label_of_index(columns), "_index + 1 AS column_no", *MISSING_COUNTS)
+    )
 
 
 def profile_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -79,12 +71,11 @@ def rank_columns(profile: DataFrame, count: str) -> DataFrame:
 
 def column_value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often (``n``) each ``value``, null included, occurs in each of ``columns``."""
-    labels = array_sql(map(literal, columns))
     return (
         df.selectExpr(f"posexplode({array_sql(all_quoted(columns))}) AS (_index, value)")
         .groupBy("_index", "value")
         .count()
-        .selectExpr(f"string({labels}[_index]) AS {LABEL}", "value", "count AS n")
+        .selectExpr(_label_of_index(columns), "value", "count AS n")
     )
 
 
@@ -143,25 +134,29 @@ def profile_extended(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     ).withColumn("info_weight", (100 - F.col("pct_null_or_zero")) * F.col("sd"))
 
 
-def _count_nonzero(field: StructField) -> str:
+def _is_nonzero(field: StructField) -> str:
+    """SQL that is null for a null cell and false for a zero."""
     name = quoted(field.name)
     match field.dataType:
         case NumericType():
-            return f"count(IF({name} = 0, NULL, {name}))"
+            return f"{name} <> 0"
         case StringType():
-            return f"count(IF({name} = '0', NULL, {name}))"
-    return f"count({name})"
+            return f"{name} <> '0'"
+    return f"nvl2({name}, true, NULL)"
+
+
+def _label_of_index(columns: Sequence[str]) -> str:
+    return f"string({array_sql(map(literal, columns))}[_index]) AS {LABEL}"
 
 
 def _counts_of_every_column(df: DataFrame, columns: Sequence[str] | None) -> DataFrame:
     """Value counts in which each column appears even if the table is empty."""
     columns = columns_of_type(df) if columns is None else columns
     placeholders = label_table(df.sparkSession, LABEL, columns).withColumn("n", F.lit(0))
-    counts = column_value_counts(df, columns)
-    return materialise(counts.unionByName(placeholders, allowMissingColumns=True))
+    return materialise(bind_rows([column_value_counts(df, columns), placeholders]))
 
 
-def _mean_and_sd() -> list:
+def _mean_and_sd() -> list[Column]:
     """Aggregates over value counts that carry their column's totals.
 
     Squaring deviations from the known mean avoids the cancellation of the one-pass formula.

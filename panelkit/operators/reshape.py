@@ -13,6 +13,7 @@ from panelkit.functions.syntax import (
     array_sql,
     as_column,
     literal,
+    match_sql,
     quoted,
     struct_sql,
 )
@@ -105,7 +106,7 @@ def pivot_wider(
             name = f"{value}_{label}" if len(values) > 1 else label
             cell = CELL_RULES[on_duplicate].format(
                 value=quoted(value),
-                rows=filter_clause(dict(zip(keys, level, strict=True))),
+                rows=f"FILTER (WHERE {match_sql(dict(zip(keys, level, strict=True)))})",
                 order=order and quoted(order),
                 complaint=literal(f"Several rows fall into one cell of {name}"),
             )
@@ -115,12 +116,6 @@ def pivot_wider(
     return df.groupBy(*all_quoted(ids)).agg(*cells)
 
 
-def filter_clause(where: Mapping[str, Scalar]) -> str:
-    """SQL that limits an aggregate to the rows with the given values."""
-    tests = [f"{quoted(name)} <=> {literal(value)}" for name, value in where.items()]
-    return f"FILTER (WHERE {' AND '.join(tests)})" if tests else ""
-
-
 def duplicate_cells(df: DataFrame, cell: Sequence[str], value: str) -> DataFrame:
     """The cells that several rows would fill, with ``n_rows``, ``n_values``, ``max`` and ``sum``.
 

@@ -5,16 +5,18 @@
 Over no rows at all, every statistic is null.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.syntax import Scalar, all_quoted, as_column, literal, quoted
+from panelkit.functions.syntax import Scalar, all_quoted, array_sql, match_sql, quoted, struct_sql
 from panelkit.operators.joins import natural_join
 from panelkit.operators.quantiles import MEDIAN, describe
-from panelkit.operators.reshape import filter_clause, pivot_longer, pivot_wider
+from panelkit.operators.reshape import pivot_longer, pivot_wider
 from panelkit.operators.sizes import (
     broadcast_if_small,
     group_sizes,
@@ -22,31 +24,50 @@ from panelkit.operators.sizes import (
     positions_bound_groups,
 )
 
-FIVE_STATISTICS = ("min", "median", "max", "sum", "range")
 
-# Each statistic as SQL over a column {x} and a clause {rows} that chooses the rows.
-_ALL_KNOWN = "count({x}) {rows} = count(1) {rows}"
-_SORTED = "sort_array(collect_list({x}) {rows})"
+class Formula(NamedTuple):
+    """A statistic as SQL, in two forms.
+
+    ``of_arrays`` reads a small group's ``cells`` of some {type} and its sorted ``known`` values.
+    ``aggregate`` reads the column {x} in the {rows} of a large group; the median has none.
+    """
+
+    of_arrays: str
+    aggregate: str | None
+
+    def strict(self) -> "Formula":
+        """The same, but null if any value is."""
+        return Formula(
+            f"IF(size(known) = size(cells), {self.of_arrays}, NULL)",
+            f"IF(count({{x}}) {{rows}} = count(1) {{rows}}, {self.aggregate}, NULL)",
+        )
+
+
+_MIN = Formula("get(known, 0)", "min({x}) {rows}")
+_MAX = Formula("get(known, size(known) - 1)", "max({x}) {rows}")
 STATISTICS = {
-    "min": "min({x}) {rows}",
-    "max": "max({x}) {rows}",
-    "sum": "sum(coalesce({x}, 0)) {rows}",
-    "median": (
-        "(double(get(" + _SORTED + ", int((count({x}) {rows} - 1) div 2)))"
-        " + get(" + _SORTED + ", int(count({x}) {rows} div 2))) / 2"
+    "min": _MIN,
+    "max": _MAX,
+    "strict_min": _MIN.strict(),
+    "strict_max": _MAX.strict(),
+    "range": Formula(*(f"{high} + 0L - {low}" for high, low in zip(_MAX, _MIN))).strict(),
+    "median": Formula(
+        "(double(get(known, (size(known) - 1) div 2)) + get(known, size(known) div 2)) / 2", None
+    ),
+    "sum": Formula(
+        "IF(size(cells) = 0, NULL, reduce(known, CAST(0 AS {type}) + 0L, (a, b) -> a + b))",
+        "sum(nvl({x}, 0)) {rows}",
     ),
-    "range": "IF(" + _ALL_KNOWN + ", max({x}) {rows} + 0L - min({x}) {rows}, NULL)",
-    "strict_min": "IF(" + _ALL_KNOWN + ", min({x}) {rows}, NULL)",
-    "strict_max": "IF(" + _ALL_KNOWN + ", max({x}) {rows}, NULL)",
 }
+FIVE_STATISTICS = ("min", "median", "max", "sum", "range")
 
 
 @dataclass(frozen=True)
 class Feature:
     """An output column: a statistic of ``column`` over the group's rows that match ``where``.
 
-    ``statistic`` is a key of ``STATISTICS``, or a function that makes an aggregate of a column;
-    such a function sees null in the rows that do not match.
+    ``statistic`` is a key of ``STATISTICS``, or "value" if only one row can match, or a function
+    that makes an aggregate of a column. Such a function sees null in the rows that do not match.
     """
 
     name: str
@@ -56,15 +77,14 @@ class Feature:
 
     def source(self) -> Column:
         """The value that a row contributes."""
-        tests = [f"{quoted(name)} <=> {literal(value)}" for name, value in self.where.items()]
-        return F.expr(f"IF({' AND '.join(tests) or 'true'}, {quoted(self.column)}, NULL)")
+        return F.expr(f"IF({match_sql(self.where)}, {quoted(self.column)}, NULL)")
 
     def aggregate(self) -> Column:
-        """The named aggregate. That of a median holds the group's values in memory."""
+        """The feature as a named aggregate."""
         if callable(self.statistic):
             return self.statistic(self.source()).alias(self.name)
-        template = STATISTICS[self.statistic]
-        sql = template.format(x=quoted(self.column), rows=filter_clause(self.where))
+        template = (_MAX if self.statistic == "value" else STATISTICS[self.statistic]).aggregate
+        sql = template.format(x=quoted(self.column), rows=f"FILTER (WHERE {match_sql(self.where)})")
         return F.expr(f"{sql} AS {quoted(self.name)}")
 
 
@@ -84,46 +104,85 @@ def statistics_of(
 
 def value_at(column: str, where: Mapping[str, Scalar], suffix: str) -> Feature:
     """The feature ``{column}{suffix}``: the value in the one row that matches ``where``."""
-    return Feature(f"{column}{suffix}", "max", column, where)
+    return Feature(f"{column}{suffix}", "value", column, where)
 
 
 def summarise(
     df: DataFrame, by: Sequence[str], features: Sequence[Feature], positions: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group with the given features; medians are exact.
+    """One row per group with features of its integer or floating columns; medians are exact.
 
-    Small groups are summarised in place. Groups too large for one task are aggregated in parallel
-    and get their medians from value counts. Naming the ``positions`` that tell a group's rows
-    apart, such as day and slot, usually saves the pass that looks for large groups.
+    A small group's rows are gathered into one array. Groups too large for that are aggregated in
+    parallel and get their medians from value counts. Naming the ``positions`` that tell a group's
+    rows apart, such as day and slot, usually saves the pass that looks for large groups.
     """
-    keys = all_quoted(by)
-
-    def in_place(rows: DataFrame) -> DataFrame:
-        # A small group's rows are lighter to shuffle than partial results for so many features.
-        grouped = rows.repartition(*keys).groupBy(*keys)
-        return grouped.agg(*[feature.aggregate() for feature in features])
-
     if positions_bound_groups(df, positions):
-        return in_place(df)
+        return _of_small_groups(df, by, features)
+    if not by:
+        return _of_large_groups(df.withColumn("_all", F.lit(0)), ["_all"], features).drop("_all")
     large = broadcast_if_small(group_sizes(df, by).where(F.col("_size") > max_group_rows(df)))
     if large.isEmpty():
-        return in_place(df)
-    spread = _summarise_in_parallel(natural_join(df, large, "semi", by), by, features)
-    return in_place(natural_join(df, large, "anti", by)).unionByName(spread)
+        return _of_small_groups(df, by, features)
+    return _of_small_groups(natural_join(df, large, "anti", by), by, features).unionByName(
+        _of_large_groups(natural_join(df, large, "semi", by), by, features)
+    )
 
 
-def _summarise_in_parallel(
-    df: DataFrame, by: Sequence[str], features: Sequence[Feature]
-) -> DataFrame:
+def _of_small_groups(df: DataFrame, by: Sequence[str], features: Sequence[Feature]) -> DataFrame:
+    """Gather each group's rows once, then run one short formula over all its lists of cells.
+
+    With hundreds of features, this is several times as fast as an aggregate for each.
+    """
+    schema = df.schema
+    subsets: dict[str, str] = {}
+    lists_by_type: dict[str, list[str]] = defaultdict(list)
+    results = []
+    for feature in features:
+        if callable(feature.statistic):
+            results.append(quoted(feature.name))
+            continue
+        matching = f"filter(_rows, row -> {match_sql(feature.where, 'row.')})"
+        subset = subsets.setdefault(matching, f"_subset_{len(subsets)}")
+        if feature.statistic == "value":
+            result = f"get({subset}, 0).{quoted(feature.column)}"
+        else:
+            cells, kind = f"{subset}.{quoted(feature.column)}", schema[feature.column].dataType
+            lists = lists_by_type[kind.typeName()]
+            if cells not in lists:
+                lists.append(cells)
+            result = f"get(_of_{kind.typeName()}, {lists.index(cells)}).{feature.statistic}"
+        results.append(f"{result} AS {quoted(feature.name)}")
+
+    used = [name for name in STATISTICS if any(f.statistic == name for f in features)]
+    formulas = struct_sql(used, [STATISTICS[name].of_arrays for name in used])
+    described = [
+        f"zip_with({array_sql(lists)},"
+        f" transform({array_sql(lists)}, cells -> sort_array(array_compact(cells))),"
+        f" (cells, known) -> {formulas.format(type=kind)}) AS _of_{kind}"
+        for kind, lists in lists_by_type.items()
+    ]
+    fields = dict.fromkeys(name for f in features for name in (f.column, *f.where))
+    gathered = df.groupBy(*all_quoted(by)).agg(
+        F.collect_list(F.struct(*all_quoted(fields))).alias("_rows"),
+        *[feature.aggregate() for feature in features if callable(feature.statistic)],
+    )
+    return (
+        gathered.selectExpr("*", *[f"{rows} AS {name}" for rows, name in subsets.items()])
+        .selectExpr("*", *described)
+        .selectExpr(*all_quoted(by), *results)
+    )
+
+
+def _of_large_groups(df: DataFrame, by: Sequence[str], features: Sequence[Feature]) -> DataFrame:
     keys = all_quoted(by)
     medians = [feature for feature in features if feature.statistic == "median"]
     others = [feature.aggregate() for feature in features if feature.statistic != "median"]
     summary = df.groupBy(*keys).agg(*others) if others else df.select(*keys).distinct()
-    if not medians:
-        return summary
-    sources = df.select(*keys, *[feature.source().alias(feature.name) for feature in medians])
-    cells = pivot_longer(sources, by, names_to="_feature", values_to="_value")
-    described = describe(cells.where("_value IS NOT NULL"), [*by, "_feature"], "_value", MEDIAN)
-    names = [feature.name for feature in medians]
-    wide = pivot_wider(described, by, ["_feature"], ["median"], names, on_duplicate="max")
-    return natural_join(summary, wide, "left", by)
+    if medians:
+        sources = df.select(*keys, *[feature.source().alias(feature.name) for feature in medians])
+        cells = pivot_longer(sources, by, names_to="_feature", values_to="_value")
+        middles = describe(cells.where("_value IS NOT NULL"), [*by, "_feature"], "_value", MEDIAN)
+        names = [feature.name for feature in medians]
+        wide = pivot_wider(middles, by, ["_feature"], ["median"], names, on_duplicate="max")
+        summary = natural_join(summary, wide, "left", by)
+    return summary.selectExpr(*keys, *all_quoted(feature.name for feature in features))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.models.bootstrap import fit_replicates, percentile_interval
-from panelkit.models.linear import COEFFICIENT_COLUMNS, fit_through_origin
+from panelkit.models.linear import COEFFICIENT_COLUMNS, fit_through_origin, origin_fit_diagnostics
 from panelkit.operators.quantiles import approximate_quantiles
 from panelkit.plans.brewing import jobs, materials
 from panelkit.plans.brewing.materials import MALT, MONTH_KEY, SUGAR
@@ -48,6 +48,11 @@ def origin_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_through_origin(monthly_wide(spark, data_dir), SUGAR, MALT)
 
 
+def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjusted R², F statistic and residual quartiles of the fit through the origin."""
+    return origin_fit_diagnostics(monthly_wide(spark, data_dir), SUGAR, MALT)
+
+
 def brewery_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sugar on malt through the origin, for each brewery on its own."""
     fits = fit_through_origin(monthly_wide(spark, data_dir), SUGAR, MALT, by=["brewery_id"])

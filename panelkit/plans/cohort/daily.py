@@ -10,8 +10,8 @@ from panelkit.operators.columns import cast_columns
 from panelkit.operators.impute import min_max_scale
 from panelkit.operators.joins import merge_panels
 from panelkit.operators.ordered import fill_down_up
-from panelkit.operators.profile import LABEL, per_column
 from panelkit.operators.ranking import top_fraction
+from panelkit.operators.reshape import bind_rows, label_table, pivot_longer
 from panelkit.operators.summaries import statistics_of, summarise, value_at
 from panelkit.plans.cohort.tables import (
     CASE,
@@ -85,18 +85,17 @@ def once_daily(
 
 def drug_use(drugs: DataFrame) -> DataFrame:
     """For each painkiller: all rows, those on which it was given, and the cases that got it."""
-    per_case = (
-        drugs.distinct()
-        .groupBy(CASE)
-        .agg(F.count("*").alias("days"), *[count_nonzero(drug).alias(drug) for drug in DRUGS])
+    doses = pivot_longer(drugs.distinct(), [CASE], DRUGS, "drug", "dose")
+    # The labels keep a row for each painkiller even if the table is empty.
+    return (
+        bind_rows([doses, label_table(drugs.sparkSession, "drug", DRUGS)])
+        .groupBy("drug")
+        .agg(
+            F.count(CASE).alias("n_rows"),
+            count_nonzero("dose").alias("n_nonzero"),
+            F.count_distinct(F.when(F.col("dose") != 0, F.col(CASE))).alias("n_cases"),
+        )
     )
-    totals = {
-        "n_days": ["coalesce(sum(days), 0)"] * len(DRUGS),
-        "n_nonzero": [f"coalesce(sum({drug}), 0)" for drug in DRUGS],
-        "n_cases": [f"count_if({drug} > 0)" for drug in DRUGS],
-    }
-    use = per_column(per_case, DRUGS, totals)
-    return use.selectExpr(f"{LABEL} AS drug", "n_days AS n_rows", "n_nonzero", "n_cases")
 
 
 def scaled_fluids(fluids: DataFrame) -> DataFrame:

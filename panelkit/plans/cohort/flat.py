@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.missing import replace_na
 from panelkit.functions.numbers import binarise, percent
-from panelkit.functions.syntax import all_quoted
 from panelkit.operators.columns import add_affix, cast_columns, columns_except, order_columns
 from panelkit.operators.filters import drop_incomplete
 from panelkit.operators.flatten import flatten_days, flatten_days_and_slots
 from panelkit.operators.impute import impute_mean
 from panelkit.operators.joins import merge_panels
 from panelkit.operators.ordered import fill_down_up
-from panelkit.operators.profile import LABEL, per_column
+from panelkit.operators.profile import LABEL, count_missing
 from panelkit.operators.prune import empty_share_below, prune_columns, split_and_prune
 from panelkit.operators.reshape import bind_rows, pivot_longer
 from panelkit.plans.cohort.daily import exposure_flags
@@ -114,15 +113,13 @@ def remaining_gaps(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     """Per pain scale and feature, the cases that still lack it, and those that lack nothing."""
     gaps = []
     for scale, table in tables.items():
-        features = feature_names(table)
-        nulls = {"n_null": [f"count_if({name} IS NULL)" for name in all_quoted(features)]}
         complete = drop_incomplete(table).agg(F.count("*")).scalar()
         gaps.append(
-            per_column(table, features, nulls).select(
+            count_missing(table, feature_names(table)).select(
                 F.lit(scale).alias(SCALE),
-                F.col(LABEL).cast("string").alias("feature"),
+                F.col(LABEL).alias("feature"),
                 F.col("n_rows").alias("n_cases"),
-                F.col("n_null").cast("bigint"),
+                "n_null",
                 complete.alias("n_complete"),
             )
         )

@@ -46,6 +46,18 @@ def write_flat_imputed(spark: SparkSession, cohort_dir: str, output: str) -> Rel
     return save_tables(spark, flat_imputed_tables(read_cohort(spark, cohort_dir)), output)
 
 
+def write_forest_imputed(
+    spark: SparkSession, cohort_dir: str, output: str, **forest: int
+) -> Release:
+    """Write the ``cases`` and the ``fluids`` with their gaps filled by chained random forests."""
+    cases, fluids = (read_cohort_table(spark, cohort_dir, name) for name in ("cases", "fluids"))
+    tables = {
+        "cases": learning.imputed_cases(cases, **forest),
+        "fluids": learning.imputed_fluids(fluids, cases, **forest),
+    }
+    return save_tables(spark, tables, output)
+
+
 def write_importance(
     spark: SparkSession, cohort_dir: str, output: str, scale: str = "KUSS", **test: int
 ) -> Release:

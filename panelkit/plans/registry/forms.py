@@ -2,9 +2,9 @@
 
 from collections.abc import Iterable
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelkit.functions.keys import composite_key
 from panelkit.functions.numbers import parse_double, to_int
@@ -18,13 +18,6 @@ from panelkit.plans.registry.export import ANALYSED_COLUMNS, ATTRIBUTES, NUMBERS
 EMPTY_ATTRIBUTE_SHARE = Fraction(125, 158)
 
 
-class CaseAttributes(NamedTuple):
-    """The attributes worth keeping, and for all of them how often they are null or 0."""
-
-    table: DataFrame
-    emptiness: DataFrame
-
-
 def with_case_id(export: DataFrame) -> DataFrame:
     """Put ``id`` in front: the child's pseudonym and the day of the operation."""
     return export.select(composite_key(["pseudonym", "datum"]).alias("id"), "*")
@@ -45,11 +38,22 @@ def current_forms(export: DataFrame, columns: Iterable[str] = ANALYSED_COLUMNS)
     return with_numbers(latest).withColumn("weight", to_int("gewicht"))
 
 
-def case_attributes(forms: DataFrame) -> CaseAttributes:
+def case_attributes(forms: DataFrame) -> DataFrame:
     """The cases' attributes as integers under readable names, without the mostly empty ones."""
-    attributes = rename(cast_columns(forms.select("id", *ATTRIBUTES), ATTRIBUTES, "int"), ATTRIBUTES)
-    emptiness = rank_columns(count_missing(attributes, [*ATTRIBUTES.values()]), "n_null_or_zero")
-    return CaseAttributes(
-        table=prune_columns(attributes, empty_share_below(EMPTY_ATTRIBUTE_SHARE), always=["id"]),
-        emptiness=emptiness.selectExpr(f"{LABEL} AS attribute", "n_null_or_zero", "place"),
+    keep_if = empty_share_below(EMPTY_ATTRIBUTE_SHARE)
+    return prune_columns(_all_attributes(forms), keep_if, always=["id"])
+
+
+def attribute_emptiness(forms: DataFrame) -> DataFrame:
+    """In how many cases each attribute is null or 0, the emptiest first, and if it is kept."""
+    counts = count_missing(_all_attributes(forms).drop("id"))
+    return rank_columns(counts, "n_null_or_zero").select(
+        F.col(LABEL).alias("attribute"),
+        "n_null_or_zero",
+        "place",
+        empty_share_below(EMPTY_ATTRIBUTE_SHARE).alias("kept"),
     )
+
+
+def _all_attributes(forms: DataFrame) -> DataFrame:
+    return rename(cast_columns(forms.select("id", *ATTRIBUTES), ATTRIBUTES, "int"), ATTRIBUTES)

@@ -6,44 +6,43 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.syntax import all_quoted
-from panelkit.operators.columns import columns_except, rename
-from panelkit.operators.profile import LABEL, per_column
-from panelkit.operators.reshape import bind_rows, bind_tagged
+from panelkit.functions.aggregates import sum_or_zero
+from panelkit.operators.columns import rename
+from panelkit.operators.reshape import bind_rows, bind_tagged, pivot_longer
 from panelkit.plans.cohort import daily
 from panelkit.plans.cohort import jobs as cohort_jobs
 from panelkit.plans.cohort.tables import CASE, SCORES, Cohort
 from panelkit.plans.registry import panels
 from panelkit.plans.registry.export import read_export
-from panelkit.plans.registry.forms import case_attributes, current_forms
+from panelkit.plans.registry.forms import attribute_emptiness, case_attributes, current_forms
 from panelkit.session import materialise, side_by_side
 from panelkit.sources.files import SharedPath
-from panelkit.sources.releases import Release, run_stage
+from panelkit.sources.releases import Release, Tables, run_stage
 
 SCORE_TABLES = ("scores_kuss", "scores_faces")
 LONG_TABLES = ("cases", "doses", "drugs", "fluids", *SCORE_TABLES, "flags")
 
 
-def long_tables(export: DataFrame) -> dict[str, DataFrame]:
+def attribute_tables(forms: DataFrame) -> Tables:
+    """The ``cases`` with the attributes worth keeping, and the report on which that rests."""
+    return {
+        "cases": lambda: case_attributes(forms),
+        "attribute_emptiness": lambda: attribute_emptiness(forms),
+    }
+
+
+def long_tables(export: DataFrame) -> Tables:
     """The ``LONG_TABLES``, the ids of each pain scale, and how empty each attribute is."""
     forms = materialise(current_forms(export))
-    attributes, scores, doses, drugs, fluids = side_by_side(
-        export.sparkSession,
-        lambda: case_attributes(forms),
-        lambda: panels.scores_per_scale(panels.score_panel(forms)),
-        lambda: panels.dose_panel(forms),
-        lambda: panels.daily_drugs(forms),
-        lambda: panels.daily_fluids(forms),
-    )
+    drugs, fluids = panels.daily_drugs(forms), panels.daily_fluids(forms)
     tables = {
-        "cases": attributes.table,
-        "attribute_emptiness": attributes.emptiness,
-        "doses": doses,
+        **attribute_tables(forms),
+        "doses": panels.dose_panel(forms),
         "drugs": drugs,
         "fluids": fluids,
         "flags": daily.exposure_flags(drugs, fluids, case="id"),
     }
-    for scale, panel in scores.items():
+    for scale, panel in panels.scores_per_scale(panels.score_panel(forms)).items():
         tables[f"scores_{scale.lower()}"] = panel
         # Every case has exactly one row for its first slot.
         tables[f"ids_{scale.lower()}"] = panel.where("day_no = 0 AND slot = 0").select("id")
@@ -58,24 +57,19 @@ def import_export(spark: SparkSession, export_path: str, output: str) -> Release
 
 def describe_import(saved: Mapping[str, DataFrame]) -> DataFrame:
     """Control totals: for each value column of the long tables, its rows, values and sum."""
-    described = {}
-    for name in LONG_TABLES:
-        table = saved[name]
-        values = columns_except(table, panels.PANEL_KEYS)
-        totals = {
-            "n_filled": [f"count({value})" for value in all_quoted(values)],
-            "total": [f"coalesce(sum(double({value})), 0)" for value in all_quoted(values)],
-        }
-        described[name] = per_column(table, values, totals)
+    cells = {
+        name: pivot_longer(
+            saved[name].drop(*panels.PANEL_KEYS), [], names_to="value_column", value_type="double"
+        )
+        for name in LONG_TABLES
+    }
     return (
-        bind_tagged(described, "saved_table")
-        .where("n_rows > 0")
-        .selectExpr(
-            "saved_table",
-            f"string({LABEL}) AS value_column",
-            "n_rows",
-            "bigint(n_filled) AS n_filled",
-            "double(total) AS total",
+        bind_tagged(cells, "saved_table")
+        .groupBy("saved_table", "value_column")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count("value").alias("n_filled"),
+            sum_or_zero("value").alias("total"),
         )
     )
 

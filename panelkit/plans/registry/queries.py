@@ -17,6 +17,7 @@ from panelkit.plans.registry.export import (
     slot_columns,
 )
 from panelkit.session import materialise, scratch_folder
+from panelkit.sources.releases import save_tables
 from panelkit.sources.tables import read_table, table_path
 
 EXPORT_TABLE = "survey_wide"
@@ -48,10 +49,15 @@ def current_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_attribute_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attributes worth keeping, one row per case and attribute."""
+    """Write the attributes worth keeping with their report, and give the table's cells."""
     current = materialise(forms.current_forms(export(spark, data_dir), ATTRIBUTES))
-    table = forms.case_attributes(current).table
-    return pivot_longer(table, ["id"], None, "attribute", "attribute_value", value_type="int")
+    saved = save_tables(spark, jobs.attribute_tables(current), scratch_folder(spark, "attributes"))
+    return pivot_longer(saved["cases"], ["id"], None, "attribute", "attribute_value", "int")
+
+
+def attribute_emptiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many cases each attribute is null or 0, and whether it is kept."""
+    return forms.attribute_emptiness(forms.current_forms(export(spark, data_dir), ATTRIBUTES))
 
 
 def dose_panel(spark: SparkSession, data_dir: str) -> DataFrame:

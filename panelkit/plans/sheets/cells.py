@@ -75,13 +75,14 @@ def bad_cells(rows: DataFrame) -> DataFrame:
 def _reading(name: str) -> str:
     """SQL for a measure cell's integer: 0 if blank, a number's whole part, and otherwise null."""
     cell = quoted(name)
-    # The first four branches settle nearly all cells without the regular expression.
+    general = (
+        f"CASE WHEN text = '' THEN 0 WHEN text RLIKE {literal(NUMBER_PATTERN)}"
+        " THEN try_cast(substring_index(text, '.', 1) AS int) END"
+    )
+    # Four comparisons settle nearly all cells. The lambda for the rest keeps Spark from fusing
+    # all 23 readings into one method, too long for the JVM to compile and four times as slow.
     return (
-        f"CASE WHEN {cell} IS NULL THEN 0"
-        f" WHEN {cell} = {literal(NOT_AVAILABLE)} THEN NULL"
-        f" WHEN {cell} = '0' THEN 0"
-        f" WHEN {cell} = '1' THEN 1"
-        f" WHEN trim({cell}) = '' THEN 0"
-        f" WHEN {cell} RLIKE {literal(NUMBER_PATTERN)}"
-        f" THEN try_cast(substring_index({cell}, '.', 1) AS int) END"
+        f"CASE WHEN {cell} IS NULL THEN 0 WHEN {cell} = {literal(NOT_AVAILABLE)} THEN NULL"
+        f" WHEN {cell} = '0' THEN 0 WHEN {cell} = '1' THEN 1"
+        f" ELSE get(transform(array(trim({cell})), text -> {general}), 0) END"
     )

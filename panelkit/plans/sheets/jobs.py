@@ -68,24 +68,23 @@ def quarantine_bad_cells(rows: DataFrame, output: str) -> Release:
     return save_tables(rows.sparkSession, {"bad_cells": bad_cells(rows)}, output)
 
 
-def import_uploads(delivered: DataFrame, output: str) -> Release:
-    """Write each file's newest valid version as ``sheet_rows``, and the ``invalid_uploads``."""
-    current = uploads.current_uploads(delivered)
-    tables = {
-        "sheet_rows": uploads.upload_rows(current, keep=uploads.VERSION),
-        "invalid_uploads": uploads.invalid_uploads(delivered),
-    }
-    return save_tables(delivered.sparkSession, tables, output)
+def accept_uploads(delivered: DataFrame, output: str) -> DataFrame:
+    """The rows of each file's newest valid upload; invalid uploads go to ``output/invalid``."""
+    set_aside = uploads.set_aside_store(delivered.sparkSession, output)
+    set_aside.merge(uploads.invalid_uploads(delivered))
+    return uploads.upload_rows(uploads.current_uploads(delivered))
 
 
-def upsert_uploads(delivered: DataFrame, output: str, stored: DataFrame | None = None) -> UpsertTable:
+def upsert_uploads(
+    delivered: DataFrame, output: str, stored: DataFrame | None = None
+) -> UpsertTable:
     """Merge uploads into the table ``output/sheets``; invalid ones go to ``output/invalid``.
 
     ``stored`` are the sheet rows to start from. They are read only if the table is still empty.
     """
     spark = delivered.sparkSession
     store = uploads.sheet_store(spark, f"{output}/sheets")
-    set_aside = uploads.set_aside_store(spark, f"{output}/invalid")
+    set_aside = uploads.set_aside_store(spark, output)
 
     def load_if_new() -> None:
         if stored is not None and not store.exists():

@@ -22,9 +22,13 @@ def delivered_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the uploads and give the rows of each file's newest valid version."""
-    saved = jobs.import_uploads(delivered_uploads(spark, data_dir), scratch_folder(spark, "sheets"))
-    return saved["sheet_rows"].drop("saved_at")
+    """Set the invalid uploads aside and give the rows of each file's newest valid version."""
+    return jobs.accept_uploads(delivered_uploads(spark, data_dir), scratch_folder(spark, "uploads"))
+
+
+def invalid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploads that cannot be read, and why."""
+    return uploads.invalid_uploads(delivered_uploads(spark, data_dir))
 
 
 def upserted_rows(spark: SparkSession, data_dir: str) -> DataFrame:

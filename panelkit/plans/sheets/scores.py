@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.keys import decode_slot, replace_first
 from panelkit.functions.numbers import cap
 from panelkit.functions.rowwise import composite_score, reconcile_total, row_sum
+from panelkit.functions.syntax import array_sql
 from panelkit.operators.columns import across, columns_except
 from panelkit.operators.filters import exclude_where
 from panelkit.operators.impute import fill_partial, null_when
@@ -22,6 +23,9 @@ from panelkit.plans.sheets.cells import (
     is_identified,
 )
 
+TIME_COLUMNS = ("day_no", "slot", "time_axis")
+SUM_COLUMNS = ("ppmd", "kuss_sum", "weighted_score")
+
 # A time code is 'D', the day and the slot; 'postOP' is the recovery room, slot 1 of day 0.
 TIME_CODE_SPELLINGS = {"D": "", "postOP": "01"}
 
@@ -43,21 +47,23 @@ def scored_slots(typed: DataFrame) -> DataFrame:
     """
     has_entry = row_sum(MEASURES, nulls="zero") > 0
     rows = null_when(typed.withColumn("_entered", has_entry), IDENTIFIERS, ~F.col("_entered"))
-    rows = across(rows, ITEMS, cap).withColumn("_entered", F.col("_entered") & has_entry)
-    time = decode_slot("time_code")
-    # Empty rows go only after the fill. A filter before it would be pushed down into the scan,
+    rows = _with_scores(_with_time(across(rows, ITEMS, cap))).withColumns(
+        {
+            "_usable": F.col("_entered") & has_entry & (F.col("time_axis") <= LAST_TIME_AXIS),
+            # The measures go through both shuffles as one array, half the size of 23 columns.
+            "_measures": F.expr(array_sql(MEASURES)),
+        }
+    )
+    measures = [f"get(_measures, {index}) AS {name}" for index, name in enumerate(MEASURES)]
+    # Rows are dropped only after the fill. A filter before it would be pushed down into the scan,
     # which would then parse every cell twice.
-    observations = (
+    return (
         fill_down_up(rows, IDENTIFIERS, by=["file_name"], order=["row_no"])
-        .withColumn("time_code", replace_first("time_code", TIME_CODE_SPELLINGS))
-        .withColumns({"day_no": time.day, "slot": time.slot, "time_axis": time.axis})
-        .where(f"_entered AND time_axis <= {LAST_TIME_AXIS}")
-        .selectExpr(*IDENTIFIERS, "day_no", "slot", "time_axis", *MEASURES)
+        .where("_usable")
+        .selectExpr(*IDENTIFIERS, *TIME_COLUMNS, "_measures", *SUM_COLUMNS)
         .distinct()
+        .selectExpr(*IDENTIFIERS, *TIME_COLUMNS, *measures, *SUM_COLUMNS)
     )
-    summed = observations.withColumns({"ppmd": row_sum(ITEMS), "kuss_sum": row_sum(SIGNS)})
-    scored = summed.withColumn("weighted_score", composite_score(SCORE_WEIGHTS))
-    return null_when(scored, ["ppmd"], F.col("time_axis") == RECOVERY_ROOM)
 
 
 def exclusion_reasons() -> dict[str, Column]:
@@ -109,3 +115,15 @@ def with_sum_of_scales(scores: DataFrame) -> DataFrame:
 def positive_subset(scores: DataFrame) -> DataFrame:
     """The observations that show any pain."""
     return with_sum_of_scales(scores).where("sum_scales > 0")
+
+
+def _with_time(rows: DataFrame) -> DataFrame:
+    digits = rows.withColumn("time_code", replace_first("time_code", TIME_CODE_SPELLINGS))
+    return digits.withColumns(dict(zip(TIME_COLUMNS, decode_slot("time_code"), strict=True)))
+
+
+def _with_scores(rows: DataFrame) -> DataFrame:
+    """Add the sums. The weighted score still counts any items ticked in the recovery room."""
+    summed = rows.withColumns({"ppmd": row_sum(ITEMS), "kuss_sum": row_sum(SIGNS)})
+    scored = summed.withColumn("weighted_score", composite_score(SCORE_WEIGHTS))
+    return null_when(scored, ["ppmd"], F.col("time_axis") == RECOVERY_ROOM)

@@ -1,15 +1,5 @@
--- Each file's newest valid upload, with its lines and its reduced headings.
-WITH split AS (
-    SELECT DISTINCT
-        upload_id, file_name, saved_at,
-        string_split(replace(file_text, chr(13) || chr(10), chr(10)), chr(10)) AS pieces,
-        CASE WHEN pieces[-1] = '' THEN pieces[:-2] ELSE pieces END AS lines,
-        [
-            regexp_replace(lower(regexp_replace(h, '[^A-Za-z0-9]', '', 'g')), '^reaiid$', 'realid')
-            FOR h IN string_split(lines[1], ';')[:26]
-        ] AS headings
-    FROM sheet_uploads
-)
-SELECT * FROM split
+-- Each file's newest valid upload.
+-- uses: split_uploads
+SELECT * FROM split_uploads
 WHERE list_has_all(headings, ['realid', 'pseudo', 'time'])
 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY saved_at DESC, upload_id DESC) = 1

@@ -12,6 +12,7 @@ from panelkit.session import materialise
 from panelkit.sources.tables import read_table, schema_of
 from panelkit.sources.text_files import TextLayout, read_files, utf8_text
 from panelkit.sources.upserts import UpsertTable
+from panelkit.sources.workbooks import workbook_text
 
 UPLOAD_SCHEMA = schema_of(
     {
@@ -41,12 +42,20 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of sheet files as uploads, each saved when its file was last changed."""
-    return read_files(spark, folder).select(
+    """Read a folder of sheets, as text files or ``.xlsx`` workbooks, like a table of uploads.
+
+    A sheet is named by its file without the ending, and saved when the file was last changed.
+    """
+    files, content = read_files(spark, folder), F.col("content")
+    is_workbook = F.col("path").ilike("%.xlsx")
+    converted = workbook_text(content, SHEET_LAYOUT.separator, SHEET_LAYOUT.max_fields)
+    texts = files.where(~is_workbook).withColumn("file_text", utf8_text(content))
+    workbooks = files.where(is_workbook).withColumn("file_text", converted)
+    return texts.union(workbooks).select(
         F.xxhash64("path", "saved_at").alias("upload_id"),
-        F.regexp_replace("file_name", r"(?i)\.(csv|txt)$", "").alias("file_name"),
+        F.regexp_replace("file_name", r"(?i)\.(csv|txt|xlsx)$", "").alias("file_name"),
         "saved_at",
-        utf8_text(F.col("content")).alias("file_text"),
+        "file_text",
     )
 
 
@@ -103,9 +112,9 @@ def sheet_store(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, folder, "file_name", VERSION)
 
 
-def set_aside_store(spark: SparkSession, folder: str) -> UpsertTable:
-    """A table that holds each invalid upload once, however often it is delivered."""
-    return UpsertTable(spark, folder, "upload_id", ["saved_at"])
+def set_aside_store(spark: SparkSession, output: str) -> UpsertTable:
+    """A job's table of invalid uploads; it holds each once, however often it is delivered."""
+    return UpsertTable(spark, f"{output}/invalid", "upload_id", ["saved_at"])
 
 
 def load_store(store: UpsertTable, stored: DataFrame) -> None:

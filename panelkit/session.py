@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a call site for each expression triples the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A whole job generates several hundred classes; the default cache would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Panel rows compress so well that the default of 1 MB would put a busy stage on one core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

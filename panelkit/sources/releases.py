@@ -26,6 +26,10 @@ from panelkit.sources.files import SharedPath, escape_glob
 
 TABLE_LIST = "_tables.json"
 
+# Tables by name. One that runs jobs while it is built can be given as a function, so that those
+# jobs overlap with the others.
+Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
+
 
 class Release(Mapping[str, DataFrame]):
     """The tables of one run by name, and the ``notes`` that the run left with them."""
@@ -56,8 +60,8 @@ class Release(Mapping[str, DataFrame]):
         self.schemas[name] = table.schema
         return self[name].select(*table.columns) if partition_by else self[name]
 
-    def save_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
-        """Write tables side by side. Pass a function for one that runs jobs while it is built."""
+    def save_all(self, tables: Tables) -> None:
+        """Write tables side by side."""
 
         def save(name: str) -> None:
             table = tables[name]
@@ -101,7 +105,7 @@ def published_releases(spark: SparkSession, folder: str) -> Iterator[Release]:
             yield release
 
 
-def save_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> Release:
+def save_tables(spark: SparkSession, tables: Tables, folder: str) -> Release:
     """Save named tables as one set, which replaces any earlier set in ``folder``."""
     with new_release(spark, folder) as release:
         release.save_all(tables)
@@ -117,7 +121,7 @@ def load_tables(spark: SparkSession, folder: str) -> Release:
 
 
 def run_stage(
-    spark: SparkSession, folder: str, source: str, build: Callable[[], Mapping[str, DataFrame]]
+    spark: SparkSession, folder: str, source: str, build: Callable[[], Tables]
 ) -> Release:
     """Save the tables that ``build`` gives, unless ``folder`` has them for this ``source``."""
     finished = next(published_releases(spark, folder), None)

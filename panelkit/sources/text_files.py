@@ -4,6 +4,7 @@ Spark's CSV reader applies one heading line to all files and forgets line number
 is a row that holds its text, and is matched to the columns by its own headings.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,14 +17,20 @@ LINE_END = literal(r"\r?\n")
 FINAL_LINE_END = literal(r"\r?\n\z")
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per non-empty file: ``path``, ``file_name``, ``saved_at`` and binary ``content``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return files.select(
-        "path",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"),
-        "content",
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per non-empty file: ``path``, ``file_name``, ``saved_at`` and binary ``content``.
+
+    A filter on ``path`` is applied to the listing, so the other files are not opened.
+    """
+    return (
+        spark.read.format("binaryFile")
+        .load(folder)
+        .selectExpr(
+            "_metadata.file_path AS path",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "CAST(modificationTime AS timestamp_ntz) AS saved_at",
+            "content",
+        )
     )
 
 
@@ -36,7 +43,7 @@ def utf8_text(content: Column) -> Column:
 class TextLayout:
     """How the fields of a file map to columns.
 
-    Lines end in LF or CRLF, and every ``separator`` ends a field; there is no quoting. Only the
+    Lines end in LF or CRLF, and every ``separator`` character ends a field, without quoting. The
     first ``max_fields`` fields count. ``headings`` gives each column's accepted headings, in lower
     case and reduced to ASCII letters and digits, as they are compared; the leftmost match wins.
     A column without a heading holds ``absent`` in every row.
@@ -54,45 +61,49 @@ class TextLayout:
 
     def lacking_headings(self, text: str) -> Column:
         """The required columns that have no heading, as an array; null for null text."""
-        required = array_sql(map(literal, self.required))
-        return F.expr(f"array_except({required}, {self._column_of_each_field(text)})")
+        cases = " ".join(
+            f"WHEN {literal(heading)} THEN {literal(name)}"
+            for name in self.required
+            for heading in self.headings[name]
+        )
+        found = f"transform({self._reduced_headings(text)}, heading -> CASE heading {cases} END)"
+        return F.expr(f"array_except({array_sql(map(literal, self.required))}, {found})")
 
     def rows(self, files: DataFrame, text: str, ids: Sequence[str]) -> DataFrame:
         """One row per line below the headings: ``ids``, ``row_no`` from 1 and the columns.
 
         Empty lines are rows too, but a final line end starts none. Empty fields are null.
         """
-        body = f"regexp_replace({quoted(text)}, {FINAL_LINE_END}, '')"
-        positions = [f"int(array_position(_columns, {literal(name)}))" for name in self.headings]
-        absent = literal(self.absent)
-        cells = [
-            f"IF(_at[{index}] = 0, {absent}, nullif(get(_fields, _at[{index}] - 1), '')) AS {name}"
-            for index, name in enumerate(all_quoted(self.headings))
-        ]
         ids = all_quoted(ids)
+        accepted = array_sql(array_sql(map(literal, names)) for names in self.headings.values())
+        found_at = "transform(names, name -> array_position(_headings, name))"
+        positions = f"transform({accepted}, names -> array_min(array_remove({found_at}, 0)))"
+        lines = f"split(regexp_replace({quoted(text)}, {FINAL_LINE_END}, ''), {LINE_END})"
+        cell = f"IF(at IS NULL, {literal(self.absent)}, nullif(get(_fields, at - 1), ''))"
+        cells = [f"get(_cells, {i}) AS {quoted(name)}" for i, name in enumerate(self.headings)]
         return (
-            files.selectExpr(*ids, quoted(text), f"{self._column_of_each_field(text)} AS _columns")
-            .selectExpr(*ids, quoted(text), f"{array_sql(positions)} AS _at")
-            .selectExpr(*ids, "_at", f"posexplode(split({body}, {LINE_END})) AS (row_no, _line)")
+            files.selectExpr("*", _once(self._reduced_headings(text), "_headings"))
+            .selectExpr(*ids, quoted(text), f"{positions} AS _at")
+            .selectExpr(*ids, "_at", f"posexplode({lines}) AS (row_no, _line)")
             .where("row_no > 0")
-            .selectExpr(*ids, "row_no", "_at", f"{self._fields('_line')} AS _fields")
+            .selectExpr(*ids, "row_no", "_at", _once(self._fields("_line"), "_fields"))
+            .selectExpr(*ids, "row_no", f"transform(_at, at -> {cell}) AS _cells")
             .selectExpr(*ids, "row_no", *cells)
         )
 
     def _fields(self, line: str) -> str:
-        escaped = "".join(sign if sign.isalnum() else "\\" + sign for sign in self.separator)
-        return f"split({line}, {literal(escaped)})"
+        return f"split({line}, {literal(re.escape(self.separator))})"
 
-    def _column_of_each_field(self, text: str) -> str:
-        cases = " ".join(
-            f"WHEN {literal(heading)} THEN {literal(name)}"
-            for name, accepted in self.headings.items()
-            for heading in accepted
-        )
-        counted = f"slice({self._fields(_first_line(text))}, 1, {self.max_fields})"
-        reduced = f"transform({counted}, h -> lower(regexp_replace(h, '[^A-Za-z0-9]', '')))"
-        return f"transform({reduced}, h -> CASE h {cases} END)"
+    def _reduced_headings(self, text: str) -> str:
+        ignored = literal(f"[^A-Za-z0-9{re.escape(self.separator)}]")
+        line = f"lower(regexp_replace({_first_line(text)}, {ignored}, ''))"
+        return f"slice({self._fields(line)}, 1, {self.max_fields})"
 
 
 def _first_line(text: str) -> str:
     return f"split({quoted(text)}, {LINE_END}, 2)[0]"
+
+
+def _once(value: str, name: str) -> str:
+    """Name a value so that Spark cannot move it into a lambda, to be computed for each element."""
+    return f"explode(array({value})) AS {name}"

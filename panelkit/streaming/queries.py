@@ -2,49 +2,33 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.plans.registry.export import EXPORT_SCHEMA
 from panelkit.plans.registry.queries import EXPORT_TABLE
-from panelkit.plans.sheets.cells import SHEET_SCHEMA
 from panelkit.plans.sheets.queries import SHEET_TABLE, UPLOAD_TABLE
-from panelkit.plans.sheets.uploads import UPLOAD_SCHEMA
 from panelkit.session import scratch_folder
 from panelkit.sources.tables import table_path
-from panelkit.streaming import monitors, upserts
-from panelkit.streaming.runner import read_stream
+from panelkit.streaming import jobs
 
 
 def streamed_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's current form after all forms have streamed in: its number, age, sex, weight."""
-    output = scratch_folder(spark, "form-stream")
-    forms = read_stream(spark, table_path(data_dir, EXPORT_TABLE), EXPORT_SCHEMA)
-    upserts.keep_current_forms(forms, output).awaitTermination()
-    current = upserts.form_table(spark, output).read()
-    return current.select("id", "nr", "alter_monate", "geschlecht", "gewicht")
+    path = table_path(data_dir, EXPORT_TABLE)
+    forms = jobs.stream_forms(spark, path, scratch_folder(spark, "forms"))
+    return forms.select("id", "nr", "alter_monate", "geschlecht", "gewicht")
 
 
 def streamed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of each file's newest valid version after all uploads have streamed in."""
-    output = scratch_folder(spark, "upload-stream")
-    delivered = read_stream(spark, table_path(data_dir, UPLOAD_TABLE), UPLOAD_SCHEMA)
-    upserts.keep_sheet_scores(delivered, output).awaitTermination()
-    return upserts.score_table(spark, output).read()
+    path = table_path(data_dir, UPLOAD_TABLE)
+    return jobs.stream_scores(spark, path, scratch_folder(spark, "scores"))
 
 
 def streamed_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts of pain scores after all sheet rows have streamed in."""
-    return _final_counts(monitors.score_counts(_sheet_rows(spark, data_dir)))
+    path = table_path(data_dir, SHEET_TABLE)
+    return jobs.stream_score_counts(spark, path, scratch_folder(spark, "score-counts"))
 
 
 def streamed_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily intake figures after all sheet rows have streamed in."""
-    return _final_counts(monitors.daily_intake(_sheet_rows(spark, data_dir)))
-
-
-def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, SHEET_TABLE), SHEET_SCHEMA)
-
-
-def _final_counts(counts: DataFrame) -> DataFrame:
-    output = scratch_folder(counts.sparkSession, "count-stream")
-    monitors.keep_counts(counts, output).awaitTermination()
-    return monitors.current_counts(counts.sparkSession, output)
+    path = table_path(data_dir, SHEET_TABLE)
+    return jobs.stream_daily_intake(spark, path, scratch_folder(spark, "intake"))

@@ -10,6 +10,15 @@ from panelkit.operators.columns import finite_columns
 from panelkit.sources.files import SharedPath, escape_glob
 from panelkit.sources.tables import check_schema
 
+# Without a watermark, state grows with the data. So unless the session says otherwise, it is kept
+# on disk instead of the heap, and each batch saves only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
@@ -45,10 +54,19 @@ def start(
     batch, so storing a batch twice must be harmless.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, _: store_batch(batch))
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    # A stream copies the session's settings as it starts, so they can be put back at once.
+    settings = stream.sparkSession.conf
+    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    try:
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
+        return writer.start()
+    finally:
+        for name in unset:
+            settings.unset(name)

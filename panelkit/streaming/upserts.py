@@ -37,13 +37,10 @@ def score_table(spark: SparkSession, output: str) -> UpsertTable:
     return uploads.sheet_store(spark, f"{output}/scores")
 
 
-def invalid_table(spark: SparkSession, output: str) -> UpsertTable:
-    """The uploads that :func:`keep_sheet_scores` has set aside in ``output``."""
-    return uploads.set_aside_store(spark, f"{output}/invalid")
-
-
-def keep_sheet_scores(delivered: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep the scores by sequence of each file's newest valid version."""
+def keep_sheet_scores(
+    delivered: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep the scores of each file's newest valid version, and set invalid uploads aside."""
 
     def store_batch(batch: DataFrame) -> None:
         spark = batch.sparkSession
@@ -55,7 +52,7 @@ def keep_sheet_scores(delivered: DataFrame, output: str, every: str | None = Non
             score_table(spark, output).merge(scores_by_sequence(typed), versions=current)
 
         def set_aside() -> None:
-            invalid_table(spark, output).merge(uploads.invalid_uploads(batch))
+            uploads.set_aside_store(spark, output).merge(uploads.invalid_uploads(batch))
 
         side_by_side(spark, store_scores, set_aside)
 
