@@ -145,8 +145,8 @@ def fit_replicates(bootstrap: Bootstrap, y: str, x: str) -> DataFrame:
     slope = bootstrap.rows.agg(F.try_divide(F.sum(x * y), F.sum(x * x))).first()[0] or 0.0
     # Residuals of the original fit are close to each replicate's, which keeps the sums small.
     e = y - slope * x
-    terms = {"drawn": F.lit(1), "used": complete, "xx": x * x, "xy": x * y, "xe": x * e, "ee": e * e}
-    fits = bootstrap.sums(terms).selectExpr(
+    products = {"xx": x * x, "xy": x * y, "xe": x * e, "ee": e * e}
+    fits = bootstrap.sums({"drawn": F.lit(1), "used": complete, **products}).selectExpr(
         "replicate",
         "bigint(drawn) AS n_drawn",
         "bigint(used) AS n_rows",

@@ -4,9 +4,9 @@ Rows are first counted by predictor value. Each Newton step is then one aggregat
 counts for all models together; only a few sums per model leave the cluster.
 """
 
-from dataclasses import dataclass, field
+import math
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -17,36 +17,41 @@ from panelkit.session import materialise
 
 MAX_STEPS = 100
 
-# A step that promises less than this rise in log-likelihood is the last one needed: Newton's
-# method squares the error, so what remains after it is below 1e-10 standard errors.
-TOLERANCE = 1e-10
+# A step is the last one if its squared length, measured in standard errors, is below this.
+TOLERANCE = 1e-14
 
 
 @dataclass
 class _Model:
-    """The log odds ``level + slope * (x - centre)``; centring keeps the steps well conditioned."""
+    """The log odds ``level + slope * (x - centre)``."""
 
     centre: float
-    coefficients: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    last_step: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    log_likelihood: float = -np.inf
+    level: float = 0.0
+    slope: float = 0.0
+    last_step: tuple[float, float] = (0.0, 0.0)
+    log_likelihood: float = -math.inf
     converged: bool = False
 
     def improve(self, sums: Row) -> None:
         if sums.log_likelihood < self.log_likelihood * (1 + 1e-12):
             # The last step overshot the maximum, so half of it is taken back.
-            self.last_step /= 2
-            self.coefficients -= self.last_step
+            self.last_step = (self.last_step[0] / 2, self.last_step[1] / 2)
+            self.level -= self.last_step[0]
+            self.slope -= self.last_step[1]
             return
-        gradient = np.array([sums.residual, sums.residual_x])
-        information = np.array([[sums.w, sums.wx], [sums.wx, sums.wxx]])
-        self.log_likelihood = sums.log_likelihood
-        self.last_step = np.linalg.solve(information, gradient)
-        self.coefficients += self.last_step
-        self.converged = gradient @ self.last_step < TOLERANCE
+        # Around the weighted mean of x the two coefficients are independent. Following that mean
+        # also keeps the sums precise when an outlier loses its weight.
+        shift = sums.wx / sums.w
+        spread = sums.wxx - shift * sums.wx
+        rise, turn = sums.residual / sums.w, (sums.residual_x - shift * sums.residual) / spread
+        self.centre += shift
+        self.level += self.slope * shift + rise
+        self.slope += turn
+        self.last_step, self.log_likelihood = (rise, turn), sums.log_likelihood
+        self.converged = rise**2 * sums.w + turn**2 * spread < TOLERANCE
 
     def sql(self) -> str:
-        values = [self.centre, *self.coefficients.tolist()]
+        values = [self.centre, self.level, self.slope]
         return struct_sql(["centre", "level", "slope"], map(literal, values))
 
 

@@ -118,7 +118,8 @@ class Trees:
         before = self.mean[node]
         for _ in range(self.depth):
             column = self.column.take(node)
-            node = self.left.take(node) + (flat.take(column * n_rows + row) > self.threshold.take(node))
+            code = flat.take(column * n_rows + row)
+            node = self.left.take(node) + (code > self.threshold.take(node))
             after = self.mean.take(node)
             gain += np.bincount(column, (after - before) * (target - before), n_columns)
             before = after

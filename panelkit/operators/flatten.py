@@ -43,13 +43,15 @@ def flatten_days_and_slots(
     slots: Sequence[Scalar] | None = None,
     day_prefix: str = "day",
     keep_if: Column | None = None,
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """Flatten a panel with one row per entity, day and slot, like :func:`flatten_days`.
 
     Each measure M gives ``M_{statistic}`` over all the entity's rows,
     ``M_{statistic}_{day_prefix}{d}`` over each day's rows, and the single values ``M_{d}_{s}``.
+    ``labels`` describe the entity and are kept as they are; it gets a row for each of their values.
     """
-    measures = _measures(panel, [*entity, day, slot])
+    measures = _measures(panel, [*entity, *labels, day, slot])
     days, slots = _levels(panel, day, days), _levels(panel, slot, slots)
     features = statistics_of(measures)
     for d in days:
@@ -60,7 +62,8 @@ def flatten_days_and_slots(
         for d in days
         for s in slots
     ]
-    return _pruned(summarise(panel, entity, features, positions=[day, slot]), entity, keep_if)
+    flat = summarise(panel, entity, features, positions=[day, slot], labels=labels)
+    return _pruned(flat, [*entity, *labels], keep_if)
 
 
 def _measures(panel: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -14,7 +14,14 @@ from collections.abc import Sequence
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    IntegerType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from panelkit.functions.missing import replace_na
 from panelkit.functions.syntax import all_quoted, as_column
@@ -37,7 +44,7 @@ def running_total(
     """
     sliced = _slice_if_large(df, by, order)
     if sliced is None:
-        group = _whole_groups(by)
+        group = _whole_groups(df, by)
         so_far = F.sum(amount).over(_up_to_here(group, order))
         return df.withColumns({name: so_far, total_name: F.sum(amount).over(group)})
 
@@ -73,7 +80,7 @@ def fill_down_up(
     """Give each null its group's nearest earlier value, or else the nearest later one."""
     sliced = _slice_if_large(df, by, order)
     if sliced is None:
-        group = _whole_groups(by)
+        group = _whole_groups(df, by)
         so_far = _up_to_here(group, order)
         # With no earlier value, the nearest later one is simply the group's first.
         whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -159,10 +166,12 @@ def _position_on_one_axis(df: DataFrame, order: Sequence[str]) -> Column:
     return replace_na(position, math.nan)
 
 
-def _whole_groups(by: Sequence[str]) -> WindowSpec:
+def _whole_groups(df: DataFrame, by: Sequence[str]) -> WindowSpec:
     keys = all_quoted(by)
-    # Spark sorts quickly by the first 8 bytes of the first key, which file names tend to share.
-    return Window.partitionBy(F.xxhash64(*keys), *keys) if keys else Window.partitionBy()
+    if by and isinstance(df.schema[by[0]].dataType, StringType):
+        # Spark sorts quickly by the first 8 bytes of the first key, which names tend to share.
+        return Window.partitionBy(F.xxhash64(*keys), *keys)
+    return Window.partitionBy(*keys)
 
 
 def _up_to_here(group: WindowSpec, order: Sequence[str]) -> WindowSpec:

@@ -1,6 +1,6 @@
 """Profiles of a table with one row per column, each from a single scan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -102,7 +102,7 @@ def profile_numeric(
         F.max(value).alias("max"),
     )
     steps = replace_na(F.floor(F.try_divide(bins * (value - low), F.col("max") - low)))
-    binned = counts.join(totals, LABEL).withColumn(
+    binned = _with_totals(counts, totals).withColumn(
         "_bin", F.when(value.isNotNull(), F.least(steps, F.lit(bins - 1)))
     )
     return binned.groupBy(LABEL).agg(
@@ -123,7 +123,7 @@ def profile_extended(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     """
     counts = _counts_of_every_column(df, columns)
     value, n = F.col("value"), F.col("n")
-    described = counts.join(describe_counts(counts, [LABEL]), LABEL).groupBy(LABEL)
+    described = _with_totals(counts, describe_counts(counts, [LABEL])).groupBy(LABEL)
     return described.agg(
         F.min(value).cast("double").alias("min_value"),
         *[F.first(name).alias(name) for name in QUARTILES],
@@ -156,6 +156,11 @@ def _counts_of_every_column(df: DataFrame, columns: Sequence[str] | None) -> Dat
     return materialise(bind_rows([column_value_counts(df, columns), placeholders]))
 
 
+def _with_totals(counts: DataFrame, totals: DataFrame) -> DataFrame:
+    # The totals have one row per column, so the schema bounds their size.
+    return counts.join(F.broadcast(totals), LABEL)
+
+
 def _mean_and_sd() -> list[Column]:
     """Aggregates over value counts that carry their column's totals.
 

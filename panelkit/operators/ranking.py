@@ -49,14 +49,19 @@ def sample_per_group(
     seed: int,
     columns: Sequence[str] | None = None,
     draws: int = 1,
+    rows_are_distinct: bool = False,
 ) -> DataFrame:
     """Draw rows from each group with replacement, every row being equally likely.
 
     The result has the keys, ``draw`` from 1, the group's ``n_rows`` and the drawn row's
     ``columns``. It depends on the seed and the rows alone, not on their order or partitions.
+    Knowing that the ``rows_are_distinct`` saves the shuffle that counts copies.
     """
     columns = columns_except(df, by) if columns is None else columns
-    distinct = df.groupBy(*all_quoted(df.columns)).agg(F.count("*").alias("_copies"))
+    if rows_are_distinct:
+        distinct = df.withColumn("_copies", F.lit(1))
+    else:
+        distinct = df.groupBy(*all_quoted(df.columns)).agg(F.count("*").alias("_copies"))
     # The row with the shortest exponential waiting time wins; copies make it that much shorter.
     wait = -F.log(row_uniform([*df.columns, "draw"], seed)) / F.col("_copies")
     return (

@@ -108,24 +108,39 @@ def value_at(column: str, where: Mapping[str, Scalar], suffix: str) -> Feature:
 
 
 def summarise(
-    df: DataFrame, by: Sequence[str], features: Sequence[Feature], positions: Sequence[str] = ()
+    df: DataFrame,
+    by: Sequence[str],
+    features: Sequence[Feature],
+    positions: Sequence[str] = (),
+    labels: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group with features of its integer or floating columns; medians are exact.
 
     A small group's rows are gathered into one array. Groups too large for that are aggregated in
     parallel and get their medians from value counts. Naming the ``positions`` that tell a group's
     rows apart, such as day and slot, usually saves the pass that looks for large groups.
+
+    ``labels`` divide the groups further, but the result stays partitioned for a join on ``by``.
     """
-    if positions_bound_groups(df, positions):
-        return _of_small_groups(df, by, features)
     if not by:
-        return _of_large_groups(df.withColumn("_all", F.lit(0)), ["_all"], features).drop("_all")
+        whole = df.withColumn("_all", F.lit(0))
+        return _of_large_groups(whole, ["_all", *labels], features).drop("_all")
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return _of_small_groups(rows.repartition(*all_quoted(by)), [*by, *labels], features)
+
+    if positions_bound_groups(df, positions):
+        return gathered(df)
+    df = materialise(df.selectExpr(*all_quoted(dict.fromkeys([*by, *labels, *_inputs(features)]))))
     large = broadcast_if_small(group_sizes(df, by).where(F.col("_size") > max_group_rows(df)))
     if large.isEmpty():
-        return _of_small_groups(df, by, features)
-    return _of_small_groups(natural_join(df, large, "anti", by), by, features).unionByName(
-        _of_large_groups(natural_join(df, large, "semi", by), by, features)
-    )
+        return gathered(df)
+    spread = _of_large_groups(natural_join(df, large, "semi", by), [*by, *labels], features)
+    return gathered(natural_join(df, large, "anti", by)).unionByName(spread)
+
+
+def _inputs(features: Sequence[Feature]) -> list[str]:
+    return list(dict.fromkeys(name for f in features for name in (f.column, *f.where)))
 
 
 def _of_small_groups(df: DataFrame, by: Sequence[str], features: Sequence[Feature]) -> DataFrame:
@@ -161,9 +176,8 @@ def _of_small_groups(df: DataFrame, by: Sequence[str], features: Sequence[Featur
         f" (cells, known) -> {formulas.format(type=kind)}) AS _of_{kind}"
         for kind, lists in lists_by_type.items()
     ]
-    fields = dict.fromkeys(name for f in features for name in (f.column, *f.where))
     gathered = df.groupBy(*all_quoted(by)).agg(
-        F.collect_list(F.struct(*all_quoted(fields))).alias("_rows"),
+        F.collect_list(F.struct(*all_quoted(_inputs(features)))).alias("_rows"),
         *[feature.aggregate() for feature in features if callable(feature.statistic)],
     )
     return (

@@ -62,9 +62,10 @@ def monthly_series(reports: DataFrame) -> DataFrame:
 def monthly_wide(reports: DataFrame) -> DataFrame:
     """One row per brewery and month with a column per material. Supplements add to their line."""
     dated = monthly_series(reports).where("month_start IS NOT NULL")
-    return clean_names(
-        pivot_wider(dated, MONTH_KEY, ["material"], ["month_current"], MATERIALS, on_duplicate="sum")
+    spread = pivot_wider(
+        dated, MONTH_KEY, ["material"], ["month_current"], MATERIALS, on_duplicate="sum"
     )
+    return clean_names(spread)
 
 
 def contested_cells(reports: DataFrame) -> DataFrame:

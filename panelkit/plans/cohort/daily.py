@@ -40,7 +40,7 @@ def scores_with_doses(scores: DataFrame, doses: DataFrame) -> DataFrame:
     """Each rating with the dose of its slot and ``dipi_boli``, the number of boluses given."""
     rated = merge_panels({"scores": scores, "doses": doses}).where("in_scores")
     boluses = cap("dipi").cast("bigint") + F.col("dipi_repeat")
-    return rated.selectExpr(CASE, DAY, SLOT, SCALE, *SCORES, *DOSES).withColumn("dipi_boli", boluses)
+    return rated.select(CASE, DAY, SLOT, SCALE, *SCORES, *DOSES, boluses.alias("dipi_boli"))
 
 
 def filled_scores(scores: DataFrame) -> DataFrame:
@@ -72,15 +72,16 @@ def once_daily(
     for measure in (*FIRST_READINGS, "dipi"):
         features += statistics_of([measure])
         features += [value_at(measure, {SLOT: slot}, f"_time{slot}") for slot in DAY_SLOTS]
-    days = summarise(slots, [CASE, SCALE, DAY], features, positions=[SLOT])
+    days = summarise(slots, [CASE, DAY], features, positions=[SLOT], labels=[SCALE])
     markers = merge_panels({"drugs": drugs, "fluids": fluids}).select(
         CASE,
         DAY,
         *[to_int(binarise(name)).alias(name) for name in (*DRUGS, "infusion")],
         row_max(*NAUSEA).alias("ponv"),
     )
-    whole = cast_columns(days, [feature.name for feature in features], "bigint")
-    return whole.join(markers, [CASE, DAY], "left").selectExpr(*days.columns, *FLAGS)
+    names = [feature.name for feature in features]
+    joined = cast_columns(days, names, "bigint").join(markers, [CASE, DAY], "left")
+    return joined.selectExpr(CASE, SCALE, DAY, *names, *FLAGS)
 
 
 def drug_use(drugs: DataFrame) -> DataFrame:

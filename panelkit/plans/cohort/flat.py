@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.missing import replace_na
@@ -53,13 +53,18 @@ CELL_SCHEMA = f"{CASE} bigint, {SCALE} string, feature string, feature_value big
 GAP_SCHEMA = f"{SCALE} string, feature string, n_cases bigint, n_null bigint, n_complete bigint"
 
 
+def flat_scores(scores: DataFrame) -> DataFrame:
+    """All features of the first readings alone, neither truncated nor pruned."""
+    return _flatten_slots(scores.select(*KEYS, DAY, SLOT, *FIRST_READINGS).distinct())
+
+
 def flat_table(cohort: Cohort) -> DataFrame:
     """The features of every rated case as recorded, without those that are mostly empty."""
     slots = _rated_slots(cohort).selectExpr(CASE, SCALE, DAY, SLOT, *SCORES, *DOSES)
     slots = slots.withColumn("dipi", binarise("dipi"))
     scores, flags = side_by_side(
         slots.sparkSession,
-        lambda: flatten_days_and_slots(slots, KEYS, DAY, SLOT, STUDY_DAYS, DAY_SLOTS, "day_"),
+        lambda: _flatten_slots(slots, day_prefix="day_"),
         lambda: flatten_days(exposure_flags(cohort.drugs, cohort.fluids), [CASE], DAY, STUDY_DAYS),
     )
     features = _joined_as_integers(scores, flags, _attributes(cohort))
@@ -79,9 +84,7 @@ def flat_imputed(cohort: Cohort) -> dict[str, DataFrame]:
         dosed = F.when(F.col("in_doses"), replace_na(binarise("dipi"))).alias("dipi")
         slots = _rated_slots(cohort).select(CASE, SCALE, DAY, SLOT, *FIRST_READINGS, dosed)
         filled = fill_down_up(slots, FIRST_READINGS, by=[CASE], order=[DAY, SLOT])
-        return flatten_days_and_slots(
-            filled, KEYS, DAY, SLOT, STUDY_DAYS, DAY_SLOTS, keep_if=keep_if
-        )
+        return _flatten_slots(filled, keep_if=keep_if)
 
     def flag_features() -> DataFrame:
         flags = exposure_flags(cohort.drugs, cohort.fluids).fillna(0)
@@ -128,6 +131,14 @@ def remaining_gaps(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     return together.select(SCALE, "feature", "n_cases", "n_null", share, "n_complete")
 
 
+def _flatten_slots(
+    slots: DataFrame, day_prefix: str = "day", keep_if: Column | None = None
+) -> DataFrame:
+    return flatten_days_and_slots(
+        slots, [CASE], DAY, SLOT, STUDY_DAYS, DAY_SLOTS, day_prefix, keep_if, labels=[SCALE]
+    )
+
+
 def _rated_slots(cohort: Cohort) -> DataFrame:
     return merge_panels({"scores": cohort.scores, "doses": cohort.doses}).where("in_scores")
 

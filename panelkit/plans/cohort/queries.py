@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators.flatten import flatten_days, flatten_days_and_slots
+from panelkit.operators.flatten import flatten_days
 from panelkit.operators.impute import impute_mean
 from panelkit.operators.reshape import bind_rows, bind_tagged
 from panelkit.plans.cohort import daily, flat, jobs, learning
@@ -10,9 +10,6 @@ from panelkit.plans.cohort.tables import (
     ATTRIBUTES,
     CASE,
     DAY,
-    DAY_SLOTS,
-    FIRST_READINGS,
-    SLOT,
     STUDY_DAYS,
     read_cohort,
     read_cohort_table,
@@ -71,9 +68,7 @@ def flattened_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flattened_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per case with each score's nine readings and its statistics per day and overall."""
-    scores = read_cohort_table(spark, data_dir, "scores")
-    ratings = scores.select(*flat.KEYS, DAY, SLOT, *FIRST_READINGS).distinct()
-    return flatten_days_and_slots(ratings, flat.KEYS, DAY, SLOT, STUDY_DAYS, DAY_SLOTS)
+    return flat.flat_scores(read_cohort_table(spark, data_dir, "scores"))
 
 
 def mean_imputed_cases(spark: SparkSession, data_dir: str) -> DataFrame:

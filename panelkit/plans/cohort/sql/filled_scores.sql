@@ -1,7 +1,8 @@
 SELECT
     case_id, day_no, slot, pain_scale,
     coalesce(
-        last_value(COLUMNS('^(kuss|faces|ppmd)$') IGNORE NULLS) OVER (stay ROWS UNBOUNDED PRECEDING),
+        last_value(COLUMNS('^(kuss|faces|ppmd)$') IGNORE NULLS)
+            OVER (stay ROWS UNBOUNDED PRECEDING),
         first_value(COLUMNS('^(kuss|faces|ppmd)$') IGNORE NULLS)
             OVER (stay ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
     )

@@ -23,7 +23,8 @@ summaries AS (
     FROM (
         SELECT *, '' AS ending FROM readings
         UNION ALL
-        SELECT *, '_day' || day_no FROM readings WHERE pain_scale IS NOT NULL AND day_no IN (0, 1, 2)
+        SELECT *, '_day' || day_no
+        FROM readings WHERE pain_scale IS NOT NULL AND day_no IN (0, 1, 2)
     )
     GROUP BY ALL
 ),

@@ -72,8 +72,8 @@ def intervention_logit(summary: DataFrame) -> DataFrame:
 
 def one_row_per_child(scores: DataFrame, seed: int = SAMPLE_SEED) -> DataFrame:
     """One random observation of each child, which makes the rows independent of each other."""
-    drawn = sample_per_group(scores, [CHILD], seed, columns=["faces", "kuss", "ppmd", "interv"])
-    return drawn.drop("draw")
+    shown = ["faces", "kuss", "ppmd", "interv"]
+    return sample_per_group(scores, [CHILD], seed, shown, rows_are_distinct=True).drop("draw")
 
 
 def interventions_over_time(scores: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 WITH cells AS (
     SELECT
         file_name, row_no, measure, cell_text,
-        TRY_CAST(regexp_extract(cell_text, '^ *([+-]?[0-9]+)(\.[0-9]+)? *$', 1) AS INTEGER) AS whole,
-        CASE WHEN measure IN ('kuss', 'faces') THEN 10 WHEN len(measure) = 1 THEN 2 ELSE 1 END AS top
+        TRY_CAST(regexp_extract(cell_text, '^ *([+-]?[0-9]+)(\.[0-9]+)? *$', 1) AS INT) AS whole,
+        if(measure IN ('kuss', 'faces'), 10, if(len(measure) = 1, 2, 1)) AS top
     FROM sheet_rows UNPIVOT (cell_text FOR measure IN (COLUMNS('^(p\d+|kuss|.|faces|interv)$')))
     WHERE trim(cell_text, ' ') NOT IN ('', 'N')
 )

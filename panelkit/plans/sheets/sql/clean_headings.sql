@@ -1,7 +1,8 @@
 WITH RECURSIVE fields AS (
     SELECT upload_id, generate_subscripts(line, 1)::INTEGER AS column_no, unnest(line) AS heading
     FROM (
-        SELECT DISTINCT upload_id, string_split(string_split_regex(file_text, '\r?\n')[1], ';') AS line
+        SELECT DISTINCT
+            upload_id, string_split(string_split_regex(file_text, '\r?\n')[1], ';') AS line
         FROM sheet_uploads
         WHERE file_text <> ''
     )

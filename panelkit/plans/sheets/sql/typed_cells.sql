@@ -1,5 +1,7 @@
 WITH trimmed AS (
-    SELECT file_name, row_no, nullif(trim(COLUMNS('_id$|^time|^(p\d+|kuss|.|faces|interv)$'), ' '), '')
+    SELECT
+        file_name, row_no,
+        nullif(trim(COLUMNS('_id$|^time|^(p\d+|kuss|.|faces|interv)$'), ' '), '')
     FROM sheet_rows
 )
 SELECT

@@ -21,6 +21,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelkit.functions.syntax import all_quoted
 from panelkit.session import side_by_side
 from panelkit.sources.files import SharedPath, escape_glob
 
@@ -41,8 +42,10 @@ class Release(Mapping[str, DataFrame]):
         self._home = folder / f"release-{number:06d}"
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self._home.spark.read.schema(self.schemas[name])
-        return reader.parquet(escape_glob(self.path(name)))
+        schema = self.schemas[name]
+        table = self._home.spark.read.schema(schema).parquet(escape_glob(self.path(name)))
+        # Spark moves partition columns to the end.
+        return table if table.columns == schema.names else table.select(all_quoted(schema.names))
 
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self.schemas))
@@ -58,7 +61,7 @@ class Release(Mapping[str, DataFrame]):
         """Write a table and return it as read back, so that later steps start from the files."""
         table.write.partitionBy(*partition_by).parquet(self.path(name))
         self.schemas[name] = table.schema
-        return self[name].select(*table.columns) if partition_by else self[name]
+        return self[name]
 
     def save_all(self, tables: Tables) -> None:
         """Write tables side by side."""
@@ -112,9 +115,12 @@ def save_tables(spark: SparkSession, tables: Tables, folder: str) -> Release:
     return release
 
 
-def load_tables(spark: SparkSession, folder: str) -> Release:
-    """The set of tables that was last saved to ``folder``."""
-    release = next(published_releases(spark, folder), None)
+def load_tables(spark: SparkSession, folder: str, number: int | None = None) -> Release:
+    """The set of tables that was last saved to ``folder``, or the release ``number``."""
+    if number is None:
+        release = next(published_releases(spark, folder), None)
+    else:
+        release = Release.open(SharedPath(spark, folder), number)
     if release is None:
         raise FileNotFoundError(f"No finished set of tables in {folder}")
     return release

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.syntax import all_quoted, as_column
+from panelkit.operators.sizes import broadcast_if_small
 from panelkit.sources.files import escape_glob
-from panelkit.sources.releases import Release, new_release, published_releases
+from panelkit.sources.releases import Release, load_tables, new_release, published_releases
+
+# Beyond this many merges, their releases are folded into one. The large first release stays.
+MAX_CHANGE_SETS = 32
 
 
 class UpsertTable:
     """A table in which a newer version of a key replaces all of that key's rows.
 
     A merge appends one release with two tables: ``versions``, one row for each key that changed,
-    and ``rows``, those keys' new rows. It reads the stored versions but never the stored rows, and
-    rewrites nothing. Reading leaves out the rows of keys that a later release lists again.
+    and ``rows``, those keys' new rows. It reads the stored versions but not the stored rows.
+    Reading leaves out the rows of keys that a later release lists again.
 
     Versions compare column by column, null being oldest. An equal version changes nothing, so a
     merge can be repeated after a stop. Keys are never null.
@@ -37,9 +41,7 @@ class UpsertTable:
 
     def replace(self, rows: DataFrame, versions: DataFrame) -> None:
         """Make ``rows`` the whole content; ``versions`` has one row per key."""
-        with new_release(self.spark, self.folder, whole=True) as release:
-            tables = {"rows": rows, "versions": self._key_and_version(versions)}
-            release.save_all({name: _stamped(table, release) for name, table in tables.items()})
+        self._write(rows, self._key_and_version(versions), on_top_of=None)
 
     def merge(self, rows: DataFrame, versions: DataFrame | None = None) -> None:
         """Store the rows of the keys that are new, or newer than their stored version.
@@ -51,30 +53,41 @@ class UpsertTable:
         if not self.exists():
             self.replace(rows, offered)
             return
-        key, version = as_column(self.key), F.struct(*all_quoted(self.version))
-        stored = self._stacked("versions", self._releases())
-        held = stored.select(key.alias("_held_key"), version.alias("_held"))
-        newer = offered.join(
-            held, (key == F.col("_held_key")) & (version <= F.col("_held")), "anti"
-        )
-        with new_release(self.spark, self.folder, whole=False) as release:
-            applied = release.save("versions", _stamped(newer, release))
+        releases = self._releases()
+        with new_release(self.spark, self.folder, on_top_of=releases[0].number) as release:
+            applied = release.save("versions", _stamped(self._newer(offered, releases), release))
             kept = rows.join(applied, self.key, "semi").select(*all_quoted(rows.columns))
             release.save("rows", _stamped(kept, release))
+        *changes, base = release, *releases
+        if len(changes) > MAX_CHANGE_SETS:
+            self._fold(changes, on_top_of=base.number)
 
     def compact(self) -> None:
         """Rewrite the current content as one release. Earlier releases are then no longer read."""
-        releases = self._releases()
-        self.replace(self._current("rows", releases), self._current("versions", releases))
+        self._fold(self._releases(), on_top_of=None)
+
+    def _newer(self, offered: DataFrame, releases: Sequence[Release]) -> DataFrame:
+        key, version = as_column(self.key), F.struct(*all_quoted(self.version))
+        # A small batch thins out the stored versions as they are read, before any shuffle.
+        touched = broadcast_if_small(offered.select(key))
+        stored = self._stacked("versions", releases).join(touched, self.key, "semi")
+        held = stored.select(key.alias("_held_key"), version.alias("_held"))
+        return offered.join(held, (key == F.col("_held_key")) & (version <= F.col("_held")), "anti")
+
+    def _fold(self, releases: Sequence[Release], on_top_of: int | None) -> None:
+        self._write(self._current("rows", releases), self._current("versions", releases), on_top_of)
+
+    def _write(self, rows: DataFrame, versions: DataFrame, on_top_of: int | None) -> None:
+        with new_release(self.spark, self.folder, on_top_of=on_top_of) as release:
+            tables = {"rows": rows, "versions": versions}
+            release.save_all({name: _stamped(table, release) for name, table in tables.items()})
 
     def _releases(self) -> list[Release]:
-        """The releases that make up the table, newest first, back to the last whole one."""
-        releases = []
-        for release in published_releases(self.spark, self.folder):
-            releases.append(release)
-            if release.notes["whole"]:
-                return releases
-        raise FileNotFoundError(f"Nothing is stored in {self.folder}")
+        """The releases that make up the table, newest first; each names the one below it."""
+        releases = [load_tables(self.spark, self.folder)]
+        while below := releases[-1].notes["on_top_of"]:
+            releases.append(load_tables(self.spark, self.folder, below))
+        return releases
 
     def _stacked(self, name: str, releases: Sequence[Release]) -> DataFrame:
         reader = self.spark.read.schema(releases[0].schemas[name])
@@ -85,8 +98,9 @@ class UpsertTable:
         if len(releases) > 1:
             key = as_column(self.key)
             changes = self._stacked("versions", releases[:-1]).groupBy(key.alias("_changed_key"))
+            last_change = changes.agg(F.max("_release").alias("_changed_in"))
             replaced = (key == F.col("_changed_key")) & F.expr("_release < _changed_in")
-            table = table.join(changes.agg(F.max("_release").alias("_changed_in")), replaced, "anti")
+            table = table.join(last_change, replaced, "anti")
         return table.drop("_release")
 
     def _key_and_version(self, df: DataFrame) -> DataFrame:

@@ -1,0 +1,45 @@
+"""The trees that a task grows on one block."""
+
+import numpy as np
+import pytest
+
+from panelkit.models.trees import Trees, TreeShape, bin_codes
+
+SHAPE = TreeShape(bag_rows=200, depth=6, min_split=2, bins=16)
+
+
+@pytest.fixture
+def random():
+    return np.random.default_rng(0)
+
+
+def test_codes_keep_order_and_rare_values(random):
+    assert bin_codes(np.array([5, -1, 5, 0.5]), 4).tolist() == [2, 0, 2, 1]
+    codes = bin_codes(np.sort(random.normal(size=1600)), 16)
+    assert np.bincount(codes).tolist() == [100] * 16 and (np.diff(codes.astype(int)) >= 0).all()
+    mostly_largest = bin_codes(np.array([*range(20), *[99] * 1000]), 16)
+    assert mostly_largest[19] < mostly_largest[20]
+
+
+def test_a_step_is_found_exactly(random):
+    codes = random.integers(16, size=(1, 500), dtype=np.uint8)
+    target = np.where(codes[0] > 6, 3.0, -1.0)
+    trees = Trees(codes, target, 20, SHAPE, random)
+    assert trees.depth == 1 and set(trees.threshold[:20]) == {6}
+    np.testing.assert_allclose(trees.predict_out_of_bag(), target)
+    assert trees.predict(codes[:, :0]).shape == (0,)
+
+
+def test_out_of_bag_predictions_do_not_remember_noise(random):
+    codes, noise = random.integers(16, size=(4, 200), dtype=np.uint8), random.normal(size=200)
+    trees = Trees(codes, noise, 200, SHAPE, random)
+    assert np.corrcoef(trees.predict(codes), noise)[0, 1] > 0.7
+    assert abs(np.corrcoef(trees.predict_out_of_bag(), noise)[0, 1]) < 0.25
+
+
+def test_gain_goes_to_the_signal_not_to_noise_with_many_values(random):
+    codes = random.integers([[2], [16], [16], [1]], size=(4, 4000), dtype=np.uint8)
+    target = 2.0 * codes[0] + random.normal(size=4000)
+    gain = Trees(codes, target, 300, SHAPE, random).held_out_gain(200, random)
+    assert gain == pytest.approx([1, 0, 0, 0], abs=0.15)
+    assert gain[3] == 0

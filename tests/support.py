@@ -71,3 +71,12 @@ def assert_same_table(found, expected):
     for name in floats:
         assert found[name].null_count == expected[name].null_count, name
         np.testing.assert_allclose(found[name], expected[name], 1e-9, 1e-9, err_msg=name)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop(*_arguments, **_options):
+    """Put this in place of the step at which a job is to be killed."""
+    raise Stopped
