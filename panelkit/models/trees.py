@@ -2,7 +2,7 @@
 
 MLlib runs several Spark jobs for each forest, and importance testing needs tens of thousands of
 forests. So Spark deals the rows into blocks and combines what comes back, while each task grows
-its trees together, level by level, with a few array operations.
+its trees together, with one matrix product per level.
 """
 
 import math
@@ -10,155 +10,151 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A threshold that no code exceeds. With it, a leaf sends every row to itself.
+# A threshold that no code exceeds: a node that has it passes all its rows to its left child.
 _NO_SPLIT = np.iinfo(np.uint8).max
 
+# Trees are worked on a few at a time, so that arrays of about this size stay in the CPU's cache.
+_CELLS_AT_ONCE = 2**17
+
 
 @dataclass(frozen=True)
 class TreeShape:
-    """The rows drawn for each tree, its depth, its smallest split node and its bins per column."""
+    """The rows drawn for each tree, its depth, its smallest leaf and its bins per column."""
 
     bag_rows: int
     depth: int
-    min_split: int
+    min_leaf: int
     bins: int
 
 
 def bin_codes(values: np.ndarray, bins: int) -> np.ndarray:
-    """Order-preserving codes below ``bins``: one per distinct value, or else by quantiles."""
-    edges = np.unique(values)[:-1]
-    if len(edges) >= bins:
-        edges = np.unique(np.quantile(values, np.arange(1, bins) / bins, method="lower"))
-        # If most rows hold the largest value, an edge just below it keeps the others apart.
-        edges[-1] = min(edges[-1], values[values < values.max()].max())
-    return np.searchsorted(edges, values).astype(np.uint8)
+    """Order-preserving codes below ``bins``: one per distinct value, or else by middle rank."""
+    _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
+    if len(counts) > bins:
+        codes = ((np.cumsum(counts) - counts / 2) * bins // len(values))[codes]
+    return codes.astype(np.uint8)
 
 
 class Trees:
-    """Trees of a random forest on ``codes`` (columns by rows), each from its own bootstrap draw.
+    """Random forest trees on ``codes`` for each of ``targets``; both have one column per row.
 
-    Each node takes the split that lowers the squared error most among √(columns) random columns.
-    Nodes are numbered across all trees, the roots first; a node's right child follows its left.
+    Each tree has its own bootstrap draw, and at each level √(predictors) random candidates, among
+    which every node takes the split that lowers its squared error most. All targets share those
+    draws. Within a tree the root is node 1, and node k has the children 2k and 2k + 1.
     """
 
     def __init__(
         self,
         codes: np.ndarray,
-        target: np.ndarray,
+        targets: np.ndarray,
         n_trees: int,
         shape: TreeShape,
         random: np.random.Generator,
     ):
-        self.codes, self.target, self.n_trees = codes, target, n_trees
-        n_rows = len(target)
+        self.codes, self.targets = np.ascontiguousarray(codes), targets.astype(np.float32)
+        self.shape, self.random = shape, random
+        n_targets, n_rows = targets.shape
+        layout = (n_trees, n_targets, 2 ** (shape.depth + 1))
+        self.column = np.zeros(layout, np.intp)
+        self.threshold = np.full(layout, _NO_SPLIT, np.uint8)
+        self.mean = np.zeros(layout, np.float32)
+        # Where each tree begins in those arrays when they are read as flat ones.
+        self._start = np.arange(0, self.mean.size, layout[-1]).reshape(n_trees, n_targets, 1)
+
         bags = random.integers(n_rows, size=(n_trees, min(shape.bag_rows, n_rows)))
         self.unseen = np.ones((n_trees, n_rows), bool)
         np.put_along_axis(self.unseen, bags, False, axis=1)
-
-        row, node = bags.ravel(), np.repeat(np.arange(n_trees), bags.shape[1])
-        levels, first = [], 0
-        while len(row):
-            count = np.bincount(node)
-            mean = np.bincount(node, target[row]) / count
-            column = np.zeros(len(count), np.intp)
-            threshold = np.full(len(count), _NO_SPLIT, np.uint8)
-            if len(levels) < shape.depth:
-                residual = target[row] - mean[node]
-                varied = np.bincount(node, np.abs(residual)) > 1e-9 * count * np.abs(mean)
-                trying = varied & (count >= shape.min_split)
-                row, node, residual = _rows_of(trying, row, node, residual)
-                column[trying], threshold[trying] = self._best_splits(
-                    row, node, residual, count[trying], shape.bins, random
-                )
-                node = np.flatnonzero(trying)[node]
-            split = threshold != _NO_SPLIT
-            own = first + np.arange(len(count))
-            first += len(count)
-            left = np.where(split, first + 2 * (np.cumsum(split) - 1), own)
-            levels.append((column, threshold, left, mean))
-            goes_right = codes[column[node], row] > threshold[node]
-            row, node, goes_right = _rows_of(split, row, node, goes_right)
-            node = 2 * node + goes_right
-        self.depth = len(levels) - 1
-        self.column, self.threshold, self.left, self.mean = map(np.concatenate, zip(*levels))
+        for trees in self._batches(n_targets * bags.shape[1] * 2 ** (shape.depth - 1)):
+            self._grow(trees, bags[trees])
 
     def predict(self, codes: np.ndarray, voters: np.ndarray | None = None) -> np.ndarray:
-        """Each row's mean prediction over all trees, or over those that ``voters`` marks for it."""
-        n_rows = codes.shape[1]
-        voters = np.ones((self.n_trees, n_rows), bool) if voters is None else voters
-        start_of_column, rows, total = self.column * n_rows, np.arange(n_rows), np.zeros(n_rows)
-        flat = codes.ravel()
-        # A few trees at a time, so that the arrays stay in the processor's cache.
-        for roots in np.array_split(np.arange(self.n_trees), 1 + self.n_trees * n_rows // 2**14):
-            node = roots[:, None]
-            for _ in range(self.depth):
-                code = flat.take(start_of_column.take(node) + rows)
-                node = self.left.take(node) + (code > self.threshold.take(node))
-            total += (self.mean.take(node) * voters[roots]).sum(axis=0)
-        n_voters = voters.sum(axis=0)
-        return np.where(n_voters > 0, total / np.maximum(n_voters, 1), self.target.mean())
+        """Each target's mean prediction by all trees, or those that ``voters`` marks for a row."""
+        codes, rows = np.ascontiguousarray(codes), np.arange(codes.shape[1])
+        voters = np.ones((len(self.mean), len(rows)), bool) if voters is None else voters
+        total = np.zeros((len(self.targets), len(rows)))
+        for trees in self._batches(8 * total.size):
+            node = 1
+            for _ in range(self.shape.depth):
+                node = self._child(trees, node, codes, rows)
+            total += (self.mean.take(self._start[trees] + node) * voters[trees, None]).sum(axis=0)
+        votes = voters.sum(axis=0)
+        return np.where(votes, total / np.maximum(votes, 1), self.targets.mean(1, keepdims=True))
 
     def predict_out_of_bag(self) -> np.ndarray:
-        """Each training row's prediction by the trees that did not draw it."""
+        """The predictions for the training rows, each by the trees that did not draw it."""
         return self.predict(self.codes, self.unseen)
 
-    def held_out_gain(self, rows_per_tree: int, random: np.random.Generator) -> np.ndarray:
-        """How much of the target's variance each column's splits explain in rows not drawn.
+    def held_out_gain(self) -> np.ndarray:
+        """For each target, the variance that each predictor's splits explain in rows not drawn.
 
-        Each step down a tree moves the prediction; its column is credited with that move times
+        Each step down a tree moves the prediction; its predictor is credited with that move times
         the residual before it. A split on noise gains nothing on average, however many values its
-        column has, which is not true of the gain on the training rows.
+        predictor has, which is not true of the gain on the training rows.
         """
-        n_columns, n_rows = self.codes.shape
-        node = np.repeat(np.arange(self.n_trees), rows_per_tree)
-        row = random.integers(n_rows, size=len(node))
-        unseen = self.unseen[node, row]
-        node, row = node[unseen], row[unseen]
-        target, flat, gain = self.target[row], self.codes.ravel(), np.zeros(n_columns)
-        before = self.mean[node]
-        for _ in range(self.depth):
-            column = self.column.take(node)
-            code = flat.take(column * n_rows + row)
-            node = self.left.take(node) + (code > self.threshold.take(node))
-            after = self.mean.take(node)
-            gain += np.bincount(column, (after - before) * (target - before), n_columns)
-            before = after
-        return gain / max(len(row), 1)
-
-    def _best_splits(
-        self,
-        row: np.ndarray,
-        node: np.ndarray,
-        residual: np.ndarray,
-        count: np.ndarray,
-        bins: int,
-        random: np.random.Generator,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best column and threshold, from histograms of its candidate columns."""
-        (n_columns, n_rows), n_nodes = self.codes.shape, len(count)
-        turn = np.arange(math.isqrt(n_columns))[:, None]
-        picks = (random.integers(n_columns, size=n_nodes) + turn) % n_columns
-        candidates = random.permutation(n_columns)[picks]
-        start_of_column = (candidates * n_rows).take(node, axis=1)
-        cell = self.codes.ravel().take(start_of_column + row) * np.intp(picks.size)
-        cell += turn * n_nodes
-        cell += node
-        # Multiplying a histogram by this matrix sums it up to each bin.
-        up_to, size = np.tri(bins, dtype=np.float32), bins * picks.size
-        n_left, sum_left = (
-            up_to @ np.bincount(cell.ravel(), weights, size).reshape(bins, -1).astype(np.float32)
-            for weights in (None, np.tile(residual, len(turn)))
+        gain = np.zeros((len(self.targets), len(self.codes)))
+        start_of_target = np.arange(0, gain.size, len(self.codes))[:, None]
+        n_trees, n_rows = self.unseen.shape
+        probes = self.random.integers(n_rows, size=(n_trees, self.shape.bag_rows))
+        unseen = np.take_along_axis(self.unseen, probes, axis=1)
+        for trees in self._batches(8 * len(self.targets) * self.shape.bag_rows):
+            start, truth = self._start[trees], self._targets_of(probes[trees])
+            node = np.ones(truth.shape, np.intp)
+            before = self.mean.take(start + node)
+            for _ in range(self.shape.depth):
+                cell = start_of_target + self.column.take(start + node)
+                node = self._child(trees, node, self.codes, probes[trees, None])
+                after = self.mean.take(start + node)
+                credit = (after - before) * (truth - before) * unseen[trees, None]
+                gain += np.bincount(cell.ravel(), credit.ravel(), gain.size).reshape(gain.shape)
+                before = after
+        return gain / max(unseen.sum(), 1)
+
+    def _grow(self, trees: slice, bags: np.ndarray) -> None:
+        truth, means = self._targets_of(bags), self.mean[trees]
+        start, node = self._start[: len(bags)], np.ones(truth.shape, np.intp)
+        for level in range(self.shape.depth + 1):
+            at = (start + node).ravel()
+            count, total = (np.bincount(at, term, means.size) for term in (None, truth.ravel()))
+            means += (total / np.maximum(count, 1)).reshape(means.shape)
+            if level < self.shape.depth:
+                self._split(trees, level, bags, node, truth - means.take(start + node))
+                node = self._child(trees, node, self.codes, bags[:, None])
+
+    def _split(
+        self, trees: slice, level: int, bags: np.ndarray, node: np.ndarray, residual: np.ndarray
+    ) -> None:
+        """Give each node of a level its best split."""
+        (n_trees, n_targets, n_drawn), bins, width = node.shape, self.shape.bins, 2**level
+        lots = self.random.random((n_trees, len(self.codes)))
+        candidates = lots.argsort(axis=1)[:, : math.isqrt(len(self.codes))]
+        drawn = self.codes[candidates[:, None, :], bags[:, :, None]]
+        # Which rows go left under each split, and which rows lie in each node.
+        left = np.tri(bins, dtype=np.float32).T.take(drawn, axis=0).reshape(n_trees, n_drawn, -1)
+        nodes = np.arange(width, 2 * width, dtype=np.uint16)[:, None]
+        inside = (node.astype(np.uint16)[:, :, None] == nodes).astype(np.float32)
+        n_left, residual_left = (
+            weight.reshape(n_trees, -1, n_drawn) @ left
+            for weight in (inside, inside * residual[:, :, None])
         )
-        pairs = n_left * (n_left[-1] - n_left)
-        gain = (sum_left**2 * np.sign(pairs) / np.maximum(pairs, 1)).reshape(bins * len(turn), -1)
-        best, nodes = gain.argmax(axis=0), np.arange(n_nodes)
-        threshold, candidate = np.divmod(best, len(turn))
-        return candidates[candidate, nodes], np.where(gain[best, nodes] > 0, threshold, _NO_SPLIT)
-
-
-def _rows_of(
-    chosen: np.ndarray, row: np.ndarray, node: np.ndarray, value: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows in the chosen nodes, with those nodes numbered again from 0."""
-    inside = chosen[node]
-    return row[inside], (np.cumsum(chosen) - 1)[node[inside]], value[inside]
+        n_right = n_left[..., -1:] - n_left
+        gain = residual_left**2 / (n_left * n_right + np.float32(1e-9))
+        gain *= np.minimum(n_left, n_right) >= self.shape.min_leaf
+        best = gain.argmax(axis=-1)
+        useful = np.take_along_axis(gain, best[..., None], axis=-1)[..., 0] > 0
+        here, layout = np.s_[trees, :, width : 2 * width], (n_trees, n_targets, width)
+        self.column[here] = np.take_along_axis(candidates, best // bins, axis=1).reshape(layout)
+        self.threshold[here] = np.where(useful, best % bins, _NO_SPLIT).reshape(layout)
+
+    def _child(
+        self, trees: slice, node: np.ndarray | int, codes: np.ndarray, rows: np.ndarray
+    ) -> np.ndarray:
+        at = self._start[trees] + node
+        code = codes.take(self.column.take(at) * codes.shape[1] + rows)
+        return 2 * node + (code > self.threshold.take(at))
+
+    def _targets_of(self, rows: np.ndarray) -> np.ndarray:
+        return np.ascontiguousarray(self.targets.take(rows, axis=1).swapaxes(0, 1))
+
+    def _batches(self, cells_per_tree: int) -> list[slice]:
+        step = max(1, _CELLS_AT_ONCE // max(cells_per_tree, 1))
+        return [slice(first, first + step) for first in range(0, len(self.mean), step)]

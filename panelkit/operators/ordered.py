@@ -1,8 +1,8 @@
 """Operators that walk each group in order, however large the group is.
 
-A window puts a whole group into one task. So these operators first check that all groups are
-small. If one is not, they cut the groups into slices of consecutive rows, run the window in each
-slice, and pass on to it one row that sums up the group's other slices.
+A window puts a whole group into one task, so only small groups get one. A large group is cut into
+slices of consecutive rows; each slice has its own window and is passed one row that sums up the
+group's other slices.
 
 The ``order`` columns must tell a group's rows apart. They ascend, with nulls last, and the first
 of them is a number, a date or a timestamp.
@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 
 from panelkit.functions.missing import replace_na
 from panelkit.functions.syntax import all_quoted, as_column
-from panelkit.operators.sizes import group_sizes, max_group_rows, positions_bound_groups
+from panelkit.operators.groups import Step, max_group_rows, split_by_size
 
 MAX_SLICES = 8_192
 
@@ -42,29 +42,32 @@ def running_total(
 
     ``amount`` must not be null.
     """
-    sliced = _slice_if_large(df, by, order)
-    if sliced is None:
-        group = _whole_groups(df, by)
+
+    def in_whole_groups(rows: DataFrame) -> DataFrame:
+        group = _whole_groups(rows, by)
         so_far = F.sum(amount).over(_up_to_here(group, order))
-        return df.withColumns({name: so_far, total_name: F.sum(amount).over(group)})
-
-    slices = _slices_of_group(by)
-    carried = (
-        sliced.groupBy("_slice")
-        .agg(F.sum(amount).alias("_amount"))
-        .select(
-            "_slice",
-            replace_na(F.sum("_amount").over(_earlier(slices))).alias("_before"),
-            F.sum("_amount").over(slices).alias(total_name),
+        return rows.withColumns({name: so_far, total_name: F.sum(amount).over(group)})
+
+    def in_slices(rows: DataFrame) -> DataFrame:
+        slices = _slices_of_group(by)
+        carried = (
+            rows.groupBy("_slice")
+            .agg(F.sum(amount).alias("_amount"))
+            .select(
+                "_slice",
+                replace_na(F.sum("_amount").over(_earlier(slices))).alias("_before"),
+                F.sum("_amount").over(slices).alias(total_name),
+            )
         )
-    )
-    within = F.sum(amount).over(_up_to_here(Window.partitionBy("_slice"), order))
-    return (
-        sliced.withColumn(name, within)
-        .join(carried, "_slice")
-        .withColumn(name, as_column(name) + F.col("_before"))
-        .drop("_slice", "_before")
-    )
+        within = F.sum(amount).over(_up_to_here(Window.partitionBy("_slice"), order))
+        return (
+            rows.withColumn(name, within)
+            .join(carried, "_slice")
+            .withColumn(name, as_column(name) + F.col("_before"))
+            .drop("_before")
+        )
+
+    return _in_order(df, by, order, in_whole_groups, in_slices)
 
 
 def with_sequence(
@@ -78,27 +81,39 @@ def fill_down_up(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Give each null its group's nearest earlier value, or else the nearest later one."""
-    sliced = _slice_if_large(df, by, order)
-    if sliced is None:
-        group = _whole_groups(df, by)
-        so_far = _up_to_here(group, order)
+
+    def in_whole_groups(rows: DataFrame) -> DataFrame:
+        so_far = _up_to_here(_whole_groups(rows, by), order)
         # With no earlier value, the nearest later one is simply the group's first.
         whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return df.withColumns(
+        return rows.withColumns(
             {
                 name: F.coalesce(_last_known(name).over(so_far), _first_known(name).over(whole))
                 for name in columns
             }
         )
 
-    so_far = _up_to_here(Window.partitionBy("_slice"), order)
-    return (
-        sliced.withColumns({name: _last_known(name).over(so_far) for name in columns})
-        .join(_values_from_other_slices(sliced, columns, by, order), "_slice")
-        .withColumns(
-            {name: F.coalesce(as_column(name), F.col("_carried")[name]) for name in columns}
+    def in_slices(rows: DataFrame) -> DataFrame:
+        so_far, carried = _up_to_here(Window.partitionBy("_slice"), order), F.col("_carried")
+        return (
+            rows.withColumns({name: _last_known(name).over(so_far) for name in columns})
+            .join(_values_from_other_slices(rows, columns, by, order), "_slice")
+            .withColumns({name: F.coalesce(as_column(name), carried[name]) for name in columns})
+            .drop("_carried")
         )
-        .drop("_slice", "_carried")
+
+    return _in_order(df, by, order, in_whole_groups, in_slices)
+
+
+def _in_order(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], in_whole_groups: Step, in_slices: Step
+) -> DataFrame:
+    position = _position_on_one_axis(df, order)
+    groups = split_by_size(df, by, order)
+    n_slices = min(math.ceil(2 * groups.n_large_rows / max_group_rows(df)), MAX_SLICES)
+    return groups.apply(
+        in_whole_groups,
+        lambda large: in_slices(_sliced(large, by, position, n_slices)).drop("_slice"),
     )
 
 
@@ -121,20 +136,13 @@ def _values_from_other_slices(
     return per_slice.select("_slice", F.struct(*carried).alias("_carried"))
 
 
-def _slice_if_large(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """``df`` with ``_slice``, a struct of the group's keys and a number; None if all are small.
+def _sliced(df: DataFrame, by: Sequence[str], position: Column, n_slices: int) -> DataFrame:
+    """``df`` with ``_slice``, a struct of the group's keys and a number.
 
-    Slices end at quantiles of the order, so each holds a small share of the table. The ends are
+    Slices end at quantiles of the position, so each holds a small share of the rows. The ends are
     constants of the plan: a task that is run again puts its rows into the same slices.
     """
-    if positions_bound_groups(df, order):
-        return None
-    placed = df.withColumn("_position", _position_on_one_axis(df, order))
-    limit = max_group_rows(df)
-    largest, n_rows = group_sizes(df, by).agg(F.max("_size"), F.sum("_size")).first()
-    if (largest or 0) <= limit:
-        return None
-    n_slices = min(math.ceil(2 * n_rows / limit), MAX_SLICES)
+    placed = df.withColumn("_position", position)
     shares = [step / n_slices for step in range(1, n_slices)]
     ends = placed.approxQuantile("_position", shares, 0.25 / n_slices)
     cutter = Bucketizer(

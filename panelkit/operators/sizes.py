@@ -1,45 +1,17 @@
-"""Size checks that decide between a direct plan and one that spreads large groups."""
+"""Checking that a table is small before it is broadcast or fetched."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from panelkit.functions.syntax import all_quoted
 from panelkit.session import materialise
 
-MAX_GROUP_ROWS_SETTING = "spark.panelkit.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 16_384
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_LEVELS = 10_000
 
 
-def max_group_rows(df: DataFrame) -> int:
-    """The most rows of one group that an operator may bring together in one task."""
-    return int(df.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-
-
-def positions_bound_groups(df: DataFrame, positions: Sequence[str]) -> bool:
-    """Whether the columns that tell a group's rows apart leave no room for a large group.
-
-    Row numbers, days and slots are small integers in nearly all data. Looking for one that is
-    not is a filter that Parquet answers from its statistics, so this costs next to nothing.
-    """
-    if not positions or not all(
-        isinstance(df.schema[name].dataType, IntegralType) for name in positions
-    ):
-        return False
-    reach = int(max_group_rows(df) ** (1 / len(positions))) // 2
-    far = " OR ".join(f"{name} <= {-reach} OR {name} >= {reach}" for name in all_quoted(positions))
-    return df.where(far).isEmpty()
-
-
-def group_sizes(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The keys of each group and its number of rows, ``_size``."""
-    return df.groupBy(*all_quoted(by)).agg(F.count("*").alias("_size"))
-
-
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Compute ``df`` and mark it for broadcast if it proves small; a large one is shuffled.
 

@@ -14,15 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.syntax import Scalar, all_quoted, array_sql, match_sql, quoted, struct_sql
+from panelkit.operators.groups import split_by_size
 from panelkit.operators.joins import natural_join
 from panelkit.operators.quantiles import MEDIAN, describe
 from panelkit.operators.reshape import pivot_longer, pivot_wider
-from panelkit.operators.sizes import (
-    broadcast_if_small,
-    group_sizes,
-    max_group_rows,
-    positions_bound_groups,
-)
 
 
 class Formula(NamedTuple):
@@ -125,22 +120,11 @@ def summarise(
     if not by:
         whole = df.withColumn("_all", F.lit(0))
         return _of_large_groups(whole, ["_all", *labels], features).drop("_all")
-
-    def gathered(rows: DataFrame) -> DataFrame:
-        return _of_small_groups(rows.repartition(*all_quoted(by)), [*by, *labels], features)
-
-    if positions_bound_groups(df, positions):
-        return gathered(df)
-    df = materialise(df.selectExpr(*all_quoted(dict.fromkeys([*by, *labels, *_inputs(features)]))))
-    large = broadcast_if_small(group_sizes(df, by).where(F.col("_size") > max_group_rows(df)))
-    if large.isEmpty():
-        return gathered(df)
-    spread = _of_large_groups(natural_join(df, large, "semi", by), [*by, *labels], features)
-    return gathered(natural_join(df, large, "anti", by)).unionByName(spread)
-
-
-def _inputs(features: Sequence[Feature]) -> list[str]:
-    return list(dict.fromkeys(name for f in features for name in (f.column, *f.where)))
+    keys = [*by, *labels]
+    return split_by_size(df, by, positions).apply(
+        lambda small: _of_small_groups(small.repartition(*all_quoted(by)), keys, features),
+        lambda large: _of_large_groups(large, keys, features),
+    )
 
 
 def _of_small_groups(df: DataFrame, by: Sequence[str], features: Sequence[Feature]) -> DataFrame:
@@ -176,8 +160,9 @@ def _of_small_groups(df: DataFrame, by: Sequence[str], features: Sequence[Featur
         f" (cells, known) -> {formulas.format(type=kind)}) AS _of_{kind}"
         for kind, lists in lists_by_type.items()
     ]
+    fields = dict.fromkeys(name for f in features for name in (f.column, *f.where))
     gathered = df.groupBy(*all_quoted(by)).agg(
-        F.collect_list(F.struct(*all_quoted(_inputs(features)))).alias("_rows"),
+        F.collect_list(F.struct(*all_quoted(fields))).alias("_rows"),
         *[feature.aggregate() for feature in features if callable(feature.statistic)],
     )
     return (

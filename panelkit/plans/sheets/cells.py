@@ -7,8 +7,9 @@ from pyspark.sql.types import IntegerType, StringType, TimestampNTZType
 from panelkit.functions.numbers import NUMBER_PATTERN
 from panelkit.functions.syntax import literal, quoted
 from panelkit.operators.reshape import pivot_longer
-from panelkit.sources.tables import read_table, schema_of
+from panelkit.sources.tables import on_all_cores, read_table, schema_of
 
+ROW_KEY = ("file_name", "row_no")
 CHILD = "pseudo_id"
 IDENTIFIERS = ("real_id", CHILD)
 
@@ -36,10 +37,10 @@ SHEET_SCHEMA = schema_of(
 
 def read_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
     """Read stored sheet rows, every cell as text."""
-    return read_table(spark, path, SHEET_SCHEMA)
+    return on_all_cores(read_table(spark, path, SHEET_SCHEMA), ROW_KEY)
 
 
-def typed_cells(rows: DataFrame, keep: tuple[str, ...] = ("file_name", "row_no")) -> DataFrame:
+def typed_cells(rows: DataFrame, keep: tuple[str, ...] = ROW_KEY) -> DataFrame:
     """The columns ``keep``, the identifiers and time code trimmed, and the measures as integers."""
     return rows.selectExpr(
         *keep,
@@ -63,7 +64,7 @@ def bad_cells(rows: DataFrame) -> DataFrame:
         .when(F.col("cell_text").rlike(r"\.[0-9]*[1-9]"), "fractional")
     )
     return (
-        pivot_longer(rows, ["file_name", "row_no"], MEASURES, "measure", "cell_text")
+        pivot_longer(rows, ROW_KEY, MEASURES, "measure", "cell_text")
         .where(~F.col("cell_text").isin(NOT_AVAILABLE, "0", "1"))
         .withColumn("reading", F.expr(_reading("cell_text")))
         .withColumn("problem", problem)

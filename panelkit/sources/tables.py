@@ -1,9 +1,11 @@
 """Reading a delivered table and checking it against the schema that a job relies on."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType, TimestampType
 
-from panelkit.functions.syntax import quoted
+from panelkit.functions.syntax import all_quoted, quoted
 from panelkit.operators.columns import finite_columns
 
 # RFC 4180: a heading line, quotes doubled inside quoted fields, and spaces that belong to a field.
@@ -57,6 +59,18 @@ def read_table(
     return finite_columns(table)
 
 
+def on_all_cores(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal out a freshly read table by its unique ``key`` if it would leave most cores idle.
+
+    Parquet splits only between row groups, so a few megabytes can keep one core parsing for long.
+    A larger table is left as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if 2 * table.rdd.getNumPartitions() > cores:
+        return table
+    return table.repartition(cores, *all_quoted(key))
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
 ) -> DataFrame:

@@ -6,19 +6,23 @@ from functools import partial
 import pytest
 from pyspark.sql import SparkSession
 
-from panelkit.operators.sizes import MAX_GROUP_ROWS_SETTING
+from panelkit.operators.groups import MAX_GROUP_ROWS_SETTING
 from tests import odd_tables, support
 
+# On tables this small, the JVM's optimising compiler costs more time than it saves.
+SHORT_RUN_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session with Spark's own SQL defaults: the library must not depend on its settings."""
+    """A session that plans by Spark's defaults: no result may rest on recommended settings."""
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", SHORT_RUN_JVM_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

@@ -5,7 +5,7 @@ import pytest
 
 from panelkit.models.trees import Trees, TreeShape, bin_codes
 
-SHAPE = TreeShape(bag_rows=200, depth=6, min_split=2, bins=16)
+SHAPE = TreeShape(bag_rows=200, depth=6, min_leaf=1, bins=16)
 
 
 @pytest.fixture
@@ -23,15 +23,25 @@ def test_codes_keep_order_and_rare_values(random):
 
 def test_a_step_is_found_exactly(random):
     codes = random.integers(16, size=(1, 500), dtype=np.uint8)
-    target = np.where(codes[0] > 6, 3.0, -1.0)
-    trees = Trees(codes, target, 20, SHAPE, random)
-    assert trees.depth == 1 and set(trees.threshold[:20]) == {6}
-    np.testing.assert_allclose(trees.predict_out_of_bag(), target)
-    assert trees.predict(codes[:, :0]).shape == (0,)
+    targets = np.where(codes > [[6], [11]], 3.0, -1.0)
+    trees = Trees(codes, targets, 20, SHAPE, random)
+    assert (trees.threshold[:, :, 1] == [6, 11]).all() and (trees.threshold[:, :, 2:] > 15).all()
+    np.testing.assert_allclose(trees.predict_out_of_bag(), targets)
+    assert trees.predict(codes[:, :0]).shape == (2, 0)
+
+
+def test_the_root_takes_the_split_that_a_full_search_finds(random):
+    codes, target = random.integers(16, size=(1, 300), dtype=np.uint8), random.normal(size=300)
+    trees = Trees(codes, target[None], 10, SHAPE, np.random.default_rng(9))
+    bags = np.random.default_rng(9).integers(300, size=(10, SHAPE.bag_rows))
+    for bag, threshold in zip(bags, trees.threshold[:, 0, 1], strict=True):
+        x, y = codes[0, bag], target[bag]
+        errors = [sum(len(part) * part.var() for part in (y[x <= t], y[x > t])) for t in range(15)]
+        assert threshold == np.argmin(errors)
 
 
 def test_out_of_bag_predictions_do_not_remember_noise(random):
-    codes, noise = random.integers(16, size=(4, 200), dtype=np.uint8), random.normal(size=200)
+    codes, noise = random.integers(16, size=(4, 200), dtype=np.uint8), random.normal(size=(1, 200))
     trees = Trees(codes, noise, 200, SHAPE, random)
     assert np.corrcoef(trees.predict(codes), noise)[0, 1] > 0.7
     assert abs(np.corrcoef(trees.predict_out_of_bag(), noise)[0, 1]) < 0.25
@@ -39,7 +49,7 @@ def test_out_of_bag_predictions_do_not_remember_noise(random):
 
 def test_gain_goes_to_the_signal_not_to_noise_with_many_values(random):
     codes = random.integers([[2], [16], [16], [1]], size=(4, 4000), dtype=np.uint8)
-    target = 2.0 * codes[0] + random.normal(size=4000)
-    gain = Trees(codes, target, 300, SHAPE, random).held_out_gain(200, random)
+    target = 2.0 * codes[:1] + random.normal(size=4000)
+    (gain,) = Trees(codes, target, 300, SHAPE, random).held_out_gain()
     assert gain == pytest.approx([1, 0, 0, 0], abs=0.15)
     assert gain[3] == 0

@@ -16,10 +16,13 @@ LONGEST_COMPILED_METHOD = 8000
 
 @pytest.fixture
 def explained(spark, data_dir, capsys):
+    """A query's plan as it would be for large tables: many splits, nothing small enough to send."""
+
     def explain(query, mode="simple"):
         with (
             setting(spark, "spark.sql.adaptive.enabled", "false"),
             setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+            setting(spark, "spark.sql.files.maxPartitionBytes", "4k"),
             setting(spark, "spark.sql.maxMetadataStringLength", "2000"),
         ):
             query(spark, data_dir).explain(mode)
@@ -57,6 +60,11 @@ def test_filters_and_column_choices_reach_the_scan(explained):
     assert re.findall(r"(\w+):", read) == ["real_id", "pseudo_id", "interv"]
 
 
+def test_a_table_with_few_splits_is_dealt_to_all_cores(spark, data_dir):
+    partitions = sheets.stored_rows(spark, data_dir).rdd.getNumPartitions()
+    assert partitions == spark.sparkContext.defaultParallelism
+
+
 def test_first_rows_are_cut_before_the_shuffle(explained):
     assert re.search("WindowGroupLimit.*Partial", explained(sheets.first_pain_free_rows))
 
