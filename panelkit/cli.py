@@ -1,6 +1,7 @@
 """Run a job from the command line: ``python -m panelkit JOB INPUT OUTPUT``."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ OPTIONS = {
     "max_trials": {"type": int, "help": "the most trials for one target"},
     "seed": {"type": int, "help": "the seed of all random choices"},
     "every": {"help": "keep running, and look for new files this often, such as '1 minute'"},
+    "conf": {"action": "append", "metavar": "KEY=VALUE", "help": "set or override a Spark setting"},
 }
 
 
@@ -104,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.add_argument("input", metavar="INPUT", help="the table or folder to read")
         command.add_argument("output", metavar="OUTPUT", help="the folder to write to")
-        for option in options:
+        for option in [*options, "conf"]:
             flag = "--" + option.replace("_", "-")
             command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
     return parser
@@ -114,4 +116,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
     job, _ = JOBS[options.pop("job")]
-    job(spark or build_session(), options.pop("input"), options.pop("output"), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf", []))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("panelkit").setLevel(logging.INFO)
+    spark = spark or build_session(settings=settings)
+    job(spark, options.pop("input"), options.pop("output"), **options)

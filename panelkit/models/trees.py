@@ -14,7 +14,7 @@ import numpy as np
 _NO_SPLIT = np.iinfo(np.uint8).max
 
 # Trees are worked on a few at a time, so that arrays of about this size stay in the CPU's cache.
-_CELLS_AT_ONCE = 2**17
+_CELLS_AT_ONCE = 2**19
 
 
 @dataclass(frozen=True)
@@ -51,6 +51,9 @@ class Trees:
         shape: TreeShape,
         random: np.random.Generator,
     ):
+        # Once it has freed a large array, the C library stops handing smaller ones back to the
+        # system after each use, which would otherwise take a third of the time.
+        np.empty(2**24, np.uint8)
         self.codes, self.targets = np.ascontiguousarray(codes), targets.astype(np.float32)
         self.shape, self.random = shape, random
         n_targets, n_rows = targets.shape

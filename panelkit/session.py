@@ -22,9 +22,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Panel rows compress so well that the default of 1 MB would put a busy stage on one core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Let Python workers keep freed memory; fetching it anew takes a third of the forests' time.
-    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 * 2**20),
-    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 * 2**20),
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -12,6 +12,7 @@ folder at a time.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from panelkit.functions.syntax import all_quoted
 from panelkit.session import side_by_side
 from panelkit.sources.files import SharedPath, escape_glob
 
+log = logging.getLogger(__name__)
+
 TABLE_LIST = "_tables.json"
 
 # Tables by name. One that runs jobs while it is built can be given as a function, so that those
@@ -76,6 +79,7 @@ class Release(Mapping[str, DataFrame]):
         """Make the release visible to readers."""
         schemas = {name: schema.jsonValue() for name, schema in self.schemas.items()}
         (self._home / TABLE_LIST).publish_text(json.dumps({"notes": self.notes, "tables": schemas}))
+        log.info("Published %s: %s", self._home.location, ", ".join(self))
 
     @classmethod
     def open(cls, folder: SharedPath, number: int) -> "Release | None":
@@ -131,9 +135,11 @@ def run_stage(
 ) -> Release:
     """Save the tables that ``build`` gives, unless ``folder`` has them for this ``source``."""
     finished = next(published_releases(spark, folder), None)
-    if finished is None or finished.notes.get("source") != source:
-        with new_release(spark, folder, source=source) as release:
-            release.save_all(build())
+    if finished is not None and finished.notes.get("source") == source:
+        log.info("%s is up to date", folder)
+        return finished
+    with new_release(spark, folder, source=source) as release:
+        release.save_all(build())
     return load_tables(spark, folder)
 
 

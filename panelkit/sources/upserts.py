@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.syntax import all_quoted, as_column
 from panelkit.operators.sizes import broadcast_if_small
+from panelkit.session import materialise
 from panelkit.sources.files import escape_glob
 from panelkit.sources.releases import Release, load_tables, new_release, published_releases
 
@@ -49,7 +50,9 @@ class UpsertTable:
         ``versions`` has one row per offered key; a key without rows loses its stored ones. It may
         be left out if ``rows`` has one row per key, with the version columns.
         """
-        offered = self._key_and_version(rows if versions is None else versions)
+        if versions is None:
+            rows = versions = materialise(rows)
+        offered = self._key_and_version(versions)
         if not self.exists():
             self.replace(rows, offered)
             return

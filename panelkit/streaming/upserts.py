@@ -26,7 +26,7 @@ def keep_current_forms(forms: DataFrame, output: str, every: str | None = None)
     """Keep each case's whole form with the greatest ``nr``."""
 
     def store_batch(batch: DataFrame) -> None:
-        latest = materialise(latest_per_key(with_case_id(batch), ["id"], ["nr"]))
+        latest = latest_per_key(with_case_id(batch), ["id"], ["nr"])
         form_table(batch.sparkSession, output).merge(latest)
 
     return start(forms, store_batch, output, every)
