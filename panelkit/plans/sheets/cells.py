@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, TimestampNTZType
 
 from panelkit.functions.numbers import NUMBER_PATTERN
-from panelkit.functions.syntax import literal, quoted
+from panelkit.functions.syntax import array_sql, literal, quoted
 from panelkit.operators.reshape import pivot_longer
 from panelkit.sources.tables import on_all_cores, read_table, schema_of
 
@@ -64,8 +64,7 @@ def bad_cells(rows: DataFrame) -> DataFrame:
         .when(F.col("cell_text").rlike(r"\.[0-9]*[1-9]"), "fractional")
     )
     return (
-        pivot_longer(rows, ROW_KEY, MEASURES, "measure", "cell_text")
-        .where(~F.col("cell_text").isin(NOT_AVAILABLE, "0", "1"))
+        pivot_longer(rows.where(_has_unusual_cell()), ROW_KEY, MEASURES, "measure", "cell_text")
         .withColumn("reading", F.expr(_reading("cell_text")))
         .withColumn("problem", problem)
         .where("problem IS NOT NULL")
@@ -73,6 +72,16 @@ def bad_cells(rows: DataFrame) -> DataFrame:
     )
 
 
+def _has_unusual_cell() -> str:
+    """SQL that spares the many plainly correct rows from being taken apart into cells."""
+    tests = []
+    for top in sorted(set(HIGHEST.values())):
+        cells = array_sql(name for name in MEASURES if HIGHEST[name] == top)
+        usual = ", ".join(literal(str(entry)) for entry in [NOT_AVAILABLE, *range(top + 1)])
+        tests.append(f"exists({cells}, cell -> cell NOT IN ({usual}))")
+    return " OR ".join(tests)
+
+
 def _reading(name: str) -> str:
     """SQL for a measure cell's integer: 0 if blank, a number's whole part, and otherwise null."""
     cell = quoted(name)

@@ -7,7 +7,7 @@ from panelkit.models.logistic import fit_logit
 from panelkit.operators import contrasts
 from panelkit.operators.columns import rename
 from panelkit.operators.counts import compare_distribution, count_by, count_where, share_of_total
-from panelkit.operators.quantiles import MEDIAN, QUARTILES, describe, describe_counts, value_counts
+from panelkit.operators.quantiles import MEDIAN, QUARTILES, describe, describe_counts
 from panelkit.operators.ranking import sample_per_group
 from panelkit.operators.reshape import label_table, pivot_longer
 from panelkit.plans.sheets.cells import CHILD, IDENTIFIERS, PAIN_SCORES
@@ -113,11 +113,11 @@ def identifier_conflicts(scores: DataFrame) -> DataFrame:
 def summary_levels(scores: DataFrame) -> DataFrame:
     """Five statistics of each pain score per child and day, per child, and overall."""
     groups = ["grain", CHILD, "day_no", "measure"]
-    finest = value_counts(_long(scores, CHILD, "day_no"), groups[1:], "score")
+    cells = _long(scores, CHILD, "day_no").withColumnRenamed("score", "value")
     grain = "CASE grouping_id() WHEN 0 THEN 'child_day' WHEN 1 THEN 'child' ELSE 'overall' END"
     keys = ["measure", "value", CHILD, "day_no"]
-    counts = finest.groupingSets([keys, keys[:3], keys[:2]], *keys).agg(
-        F.sum("n").alias("n"), F.expr(grain).alias("grain")
+    counts = cells.groupingSets([keys, keys[:3], keys[:2]], *keys).agg(
+        F.count("*").alias("n"), F.expr(grain).alias("grain")
     )
     return describe_counts(materialise(counts), groups, MEDIAN).selectExpr(
         *groups,

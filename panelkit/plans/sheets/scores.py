@@ -29,7 +29,7 @@ SUM_COLUMNS = ("ppmd", "kuss_sum", "weighted_score")
 # A time code is 'D', the day and the slot; 'postOP' is the recovery room, slot 1 of day 0.
 TIME_CODE_SPELLINGS = {"D": "", "postOP": "01"}
 
-# Parents are not in the recovery room, the first observation, so it has no PPMD.
+# The first observation, on either time scale. PPMD is not rated there.
 RECOVERY_ROOM = 1
 
 # Hardly any intervention comes later, so the analysis ends here.

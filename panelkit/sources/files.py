@@ -29,10 +29,11 @@ class SharedPath:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
     def fingerprint(self) -> str:
-        """Text that changes when the file or folder is replaced, extended or cut."""
-        content = self._files.getContentSummary(self._path)
-        changed = self._files.getFileStatus(self._path).getModificationTime()
-        return f"{self.location}|{content.getFileCount()}|{content.getLength()}|{changed}"
+        """Text that changes when any file here is added, changed or removed. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load(self.location)
+        digest = listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))")
+        return digest.first()[0]
 
     def read_text(self) -> str:
         """The content of a small file."""

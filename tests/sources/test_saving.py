@@ -1,11 +1,13 @@
 """Releases, upserts and the shared folder, including runs that stop halfway."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
 
 from panelkit.session import scratch_folder, shared_folder
 from panelkit.sources import upserts
+from panelkit.sources.files import SharedPath
 from panelkit.sources.releases import Release, load_tables, new_release, run_stage, save_tables
 from panelkit.sources.upserts import UpsertTable
 from tests.support import Stopped, rows, stop
@@ -43,6 +45,18 @@ def test_a_stage_runs_again_only_for_another_source(spark, table, tmp_path):
     assert rows(run_stage(spark, folder, "next", lambda: {"t": table("x int", 2)})["t"]) == [(2,)]
 
 
+def test_a_fingerprint_notices_a_file_that_changes_in_place(spark, tmp_path):
+    part = tmp_path / "year=1" / "part"
+    part.parent.mkdir()
+    part.write_text("old")
+    os.utime(part, (0, 0))
+    folder = SharedPath(spark, str(tmp_path))
+    before = folder.fingerprint()
+    assert folder.fingerprint() == before
+    part.write_text("new")
+    assert folder.fingerprint() != before
+
+
 def test_newer_versions_replace_all_rows_of_their_key(spark, table, tmp_path, monkeypatch):
     store = UpsertTable(spark, str(tmp_path), "key", ["version"])
 
