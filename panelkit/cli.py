@@ -72,6 +72,7 @@ def _read_uploads(spark: SparkSession, path: str, source: str) -> DataFrame:
 
 # Each job is a function of the session, the input and the output folder, and has these options.
 JOBS = {
+    "prune-export": (registry.prune_export, []),
     "import": (registry.import_export, []),
     "study": (registry.run_study, []),
     "once-daily": (cohort.write_once_daily, []),

@@ -62,7 +62,7 @@ def running_total(
         within = F.sum(amount).over(_up_to_here(Window.partitionBy("_slice"), order))
         return (
             rows.withColumn(name, within)
-            .join(carried, "_slice")
+            .join(carried.hint("merge"), "_slice")
             .withColumn(name, as_column(name) + F.col("_before"))
             .drop("_before")
         )
@@ -97,7 +97,7 @@ def fill_down_up(
         so_far, carried = _up_to_here(Window.partitionBy("_slice"), order), F.col("_carried")
         return (
             rows.withColumns({name: _last_known(name).over(so_far) for name in columns})
-            .join(_values_from_other_slices(rows, columns, by, order), "_slice")
+            .join(_values_from_other_slices(rows, columns, by, order).hint("merge"), "_slice")
             .withColumns({name: F.coalesce(as_column(name), carried[name]) for name in columns})
             .drop("_carried")
         )

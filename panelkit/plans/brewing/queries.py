@@ -64,8 +64,16 @@ def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.sugar_trend(monthly_wide(spark, data_dir))
 
 
+def resamples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's 1000 resamples of the brewery months by replicate; 0 is the months themselves."""
+    return jobs.monthly_bootstrap(monthly_wide(spark, data_dir)).resamples()
+
+
 def draw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each brewery month is drawn into, or left out of, the study's resamples."""
+    """How often each brewery month is drawn into, or left out of, the :func:`resamples`.
+
+    The draws are tallied where they are made, so the resamples need not be spelled out for this.
+    """
     months = monthly_wide(spark, data_dir).select(*MONTH_KEY)
     return jobs.monthly_bootstrap(months).draw_counts()
 

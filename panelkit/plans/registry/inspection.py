@@ -75,11 +75,11 @@ def kept_columns(export: DataFrame) -> DataFrame:
     )
 
 
-def pruned_exports(export: DataFrame) -> dict[str, DataFrame]:
-    """The export as each rule leaves it, with all rows and unchanged values."""
-    kept = sorted(kept_columns(export).collect(), key=lambda row: row.column_no)
+def pruned_exports(export: DataFrame, kept: DataFrame) -> dict[str, DataFrame]:
+    """The export as each rule leaves it, given its :func:`kept_columns`. No row is touched."""
+    in_order = sorted(kept.collect(), key=lambda row: row.column_no)
     return {
-        rule: select_any(export, [row[LABEL] for row in kept if row.prune_rule == rule])
+        rule: select_any(export, [row[LABEL] for row in in_order if row.prune_rule == rule])
         for rule in prune_rules()
     }
 

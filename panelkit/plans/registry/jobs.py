@@ -1,4 +1,4 @@
-"""The import of a registry export, and the whole study run that starts with it."""
+"""Pruning and importing a registry export, and the whole study run that starts with it."""
 
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -12,17 +12,27 @@ from panelkit.operators.reshape import bind_rows, bind_tagged, pivot_longer
 from panelkit.plans.cohort import daily
 from panelkit.plans.cohort import jobs as cohort_jobs
 from panelkit.plans.cohort.tables import CASE, SCORES, Cohort
-from panelkit.plans.registry import panels
+from panelkit.plans.registry import inspection, panels
 from panelkit.plans.registry.export import read_export
 from panelkit.plans.registry.forms import attribute_emptiness, case_attributes, current_forms
 from panelkit.session import materialise, side_by_side
 from panelkit.sources.files import SharedPath
-from panelkit.sources.releases import Release, Tables, run_stage
+from panelkit.sources.releases import Release, Tables, new_release, run_stage
 
 SCORE_TABLES = ("scores_kuss", "scores_faces")
 LONG_TABLES = ("cases", "doses", "drugs", "fluids", *SCORE_TABLES, "flags")
 
 
+def prune_export(spark: SparkSession, export_path: str, output: str) -> Release:
+    """Write the export without its sparse columns, once per rule, and the ``kept_columns``."""
+    export = read_export(spark, export_path)
+    with new_release(spark, output) as release:
+        kept = release.save("kept_columns", inspection.kept_columns(export))
+        pruned = inspection.pruned_exports(export, kept)
+        release.save_all({f"by_{rule}": table for rule, table in pruned.items() if table.columns})
+    return release
+
+
 def attribute_tables(forms: DataFrame) -> Tables:
     """The ``cases`` with the attributes worth keeping, and the report on which that rests."""
     return {

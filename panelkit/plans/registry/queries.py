@@ -106,8 +106,9 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kept_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns that each of the three pruning rules keeps."""
-    return inspection.kept_columns(export(spark, data_dir))
+    """Write the export as each of three pruning rules leaves it, and give the kept columns."""
+    path = table_path(data_dir, EXPORT_TABLE)
+    return jobs.prune_export(spark, path, scratch_folder(spark, "pruned"))["kept_columns"]
 
 
 def extended_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,11 +56,18 @@ def test_the_import_names_an_absent_column_before_writing(spark, data_dir, tmp_p
     assert not (tmp_path / "out").exists()
 
 
-def test_pruned_and_recoded_exports_keep_their_values(spark, data_dir):
-    forms = export(spark, data_dir)
+def test_each_pruned_export_keeps_all_rows_and_values(spark, data_dir, tmp_path):
+    path = f"{data_dir}/survey_wide.parquet"
+    cli.main(["prune-export", path, str(tmp_path)], spark)
     kept = run_sql(data_dir, expected_sql("kept_columns")).sort_by("column_no").to_pylist()
-    for rule, pruned in inspection.pruned_exports(forms).items():
+    for rule in inspection.prune_rules():
+        pruned = load_tables(spark, str(tmp_path))[f"by_{rule}"]
         assert pruned.columns == [row["column_label"] for row in kept if row["prune_rule"] == rule]
+        assert_same_table(pruned.toArrow(), pq.read_table(path, columns=pruned.columns))
+
+
+def test_recoded_scores_keep_their_values_and_need_distinct_names(spark, data_dir):
+    forms = export(spark, data_dir)
     recoded = inspection.recoded_scores(forms)
     assert recoded.columns[:2] == ["nr", "0_0#faces"]
     assert rows(recoded.select("nr", "0_0_second#kuss")) == rows(forms.select("nr", "awr_kuss_15"))

@@ -3,11 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit.expected import expected_sql
 from panelkit.plans.brewing import jobs as brewing_jobs
 from panelkit.plans.brewing import queries as brewing
-from panelkit.plans.brewing.materials import MALT, SUGAR
+from panelkit.plans.brewing.materials import MALT, MONTH_KEY, SUGAR
 from panelkit.plans.cohort import jobs as cohort_jobs
 from panelkit.plans.cohort import queries as cohort
 from panelkit.plans.sheets import jobs as sheet_jobs
@@ -97,6 +98,12 @@ def test_the_bootstrap_agrees_with_the_sandwich_error(spark, larger_data_dir, tm
     assert draws.times_left_out.mean() == pytest.approx(1000 / np.e, abs=2)
 
 
+def test_draw_counts_tally_the_delivered_resamples(spark, data_dir):
+    drawn = brewing.resamples(spark, data_dir).where("replicate > 0").groupBy(*MONTH_KEY)
+    tallied = drawn.agg(F.sum("draws"), 1000 - F.count("*"))
+    assert rows(brewing.draw_counts(spark, data_dir)) == rows(tallied)
+
+
 def test_imputed_attributes_keep_their_relation_to_age(spark, larger_data_dir):
     given = pd.read_parquet(f"{larger_data_dir}/cohort_cases.parquet").set_index("case_id")
     filled = frame(cohort.forest_imputed_cases(spark, larger_data_dir), "case_id").loc[given.index]
