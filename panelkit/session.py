@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.sources.files import escape_glob
+
 T = TypeVar("T")
 
 # Results do not depend on any of these; they suit wide tables and long-running streams.
@@ -65,6 +67,14 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Like :func:`materialise`, but as Parquet: smaller, and readers fetch only their columns."""
+    spark = df.sparkSession
+    path = scratch_folder(spark, label)
+    df.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(df.schema).parquet(escape_glob(path))
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:
