@@ -5,12 +5,14 @@ with some kinds of surroundings. The same kind of value is real in one case and
 as forty hex digits are after ``token =`` and after ``commit``, so the forest has to weigh both.
 """
 
+import json
 from itertools import product
+from random import Random
 from string import ascii_letters, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelkit.functions.syntax import array_sql, literal
 from panelkit.llm.secret_features import DICTIONARY
 
 # Names that credentials are assigned to, names of public digests and ids, and other settings.
@@ -37,6 +39,7 @@ TEST_PATHS = """
     docs/tutorial.md examples/demo.yaml fixtures/users.json mocks/server.js spec/login_spec.rb
     test/data.txt tests/test_login.py
 """.split()
+SMALL_WORDS = "and for in is of the to with".split()
 SYLLABLES = "an ber ch de ein en er ge he in ing la ment on ou que re sch st ta th tion ung".split()
 
 # Whether it is a secret, the kinds of value, the kinds of surroundings, and the kind of path.
@@ -54,126 +57,107 @@ CASES = (
     (False, "word word date weak", "setting", "any"),
 )
 
+_ASSIGNMENTS = [' = "', "='", "=", ": ", '": "']
+_HEX, _MIXED = digits + "abcdef", digits + ascii_letters
 
-def starter_findings(spark: SparkSession, per_kind: int = 60) -> DataFrame:
+
+def starter_findings(spark: SparkSession, per_kind: int = 40, seed: int = 0) -> DataFrame:
     """``path``, ``before``, ``candidate``, ``after`` and ``is_secret``; the same in every run."""
-    values, surroundings = _values(), _surroundings()
+    maker = _Maker(seed)
     paths = {"any": ["", *LIVE_PATHS, *TEST_PATHS], "live": LIVE_PATHS, "test": TEST_PATHS}
-    kinds = [
-        f"({is_secret}, '{value}', '{around}', '{path}')"
-        for is_secret, some_values, some_surroundings, path in CASES
-        for value, around in product(some_values.split(), some_surroundings.split())
-    ]
-
-    def by_kind(field: str, choices: dict[str, str]) -> str:
-        arms = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in choices.items())
-        return f"CASE kind.{field} {arms} END"
-
-    return (
-        spark.range(0, per_kind * len(kinds), numPartitions=1)
-        .selectExpr("id", f"{array_sql(kinds)}[int(id % {len(kinds)})] AS kind")
-        .selectExpr(
-            by_kind("col4", {name: _one_of(some, "path") for name, some in paths.items()}),
-            by_kind("col3", {name: before for name, (before, _) in surroundings.items()}),
-            by_kind("col2", values),
-            by_kind("col3", {name: after for name, (_, after) in surroundings.items()}),
-            "kind.col1",
-        )
-        .toDF("path", "before", "candidate", "after", "is_secret")
-    )
-
-
-def _values() -> dict[str, str]:
-    """SQL for each kind of candidate."""
-    mixed, hex_digits = ascii_letters + digits, digits + "abcdef"
-    word, other, third = (_one_of(DICTIONARY, salt) for salt in ("first", "second", "third"))
-    hexadecimal = _string(hex_digits, _either(["24", "32", "40", "64"], "size"))
-    syllables = _string(SYLLABLES, f"3 + {_draw(4, 'size')}")
-    issued = [
-        f"'AKIA' || {_string(ascii_uppercase + '234567', '16')}",
-        f"'AIza' || {_string(mixed + '_-', '35')}",
-        f"'ghp_' || {_string(mixed, '36')}",
-        f"'sk-' || {_string(mixed, '48')}",
-        f"'sk_live_' || {_string(mixed, '24')}",
-        f"'xoxb-' || {_string(digits, '12')} || '-' || {_string(mixed, '24')}",
-        f"'eyJ' || {_string(mixed, '33')} || '.eyJ' || {_string(mixed + '_-', '90')}",
+    findings = [
+        {
+            "path": maker.choice(paths[path]),
+            "before": maker.before(around),
+            "candidate": maker.value(value),
+            "after": "@db.example.org" if around == "url" else maker.prose(),
+            "is_secret": is_secret,
+        }
+        for is_secret, values, surroundings, path in CASES
+        for value, around, _ in product(values.split(), surroundings.split(), range(per_kind))
     ]
-    key_body = _string(mixed + "+/", f"64 + {_draw(400, 'size')}")
-    joint = _one_of(["_", "-"], "joint")
-    return {
-        "hex": _either([hexadecimal, hexadecimal, f"upper({hexadecimal})"], "form"),
-        "mixed": _string(mixed, f"20 + {_draw(30, 'size')}"),
-        "base64": _string(mixed + "+/", f"22 + {_draw(66, 'size')}") + " || '='",
-        "uuid": " || '-' || ".join(_string(hex_digits, n) for n in ("8", "4", "4", "4", "12")),
-        "password": _string(mixed + digits + "!#$%*+?^", f"8 + {_draw(14, 'size')}"),
-        "weak": f"{_either([word, f'initcap({syllables})'], 'form')} || {_draw(3000, 'year')}"
-        f" || {_one_of(['', '!', '#'], 'sign')}",
-        "issued": _either(issued, "form"),
-        "key_block": f"'-----BEGIN PRIVATE KEY-----' || {key_body} || '-----END PRIVATE KEY-----'",
-        "number": _string(digits, f"6 + {_draw(18, 'size')}"),
-        "date": f"string(date_from_unix_date({_draw(20_000, 'day')}))",
-        "word": _either([f"{word} || {other}", syllables, f"initcap({syllables}) || '.'"], "form"),
-        "shouted": f"upper({_string(SYLLABLES, '7 + ' + _draw(5, 'size'))})",
-        "identifier": _either(
-            [
-                f"concat_ws({joint}, {word}, {other}, {third})",
-                f"concat_ws({joint}, {syllables}, {other}, {_draw(99, 'size')})",
-                f"upper(concat_ws('_', {word}, {other}, {third}))",
-                f"{word} || initcap({other}) || initcap({syllables})",
-            ],
-            "form",
-        ),
-        "file": f"concat_ws('/', {word}, {syllables}, {other}, {_draw(3000, 'size')}, {third})",
-        "placeholder": _one_of(PLACEHOLDERS, "form"),
-        "reference": "format_string("
-        f"{_one_of(['${%S_%S}', '<%s-%s>', '{{%s.%s}}', '%s.%s()', 'os.environ[%S_%S]'], 'form')},"
-        f" {word}, {other})",
-    }
-
-
-def _surroundings() -> dict[str, tuple[str, str]]:
-    """SQL for the text before and after a candidate, for each kind of surroundings."""
-    common = ["and", "for", "in", "is", "of", "the", "to", "with"]
-
-    def prose(salt: str) -> str:
-        rare = _string(SYLLABLES, "3", salt)
-        words = [_either([_one_of(common, salt + place), rare], salt + place) for place in "abc"]
-        return _either(["''", f"concat_ws(' ', '', {', '.join(words)}, '')"], salt)
-
-    def named(name: str, links: list[str]) -> tuple[str, str]:
-        cased = _either([name, name, f"upper({name})"], "case")
-        return f"{prose('lead')} || {cased} || {_one_of(links, 'link')}", prose("tail")
-
-    assignments = [' = "', "='", "=", ": ", '": "']
-    setting = _either([_one_of(SETTING_NAMES, "name"), _string(SYLLABLES, "3", "name")], "known")
-    schemes = _one_of(["amqp", "https", "mongodb", "mysql", "postgres", "redis"], "scheme")
-    return {
-        "credential": named(_one_of(CREDENTIAL_NAMES, "name"), assignments),
-        "digest": named(_one_of(DIGEST_NAMES, "name"), [*assignments, " ", " "]),
-        "setting": named(setting, assignments),
-        "bearer": named(_one_of(["Authorization: Bearer", "Bearer", "Basic"], "name"), [" "]),
-        "url": (f"{schemes} || '://' || {_one_of(DICTIONARY, 'user')} || ':'", "'@db.example.org'"),
-        "prose": (prose("lead"), prose("tail")),
-    }
-
-
-def _draw(n: int, salt: str) -> str:
-    return f"int(pmod(xxhash64(id, '{salt}'), {n}))"
-
-
-def _either(expressions: list[str], salt: str) -> str:
-    return f"{array_sql(expressions)}[{_draw(len(expressions), 'either ' + salt)}]"
-
-
-def _one_of(texts: list[str], salt: str) -> str:
-    return f"{_listed(texts)}[{_draw(len(texts), salt)}]"
-
-
-def _string(parts: str | list[str], n: str, salt: str = "value") -> str:
-    """SQL for ``n`` random ones of ``parts`` in a row."""
-    part = f"{_listed(parts)}[int(pmod(xxhash64(id, '{salt}', i), {len(parts)}))]"
-    return f"array_join(transform(sequence(1, {n}), i -> {part}), '')"
-
-
-def _listed(texts: str | list[str]) -> str:
-    return f"split({literal('~'.join(texts))}, '~')"
+    fields = "path: string, before: string, candidate: string, after: string, is_secret: boolean"
+    parsed = F.from_json(F.lit(json.dumps(findings)), f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+class _Maker(Random):
+    """Makes up values and the text around them."""
+
+    def value(self, kind: str) -> str:
+        """A candidate of one of the kinds in ``CASES``."""
+        words, plain = self.sample(DICTIONARY, 3), self.run(SYLLABLES, 3, 6)
+        match kind:
+            case "hex":
+                digest = self.run(_HEX, self.choice([24, 32, 40, 64]))
+                forms = [digest, digest, digest.upper()]
+            case "mixed":
+                forms = [self.run(_MIXED, 20, 50)]
+            case "base64":
+                forms = [self.run(_MIXED + "+/", 22, 88) + "="]
+            case "uuid":
+                forms = ["-".join(self.run(_HEX, n) for n in (8, 4, 4, 4, 12))]
+            case "password":
+                forms = [self.run(_MIXED + digits + "!#$%*+?^", 8, 22)]
+            case "weak":
+                ending = self.run(digits, 2, 4) + self.choice(["", "!", "#"])
+                forms = [words[0] + ending, plain.title() + ending]
+            case "issued":
+                forms = self._issued_tokens()
+            case "key_block":
+                body = self.run(_MIXED + "+/", 64, 400)
+                forms = [f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----"]
+            case "number":
+                forms = [self.run(digits, 6, 24)]
+            case "date":
+                forms = [self.choice("-.:").join(self.run(digits, n) for n in (4, 2, 2))]
+            case "word":
+                forms = [words[0] + words[1], plain, plain.title() + "."]
+            case "shouted":
+                forms = [self.run(SYLLABLES, 7, 12).upper()]
+            case "identifier":
+                joined = self.choice("_-").join(words)
+                camel = words[0] + words[1].title() + plain.title()
+                forms = [joined, joined.upper(), camel, f"{plain}_{words[0]}_{self.run(digits, 2)}"]
+            case "file":
+                forms = ["/".join([words[0], plain, words[1], self.run(digits, 1, 4), words[2]])]
+            case "reference":
+                name = "_".join(words[:2])
+                forms = [f"${{{name.upper()}}}", f"<{name}>", f"{plain}.{name}()", f"env[{name}]"]
+            case _:
+                forms = PLACEHOLDERS
+        return self.choice(forms)
+
+    def before(self, surroundings: str) -> str:
+        """The text in front of a candidate in one of the surroundings in ``CASES``."""
+        names, links = {
+            "credential": (CREDENTIAL_NAMES, _ASSIGNMENTS),
+            "digest": (DIGEST_NAMES, [*_ASSIGNMENTS, " ", " "]),
+            "setting": ([self.choice(SETTING_NAMES), self.run(SYLLABLES, 3)], _ASSIGNMENTS),
+            "bearer": (["Authorization: Bearer", "Bearer", "Basic"], [" "]),
+            "url": (["amqp", "https", "mysql", "postgres"], [f"://{self.choice(DICTIONARY)}:"]),
+            "prose": ([""], [""]),
+        }[surroundings]
+        name = self.choice(names)
+        return self.prose() + self.choice([name, name, name.upper()]) + self.choice(links)
+
+    def prose(self) -> str:
+        """Up to three words that say nothing about a candidate."""
+        words = [self.choice(SMALL_WORDS), self.run(SYLLABLES, 3), self.run(SYLLABLES, 4)]
+        return " ".join(["", *self.sample(words, self.randint(0, 3)), ""])
+
+    def run(self, parts: str | list[str], fewest: int, most: int | None = None) -> str:
+        """Some of ``parts`` in a row."""
+        return "".join(self.choices(parts, k=self.randint(fewest, most or fewest)))
+
+    def _issued_tokens(self) -> list[str]:
+        """One token in each of the published formats of some well-known services."""
+        return [
+            "AKIA" + self.run(ascii_uppercase + "234567", 16),
+            "AIza" + self.run(_MIXED + "_-", 35),
+            "ghp_" + self.run(_MIXED, 36),
+            "sk-" + self.run(_MIXED, 48),
+            "sk_live_" + self.run(_MIXED, 24),
+            f"xoxb-{self.run(digits, 12)}-{self.run(_MIXED, 24)}",
+            f"eyJ{self.run(_MIXED, 33)}.eyJ{self.run(_MIXED + '_-', 90)}",
+        ]

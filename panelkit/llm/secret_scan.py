@@ -59,7 +59,7 @@ class SecretModel:
 
 
 def train_secret_model(
-    findings: DataFrame, max_findings: int = 50_000, trees: int = 31, depth: int = 12, seed: int = 7
+    findings: DataFrame, max_findings: int = 50_000, trees: int = 25, depth: int = 10, seed: int = 7
 ) -> SecretModel:
     """Learn ``is_secret`` from findings with a ``path``, ``before``, ``candidate`` and ``after``.
 
@@ -77,7 +77,7 @@ def train_secret_model(
 
     leanings = _word_leanings(sample)
     described = array_to_vector(features(F.col("finding"), leanings)).alias("features")
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, seed=seed)
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
     fitted = forest.fit(materialise(sample.select(described, "label")))
     return SecretModel(*_as_nodes(fitted.toDebugString), depth, leanings)
 
