@@ -10,6 +10,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
@@ -42,9 +43,9 @@ class SecretModel:
     def score(self, finding: Column) -> Column:
         """The share of the trees that take a finding for a real secret."""
         schema = "array<struct<feature: int, limit: double, low: int, high: int>>"
-        nodes = F.from_json(F.lit(json.dumps(self.nodes)), schema)
+        forest = F.from_json(F.lit(json.dumps(self.nodes)), schema)
 
-        def votes(values: Column) -> Column:
+        def votes(nodes: Column, values: Column) -> Column:
             def descend(at: Column, _: Column) -> Column:
                 node = nodes[at]
                 goes_low = values[node["feature"]] <= node["limit"]
@@ -55,7 +56,8 @@ class SecretModel:
                 F.lit(self.roots), F.lit(0), lambda n, root: n + F.reduce(levels, root, descend)
             )
 
-        return let(features(finding, self.leanings), votes) / len(self.roots)
+        described = features(finding, self.leanings)
+        return let(forest, lambda nodes: let(described, partial(votes, nodes))) / len(self.roots)
 
 
 def train_secret_model(
