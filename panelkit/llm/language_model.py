@@ -210,7 +210,7 @@ def _score(blocks: DataFrame, model: NgramModel, backoff: float, own_counts: boo
         has_ngram, counts = block.place >= order - 1, np.zeros(len(block.words))
         if own_counts:
             same, _ = pd.factorize(block.document[has_ngram] << 32 | which)
-            found -= np.bincount(same)[same]
+            found = np.maximum(found - np.bincount(same)[same], 0)
         counts[has_ngram] = found
         return counts
 
