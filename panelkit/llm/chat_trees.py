@@ -147,8 +147,8 @@ def _tokenised(
     """The conversations of a batch. Markers are encoded apart, so no token straddles the mask."""
     for some in even_slices(batch["n_bytes"].to_numpy(), _CHUNK_BYTES):
         rows = batch[some].to_pylist()
-        parts = (turn[part] for row in rows for turn in row["turns"] for part in ("heading", "text"))
-        strings = [turn_end, *set(parts)]
+        said = [turn for row in rows for turn in row["turns"]]
+        strings = [turn_end, *{turn[part] for turn in said for part in ("heading", "text")}]
         ids, bounds = tokenizer.encode(pa.array(strings))
         ids_of = dict(zip(strings, np.split(ids, bounds[1:])))
         for row in rows:

@@ -11,7 +11,9 @@ from panelkit.session import materialise
 TASK_LINKS = 2**20
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS, seed: int = 0) -> DataFrame:
+def connected_components(
+    links: DataFrame, task_links: int = TASK_LINKS, seed: int = 0
+) -> DataFrame:
     """For each ``node`` that is linked to another, a ``root`` that its whole component shares.
 
     ``links`` has the integer columns ``a`` and ``b``. Each round merges every node into the one of

@@ -61,7 +61,9 @@ class NgramModel(NamedTuple):
     n_buckets: int
 
 
-def fit_model(corpus: DataFrame, order: int = ORDER, bucket_words: int = BUCKET_WORDS) -> NgramModel:
+def fit_model(
+    corpus: DataFrame, order: int = ORDER, bucket_words: int = BUCKET_WORDS
+) -> NgramModel:
     """Count all n-grams of all rows. Words are runs of letters and digits, with A-Z lower-cased."""
     return _count(_word_blocks(corpus, CHUNK_BYTES), order, bucket_words, min_count=1)
 

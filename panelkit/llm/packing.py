@@ -80,7 +80,7 @@ def pack_pieces(
 
 
 def place_by_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and the offset of each length, in turn. Among equal sums the tightest fit wins."""
+    """Each length's sequence and offset, in turn. Among equal sums the tightest fit wins."""
     n_open = np.zeros(capacity + 1)
     # What the sum of squares changes by if a sequence gives up a gap, and if one gets it.
     on_leaving, on_entering = np.full(capacity + 1, np.inf), np.ones(capacity + 1)

@@ -32,19 +32,16 @@ CANDIDATE = (
 DICTIONARY = """
     access account address admin and api application args array auth base bin body buffer build
     cache change check class client code common config content context count create current data
-    date default delete dev dir doc dummy element enabled env error event example factory false field
-    file for form from function get group handler hash header here home host image import index info
-    input insert item key lib line link list load local log main manager max message method min
-    model module name new node none not null number object option output page param pass password
-    path placeholder private project public put query read redacted replace request required
-    response result return sample secret server service session set size source src start state
-    status store string system test text that the this time todo token true type update url user
-    util value var version view with word write xxx your
+    date default delete dev dir doc dummy element enabled env error event example factory false
+    field file for form from function get group handler hash header here home host image import
+    index info input insert item key lib line link list load local log main manager max message
+    method min model module name new node none not null number object option output page param pass
+    password path placeholder private project public put query read redacted replace request
+    required response result return sample secret server service session set size source src start
+    state status store string system test text that the this time todo token true type update url
+    user util value var version view with word write xxx your
 """.split()
 
-# The places that words around a candidate can stand in. A word's meaning is learned per place.
-PLACES = ("path", "nearest", "before", "after")
-
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once, even if ``use`` reads it inside a loop."""
@@ -59,8 +56,12 @@ def words_by_place(finding: Column) -> dict[str, Column]:
         return F.transform(found, lambda word: F.lower(word))
 
     backwards = F.reverse(words(finding["before"]))
-    near = (F.slice(backwards, 1, 1), F.slice(backwards, 2, 3), F.slice(words(finding["after"]), 1, 2))
-    return dict(zip(PLACES, (words(finding["path"]), *near)))
+    return {
+        "path": words(finding["path"]),
+        "nearest": F.slice(backwards, 1, 1),
+        "before": F.slice(backwards, 2, 3),
+        "after": F.slice(words(finding["after"]), 1, 2),
+    }
 
 
 def features(finding: Column, leanings: Mapping[str, Mapping[str, float]]) -> Column:

@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.components import connected_components, look_up, unite
-from panelkit.llm.texts import WHITE_SPACE, bounds_of, owners, run_positions, split_words, text_column
+from panelkit.llm.texts import (
+    WHITE_SPACE,
+    bounds_of,
+    owners,
+    run_positions,
+    split_words,
+    text_column,
+)
 from panelkit.operators.groups import max_group_rows, split_by_size
 from panelkit.operators.reshape import bind_rows
 from panelkit.operators.sizes import broadcast_if_small

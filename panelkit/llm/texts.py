@@ -1,4 +1,4 @@
-"""Handing texts to tasks in bounded chunks, and cutting a chunk into words with array operations."""
+"""Handing texts to tasks in bounded chunks, and cutting a whole chunk into words at once."""
 
 from collections.abc import Callable, Iterator
 from typing import NamedTuple

@@ -29,4 +29,5 @@ def words(text, pattern=ALPHANUMERIC):
 def babble(chance, n_words, vocabulary=50):
     """Random words with capitals, accents and signs among them."""
     forms = ["w{} ", "W{} ", "é{}, ", "w{}.\n"]
-    return "".join(chance.choice(forms).format(chance.randrange(vocabulary)) for _ in range(n_words))
+    said = [chance.choice(forms).format(chance.randrange(vocabulary)) for _ in range(n_words)]
+    return "".join(said)

@@ -34,7 +34,8 @@ def test_each_stage_acts_on_its_cases_and_keeps_the_rest(spark, table, library_i
         assert set(map(tuple, saved[stage].collect())) == left
     cleaned = saved["secrets"].collect()
     assert len(cleaned) == len(left)
-    assert set(map(tuple, cleaned)) - left == {(102, 'token = "<REDACTED>"', None, None, 20, "other")}
+    (masked,) = set(map(tuple, cleaned)) - left
+    assert masked == (102, 'token = "<REDACTED>"', None, None, 20, "other")
     packed = dict(saved["packing"].groupBy("doc_id").sum("length").collect())
     assert packed == {row.doc_id: len(library_ids(row.text)) + 1 for row in cleaned}
 

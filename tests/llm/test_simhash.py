@@ -36,7 +36,8 @@ def close_pairs(prints):
 
 def test_groups_and_their_survivors(documents):
     chance = random.Random(7)
-    corpus = [*ODD_ROWS, (900, "one"), (901, "ONE\n"), (902, "one two"), (903, babble(chance, 9000))]
+    corpus = [*ODD_ROWS, (900, "one"), (901, "ONE\n"), (902, "one two")]
+    corpus.append((903, babble(chance, 9000)))
     for family in range(4):
         said = babble(chance, 300, 5000).split()
         for _ in range(12):

@@ -15,7 +15,8 @@ from panelkit.llm.token_counts import count_tokens
 from tests.llm.prose import ODD_ROWS, babble
 from tests.support import in_order, rows
 
-AWKWARD = [*"'' \n\t\x1c\x85\u00a0\u3000stdmS1²é́!中😀", "ll", "re", "ve", "  ", "<|endoftext|>", "<|"]
+AWKWARD = [*"'' \n\t\x1c\x85\u00a0\u3000stdmS1²é́!中😀"]
+AWKWARD += ["ll", "re", "ve", "  ", "<|endoftext|>", "<|"]
 TEXTS = st.none() | st.text() | st.lists(st.sampled_from(AWKWARD), max_size=14).map("".join)
 
 
