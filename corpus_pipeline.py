@@ -37,7 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that share ten words in a row with a benchmark item, or all of a shorter one."""
+    """Drop the rows that share ten words in a row with a benchmark item, or all of a short one."""
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
