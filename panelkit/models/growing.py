@@ -1,0 +1,168 @@
+"""What a task does with one block of rows while Spark grows forests over all blocks."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, product
+from operator import attrgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from panelkit.models.trees import NODE, Descent, TreeShape, best_splits
+from panelkit.models.variables import N_CUTS, Variable
+
+# Ratings are added up as whole multiples of this, so that their order of arrival cannot matter.
+RATING_UNIT = 1e-9
+
+# A task works on so few trees at a time that arrays of this size stay in the CPU's cache.
+_CELLS_AT_ONCE = 2**17
+
+# Vectors of whole numbers, each under the pair of keys by which Spark is to add them up.
+Terms = Iterator[tuple[tuple[int, int], np.ndarray]]
+
+
+class Forest(NamedTuple):
+    """One forest for each of ``targets``. Variables go by their positions.
+
+    The ``shuffled`` ones are further predictors, as copies in random order. Forests with different
+    ``number`` make independent random choices.
+    """
+
+    number: int
+    targets: tuple[int, ...]
+    predictors: tuple[int, ...]
+    shuffled: tuple[int, ...] = ()
+
+
+class Bundle(NamedTuple):
+    """Some trees of a forest for some of its targets."""
+
+    number: int
+    forest: Forest
+    trees: range
+    targets: tuple[int, ...]
+
+
+class Walk(NamedTuple):
+    """A block in a bundle's trees. ``columns`` has the candidates' predictors by level and tree."""
+
+    block: int
+    bundle: Bundle
+    columns: np.ndarray
+    descent: Descent
+
+
+@dataclass(frozen=True)
+class Grower:
+    """The settings that all tasks share. Every random choice follows from the seed."""
+
+    variables: Sequence[Variable]
+    n_rows: int
+    n_blocks: int
+    trees: int
+    shape: TreeShape
+    seed: int
+
+    @property
+    def bundle_trees(self) -> int:
+        """How many trees, counting each target's, a task works on at a time."""
+        cells = self.n_rows // self.n_blocks + 2 ** (self.shape.depth + self.shape.candidates) // 8
+        return max(1, _CELLS_AT_ONCE // cells)
+
+    def unit(self, variable: Variable) -> float:
+        """Targets are whole multiples of this above their lowest value, so that sums are exact."""
+        bits = min(max(44 - self.n_rows.bit_length(), 24), 32)
+        return (variable.high - variable.low) / 2**bits or 1.0
+
+    def bundles(self, forests: Sequence[Forest]) -> list[Bundle]:
+        """All trees of the forests, in bundles."""
+        parts = []
+        for forest in forests:
+            n_targets = min(len(forest.targets), self.bundle_trees)
+            trees = in_parts(range(self.trees), self.bundle_trees // n_targets)
+            parts += product([forest], trees, in_parts(forest.targets, n_targets))
+        return [Bundle(number, *part) for number, part in enumerate(parts)]
+
+    def walks(
+        self, block: int, rows: pa.StructArray, bundles: list[Bundle], levels: list[dict]
+    ) -> Iterator[Walk]:
+        """Send the rows down each bundle's trees, as far as ``levels`` has their nodes."""
+        # Once it has freed a large array, the C library stops handing smaller ones back to the
+        # system after each use, which would otherwise take a third of the time.
+        np.empty(2**24, np.uint8)
+        codes, targets = self._coded(rows)
+        for forest, of_forest in groupby(bundles, attrgetter("forest")):
+            shuffler = np.random.default_rng([self.seed, forest.number, 0, block])
+            copies = shuffler.permuted(codes[forest.shuffled, :], axis=1)
+            rivals = np.concatenate([codes[forest.predictors, :], copies])
+            for trees, of_trees in groupby(of_forest, attrgetter("trees")):
+                columns, cuts = self._candidates(forest, trees)
+                beyond, draws = rivals[columns] > cuts, self._draws(forest, trees, block, len(rows))
+                for bundle in of_trees:
+                    descent = Descent(beyond, draws, targets[bundle.targets, :])
+                    for level in levels:
+                        descent.step(np.frombuffer(level[bundle.number], NODE))
+                    yield Walk(block, bundle, columns, descent)
+
+    def statistics(self, walk: Walk) -> Terms:
+        """By bundle, the block's share of the next level's split statistics."""
+        yield (walk.bundle.number, 0), walk.descent.statistics()
+
+    def ratings(self, walk: Walk) -> Terms:
+        """By forest and target, the share of the variance that each predictor's splits remove."""
+        _, forest, trees, targets = walk.bundle
+        gains = np.zeros((len(targets), len(forest.predictors) + len(forest.shuffled)))
+        tree, target = np.arange(len(trees))[:, None, None], np.arange(len(targets))[:, None]
+        for columns, nodes in zip(walk.columns, self._finished(walk.descent).levels):
+            nodes = nodes.reshape(len(trees), len(targets), -1)
+            used = columns[tree, nodes["split"] % self.shape.candidates]
+            np.add.at(gains, (target, used), nodes["gain"].astype(float))
+        for position, gain in zip(targets, gains):
+            variable = self.variables[position]
+            share = (self.unit(variable) / variable.spread) ** 2 / self.n_rows
+            yield (forest.number, position), np.rint(gain * (share / RATING_UNIT))
+
+    def votes(self, walk: Walk) -> Terms:
+        """By block and target, each row's predictions by trees that lack it, and their number."""
+        descent = self._finished(walk.descent)
+        voting = descent.terms.real.reshape(descent.node.shape) == 0
+        predicted = np.rint(descent.levels[-1]["means"].astype(float)).take(descent.node) * voting
+        for position, total, n in zip(walk.bundle.targets, predicted.sum(0), voting.sum(0)):
+            yield (walk.block, position), np.concatenate([total, n])
+
+    def _finished(self, descent: Descent) -> Descent:
+        """Levels are still lacking only if this block is the whole table."""
+        while len(descent.levels) < self.shape.depth:
+            descent.step(best_splits(descent.statistics(), self.shape))
+        return descent
+
+    def _candidates(self, forest: Forest, trees: range) -> tuple[np.ndarray, np.ndarray]:
+        """Predictors and cuts by level and tree: the same in every block."""
+        random = np.random.default_rng([self.seed, forest.number, 1, trees.start])
+        layout = (self.shape.depth, len(trees), self.shape.candidates)
+        columns = random.integers(len(forest.predictors) + len(forest.shuffled), size=layout)
+        return columns, random.integers(N_CUTS, size=(*layout, 1), dtype=np.uint8)
+
+    def _draws(self, forest: Forest, trees: range, block: int, n_rows: int) -> np.ndarray:
+        """Each tree draws from each block, with replacement, as many rows as that has."""
+        random = np.random.default_rng([self.seed, forest.number, 2, trees.start, block])
+        drawn = random.integers(n_rows, size=(len(trees), n_rows))
+        return np.array([np.bincount(rows, minlength=n_rows) for rows in drawn], complex)
+
+    def _coded(self, rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+        """Each variable as a predictor (the number of cuts below it) and as a target."""
+        codes, targets = [], []
+        for v in self.variables:
+            values = rows.field(v.name).cast(pa.float64(), safe=False).to_numpy(False)
+            guess = rows.field(v.guess).to_numpy() if v.guess in rows.type.names else 0.0
+            unknown = np.isnan(values)
+            filled = np.where(unknown, v.mean + guess * v.spread, values)
+            codes.append(np.searchsorted(v.cuts, filled))
+            targets.append(np.where(unknown, 0, 1 + 1j * np.rint((values - v.low) / self.unit(v))))
+        return np.array(codes, np.uint8), np.array(targets)
+
+
+def in_parts(items: Sequence, size: int) -> list[Sequence]:
+    """Consecutive slices of at most ``size`` items."""
+    return [items[first : first + size] for first in range(0, len(items), size)]

@@ -1,163 +1,70 @@
-"""The step that a task runs on one block of rows: growing that block's regression trees.
+"""Two steps of growing trees: a block's split statistics, and choosing splits from their sums."""
 
-MLlib runs several Spark jobs for each forest, and importance testing needs tens of thousands of
-forests. So Spark deals the rows into blocks and combines what comes back, while each task grows
-its trees together, with one matrix product per level.
-"""
-
-import math
 from dataclasses import dataclass
 
 import numpy as np
 
-# A threshold that no code exceeds: a node that has it passes all its rows to its left child.
-_NO_SPLIT = np.iinfo(np.uint8).max
-
-# Trees are worked on a few at a time, so that arrays of about this size stay in the CPU's cache.
-_CELLS_AT_ONCE = 2**19
+# A node's split is one of its level's candidates, or the number after them if it has none.
+NODE = np.dtype([("split", "u1"), ("gain", "f4"), ("means", "f4", 2)])
 
 
 @dataclass(frozen=True)
 class TreeShape:
-    """The rows drawn for each tree, its depth, its smallest leaf and its bins per column."""
+    """A tree's depth, its random ``candidates`` per level (8 at most) and its smallest leaf."""
 
-    bag_rows: int
     depth: int
+    candidates: int
     min_leaf: int
-    bins: int
-
-
-def bin_codes(values: np.ndarray, bins: int) -> np.ndarray:
-    """Order-preserving codes below ``bins``: one per distinct value, or else by middle rank."""
-    _, codes, counts = np.unique(values, return_inverse=True, return_counts=True)
-    if len(counts) > bins:
-        codes = ((np.cumsum(counts) - counts / 2) * bins // len(values))[codes]
-    return codes.astype(np.uint8)
 
 
-class Trees:
-    """Random forest trees on ``codes`` for each of ``targets``; both have one column per row.
+class Descent:
+    """The rows of one block on their way down some trees, each grown for several targets.
 
-    Each tree has its own bootstrap draw, and at each level √(predictors) random candidates, among
-    which every node takes the split that lowers its squared error most. All targets share those
-    draws. Within a tree the root is node 1, and node k has the children 2k and 2k + 1.
+    ``beyond`` says by level, tree, candidate and row whether the row lies above the candidate's
+    cut, and ``draws`` how often each tree drew each row. A target is 1 + i times its value, or 0 if
+    unknown, so that one addition gives both a count and a sum.
     """
 
-    def __init__(
-        self,
-        codes: np.ndarray,
-        targets: np.ndarray,
-        n_trees: int,
-        shape: TreeShape,
-        random: np.random.Generator,
-    ):
-        # Once it has freed a large array, the C library stops handing smaller ones back to the
-        # system after each use, which would otherwise take a third of the time.
-        np.empty(2**24, np.uint8)
-        self.codes, self.targets = np.ascontiguousarray(codes), targets.astype(np.float32)
-        self.shape, self.random = shape, random
-        n_targets, n_rows = targets.shape
-        layout = (n_trees, n_targets, 2 ** (shape.depth + 1))
-        self.column = np.zeros(layout, np.intp)
-        self.threshold = np.full(layout, _NO_SPLIT, np.uint8)
-        self.mean = np.zeros(layout, np.float32)
-        # Where each tree begins in those arrays when they are read as flat ones.
-        self._start = np.arange(0, self.mean.size, layout[-1]).reshape(n_trees, n_targets, 1)
-
-        bags = random.integers(n_rows, size=(n_trees, min(shape.bag_rows, n_rows)))
-        self.unseen = np.ones((n_trees, n_rows), bool)
-        np.put_along_axis(self.unseen, bags, False, axis=1)
-        for trees in self._batches(n_targets * bags.shape[1] * 2 ** (shape.depth - 1)):
-            self._grow(trees, bags[trees])
-
-    def predict(self, codes: np.ndarray, voters: np.ndarray | None = None) -> np.ndarray:
-        """Each target's mean prediction by all trees, or those that ``voters`` marks for a row."""
-        codes, rows = np.ascontiguousarray(codes), np.arange(codes.shape[1])
-        voters = np.ones((len(self.mean), len(rows)), bool) if voters is None else voters
-        total = np.zeros((len(self.targets), len(rows)))
-        for trees in self._batches(8 * total.size):
-            node = 1
-            for _ in range(self.shape.depth):
-                node = self._child(trees, node, codes, rows)
-            total += (self.mean.take(self._start[trees] + node) * voters[trees, None]).sum(axis=0)
-        votes = voters.sum(axis=0)
-        return np.where(votes, total / np.maximum(votes, 1), self.targets.mean(1, keepdims=True))
-
-    def predict_out_of_bag(self) -> np.ndarray:
-        """The predictions for the training rows, each by the trees that did not draw it."""
-        return self.predict(self.codes, self.unseen)
-
-    def held_out_gain(self) -> np.ndarray:
-        """For each target, the variance that each predictor's splits explain in rows not drawn.
-
-        Each step down a tree moves the prediction; its predictor is credited with that move times
-        the residual before it. A split on noise gains nothing on average, however many values its
-        predictor has, which is not true of the gain on the training rows.
-        """
-        gain = np.zeros((len(self.targets), len(self.codes)))
-        start_of_target = np.arange(0, gain.size, len(self.codes))[:, None]
-        n_trees, n_rows = self.unseen.shape
-        probes = self.random.integers(n_rows, size=(n_trees, self.shape.bag_rows))
-        unseen = np.take_along_axis(self.unseen, probes, axis=1)
-        for trees in self._batches(8 * len(self.targets) * self.shape.bag_rows):
-            start, truth = self._start[trees], self._targets_of(probes[trees])
-            node = np.ones(truth.shape, np.intp)
-            before = self.mean.take(start + node)
-            for _ in range(self.shape.depth):
-                cell = start_of_target + self.column.take(start + node)
-                node = self._child(trees, node, self.codes, probes[trees, None])
-                after = self.mean.take(start + node)
-                credit = (after - before) * (truth - before) * unseen[trees, None]
-                gain += np.bincount(cell.ravel(), credit.ravel(), gain.size).reshape(gain.shape)
-                before = after
-        return gain / max(unseen.sum(), 1)
-
-    def _grow(self, trees: slice, bags: np.ndarray) -> None:
-        truth, means = self._targets_of(bags), self.mean[trees]
-        start, node = self._start[: len(bags)], np.ones(truth.shape, np.intp)
-        for level in range(self.shape.depth + 1):
-            at = (start + node).ravel()
-            count, total = (np.bincount(at, term, means.size) for term in (None, truth.ravel()))
-            means += (total / np.maximum(count, 1)).reshape(means.shape)
-            if level < self.shape.depth:
-                self._split(trees, level, bags, node, truth - means.take(start + node))
-                node = self._child(trees, node, self.codes, bags[:, None])
-
-    def _split(
-        self, trees: slice, level: int, bags: np.ndarray, node: np.ndarray, residual: np.ndarray
-    ) -> None:
-        """Give each node of a level its best split."""
-        (n_trees, n_targets, n_drawn), bins, width = node.shape, self.shape.bins, 2**level
-        lots = self.random.random((n_trees, len(self.codes)))
-        candidates = lots.argsort(axis=1)[:, : math.isqrt(len(self.codes))]
-        drawn = self.codes[candidates[:, None, :], bags[:, :, None]]
-        # Which rows go left under each split, and which rows lie in each node.
-        left = np.tri(bins, dtype=np.float32).T.take(drawn, axis=0).reshape(n_trees, n_drawn, -1)
-        nodes = np.arange(width, 2 * width, dtype=np.uint16)[:, None]
-        inside = (node.astype(np.uint16)[:, :, None] == nodes).astype(np.float32)
-        n_left, residual_left = (
-            weight.reshape(n_trees, -1, n_drawn) @ left
-            for weight in (inside, inside * residual[:, :, None])
-        )
-        n_right = n_left[..., -1:] - n_left
-        gain = residual_left**2 / (n_left * n_right + np.float32(1e-9))
-        gain *= np.minimum(n_left, n_right) >= self.shape.min_leaf
-        best = gain.argmax(axis=-1)
-        useful = np.take_along_axis(gain, best[..., None], axis=-1)[..., 0] > 0
-        here, layout = np.s_[trees, :, width : 2 * width], (n_trees, n_targets, width)
-        self.column[here] = np.take_along_axis(candidates, best // bins, axis=1).reshape(layout)
-        self.threshold[here] = np.where(useful, best % bins, _NO_SPLIT).reshape(layout)
-
-    def _child(
-        self, trees: slice, node: np.ndarray | int, codes: np.ndarray, rows: np.ndarray
-    ) -> np.ndarray:
-        at = self._start[trees] + node
-        code = codes.take(self.column.take(at) * codes.shape[1] + rows)
-        return 2 * node + (code > self.threshold.take(at))
-
-    def _targets_of(self, rows: np.ndarray) -> np.ndarray:
-        return np.ascontiguousarray(self.targets.take(rows, axis=1).swapaxes(0, 1))
-
-    def _batches(self, cells_per_tree: int) -> list[slice]:
-        step = max(1, _CELLS_AT_ONCE // max(cells_per_tree, 1))
-        return [slice(first, first + step) for first in range(0, len(self.mean), step)]
+    def __init__(self, beyond: np.ndarray, draws: np.ndarray, targets: np.ndarray):
+        self.n_candidates = beyond.shape[2]
+        # Rows are tallied once, by the byte of all their answers; a further bit is always set.
+        patterns = np.arange(2**self.n_candidates, 2 ** (self.n_candidates + 1))
+        counted_in = patterns[:, None] >> np.arange(self.n_candidates + 1) & 1
+        self.counted_in = counted_in.astype(complex)
+        bits = (1 << np.arange(self.n_candidates)).astype(np.uint8)[:, None]
+        self.answers = (beyond.view(np.uint8) * bits).sum(axis=2, dtype=np.uint8, keepdims=True)
+        self.terms = (draws[:, None] * targets).ravel()
+        self.n_nodes = len(draws) * len(targets)
+        self.node = np.arange(self.n_nodes).reshape(len(draws), len(targets), 1)
+        self.levels: list[np.ndarray] = []
+
+    def statistics(self) -> np.ndarray:
+        """Per node, the count and the sum above each candidate's cut, and then of all its rows."""
+        cell = (self.node << self.n_candidates) + self.answers[len(self.levels)]
+        by_answer = np.zeros(self.n_nodes << self.n_candidates, complex)
+        np.add.at(by_answer, cell.ravel(), self.terms)
+        return (by_answer.reshape(self.n_nodes, -1) @ self.counted_in).view(float).ravel()
+
+    def step(self, nodes: np.ndarray) -> None:
+        """Move every row to its child under the splits of the next level."""
+        bit = (1 << nodes["split"].astype(int)).astype(np.uint8)
+        self.node = 2 * self.node + (self.answers[len(self.levels)] & bit.take(self.node) > 0)
+        self.n_nodes *= 2
+        self.levels.append(nodes)
+
+
+def best_splits(statistics: np.ndarray, shape: TreeShape) -> np.ndarray:
+    """For each node, the candidate that lowers the squared error of its rows most."""
+    sums = statistics.view(complex).reshape(-1, shape.candidates + 1)
+    # The last column, with all rows on one side, gains nothing and stands for no split.
+    sides = np.stack([sums[:, -1:] - sums, sums])
+    sides[0, :, -1] = sums[:, -1]
+    n_low, n_high = counts = sides.real.copy()
+    means = sides.imag / np.maximum(counts, 1)
+    gain = (means[0] - means[1]) ** 2 * n_low * n_high / np.maximum(n_low + n_high, 1)
+    gain *= np.minimum(n_low, n_high) >= shape.min_leaf
+    node, best = np.arange(len(gain)), gain.argmax(axis=1)
+    best[gain[node, best] == 0] = shape.candidates
+    nodes = np.empty(len(gain), NODE)
+    nodes["split"], nodes["gain"], nodes["means"] = best, gain[node, best], means[:, node, best].T
+    return nodes

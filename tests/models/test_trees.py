@@ -1,55 +1,51 @@
-"""The trees that a task grows on one block."""
+"""Split statistics and the choice of splits, against trying every candidate on the rows."""
 
 import numpy as np
 import pytest
 
-from panelkit.models.trees import Trees, TreeShape, bin_codes
+from panelkit.models.trees import Descent, TreeShape, best_splits
 
-SHAPE = TreeShape(bag_rows=200, depth=6, min_leaf=1, bins=16)
+SHAPE = TreeShape(depth=3, candidates=8, min_leaf=5)
 
 
 @pytest.fixture
-def random():
-    return np.random.default_rng(0)
-
-
-def test_codes_keep_order_and_rare_values(random):
-    assert bin_codes(np.array([5, -1, 5, 0.5]), 4).tolist() == [2, 0, 2, 1]
-    codes = bin_codes(np.sort(random.normal(size=1600)), 16)
-    assert np.bincount(codes).tolist() == [100] * 16 and (np.diff(codes.astype(int)) >= 0).all()
-    mostly_largest = bin_codes(np.array([*range(20), *[99] * 1000]), 16)
-    assert mostly_largest[19] < mostly_largest[20]
-
-
-def test_a_step_is_found_exactly(random):
-    codes = random.integers(16, size=(1, 500), dtype=np.uint8)
-    targets = np.where(codes > [[6], [11]], 3.0, -1.0)
-    trees = Trees(codes, targets, 20, SHAPE, random)
-    assert (trees.threshold[:, :, 1] == [6, 11]).all() and (trees.threshold[:, :, 2:] > 15).all()
-    np.testing.assert_allclose(trees.predict_out_of_bag(), targets)
-    assert trees.predict(codes[:, :0]).shape == (2, 0)
-
-
-def test_the_root_takes_the_split_that_a_full_search_finds(random):
-    codes, target = random.integers(16, size=(1, 300), dtype=np.uint8), random.normal(size=300)
-    trees = Trees(codes, target[None], 10, SHAPE, np.random.default_rng(9))
-    bags = np.random.default_rng(9).integers(300, size=(10, SHAPE.bag_rows))
-    for bag, threshold in zip(bags, trees.threshold[:, 0, 1], strict=True):
-        x, y = codes[0, bag], target[bag]
-        errors = [sum(len(part) * part.var() for part in (y[x <= t], y[x > t])) for t in range(15)]
-        assert threshold == np.argmin(errors)
-
-
-def test_out_of_bag_predictions_do_not_remember_noise(random):
-    codes, noise = random.integers(16, size=(4, 200), dtype=np.uint8), random.normal(size=(1, 200))
-    trees = Trees(codes, noise, 200, SHAPE, random)
-    assert np.corrcoef(trees.predict(codes), noise)[0, 1] > 0.7
-    assert abs(np.corrcoef(trees.predict_out_of_bag(), noise)[0, 1]) < 0.25
-
-
-def test_gain_goes_to_the_signal_not_to_noise_with_many_values(random):
-    codes = random.integers([[2], [16], [16], [1]], size=(4, 4000), dtype=np.uint8)
-    target = 2.0 * codes[:1] + random.normal(size=4000)
-    (gain,) = Trees(codes, target, 300, SHAPE, random).held_out_gain()
-    assert gain == pytest.approx([1, 0, 0, 0], abs=0.15)
-    assert gain[3] == 0
+def grove():
+    """Answers to the candidates and draws for two trees, and one target with unknown values."""
+    random = np.random.default_rng(0)
+    beyond = random.random((3, 2, 8, 200)) < random.random((3, 2, 8, 1))
+    values = random.integers(100, size=200) + 300 * beyond[1, 0, 5]
+    return beyond, random.poisson(size=(2, 200)), np.where(values % 9, 1 + 1j * values, 0)[None]
+
+
+def squared_error(values):
+    return len(values) * values.var() if len(values) else 0
+
+
+def test_every_node_takes_the_split_that_a_full_search_finds(grove):
+    beyond, draws, (target,) = grove
+    descent = Descent(*grove)
+    for level in range(SHAPE.depth):
+        nodes = best_splits(descent.statistics(), SHAPE)
+        for number, node in enumerate(nodes):
+            tree = number >> level
+            weight = draws[tree] * (target != 0) * (descent.node[tree, 0] == number)
+            drawn = np.repeat(np.arange(200), weight)
+            values = target.imag[drawn]
+            gains = [
+                squared_error(values) - squared_error(values[high]) - squared_error(values[~high])
+                for high in beyond[level, tree][:, drawn]
+                if min(high.sum(), (~high).sum()) >= SHAPE.min_leaf
+            ]
+            assert node["gain"] == pytest.approx(max(gains, default=0), rel=1e-5)
+        descent.step(nodes)
+
+
+def test_the_statistics_of_blocks_add_up_to_those_of_the_table(grove):
+    blocks = [Descent(*[part[..., rows] for part in grove]) for rows in (np.s_[:70], np.s_[70:])]
+    assert (sum(block.statistics() for block in blocks) == Descent(*grove).statistics()).all()
+
+
+def test_a_constant_target_is_not_split(grove):
+    beyond, draws, _ = grove
+    nodes = best_splits(Descent(beyond, draws, np.full((1, 200), 1 + 7j)).statistics(), SHAPE)
+    assert nodes["split"].tolist() == [8, 8] and nodes["means"][:, 0].tolist() == [7, 7]
