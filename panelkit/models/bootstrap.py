@@ -57,17 +57,16 @@ class Bootstrap:
             drawn = block.take(row).append_column("replicate", pa.array(replicate, pa.int32()))
             return drawn.append_column("draws", pa.array(draws[replicate, row]))
 
-        return self._per_block(self.rows, drawn_rows, self._with("replicate int, draws int"))
-
-    def draw_counts(self) -> DataFrame:
-        """Each row with its ``times_drawn`` over all resamples and its ``times_left_out``."""
-
-        def tally(block: pa.Table, draws: np.ndarray) -> pa.Table:
-            counted = block.append_column("times_drawn", pa.array(draws[1:].sum(0, np.int64)))
-            return counted.append_column("times_left_out", pa.array((draws[1:] == 0).sum(0)))
-
-        schema = self._with("times_drawn bigint, times_left_out bigint")
-        return self._per_block(self.rows, tally, schema)
+        schema = StructType([*self.rows.schema, *StructType.fromDDL("replicate int, draws int")])
+        return self._per_block(self.rows, drawn_rows, schema)
+
+    def draw_counts(self, resamples: DataFrame) -> DataFrame:
+        """From delivered :meth:`resamples`, each key's ``times_drawn`` and ``times_left_out``."""
+        # Replicate 0 has every row once, so even a row that was never drawn is listed.
+        return resamples.groupBy(*all_quoted(self.key)).agg(
+            (F.sum("draws") - 1).alias("times_drawn"),
+            (self.times + 1 - F.count("*")).alias("times_left_out"),
+        )
 
     def sums(self, terms: Mapping[str, Column]) -> DataFrame:
         """For every ``replicate``, the sum of each named term over the draws, null as 0."""
@@ -91,9 +90,6 @@ class Bootstrap:
             .agg(*[replace_na(F.sum(as_column(name))).alias(name) for name in names])
         )
 
-    def _with(self, added: str) -> StructType:
-        return StructType([*self.rows.schema, *StructType.fromDDL(added)])
-
     def _per_block(
         self,
         rows: DataFrame,

@@ -7,7 +7,7 @@ its formula divides by zero.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.syntax import all_quoted, as_column
@@ -19,22 +19,26 @@ from panelkit.session import materialise
 COEFFICIENT_COLUMNS = ("n_rows", "estimate", "std_error", "statistic", "p_value")
 
 
-def fit_through_origin(df: DataFrame, y: str, x: str, by: Sequence[str] = ()) -> DataFrame:
+def fit_through_origin(
+    df: DataFrame, y: str, x: str, by: Sequence[str] = (), small_groups: bool = False
+) -> DataFrame:
     """Fit ``y = estimate * x`` on the rows that have both.
 
     Each group gets the ``COEFFICIENT_COLUMNS``, the residual spread ``sigma`` and ``r_squared``.
+    Set ``small_groups`` if every group is known to fit into one task: that takes a single scan.
     """
-    slope = F.expr("try_divide(sum(_x * _y), sum(_x * _x))")
-    sums = (
-        attach_summary(_pairs(df, y, x, by), by, {"_slope": slope})
-        .groupBy(*all_quoted(by))
-        .agg(
-            F.expr("count(1) AS n_rows"),
-            F.expr("max(_slope) AS estimate"),
-            F.expr("sum(_x * _x) AS xx"),
-            F.expr("sum(_y * _y) AS yy"),
-            F.expr("sum(pow(_y - _slope * _x, 2)) AS rss"),
-        )
+    pairs, xy, xx = _pairs(df, y, x, by), F.expr("sum(_x * _y)"), F.expr("sum(_x * _x)")
+    if small_groups:
+        group = Window.partitionBy(*all_quoted(by))
+        sloped = pairs.withColumn("_slope", F.try_divide(xy.over(group), xx.over(group)))
+    else:
+        sloped = attach_summary(pairs, by, {"_slope": F.try_divide(xy, xx)})
+    sums = sloped.groupBy(*all_quoted(by)).agg(
+        F.expr("count(1) AS n_rows"),
+        F.expr("max(_slope) AS estimate"),
+        F.expr("sum(_x * _x) AS xx"),
+        F.expr("sum(_y * _y) AS yy"),
+        F.expr("sum(pow(_y - _slope * _x, 2)) AS rss"),
     )
     return with_slope_test(sums).selectExpr(
         *all_quoted(by), *COEFFICIENT_COLUMNS, "sigma", "1 - try_divide(rss, yy) AS r_squared"

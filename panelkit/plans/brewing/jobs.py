@@ -22,11 +22,9 @@ def sugar_trend(months: DataFrame) -> DataFrame:
     return trend_line(months, SUGAR, MALT).withColumnRenamed("x", "malt")
 
 
-def run_study(
-    spark: SparkSession, reports_path: str, output: str, file_format: str = "parquet"
-) -> Release:
+def run_study(spark: SparkSession, reports_path: str, output: str, **reading) -> Release:
     """Write the material totals, the monthly table, its fits, and the fit of every resample."""
-    reports = materials.read_reports(spark, reports_path, file_format)
+    reports = materials.read_reports(spark, reports_path, **reading)
     with new_release(spark, output) as release:
         months = release.save("material_monthly_wide", materials.monthly_wide(reports))
         release.save_all(
@@ -41,12 +39,16 @@ def run_study(
     return release
 
 
-def write_resamples(
-    spark: SparkSession, reports_path: str, output: str, file_format: str = "parquet"
-) -> Release:
-    """Write the study's resamples by replicate number, for fitting any other model on them."""
-    months = materials.monthly_wide(materials.read_reports(spark, reports_path, file_format))
-    bootstrap = monthly_bootstrap(months)
+def write_resamples(spark: SparkSession, reports_path: str, output: str, **reading) -> Release:
+    """Write the study's resamples by replicate number, for fitting any other model on them.
+
+    ``resamples`` has the keys and the ``draws`` of each ``replicate``, with the original rows as
+    replicate 0. ``months`` has those rows' values, and ``draw_counts`` tallies the resamples.
+    """
+    reports = materials.read_reports(spark, reports_path, **reading)
     with new_release(spark, output) as release:
-        release.save_all({"resamples": bootstrap.resamples, "draw_counts": bootstrap.draw_counts})
+        months = release.save("months", materials.monthly_wide(reports))
+        bootstrap = monthly_bootstrap(months.select(*MONTH_KEY))
+        resamples = release.save("resamples", bootstrap.resamples())
+        release.save("draw_counts", bootstrap.draw_counts(resamples))
     return release

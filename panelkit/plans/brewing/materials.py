@@ -34,10 +34,15 @@ YEARS_WITH_ODD_DECEMBER = (2014, 2015)
 MONTH_KEY = ("brewery_id", "month_start")
 
 
-def read_reports(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read the report lines from Parquet, ORC, or CSV files with a heading line."""
+def read_reports(
+    spark: SparkSession, path: str, file_format: str = "parquet", multi_line: bool = True
+) -> DataFrame:
+    """Read the report lines from Parquet, ORC, or CSV files with a heading line.
+
+    Turn ``multi_line`` off if no CSV field holds a line break: many tasks then share a large file.
+    """
     if file_format == "csv":
-        return read_csv(spark, path, REPORT_SCHEMA)
+        return read_csv(spark, path, REPORT_SCHEMA, multi_line)
     return read_table(spark, path, REPORT_SCHEMA, file_format)
 
 

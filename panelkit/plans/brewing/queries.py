@@ -55,7 +55,9 @@ def fit_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brewery_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sugar on malt through the origin, for each brewery on its own."""
-    fits = fit_through_origin(monthly_wide(spark, data_dir), SUGAR, MALT, by=["brewery_id"])
+    # A brewery has one row per month, so no group is large, and both passes can share one shuffle.
+    months = monthly_wide(spark, data_dir)
+    fits = fit_through_origin(months, SUGAR, MALT, by=["brewery_id"], small_groups=True)
     return fits.select("brewery_id", *COEFFICIENT_COLUMNS)
 
 
@@ -64,18 +66,10 @@ def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.sugar_trend(monthly_wide(spark, data_dir))
 
 
-def resamples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study's 1000 resamples of the brewery months by replicate; 0 is the months themselves."""
-    return jobs.monthly_bootstrap(monthly_wide(spark, data_dir)).resamples()
-
-
 def draw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each brewery month is drawn into, or left out of, the :func:`resamples`.
-
-    The draws are tallied where they are made, so the resamples need not be spelled out for this.
-    """
-    months = monthly_wide(spark, data_dir).select(*MONTH_KEY)
-    return jobs.monthly_bootstrap(months).draw_counts()
+    """Write 1000 resamples of the brewery months, and give how often each is drawn or left out."""
+    path = table_path(data_dir, REPORT_TABLE)
+    return jobs.write_resamples(spark, path, scratch_folder(spark, "resamples"))["draw_counts"]
 
 
 def study_replicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,7 @@ def test_draws_are_multinomial_and_independent_of_partitions(df, many_blocks):
 def test_tallies_and_fits_describe_the_delivered_resamples(df, many_blocks):
     bootstrap = Bootstrap(df, ["id"], TIMES)
     draws = draw_table(bootstrap)
-    tallies = [row[-2:] for row in rows(bootstrap.draw_counts())]
+    tallies = [row[-2:] for row in rows(bootstrap.draw_counts(bootstrap.resamples()))]
     assert tallies == list(zip(draws[1:].sum(axis=0), (draws[1:] == 0).sum(axis=0), strict=True))
 
     _, x, y = np.array(rows(df), float).T

@@ -3,14 +3,16 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from panelkit.expected import expected_sql
+from panelkit.operators.columns import select_matching
 from panelkit.plans.brewing import jobs as brewing_jobs
 from panelkit.plans.brewing import queries as brewing
 from panelkit.plans.brewing.materials import MALT, MONTH_KEY, SUGAR
+from panelkit.plans.cohort import flat
 from panelkit.plans.cohort import jobs as cohort_jobs
 from panelkit.plans.cohort import queries as cohort
+from panelkit.plans.cohort.tables import read_cohort
 from panelkit.plans.sheets import jobs as sheet_jobs
 from panelkit.plans.sheets import queries as sheets
 from tests import brute_force
@@ -98,10 +100,15 @@ def test_the_bootstrap_agrees_with_the_sandwich_error(spark, larger_data_dir, tm
     assert draws.times_left_out.mean() == pytest.approx(1000 / np.e, abs=2)
 
 
-def test_draw_counts_tally_the_delivered_resamples(spark, data_dir):
-    drawn = brewing.resamples(spark, data_dir).where("replicate > 0").groupBy(*MONTH_KEY)
-    tallied = drawn.agg(F.sum("draws"), 1000 - F.count("*"))
-    assert rows(brewing.draw_counts(spark, data_dir)) == rows(tallied)
+def test_resamples_are_delivered_and_tallied(spark, data_dir, tmp_path):
+    saved = brewing_jobs.write_resamples(spark, f"{data_dir}/brewing_materials.parquet", tmp_path)
+    months = stated(data_dir, "monthly_wide").set_index(list(MONTH_KEY)).sort_index()
+    draws = frame(saved["resamples"], *MONTH_KEY, "replicate").draws.unstack(fill_value=0)
+    assert draws.index.equals(months.index) and list(draws.columns) == list(range(1001))
+    assert (draws[0] == 1).all() and (draws.sum() == len(months)).all()
+    counts, drawn = frame(saved["draw_counts"], *MONTH_KEY), draws.drop(columns=0)
+    assert (counts.times_drawn == drawn.sum(axis=1)).all()
+    assert (counts.times_left_out == (drawn == 0).sum(axis=1)).all()
 
 
 def test_imputed_attributes_keep_their_relation_to_age(spark, larger_data_dir):
@@ -136,14 +143,38 @@ def test_attributes_that_go_with_the_dose_count_are_confirmed(spark, larger_data
     assert judged.decision["gender"] == "Rejected"
 
 
-def test_feature_selection_cuts_down_matrix_and_table(spark, data_dir, tmp_path):
-    saved = cohort_jobs.write_feature_selection(spark, data_dir, tmp_path, 0.1, max_trials=2)
-    features = stated(data_dir, "flat_imputed_gaps").groupby("pain_scale")
+@pytest.fixture(scope="module")
+def few_features(spark, larger_data_dir):
+    """Have the jobs see a dozen features of each scale, so that all trials can run."""
+    some = "^(kuss|faces|ppmd)_(sum|max|median)$|^nr_(age|weight|height|gender|op_)"
+    tables = flat.flat_imputed(read_cohort(spark, larger_data_dir))
+    narrow = {scale: select_matching(table, some, flat.KEYS) for scale, table in tables.items()}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(flat, "flat_imputed", lambda _: narrow)
+        yield {scale: flat.feature_names(table) for scale, table in narrow.items()}
+
+
+def test_the_importance_matrix_is_delivered_square(spark, larger_data_dir, few_features, tmp_path):
+    saved = cohort_jobs.write_importance(spark, larger_data_dir, tmp_path)
+    pairs, features = frame(saved["pairs"], "target", "predictor"), few_features["KUSS"]
+    assert all(pairs.decision[name, name] == "Confirmed" for name in features)
+    assert pairs.decision["nr_weight", "nr_age_in_months"] == "Confirmed"
+    assert pairs.decision["kuss_sum", "kuss_max"] == "Confirmed"
+    unrelated = pairs.loc["nr_weight", "nr_gender"]
+    assert (unrelated.decision, unrelated.raw_score) == ("Rejected", 0)
+    matrix = frame(saved["matrix"], "target")
+    assert list(matrix.columns) == features
+    np.testing.assert_array_equal(matrix, pairs.score.unstack()[features])
+
+
+def test_selection_cuts_down_matrix_and_table(spark, larger_data_dir, few_features, tmp_path):
+    saved = cohort_jobs.write_feature_selection(spark, larger_data_dir, tmp_path, max_trials=40)
     selection = frame(saved["selection"]).sort_values(["place", "feature"]).groupby("pain_scale")
-    for (scale, available), (_, chosen) in zip(features, selection, strict=True):
+    for (scale, available), (_, chosen) in zip(few_features.items(), selection, strict=True):
         pairs = frame(saved[f"pairs_{scale}"])
         weights = pairs.groupby("target").score.mean() * pairs.groupby("predictor").score.mean()
         assert len(pairs) == len(available) ** 2
-        assert list(chosen.feature) == list(weights.nlargest(len(available) // 10).index)
+        assert {"Confirmed", "Rejected"} <= set(pairs.decision)
+        assert list(chosen.feature) == list(weights.nlargest(len(available) // 4).index)
         assert saved[f"flat_reduced_{scale}"].columns[2:] == list(chosen.feature)
         assert frame(saved[f"matrix_{scale}"], "target").shape == (len(chosen), len(chosen))
