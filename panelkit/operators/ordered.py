@@ -4,24 +4,15 @@ A window puts a whole group into one task, so only small groups get one. A large
 slices of consecutive rows; each slice has its own window and is passed one row that sums up the
 group's other slices.
 
-The ``order`` columns must tell a group's rows apart. They ascend, with nulls last, and the first
-of them is a number, a date or a timestamp.
+The ``order`` columns must tell a group's rows apart. They ascend, with nulls last.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    IntegerType,
-    NumericType,
-    StringType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import ArrayType, StringType
 
 from panelkit.functions.missing import replace_na
 from panelkit.functions.syntax import all_quoted, as_column
@@ -29,6 +20,12 @@ from panelkit.operators.groups import Step, max_group_rows, split_by_size
 
 MAX_SLICES = 8_192
 
+_SAMPLES_PER_SLICE = 16
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def running_total(
     df: DataFrame,
@@ -108,12 +105,10 @@ def fill_down_up(
 def _in_order(
     df: DataFrame, by: Sequence[str], order: Sequence[str], in_whole_groups: Step, in_slices: Step
 ) -> DataFrame:
-    position = _position_on_one_axis(df, order)
     groups = split_by_size(df, by, order)
-    n_slices = min(math.ceil(2 * groups.n_large_rows / max_group_rows(df)), MAX_SLICES)
     return groups.apply(
         in_whole_groups,
-        lambda large: in_slices(_sliced(large, by, position, n_slices)).drop("_slice"),
+        lambda large: in_slices(_sliced(large, by, order, groups.n_large_rows)).drop("_slice"),
     )
 
 
@@ -121,7 +116,7 @@ def _values_from_other_slices(
     sliced: DataFrame, columns: Sequence[str], by: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """For each slice, the values that fill the nulls at its start."""
-    position = F.struct(*[part for key in map(as_column, order) for part in (key.isNull(), key)])
+    position = _position(order)
     earlier = _earlier(_slices_of_group(by))
     whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ends, carried = [], []
@@ -136,42 +131,35 @@ def _values_from_other_slices(
     return per_slice.select("_slice", F.struct(*carried).alias("_carried"))
 
 
-def _sliced(df: DataFrame, by: Sequence[str], position: Column, n_slices: int) -> DataFrame:
+def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int) -> DataFrame:
     """``df`` with ``_slice``, a struct of the group's keys and a number.
 
-    Slices end at quantiles of the position, so each holds a small share of the rows. The ends are
-    constants of the plan: a task that is run again puts its rows into the same slices.
+    Slices end at sampled quantiles of the whole order key, so each holds a small share of the rows.
+    The ends are constants of the plan: a task that is run again puts its rows into the same slices.
     """
-    placed = df.withColumn("_position", position)
-    shares = [step / n_slices for step in range(1, n_slices)]
-    ends = placed.approxQuantile("_position", shares, 0.25 / n_slices)
-    cutter = Bucketizer(
-        splits=sorted({-math.inf, 0.0, math.inf, *ends}),
-        inputCol="_position",
-        outputCol="_number",
-        handleInvalid="keep",
-    )
+    n_slices = min(math.ceil(2 * n_rows / max_group_rows(df)), MAX_SLICES)
+    position = _position(order)
+    share = min(_SAMPLES_PER_SLICE * n_slices / n_rows, 1.0)
+    sample = df.select(position.alias("at")).sample(share, seed=0)
+    in_order = F.sort_array(F.collect_list("at"))
+    quantiles = F.filter(in_order, lambda _, rank: rank % _SAMPLES_PER_SLICE == 0)
+    (listed,) = sample.agg(F.to_json(quantiles, _EXACT_TIMES)).first()
+    kind = ArrayType(sample.schema["at"].dataType)
+    ends = F.sort_array(F.from_json(F.lit(listed), kind, _EXACT_TIMES))
+
+    def search(passed: Column, step: Column) -> Column:
+        return F.when(F.get(ends, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in range(n_slices.bit_length(), -1, -1)])
     # One struct serves window and join alike, so they share a shuffle and null keys match.
-    slice_key = F.struct(*all_quoted(by), F.col("_number").cast("int").alias("_number"))
-    return cutter.transform(placed).withColumn("_slice", slice_key).drop("_position", "_number")
-
-
-def _position_on_one_axis(df: DataFrame, order: Sequence[str]) -> Column:
-    """A double that never decreases along ``order``."""
-    kinds = [df.schema[name].dataType for name in order]
-    leading = as_column(order[0])
-    match kinds[0]:
-        case NumericType() | TimestampType():
-            position = leading.cast("double")
-        case DateType() | TimestampNTZType():
-            since = leading.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-            position = since.cast("decimal(20, 6)").cast("double")
-        case _:
-            raise TypeError(f"Cannot order by {order[0]}: it is no number, date or timestamp.")
-    if kinds[:2] == [IntegerType(), IntegerType()]:
-        position = position * float(2**33) + replace_na(order[1], 2**31)
-    # NaN sorts above every other double, and has the last slice to itself.
-    return replace_na(position, math.nan)
+    slice_key = F.struct(*all_quoted(by), F.reduce(steps, F.lit(0), search).alias("_number"))
+    return df.withColumn("_slice", slice_key)
+
+
+def _position(order: Sequence[str]) -> Column:
+    """A struct that sorts like ``order``."""
+    parts = [part for key in map(as_column, order) for part in (key.isNull(), key)]
+    return F.struct(*[part.alias(f"part{index}") for index, part in enumerate(parts)])
 
 
 def _whole_groups(df: DataFrame, by: Sequence[str]) -> WindowSpec:

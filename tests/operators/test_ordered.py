@@ -3,6 +3,7 @@
 import datetime
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,14 +64,20 @@ def test_sequence_in_calendar_order_over_a_whole_table(table, sliced, kind):
     assert [seq for _, seq in rows(with_sequence(df, [], ["day"]))] == list(range(1, 121))
 
 
-def test_a_hot_group_is_spread_over_many_tasks(spark, sliced):
-    df = spark.range(3000).selectExpr("IF(id < 1000, -1, id div 10) AS key", "id")
+@pytest.mark.parametrize(
+    ("leading", "second"),
+    [
+        ("id", "0"),
+        ("7L", "id + 4611686018427387904"),
+        ("DATE '2020-01-01'", "int(id)"),
+        ("'text'", "timestamp_micros(id)"),
+    ],
+)
+def test_a_hot_group_is_spread_over_many_tasks(spark, sliced, leading, second):
+    order = [f"{leading} AS leading_key", f"{second} AS second_key"]
+    df = spark.range(3000).selectExpr("IF(id < 1000, -1, id div 10) AS key", "id", *order)
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        hot = with_sequence(df, ["key"], ["id"]).withColumn("task", F.spark_partition_id())
-        per_task = hot.where("key = -1 AND seq > 0").groupBy("task").count().collect()
-    assert max(count for _, count in per_task) < 500
-
-
-def test_text_is_no_time_axis(table):
-    with pytest.raises(TypeError, match="Cannot order by y"):
-        with_sequence(table(SCHEMA), ["key"], ["y"])
+        numbered = with_sequence(df, ["key"], df.columns[2:])
+        hot = numbered.withColumn("task", F.spark_partition_id()).where("key = -1").collect()
+    assert all(row.seq == row.id + 1 for row in hot)
+    assert max(Counter(row.task for row in hot).values()) < 500
