@@ -60,6 +60,11 @@ def struct_sql(names: Iterable[str], items: Iterable[str]) -> str:
     return f"named_struct({', '.join(fields)})"
 
 
+def once_sql(value: str, name: str) -> str:
+    """Name a value so that Spark cannot move it into a lambda, to be computed for each element."""
+    return f"explode(array({value})) AS {name}"
+
+
 def match_sql(values: Mapping[str, Scalar], qualifier: str = "") -> str:
     """SQL that tests whether each named column holds its value, null matching null."""
     tests = (f"{qualifier}{quoted(name)} <=> {literal(value)}" for name, value in values.items())

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from panelkit.plans.sheets import interventions, quality, scores, uploads
+from panelkit.plans.sheets import account, interventions, quality, scores, uploads
 from panelkit.plans.sheets.cells import bad_cells, is_identified, typed_cells
-from panelkit.session import materialise, side_by_side
+from panelkit.session import materialise, side_by_side, stored
 from panelkit.sources.releases import Release, new_release, save_tables
 from panelkit.sources.upserts import UpsertTable
 
@@ -75,20 +75,42 @@ def accept_uploads(delivered: DataFrame, output: str) -> DataFrame:
     return uploads.upload_rows(uploads.current_uploads(delivered))
 
 
+def run_bedside_study(delivered: DataFrame, output: str) -> dict[str, Release]:
+    """From uploads to the intervention analysis and the quality report, accounting for every file.
+
+    The results go to the subfolders ``interventions``, ``quality`` and ``account``, and invalid
+    uploads to ``invalid``. A rerun replaces them.
+    """
+    spark = delivered.sparkSession
+    current = materialise(uploads.current_uploads(delivered))
+    rows = stored(account.marked_rows(current), "sheet-rows")
+    entered = rows.where("NOT is_empty")
+    analysis, report, _ = side_by_side(
+        spark,
+        lambda: analyse_interventions(entered, f"{output}/interventions"),
+        lambda: report_quality(entered, f"{output}/quality"),
+        lambda: uploads.set_aside_store(spark, output).merge(uploads.invalid_uploads(delivered)),
+    )
+    by_sequence, contrasts = report["sheet_scores_by_sequence"], analysis["contrast_summary"]
+    files = account.file_account(delivered, current, rows, by_sequence, contrasts)
+    accounted = save_tables(spark, {"account": files}, f"{output}/account")
+    return {"interventions": analysis, "quality": report, "account": accounted}
+
+
 def upsert_uploads(
-    delivered: DataFrame, output: str, stored: DataFrame | None = None
+    delivered: DataFrame, output: str, stored_rows: DataFrame | None = None
 ) -> UpsertTable:
     """Merge uploads into the table ``output/sheets``; invalid ones go to ``output/invalid``.
 
-    ``stored`` are the sheet rows to start from. They are read only if the table is still empty.
+    ``stored_rows`` are the rows to start from. They are read only if the table is still empty.
     """
     spark = delivered.sparkSession
     store = uploads.sheet_store(spark, f"{output}/sheets")
     set_aside = uploads.set_aside_store(spark, output)
 
     def load_if_new() -> None:
-        if stored is not None and not store.exists():
-            uploads.load_store(store, stored)
+        if stored_rows is not None and not store.exists():
+            uploads.load_store(store, stored_rows)
 
     current, *_ = side_by_side(
         spark,

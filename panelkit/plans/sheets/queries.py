@@ -9,6 +9,7 @@ from panelkit.sources.tables import table_path
 
 SHEET_TABLE = "sheet_rows"
 UPLOAD_TABLE = "sheet_uploads"
+WORKBOOK_TABLE = "sheet_workbooks"
 
 
 def stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,18 @@ def delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.accept_uploads(delivered_uploads(spark, data_dir), scratch_folder(spark, "uploads"))
 
 
+def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the invalid workbooks aside and give the rows of each file's newest valid version."""
+    delivered = uploads.read_workbooks(spark, table_path(data_dir, WORKBOOK_TABLE))
+    return jobs.accept_uploads(delivered, scratch_folder(spark, "uploads"))
+
+
+def workbook_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the bedside study on the workbooks, and give what became of each file and its rows."""
+    delivered = uploads.read_workbooks(spark, table_path(data_dir, WORKBOOK_TABLE))
+    return jobs.run_bedside_study(delivered, scratch_folder(spark, "bedside"))["account"]["account"]
+
+
 def invalid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that cannot be read, and why."""
     return uploads.invalid_uploads(delivered_uploads(spark, data_dir))

@@ -1,39 +1,36 @@
-"""Delivered sheet files: checking them, reading their rows, and keeping the store current."""
+"""Delivered sheet files: checking them, reading their rows, and keeping the store current.
+
+An upload holds its sheet either as ``file_text`` or, if it came as a workbook, as ``file_cells``.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, TimestampNTZType
+from pyspark.sql.types import BinaryType, LongType, StringType, TimestampNTZType
 
 from panelkit.functions.headings import clean_name_array
 from panelkit.operators.filters import latest_per_key
 from panelkit.operators.joins import natural_join
 from panelkit.plans.sheets.cells import CELLS, CHILD, MEASURES, NOT_AVAILABLE, TEXT_CELLS
-from panelkit.session import materialise
-from panelkit.sources.tables import read_table, schema_of
-from panelkit.sources.text_files import TextLayout, read_files, utf8_text
+from panelkit.session import materialise, stored
+from panelkit.sources.folders import read_files
+from panelkit.sources.tables import on_all_cores, read_table, schema_of
+from panelkit.sources.text_files import Layout, TextLayout, utf8_text
 from panelkit.sources.upserts import UpsertTable
-from panelkit.sources.workbooks import workbook_text
+from panelkit.sources.workbooks import first_sheets
 
-UPLOAD_SCHEMA = schema_of(
-    {
-        "upload_id": LongType(),
-        "file_name": StringType(),
-        "saved_at": TimestampNTZType(),
-        "file_text": StringType(),
-    }
-)
+DELIVERY = {"upload_id": LongType(), "file_name": StringType(), "saved_at": TimestampNTZType()}
+UPLOAD_SCHEMA = schema_of(DELIVERY | {"file_text": StringType()})
+WORKBOOK_SCHEMA = schema_of(DELIVERY | {"file_bytes": BinaryType()})
 
 # Of two uploads of one file, the one that is greater in these columns is the newer.
 VERSION = ("saved_at", "upload_id")
 
 # The sheet's template spells the record number 'reaI_ID', with a capital i.
-SHEET_LAYOUT = TextLayout(
-    headings={"real_id": ["realid", "reaiid"], CHILD: ["pseudo"], "time_code": ["time"]}
-    | {measure: [measure] for measure in MEASURES},
-    required=TEXT_CELLS,
-    max_fields=len(CELLS),
-    absent=NOT_AVAILABLE,
-)
+HEADINGS = {"real_id": ["realid", "reaiid"], CHILD: ["pseudo"], "time_code": ["time"]} | {
+    measure: [measure] for measure in MEASURES
+}
+TEXT_LAYOUT = TextLayout("file_text", HEADINGS, len(CELLS), NOT_AVAILABLE)
+WORKBOOK_LAYOUT = Layout("file_cells", HEADINGS, len(CELLS), NOT_AVAILABLE)
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
@@ -41,43 +38,51 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, UPLOAD_SCHEMA).select(*UPLOAD_SCHEMA.names)
 
 
+def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table of uploaded ``.xlsx`` workbooks, parsing each once."""
+    table = read_table(spark, path, WORKBOOK_SCHEMA).select(*WORKBOOK_SCHEMA.names)
+    return _with_cells(on_all_cores(table, ["upload_id"]))
+
+
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every file of a folder as a workbook, whatever its name ends in."""
+    return _with_cells(_delivered_files(spark, folder))
+
+
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of sheets, as text files or ``.xlsx`` workbooks, like a table of uploads.
+    """Read a folder of text files like a table of uploads; ``.xlsx`` files become text too."""
+    files, is_workbook = _delivered_files(spark, folder), F.col("file_name").ilike("%.xlsx")
+    texts = files.where(~is_workbook).select(*DELIVERY, utf8_text(F.col("file_bytes")))
+    converted = TEXT_LAYOUT.text_of(F.col("file_cells"))
+    workbooks = _with_cells(files.where(is_workbook)).select(*DELIVERY, converted)
+    return stored(texts.union(workbooks).toDF(*UPLOAD_SCHEMA.names), "uploads")
 
-    A sheet is named by its file without the ending, and saved when the file was last changed.
-    """
-    files, content = read_files(spark, folder), F.col("content")
-    is_workbook = F.col("path").ilike("%.xlsx")
-    converted = workbook_text(content, SHEET_LAYOUT.separator, SHEET_LAYOUT.max_fields)
-    texts = files.where(~is_workbook).withColumn("file_text", utf8_text(content))
-    workbooks = files.where(is_workbook).withColumn("file_text", converted)
-    return texts.union(workbooks).select(
-        F.xxhash64("path", "saved_at").alias("upload_id"),
-        F.regexp_replace("file_name", r"(?i)\.(csv|txt|xlsx)$", "").alias("file_name"),
-        "saved_at",
-        "file_text",
-    )
+
+def layout_of(uploads: DataFrame) -> Layout:
+    """How these uploads hold their sheets."""
+    return WORKBOOK_LAYOUT if WORKBOOK_LAYOUT.content in uploads.columns else TEXT_LAYOUT
 
 
 def invalid_uploads(uploads: DataFrame) -> DataFrame:
     """The uploads that cannot be read, once each, with the ``reason``."""
+    layout = layout_of(uploads)
+    lacking = F.array_join(layout.lacking_headings(TEXT_CELLS), ", ")
     reason = (
-        F.when(F.col("file_text").isNull(), "no text")
-        .when(F.col("file_text") == "", "empty file")
-        .otherwise(F.concat(F.lit("no heading for "), F.array_join(_lacking_headings(), ", ")))
+        F.when(lacking.isNull(), "no text" if layout is TEXT_LAYOUT else "no readable sheet")
+        .when(layout.is_empty(), "empty file")
+        .otherwise(F.concat(F.lit("no heading for "), lacking))
     )
-    invalid = uploads.where(~_is_valid())
-    return invalid.select("upload_id", "file_name", "saved_at", reason.alias("reason")).distinct()
+    return uploads.where(~_is_valid(uploads)).select(*DELIVERY, reason.alias("reason")).distinct()
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
     """The newest valid upload of each file."""
-    return latest_per_key(uploads.where(_is_valid()), ["file_name"], VERSION)
+    return latest_per_key(uploads.where(_is_valid(uploads)), ["file_name"], VERSION)
 
 
 def upload_rows(uploads: DataFrame, keep: tuple[str, ...] = ("upload_id",)) -> DataFrame:
     """One all-text row per line of the given valid uploads, with their columns ``keep``."""
-    rows = SHEET_LAYOUT.rows(uploads, "file_text", ["file_name", *keep])
+    rows = layout_of(uploads).rows(uploads, ["file_name", *keep])
     return rows.selectExpr("file_name", "row_no", *keep, *CELLS)
 
 
@@ -85,7 +90,7 @@ def clean_headings(uploads: DataFrame) -> DataFrame:
     """Each heading of each upload that has text, with its unique snake_case name."""
     headings = (
         uploads.where("file_text <> ''")
-        .select("upload_id", SHEET_LAYOUT.heading_line("file_text").alias("heading"))
+        .select("upload_id", TEXT_LAYOUT.heading_line().alias("heading"))
         .distinct()
         .withColumn("clean_name", clean_name_array("heading"))
     )
@@ -94,10 +99,10 @@ def clean_headings(uploads: DataFrame) -> DataFrame:
     ).selectExpr("upload_id", "position + 1 AS column_no", "names.*")
 
 
-def changed_rows(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+def changed_rows(uploads: DataFrame, stored_rows: DataFrame) -> DataFrame:
     """The delivered rows whose cells no stored row of their file has, and if the file is new."""
     delivered = materialise(current_uploads(uploads))
-    held = stored.join(delivered.select("file_name"), "file_name", "semi")
+    held = stored_rows.join(delivered.select("file_name"), "file_name", "semi")
     held_cells = held.selectExpr("file_name", *[f"nullif({c}, '') AS {c}" for c in CELLS])
     held_files = held.select("file_name", F.lit(False).alias("new_file")).distinct()
     marked = delivered.join(held_files, "file_name", "left").fillna({"new_file": True})
@@ -117,19 +122,26 @@ def set_aside_store(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/invalid", "upload_id", ["saved_at"])
 
 
-def load_store(store: UpsertTable, stored: DataFrame) -> None:
+def load_store(store: UpsertTable, stored_rows: DataFrame) -> None:
     """Fill the store with existing sheet rows.
 
     They have no ``upload_id``, so any upload that was saved at the same time counts as newer.
     """
-    rows = stored.withColumn("upload_id", F.lit(None).cast("bigint"))
+    rows = stored_rows.withColumn("upload_id", F.lit(None).cast("bigint"))
     versions = rows.groupBy("file_name", "upload_id").agg(F.max("saved_at").alias("saved_at"))
     store.replace(rows.selectExpr("file_name", "row_no", "upload_id", *CELLS), versions)
 
 
-def _lacking_headings() -> Column:
-    return SHEET_LAYOUT.lacking_headings("file_text")
+def _delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file as an upload under its whole name, saved when the file was last changed."""
+    upload_id = F.xxhash64("path", "saved_at")
+    files = read_files(spark, folder).select(upload_id, "file_name", "saved_at", "content")
+    return files.toDF(*WORKBOOK_SCHEMA.names)
+
+
+def _with_cells(workbooks: DataFrame) -> DataFrame:
+    return stored(first_sheets(workbooks, "file_bytes", "file_cells", len(CELLS)), "workbooks")
 
 
-def _is_valid() -> Column:
-    return F.array_size(_lacking_headings()).eqNullSafe(0)
+def _is_valid(uploads: DataFrame) -> Column:
+    return F.array_size(layout_of(uploads).lacking_headings(TEXT_CELLS)).eqNullSafe(0)

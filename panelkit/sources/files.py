@@ -28,6 +28,12 @@ class SharedPath:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def files_matching(self, pattern: str) -> list[str]:
+        """The URIs of the files in this folder whose names match a glob pattern."""
+        glob = SharedPath(self.spark, f"{escape_glob(self.location)}/{pattern}")
+        found = self._files.globStatus(glob._path)
+        return [entry.getPath().toUri().toString() for entry in found or [] if entry.isFile()]
+
     def fingerprint(self) -> str:
         """Text that changes when any file here is added, changed or removed. No file is opened."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)

@@ -1,109 +1,125 @@
-"""Many small delimited files with differing headings, read into one all-text table.
+"""Many small files with differing headings, read into one all-text table.
 
 Spark's CSV reader applies one heading line to all files and forgets line numbers. Here each file
-is a row that holds its text, and is matched to the columns by its own headings.
+is a row that holds its text, or its cells, and is matched to the columns by its own headings.
 """
 
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.syntax import all_quoted, array_sql, literal, quoted
+from panelkit.functions.syntax import all_quoted, array_sql, literal, once_sql, quoted
 
 LINE_END = literal(r"\r?\n")
 FINAL_LINE_END = literal(r"\r?\n\z")
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file: ``path``, ``file_name``, ``saved_at`` and binary ``content``.
-
-    A filter on ``path`` is applied to the listing, so the other files are not opened.
-    """
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .selectExpr(
-            "_metadata.file_path AS path",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "CAST(modificationTime AS timestamp_ntz) AS saved_at",
-            "content",
-        )
-    )
-
-
 def utf8_text(content: Column) -> Column:
     """Bytes as text, with the replacement character wherever they are damaged."""
     return F.make_valid_utf8(content.cast("string"))
 
 
 @dataclass(frozen=True)
-class TextLayout:
-    """How the fields of a file map to columns.
+class Layout:
+    """How the fields of a file map to columns. The column ``content`` holds its lines of fields.
 
-    Lines end in LF or CRLF, and every ``separator`` character ends a field, without quoting. The
-    first ``max_fields`` fields count. ``headings`` gives each column's accepted headings, in lower
-    case and reduced to ASCII letters and digits, as they are compared; the leftmost match wins.
-    A column without a heading holds ``absent`` in every row.
+    The first ``max_fields`` fields count. ``headings`` gives each column's accepted headings, in
+    lower case and reduced to ASCII letters and digits, as they are compared; the leftmost match
+    wins. A column without a heading holds ``absent`` in every row.
     """
 
+    content: str
     headings: Mapping[str, Sequence[str]]
-    required: Sequence[str]
     max_fields: int
-    separator: str = ";"
     absent: str | None = None
 
-    def heading_line(self, text: str) -> Column:
-        """All fields of the first line of the column ``text``, verbatim."""
-        return F.expr(self._fields(_first_line(text)))
-
-    def lacking_headings(self, text: str) -> Column:
-        """The required columns that have no heading, as an array; null for null text."""
+    def lacking_headings(self, columns: Sequence[str]) -> Column:
+        """Those of ``columns`` that have no heading, as an array; null for null content."""
         cases = " ".join(
             f"WHEN {literal(heading)} THEN {literal(name)}"
-            for name in self.required
+            for name in columns
             for heading in self.headings[name]
         )
-        found = f"transform({self._reduced_headings(text)}, heading -> CASE heading {cases} END)"
-        return F.expr(f"array_except({array_sql(map(literal, self.required))}, {found})")
+        found = f"transform({self._reduced_headings()}, heading -> CASE heading {cases} END)"
+        return F.expr(f"array_except({array_sql(map(literal, columns))}, {found})")
 
-    def rows(self, files: DataFrame, text: str, ids: Sequence[str]) -> DataFrame:
+    def is_empty(self) -> Column:
+        """Whether the file has not even headings."""
+        return F.expr(f"array_size({quoted(self.content)}) = 0")
+
+    def rows(self, files: DataFrame, ids: Sequence[str]) -> DataFrame:
         """One row per line below the headings: ``ids``, ``row_no`` from 1 and the columns.
 
-        Empty lines are rows too, but a final line end starts none. Empty fields are null.
+        Empty lines are rows too. Empty fields are null.
         """
         ids = all_quoted(ids)
         accepted = array_sql(array_sql(map(literal, names)) for names in self.headings.values())
         found_at = "transform(names, name -> array_position(_headings, name))"
         positions = f"transform({accepted}, names -> array_min(array_remove({found_at}, 0)))"
-        lines = f"split(regexp_replace({quoted(text)}, {FINAL_LINE_END}, ''), {LINE_END})"
         cell = f"IF(at IS NULL, {literal(self.absent)}, nullif(get(_fields, at - 1), ''))"
         cells = [f"get(_cells, {i}) AS {quoted(name)}" for i, name in enumerate(self.headings)]
         return (
-            files.selectExpr("*", _once(self._reduced_headings(text), "_headings"))
-            .selectExpr(*ids, quoted(text), f"{positions} AS _at")
-            .selectExpr(*ids, "_at", f"posexplode({lines}) AS (row_no, _line)")
+            files.selectExpr("*", once_sql(self._reduced_headings(), "_headings"))
+            .selectExpr(*ids, quoted(self.content), f"{positions} AS _at")
+            .selectExpr(*ids, "_at", f"posexplode({self._lines()}) AS (row_no, _line)")
             .where("row_no > 0")
-            .selectExpr(*ids, "row_no", "_at", _once(self._fields("_line"), "_fields"))
+            .selectExpr(*ids, "row_no", "_at", once_sql(self._fields("_line"), "_fields"))
             .selectExpr(*ids, "row_no", f"transform(_at, at -> {cell}) AS _cells")
             .selectExpr(*ids, "row_no", *cells)
         )
 
+    def _lines(self) -> str:
+        return quoted(self.content)
+
     def _fields(self, line: str) -> str:
-        return f"split({line}, {literal(re.escape(self.separator))})"
+        return line
 
-    def _reduced_headings(self, text: str) -> str:
-        ignored = literal(f"[^A-Za-z0-9{re.escape(self.separator)}]")
-        line = f"lower(regexp_replace({_first_line(text)}, {ignored}, ''))"
-        return f"slice({self._fields(line)}, 1, {self.max_fields})"
+    def _reduced_headings(self) -> str:
+        first = f"slice(flatten(slice({self._lines()}, 1, 1)), 1, {self.max_fields})"
+        return f"transform({first}, field -> lower(regexp_replace(field, '[^A-Za-z0-9]', '')))"
+
+
+@dataclass(frozen=True)
+class TextLayout(Layout):
+    """A :class:`Layout` whose ``content`` is delimited text.
+
+    Lines end in LF or CRLF, and a final line end starts none. Every ``separator`` character ends a
+    field, without quoting.
+    """
+
+    separator: str = ";"
+
+    def heading_line(self) -> Column:
+        """All fields of the first line, verbatim."""
+        return F.expr(self._fields(self._first_line()))
+
+    def is_empty(self) -> Column:
+        """Whether the text is empty."""
+        return F.expr(f"{quoted(self.content)} = ''")
 
+    def text_of(self, lines: Column) -> Column:
+        """Lines of fields as such text. A separator or a line break in a field becomes a space."""
+        reserved = f"[\r\n{re.escape(self.separator)}]"
 
-def _first_line(text: str) -> str:
-    return f"split({quoted(text)}, {LINE_END}, 2)[0]"
+        def line(fields: Column) -> Column:
+            plain = F.transform(fields, lambda field: F.regexp_replace(field, reserved, " "))
+            return F.array_join(plain, self.separator, "")
 
+        return F.array_join(F.transform(lines, line), "\n")
+
+    def _lines(self) -> str:
+        return f"split(regexp_replace({quoted(self.content)}, {FINAL_LINE_END}, ''), {LINE_END})"
+
+    def _fields(self, line: str) -> str:
+        return f"split({line}, {literal(re.escape(self.separator))})"
+
+    def _reduced_headings(self) -> str:
+        ignored = literal(f"[^A-Za-z0-9{re.escape(self.separator)}]")
+        line = f"lower(regexp_replace({self._first_line()}, {ignored}, ''))"
+        return f"slice({self._fields(line)}, 1, {self.max_fields})"
 
-def _once(value: str, name: str) -> str:
-    """Name a value so that Spark cannot move it into a lambda, to be computed for each element."""
-    return f"explode(array({value})) AS {name}"
+    def _first_line(self) -> str:
+        return f"split({quoted(self.content)}, {LINE_END}, 2)[0]"

@@ -1,92 +1,113 @@
-"""Reading small Excel workbooks as delimited text, so that they can join the other deliveries."""
+"""Reading the first sheet of many small Excel workbooks.
+
+Python only opens the archives. Spark's XML reader parses their parts, and column expressions
+follow the links between them, look up the shared strings and put each cell in its place.
+"""
 
 import io
-import posixpath
-import re
+import lzma
 import zipfile
 import zlib
-from xml.etree import ElementTree
+from contextlib import suppress
+from string import ascii_uppercase
 
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DAMAGED = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError)
+from panelkit.functions.syntax import all_quoted, array_sql, literal, once_sql, quoted
+from panelkit.operators.columns import columns_except
 
+# All that a cut, overwritten, encrypted or strangely packed archive makes the unpacking raise.
+_BAD_DATA = (zipfile.BadZipFile, zlib.error, lzma.LZMAError)
+_DAMAGED = (*_BAD_DATA, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
-def workbook_text(content: Column, separator: str, max_fields: int) -> Column:
-    """The first worksheet of each ``.xlsx`` file as lines of fields; null if it is damaged.
+_RICH_TEXT = "struct<t: string, r: array<struct<t: string>>>"
+_CELL = f"struct<_r: string, _t: string, v: string, is: {_RICH_TEXT}>"
+_SHEET = f"sheetData struct<row: array<struct<_r: int, c: array<{_CELL}>>>>"
+_LINKS = "Relationship array<struct<_Id: string, _Target: string>>"
+_TABS = "sheets struct<sheet: array<struct<_id: string>>>"
+_SHARED_STRING = "get(_strings, try_cast(c.v AS int))"
+
+# The last row that the file format allows. A greater number is damage.
+_LAST_ROW = 2**20
 
-    Empty rows above the first and below the last filled one are left out. A separator or a line
-    break inside a cell becomes a space.
-    """
 
-    def as_text(workbook: bytes) -> str | None:
-        try:
-            cells = _filled_cells(zipfile.ZipFile(io.BytesIO(workbook)), max_fields)
-        except _DAMAGED:
-            return None
-        numbers = [row for row, _ in cells]
-        reserved = re.compile(f"[\r\n{re.escape(separator)}]")
-        lines = (
-            separator.join(reserved.sub(" ", cells.get((row, at), "")) for at in range(max_fields))
-            for row in range(min(numbers, default=1), max(numbers, default=0) + 1)
-        )
-        return "".join(f"{line}\n" for line in lines)
-
-    @F.pandas_udf("string")
-    def convert(workbooks: pd.Series) -> pd.Series:
-        return workbooks.map(as_text)
-
-    return convert(content)
-
-
-def _filled_cells(workbook: zipfile.ZipFile, max_fields: int) -> dict[tuple[int, int], str]:
-    """The text at each (row, column) of the first worksheet that has any."""
-    shared = []
-    if "xl/sharedStrings.xml" in workbook.namelist():
-        shared = [_rich_text(item) for item in _part(workbook, "sharedStrings.xml")]
-    cells, number = {}, 0
-    for row in _first_worksheet(workbook).iterfind("{*}sheetData/{*}row"):
-        number, column = int(row.get("r", number + 1)), -1
-        for cell in row.iterfind("{*}c"):
-            column = _column_index(cell.get("r")) if "r" in cell.attrib else column + 1
-            text = _cell_text(cell, shared)
-            if text and column < max_fields:
-                cells[number, column] = text
-    return cells
-
-
-def _first_worksheet(workbook: zipfile.ZipFile) -> ElementTree.Element:
-    tab = _part(workbook, "workbook.xml").findall("{*}sheets/{*}sheet")[0]
-    (link,) = (value for name, value in tab.items() if name.endswith("}id"))
-    targets = {r.get("Id"): r.get("Target") for r in _part(workbook, "_rels/workbook.xml.rels")}
-    return _part(workbook, targets[link])
-
-
-def _part(workbook: zipfile.ZipFile, name: str) -> ElementTree.Element:
-    return ElementTree.fromstring(workbook.read(posixpath.join("xl", name).lstrip("/")))
-
-
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str:
-    value = cell.findtext("{*}v", "")
-    match cell.get("t"):
-        case "s" if value:
-            return shared[int(value)]
-        case "inlineStr":
-            return "".join(map(_rich_text, cell.iterfind("{*}is")))
-        case "b" if value:
-            return "TRUE" if value == "1" else "FALSE"
-    return value
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for run in [*item.findall("{*}t"), *item.findall("{*}r/{*}t")])
-
-
-def _column_index(address: str) -> int:
-    """0 for 'A7', 26 for 'AA7'."""
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = 26 * number + ord(letter) - ord("A") + 1
-    return number - 1
+def first_sheets(files: DataFrame, content: str, name: str, n_columns: int) -> DataFrame:
+    """Replace the ``.xlsx`` bytes in ``content`` by a column ``name`` with the first tab's cells.
+
+    That holds the rows from the first to the last with a value, each as the texts of its first
+    ``n_columns`` (26 at most). Numbers are as stored, booleans 'TRUE' or 'FALSE', formulas their
+    stored result, and empty cells and errors null. It is null unless the sheet is wholly readable.
+    """
+    first_link = "filter(_links.Relationship, link -> link._Id = get(_tabs.sheets.sheet, 0)._id)"
+    blank = f"array_repeat(string(NULL), {n_columns})"
+    steps = {
+        "_links": _parsed("'xl/_rels/workbook.xml.rels'", _LINKS),
+        "_tabs": _parsed("'xl/workbook.xml'", _TABS),
+        "_target": f"get({first_link}, 0)._Target",
+        "_shared": _parsed("'xl/sharedStrings.xml'", f"si array<{_RICH_TEXT}>"),
+        "_strings": f"transform(_shared.si, item -> {_joined('item')})",
+        "_sheet": _parsed("IF(_target LIKE '/%', substr(_target, 2), 'xl/' || _target)", _SHEET),
+        "_filled": f"filter({_placed_rows(n_columns)}, r -> r.cells <> {blank})",
+    }
+    parts = F.arrow_udf(_unzip, "map<string, string>")(quoted(content))
+    parsed = files.withColumn("_parts", parts)
+    for step, sql in steps.items():
+        parsed = parsed.selectExpr("*", once_sql(sql, step))
+
+    lost_string = f"exists(r.c, c -> c._t = 's' AND c.v <> '' AND {_SHARED_STRING} IS NULL)"
+    unsound = f"exists(_sheet.sheetData.row, r -> r._r > {_LAST_ROW} OR {lost_string})"
+    readable = f"_sheet IS NOT NULL AND _sheet._corrupt_record IS NULL AND {unsound} IS NOT TRUE"
+    gap = "int(coalesce(r.number - get(_filled, i - 1).number - 1, 0))"
+    rows = f"flatten(transform(_filled, (r, i) -> array_repeat({blank}, {gap}) || array(r.cells)))"
+    return parsed.selectExpr(
+        *all_quoted(columns_except(files, [content])),
+        f"IF({readable}, coalesce({rows}, array()), NULL) AS {quoted(name)}",
+    )
+
+
+def _placed_rows(n_columns: int) -> str:
+    """SQL for the stored rows of the sheet, each with its ``number`` and its ``cells`` in place."""
+    text = f"""nullif(CASE c._t
+        WHEN 's' THEN {_SHARED_STRING}
+        WHEN 'inlineStr' THEN {_joined("c.is")}
+        WHEN 'b' THEN upper(string(try_cast(c.v AS boolean)))
+        WHEN 'e' THEN NULL
+        ELSE c.v END, '')"""
+    letters = array_sql(map(literal, ascii_uppercase[:n_columns]))
+    found_at = f"int(array_position({letters}, btrim(c._r, '0123456789')))"
+    # The position 0 of a column further right becomes the first one beyond.
+    columns = _numbered(f"transform(r.c, c -> pmod({found_at} - 1, {n_columns + 1}) + 1)")
+    stored = f"""zip_with(_sheet.sheetData.row, {_numbered("_sheet.sheetData.row._r")}, (r, n) ->
+        struct(n AS number, transform(r.c, c -> {text}) AS texts, {columns} AS columns))"""
+    cell = "get(r.texts, int(array_position(r.columns, n)) - 1)"
+    cells = f"transform(sequence(1, {n_columns}), n -> {cell})"
+    return f"transform({stored}, r -> struct(r.number AS number, {cells} AS cells))"
+
+
+def _unzip(archives: pa.Array) -> pa.Array:
+    """The XML parts of each archive by name, without those that are damaged."""
+    unpacked = [{} for _ in archives]
+    for parts, content in zip(unpacked, archives.to_pylist()):
+        with suppress(*_DAMAGED), zipfile.ZipFile(io.BytesIO(content)) as archive:
+            for part in (name for name in archive.namelist() if name.endswith((".xml", ".rels"))):
+                with suppress(*_DAMAGED):
+                    parts[part] = archive.read(part).decode("utf-8-sig")
+    return pa.array(unpacked, pa.map_(pa.string(), pa.string()))
+
+
+def _parsed(part: str, fields: str) -> str:
+    options = "map('ignoreNamespace', 'true', 'ignoreSurroundingSpaces', 'false')"
+    return f"from_xml(_parts[{part}], '{fields}, _corrupt_record string', {options})"
+
+
+def _joined(rich_text: str) -> str:
+    return f"concat_ws('', {rich_text}.t, {rich_text}.r.t)"
+
+
+def _numbered(addresses: str) -> str:
+    """SQL that fills the gaps among addresses: what has none follows the one before it."""
+    following = "array_append(so_far, coalesce(given, element_at(so_far, -1) + 1))"
+    all_but_first = "so_far -> slice(so_far, 2, size(so_far))"
+    return f"reduce({addresses}, array(0L), (so_far, given) -> {following}, {all_but_first})"

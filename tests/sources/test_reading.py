@@ -1,15 +1,16 @@
 """Reading tables, CSV files, and folders of text files and workbooks."""
 
 import math
-import os
+import re
 import zipfile
 
 import pytest
 from pyspark.sql.types import StructType
 
+from panelkit.plans.brewing.materials import REPORT_SCHEMA, read_reports
 from panelkit.plans.sheets import uploads
 from panelkit.sources.tables import CSV_DIALECT, SchemaError, read_csv, read_table
-from tests.support import assert_same_table, rows
+from tests.support import assert_same_table, rows, setting
 
 # A made-up workbook with shared, rich and inline strings, skipped cells and a skipped row.
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -53,34 +54,57 @@ def test_csv_types_are_inferred_but_text_stays_text(spark, tmp_path):
         read_csv(spark, str(tmp_path), StructType.fromDDL("other int"))
 
 
+def test_a_csv_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    lines = [",".join(REPORT_SCHEMA.names), *(f"{n},2010,1,Hops,2.5," for n in range(2000))]
+    (tmp_path / "reports.csv").write_text("\n".join(lines))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
+        reports = read_reports(spark, str(tmp_path), "csv", multi_line=False)
+        assert reports.rdd.getNumPartitions() > 4 and reports.count() == 2000
+
+
 def test_a_folder_of_files_reads_like_the_table_of_uploads(spark, data_dir, tmp_path):
     current = uploads.current_uploads(
         uploads.read_uploads(spark, f"{data_dir}/sheet_uploads.parquet")
     )
     for upload in current.collect():
-        (tmp_path / f"{upload.file_name}.csv").write_bytes(upload.file_text.encode())
+        (tmp_path / upload.file_name).write_bytes(upload.file_text.encode())
     from_folder = uploads.current_uploads(uploads.read_upload_folder(spark, str(tmp_path)))
     found, expected = (uploads.upload_rows(df, keep=()).toArrow() for df in (from_folder, current))
     assert_same_table(found, expected)
 
 
-def test_workbooks_and_damaged_files_in_a_folder(spark, tmp_path):
+def test_every_file_of_a_folder_is_read_or_set_aside(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "ward 1+ü%.xlsx", "w") as workbook:
         for name, content in WORKBOOK.items():
             workbook.writestr(name, content)
-    (tmp_path / "ward 1+ü%.txt").write_text("real_id;pseudo;time\nolder;;\n")
-    os.utime(tmp_path / "ward 1+ü%.txt", (0, 0))
-    # These bytes are made up, and damaged on purpose.
-    (tmp_path / "broken.xlsx").write_bytes(b"PK no archive")
-    (tmp_path / "latin").write_bytes(b"real_id;pseudo;time\n1;K\xe4;D11")
+    # These files are made up, and some are damaged on purpose.
+    packed, headings = (tmp_path / "ward 1+ü%.xlsx").read_bytes(), b"real_id;pseudo;time\n"
+    files = {
+        "a.csv": headings + b"1;K1;",
+        "a.txt": headings + b"2;K2;",
+        "_b [ü].csv": headings + b"3;K3;",
+        ".latin": headings + b"4;K\xe4;D11",
+        "empty.csv": b"",
+        "_empty.xlsx": b"",
+        "broken.xlsx": b"PK no archive",
+        "method.xlsx": re.sub(rb"(?s)(PK\x01\x02.{6})\0", rb"\1b", packed),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
 
     delivered = uploads.read_upload_folder(spark, str(tmp_path))
     cells = uploads.upload_rows(uploads.current_uploads(delivered))
-    assert rows(cells.select("file_name", "row_no", "pseudo_id", "kuss", "faces")) == [
-        ("latin", 1, "K�", "N", "N"),
-        ("ward 1+ü%", 1, None, None, "N"),
-        ("ward 1+ü%", 2, "K 1", "3.7", "N"),
+    assert rows(cells.select("file_name", "row_no", "pseudo_id", "kuss")) == [
+        (".latin", 1, "K�", "N"),
+        ("_b [ü].csv", 1, "K3", "N"),
+        ("a.csv", 1, "K1", "N"),
+        ("a.txt", 1, "K2", "N"),
+        ("ward 1+ü%.xlsx", 1, None, None),
+        ("ward 1+ü%.xlsx", 2, "K 1", "3.7"),
     ]
     assert rows(uploads.invalid_uploads(delivered).select("file_name", "reason")) == [
-        ("broken", "no text")
+        ("_empty.xlsx", "no text"),
+        ("broken.xlsx", "no text"),
+        ("empty.csv", "empty file"),
+        ("method.xlsx", "no text"),
     ]
