@@ -14,15 +14,24 @@ from panelkit.plans.sheets import jobs as sheets
 from panelkit.session import build_session
 from panelkit.streaming import jobs as streams
 
-UPLOAD_READERS = {"uploads": uploads.read_uploads, "folder": uploads.read_upload_folder}
+UPLOAD_READERS = {
+    "uploads": uploads.read_uploads,
+    "folder": uploads.read_upload_folder,
+    "workbooks": uploads.read_workbooks,
+    "workbook-folder": uploads.read_workbook_folder,
+}
 
 # The options that jobs can take, by the name of their parameter.
 OPTIONS = {
     "source": {
         "choices": ["rows", *UPLOAD_READERS],
-        "help": "INPUT is a table of sheet rows, a table of uploads, or a folder of sheet files",
+        "help": "INPUT is a table of sheet rows, or a table or folder of text files or workbooks",
     },
     "file_format": {"choices": ["parquet", "orc", "csv"], "help": "the format of INPUT"},
+    "multi_line": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether CSV fields may hold line breaks; if not, many tasks share a large file",
+    },
     "stored": {"help": "a table of sheet rows to fill an empty store with first"},
     "compact": {"action": "store_true", "help": "afterwards, rewrite the table as one release"},
     "scale": {"help": "the pain scale whose table is used"},
@@ -31,6 +40,7 @@ OPTIONS = {
     "max_trials": {"type": int, "help": "the most trials for one target"},
     "seed": {"type": int, "help": "the seed of all random choices"},
     "every": {"help": "keep running, and look for new files this often, such as '1 minute'"},
+    "files_per_batch": {"type": int, "help": "the most files that one batch reads"},
     "conf": {"action": "append", "metavar": "KEY=VALUE", "help": "set or override a Spark setting"},
 }
 
@@ -64,6 +74,11 @@ def _upsert_sheets(
         store.compact()
 
 
+def _bedside_study(spark: SparkSession, path: str, output: str, source: str = "workbooks") -> None:
+    """Analyse delivered sheet files, report on their quality and account for every file."""
+    sheets.run_bedside_study(_read_uploads(spark, path, source), output)
+
+
 def _read_uploads(spark: SparkSession, path: str, source: str) -> DataFrame:
     if source not in UPLOAD_READERS:
         raise SystemExit(f"This job takes --source {' or '.join(UPLOAD_READERS)}.")
@@ -88,13 +103,14 @@ JOBS = {
     "quality-report": (_on_sheets(sheets.report_quality), ["source"]),
     "export-positive": (_on_sheets(sheets.export_positive), ["source"]),
     "quarantine": (_on_sheets(sheets.quarantine_bad_cells), ["source"]),
+    "bedside-study": (_bedside_study, ["source"]),
     "upsert-sheets": (_upsert_sheets, ["source", "stored", "compact"]),
-    "brewing-study": (brewing.run_study, ["file_format"]),
-    "brewing-resamples": (brewing.write_resamples, ["file_format"]),
-    "stream-forms": (streams.stream_forms, ["every", "compact"]),
-    "stream-scores": (streams.stream_scores, ["every", "compact"]),
-    "stream-score-counts": (streams.stream_score_counts, ["every"]),
-    "stream-intake": (streams.stream_daily_intake, ["every"]),
+    "brewing-study": (brewing.run_study, ["file_format", "multi_line"]),
+    "brewing-resamples": (brewing.write_resamples, ["file_format", "multi_line"]),
+    "stream-forms": (streams.stream_forms, ["every", "files_per_batch", "compact"]),
+    "stream-scores": (streams.stream_scores, ["every", "files_per_batch", "compact"]),
+    "stream-score-counts": (streams.stream_score_counts, ["every", "files_per_batch"]),
+    "stream-intake": (streams.stream_daily_intake, ["every", "files_per_batch"]),
 }
 
 

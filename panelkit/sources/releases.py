@@ -14,6 +14,7 @@ folder at a time.
 import json
 import logging
 import re
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -30,6 +31,11 @@ log = logging.getLogger(__name__)
 
 TABLE_LIST = "_tables.json"
 
+# A stream adds releases for ever, so a folder is listed at most this often. In between, the search
+# for the newest release goes on from the last one seen. Do not remove releases younger than this.
+RELIST_SECONDS = 3600
+_last_seen: dict[str, tuple[int, float]] = {}
+
 # Tables by name. One that runs jobs while it is built can be given as a function, so that those
 # jobs overlap with the others.
 Tables = Mapping[str, DataFrame | Callable[[], DataFrame]]
@@ -42,7 +48,7 @@ class Release(Mapping[str, DataFrame]):
         self.number = number
         self.notes = dict(notes)
         self.schemas: dict[str, StructType] = {}
-        self._home = folder / f"release-{number:06d}"
+        self._home = _home_of(folder, number)
 
     def __getitem__(self, name: str) -> DataFrame:
         schema = self.schemas[name]
@@ -98,7 +104,7 @@ class Release(Mapping[str, DataFrame]):
 def new_release(spark: SparkSession, folder: str, **notes: object) -> Iterator[Release]:
     """A release to save tables to. It is published if the block ends without an error."""
     home = SharedPath(spark, folder)
-    release = Release(home, max(_numbers(home), default=0) + 1, notes)
+    release = Release(home, _newest_number(home) + 1, notes)
     yield release
     release.publish()
 
@@ -106,7 +112,7 @@ def new_release(spark: SparkSession, folder: str, **notes: object) -> Iterator[R
 def published_releases(spark: SparkSession, folder: str) -> Iterator[Release]:
     """The finished releases, newest first."""
     home = SharedPath(spark, folder)
-    for number in sorted(_numbers(home), reverse=True):
+    for number in _numbers_downwards(home):
         release = Release.open(home, number)
         if release is not None:
             yield release
@@ -143,6 +149,28 @@ def run_stage(
     return load_tables(spark, folder)
 
 
+def _home_of(folder: SharedPath, number: int) -> SharedPath:
+    return folder / f"release-{number:06d}"
+
+
+def _newest_number(folder: SharedPath) -> int:
+    """The number of the last release that was begun, or 0."""
+    number, listed_at = _last_seen.get(folder.location, (0, 0.0))
+    if time.monotonic() - listed_at > RELIST_SECONDS or not _home_of(folder, number).exists():
+        number, listed_at = max(_numbers(folder), default=0), time.monotonic()
+    while _home_of(folder, number + 1).exists():
+        number += 1
+    _last_seen[folder.location] = (number, listed_at)
+    return number
+
+
+def _numbers_downwards(folder: SharedPath) -> Iterator[int]:
+    """Most readers stop at the first, which takes no listing."""
+    if newest := _newest_number(folder):
+        yield newest
+        yield from sorted((number for number in _numbers(folder) if number < newest), reverse=True)
+
+
 def _numbers(folder: SharedPath) -> list[int]:
     matches = (re.fullmatch(r"release-(\d+)", name) for name in folder.entries())
     return [int(match[1]) for match in matches if match]

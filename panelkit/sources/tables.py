@@ -27,6 +27,12 @@ def schema_of(types: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table of these columns without any row."""
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
+    return spark.range(0).selectExpr(*nulls)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: ``name.parquet``, a file or a folder of files."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -101,7 +101,7 @@ class UpsertTable:
         if len(releases) > 1:
             key = as_column(self.key)
             changes = self._stacked("versions", releases[:-1]).groupBy(key.alias("_changed_key"))
-            last_change = changes.agg(F.max("_release").alias("_changed_in"))
+            last_change = broadcast_if_small(changes.agg(F.max("_release").alias("_changed_in")))
             replaced = (key == F.col("_changed_key")) & F.expr("_release < _changed_in")
             table = table.join(last_change, replaced, "anti")
         return table.drop("_release")

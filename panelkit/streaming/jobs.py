@@ -1,56 +1,89 @@
 """Each stream as a job from a folder of Parquet files to a table in an output folder.
 
-A job works off the files that have arrived and returns its table. Given ``every``, such as
-'1 minute', it keeps looking for new files until it is stopped.
+A job works off the files that have arrived, ``files_per_batch`` at a time, and returns its table,
+which is empty if none ever has. Given ``every``, such as '1 minute', it keeps looking for new files
+until it is stopped.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panelkit.plans.registry.export import EXPORT_SCHEMA
 from panelkit.plans.sheets.cells import SHEET_SCHEMA
 from panelkit.plans.sheets.uploads import UPLOAD_SCHEMA
+from panelkit.sources.tables import empty_table
 from panelkit.sources.upserts import UpsertTable
 from panelkit.streaming import monitors, upserts
-from panelkit.streaming.runner import read_stream
+from panelkit.streaming.runner import FILES_PER_BATCH, read_stream
 
 
 def stream_forms(
-    spark: SparkSession, path: str, output: str, every: str | None = None, compact: bool = False
+    spark: SparkSession,
+    path: str,
+    output: str,
+    every: str | None = None,
+    compact: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each case's current registry form while forms and corrections arrive."""
-    forms = read_stream(spark, path, EXPORT_SCHEMA)
+    forms = read_stream(spark, path, EXPORT_SCHEMA, files_per_batch)
     upserts.keep_current_forms(forms, output, every).awaitTermination()
-    return _content(upserts.form_table(spark, output), compact)
+    return _content(upserts.form_table(spark, output), compact, upserts.latest_forms, forms.schema)
 
 
 def stream_scores(
-    spark: SparkSession, path: str, output: str, every: str | None = None, compact: bool = False
+    spark: SparkSession,
+    path: str,
+    output: str,
+    every: str | None = None,
+    compact: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep the scores of each sheet file's newest valid version while uploads arrive."""
-    delivered = read_stream(spark, path, UPLOAD_SCHEMA)
+    delivered = read_stream(spark, path, UPLOAD_SCHEMA, files_per_batch)
     upserts.keep_sheet_scores(delivered, output, every).awaitTermination()
-    return _content(upserts.score_table(spark, output), compact)
+    return _content(upserts.score_table(spark, output), compact, upserts.scores_of, UPLOAD_SCHEMA)
 
 
 def stream_score_counts(
-    spark: SparkSession, path: str, output: str, every: str | None = None
+    spark: SparkSession,
+    path: str,
+    output: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep counts of the pain scores with and without intervention while sheet rows arrive."""
-    counts = monitors.score_counts(read_stream(spark, path, SHEET_SCHEMA))
-    monitors.keep_counts(counts, output, every).awaitTermination()
-    return monitors.current_counts(spark, output)
+    rows = read_stream(spark, path, SHEET_SCHEMA, files_per_batch)
+    return _kept_counts(monitors.score_counts(rows), output, every)
 
 
 def stream_daily_intake(
-    spark: SparkSession, path: str, output: str, every: str | None = None
+    spark: SparkSession,
+    path: str,
+    output: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each day's volume, gaps and interventions while sheet rows arrive."""
-    counts = monitors.daily_intake(read_stream(spark, path, SHEET_SCHEMA))
-    monitors.keep_counts(counts, output, every).awaitTermination()
-    return monitors.current_counts(spark, output)
+    rows = read_stream(spark, path, SHEET_SCHEMA, files_per_batch)
+    return _kept_counts(monitors.daily_intake(rows), output, every)
 
 
-def _content(table: UpsertTable, compact: bool) -> DataFrame:
+def _content(
+    table: UpsertTable, compact: bool, rows_of: Callable[[DataFrame], DataFrame], source: StructType
+) -> DataFrame:
+    if not table.exists():
+        return rows_of(empty_table(table.spark, source))
     if compact:
         table.compact()
     return table.read()
+
+
+def _kept_counts(counts: DataFrame, output: str, every: str | None) -> DataFrame:
+    monitors.keep_counts(counts, output, every).awaitTermination()
+    try:
+        return monitors.current_counts(counts.sparkSession, output)
+    except FileNotFoundError:
+        return empty_table(counts.sparkSession, counts.schema)

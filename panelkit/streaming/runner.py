@@ -10,6 +10,9 @@ from panelkit.operators.columns import finite_columns
 from panelkit.sources.files import SharedPath, escape_glob
 from panelkit.sources.tables import check_schema
 
+# A backlog is worked off in batches of so many files, so that a stop redoes only one of them.
+FILES_PER_BATCH = 1000
+
 # Without a watermark, state grows with the data. So unless the session says otherwise, it is kept
 # on disk instead of the heap, and each batch saves only its changes.
 STATE_SETTINGS = {
@@ -23,7 +26,7 @@ STATE_SETTINGS = {
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that are in the folder ``path`` or arrive there, or one file.
 
@@ -34,9 +37,7 @@ def read_stream(
         found = spark.read.parquet(escape_glob(source.location)).schema
         check_schema(found, schema, path)
         schema = found
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # Spark refuses to stream a path that names a file, but takes a pattern that matches it.
     parent, slash, name = escape_glob(source.location).rpartition("/")
     return finite_columns(reader.parquet(f"{parent}{slash}{{{name}}}"))

@@ -22,12 +22,16 @@ def form_table(spark: SparkSession, output: str) -> UpsertTable:
     return UpsertTable(spark, f"{output}/forms", "id", ["nr"])
 
 
+def latest_forms(forms: DataFrame) -> DataFrame:
+    """Each case's whole form with the greatest ``nr``."""
+    return latest_per_key(with_case_id(forms), ["id"], ["nr"])
+
+
 def keep_current_forms(forms: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep each case's whole form with the greatest ``nr``."""
+    """Keep the :func:`latest_forms` of all that have arrived."""
 
     def store_batch(batch: DataFrame) -> None:
-        latest = latest_per_key(with_case_id(batch), ["id"], ["nr"])
-        form_table(batch.sparkSession, output).merge(latest)
+        form_table(batch.sparkSession, output).merge(latest_forms(batch))
 
     return start(forms, store_batch, output, every)
 
@@ -37,6 +41,12 @@ def score_table(spark: SparkSession, output: str) -> UpsertTable:
     return uploads.sheet_store(spark, f"{output}/scores")
 
 
+def scores_of(current: DataFrame) -> DataFrame:
+    """The scores by sequence of valid uploads, with their ``upload_id``."""
+    rows = uploads.upload_rows(current)
+    return scores_by_sequence(typed_cells(rows, keep=("file_name", "row_no", "upload_id")))
+
+
 def keep_sheet_scores(
     delivered: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
@@ -47,9 +57,7 @@ def keep_sheet_scores(
 
         def store_scores() -> None:
             current = materialise(uploads.current_uploads(batch))
-            rows = uploads.upload_rows(current)
-            typed = typed_cells(rows, keep=("file_name", "row_no", "upload_id"))
-            score_table(spark, output).merge(scores_by_sequence(typed), versions=current)
+            score_table(spark, output).merge(scores_of(current), versions=current)
 
         def set_aside() -> None:
             uploads.set_aside_store(spark, output).merge(uploads.invalid_uploads(batch))

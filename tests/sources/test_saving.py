@@ -31,6 +31,15 @@ def test_a_set_of_tables_is_replaced_whole_or_not_at_all(spark, table, tmp_path)
     assert files < set(tmp_path.rglob("*"))
 
 
+def test_the_newest_release_is_found_without_listing_again(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    for _ in range(2):
+        save_tables(spark, {}, folder)
+    monkeypatch.setattr(SharedPath, "entries", stop)
+    (tmp_path / "release-000003").mkdir()
+    assert save_tables(spark, {}, folder).number == load_tables(spark, folder).number == 4
+
+
 def test_a_partitioned_table_keeps_its_columns_and_types(spark, table, tmp_path):
     df = table("k string, x int", ("007", 1), (None, 2))
     with new_release(spark, str(tmp_path)) as release:

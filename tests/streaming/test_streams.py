@@ -55,6 +55,24 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(
         assert result.columns == ["id", *first.column_names]
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_an_empty_inbox_and_then_a_backlog_in_small_batches(spark, data_dir, tmp_path, name):
+    job, source = STREAMS[name]
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    nothing = job(spark, str(inbox), str(output))
+    assert nothing.collect() == []
+
+    table = pq.read_table(f"{data_dir}/{source}.parquet")
+    for part in range(4):
+        pq.write_table(table.take(list(range(part, len(table), 4))), inbox / f"{part}.parquet")
+    result = job(spark, str(inbox), str(output), files_per_batch=1)
+    assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 4
+    assert result.dtypes == nothing.dtypes
+    expected = run_sql(data_dir, expected_sql(name))
+    assert_same_table(result.select(expected.column_names).toArrow(), expected)
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, data_dir, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
