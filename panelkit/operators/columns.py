@@ -19,6 +19,8 @@ def columns_matching(df: DataFrame, pattern: str) -> list[str]:
 def columns_between(df: DataFrame, first: str, last: str) -> list[str]:
     """The names from ``first`` to ``last``, both included; backwards if ``last`` comes first."""
     names = df.columns
+    if absent := [name for name in (first, last) if name not in names]:
+        raise ValueError(f"The end of the column range is absent: {', '.join(absent)}")
     start, end = names.index(first), names.index(last)
     return names[start : end + 1] if start <= end else names[end : start + 1][::-1]
 
@@ -100,9 +102,9 @@ def rename_regex(
     return rename_with(df, lambda name: rewrite(name, rules, first_only))
 
 
-def rename_at(df: DataFrame, position: int, name: str) -> DataFrame:
-    """Rename the column at ``position``, counted from 0."""
-    return rename(df, {df.columns[position]: name})
+def rename_at(df: DataFrame, position: int, *names: str) -> DataFrame:
+    """Give ``names`` to the columns from ``position`` on, counted from 0."""
+    return rename(df, dict(zip(df.columns[position:][: len(names)], names, strict=True)))
 
 
 def add_affix(

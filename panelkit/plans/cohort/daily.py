@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from panelkit.functions.aggregates import count_nonzero
 from panelkit.functions.numbers import binarise, cap, positive_flag, to_int
 from panelkit.functions.rowwise import row_max
-from panelkit.operators.columns import cast_columns
 from panelkit.operators.impute import min_max_scale
 from panelkit.operators.joins import merge_panels
 from panelkit.operators.ordered import fill_down_up
@@ -24,6 +23,7 @@ from panelkit.plans.cohort.tables import (
     SCALE,
     SCORES,
     SLOT,
+    Cohort,
 )
 
 FLAGS = (*DRUGS, "infusion", "ponv")
@@ -36,11 +36,10 @@ def scores_and_doses(scores: DataFrame, doses: DataFrame) -> DataFrame:
     return merged.selectExpr(CASE, DAY, SLOT, f"{found_in} AS found_in", SCALE, *SCORES, *DOSES)
 
 
-def scores_with_doses(scores: DataFrame, doses: DataFrame) -> DataFrame:
+def scores_with_doses(slots: DataFrame) -> DataFrame:
     """Each rating with the dose of its slot and ``dipi_boli``, the number of boluses given."""
-    rated = merge_panels({"scores": scores, "doses": doses}).where("in_scores")
     boluses = cap("dipi").cast("bigint") + F.col("dipi_repeat")
-    return rated.select(CASE, DAY, SLOT, SCALE, *SCORES, *DOSES, boluses.alias("dipi_boli"))
+    return slots.select(CASE, DAY, SLOT, SCALE, *SCORES, *DOSES, boluses.alias("dipi_boli"))
 
 
 def filled_scores(scores: DataFrame) -> DataFrame:
@@ -49,9 +48,9 @@ def filled_scores(scores: DataFrame) -> DataFrame:
     return fill_down_up(ratings, FIRST_READINGS, by=[CASE], order=[DAY, SLOT])
 
 
-def exposure_flags(drugs: DataFrame, fluids: DataFrame, case: str = CASE) -> DataFrame:
+def exposure_flags(days: DataFrame, case: str = CASE) -> DataFrame:
     """Per case and day, whether it had each painkiller, an infusion, and nausea or vomiting."""
-    return merge_panels({"drugs": drugs, "fluids": fluids}).select(
+    return days.select(
         case,
         DAY,
         *[positive_flag(name).alias(name) for name in (*DRUGS, "infusion")],
@@ -59,28 +58,26 @@ def exposure_flags(drugs: DataFrame, fluids: DataFrame, case: str = CASE) -> Dat
     )
 
 
-def once_daily(
-    scores: DataFrame, doses: DataFrame, drugs: DataFrame, fluids: DataFrame
-) -> DataFrame:
+def once_daily(cohort: Cohort) -> DataFrame:
     """One row per rated case and day, in whole numbers.
 
     Each score, and the boluses as ``dipi``, has its five statistics and its value in each slot.
     Painkillers and infusion are marked 1 if given, and ``ponv`` counts vomiting or anti-emetics.
     """
-    slots = scores_with_doses(scores, doses).withColumn("dipi", F.col("dipi_boli"))
+    slots = scores_with_doses(cohort.slots).withColumn("dipi", F.col("dipi_boli"))
     features = []
     for measure in (*FIRST_READINGS, "dipi"):
         features += statistics_of([measure])
         features += [value_at(measure, {SLOT: slot}, f"_time{slot}") for slot in DAY_SLOTS]
     days = summarise(slots, [CASE, DAY], features, positions=[SLOT], labels=[SCALE])
-    markers = merge_panels({"drugs": drugs, "fluids": fluids}).select(
+    markers = cohort.days.select(
         CASE,
         DAY,
         *[to_int(binarise(name)).alias(name) for name in (*DRUGS, "infusion")],
         row_max(*NAUSEA).alias("ponv"),
     )
     names = [feature.name for feature in features]
-    joined = cast_columns(days, names, "bigint").join(markers, [CASE, DAY], "left")
+    joined = cohort.truncated(days, names).join(markers, [CASE, DAY], "left")
     return joined.selectExpr(CASE, SCALE, DAY, *names, *FLAGS)
 
 

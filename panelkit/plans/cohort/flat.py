@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.missing import replace_na
 from panelkit.functions.numbers import binarise, percent
-from panelkit.operators.columns import add_affix, cast_columns, columns_except, order_columns
+from panelkit.operators.columns import add_affix, columns_except, order_columns
 from panelkit.operators.filters import drop_incomplete
 from panelkit.operators.flatten import flatten_days, flatten_days_and_slots
 from panelkit.operators.impute import impute_mean
-from panelkit.operators.joins import merge_panels
 from panelkit.operators.ordered import fill_down_up
 from panelkit.operators.profile import LABEL, count_missing
 from panelkit.operators.prune import empty_share_below, prune_columns, split_and_prune
@@ -60,14 +59,14 @@ def flat_scores(scores: DataFrame) -> DataFrame:
 
 def flat_table(cohort: Cohort) -> DataFrame:
     """The features of every rated case as recorded, without those that are mostly empty."""
-    slots = _rated_slots(cohort).selectExpr(CASE, SCALE, DAY, SLOT, *SCORES, *DOSES)
+    slots = cohort.slots.selectExpr(CASE, SCALE, DAY, SLOT, *SCORES, *DOSES)
     slots = slots.withColumn("dipi", binarise("dipi"))
     scores, flags = side_by_side(
         slots.sparkSession,
         lambda: _flatten_slots(slots, day_prefix="day_"),
-        lambda: flatten_days(exposure_flags(cohort.drugs, cohort.fluids), [CASE], DAY, STUDY_DAYS),
+        lambda: flatten_days(exposure_flags(cohort.days), [CASE], DAY, STUDY_DAYS),
     )
-    features = _joined_as_integers(scores, flags, _attributes(cohort))
+    features = _joined_as_integers(cohort, scores, flags, _attributes(cohort))
     kept = prune_columns(features, empty_share_below(EMPTY_FEATURE_SHARE), always=KEYS)
     return order_columns(kept, KEYS, ALL_FAMILIES)
 
@@ -82,18 +81,18 @@ def flat_imputed(cohort: Cohort) -> dict[str, DataFrame]:
 
     def score_features() -> DataFrame:
         dosed = F.when(F.col("in_doses"), replace_na(binarise("dipi"))).alias("dipi")
-        slots = _rated_slots(cohort).select(CASE, SCALE, DAY, SLOT, *FIRST_READINGS, dosed)
+        slots = cohort.slots.select(CASE, SCALE, DAY, SLOT, *FIRST_READINGS, dosed)
         filled = fill_down_up(slots, FIRST_READINGS, by=[CASE], order=[DAY, SLOT])
         return _flatten_slots(filled, keep_if=keep_if)
 
     def flag_features() -> DataFrame:
-        flags = exposure_flags(cohort.drugs, cohort.fluids).fillna(0)
+        flags = exposure_flags(cohort.days).fillna(0)
         return flatten_days(flags, [CASE], DAY, STUDY_DAYS, keep_if=keep_if)
 
     scores, flags = side_by_side(cohort.cases.sparkSession, score_features, flag_features)
     attributes = _attributes(cohort)
     attributes = impute_mean(attributes, columns_except(attributes, [CASE]))
-    features = _joined_as_integers(scores, flags, attributes)
+    features = _joined_as_integers(cohort, scores, flags, attributes)
     ordered = order_columns(features, KEYS, SCORES_THEN_DOSES)
     return split_and_prune(ordered, SCALE, keep_if, always=KEYS)
 
@@ -139,15 +138,13 @@ def _flatten_slots(
     )
 
 
-def _rated_slots(cohort: Cohort) -> DataFrame:
-    return merge_panels({"scores": cohort.scores, "doses": cohort.doses}).where("in_scores")
-
-
 def _attributes(cohort: Cohort) -> DataFrame:
     attributes = cohort.cases.drop(*DOSE_ATTRIBUTES)
     return add_affix(attributes, columns_except(attributes, [CASE]), prefix="nr_")
 
 
-def _joined_as_integers(scores: DataFrame, flags: DataFrame, attributes: DataFrame) -> DataFrame:
+def _joined_as_integers(
+    cohort: Cohort, scores: DataFrame, flags: DataFrame, attributes: DataFrame
+) -> DataFrame:
     joined = scores.join(flags, CASE, "left").join(attributes, CASE, "left")
-    return materialise(cast_columns(joined, feature_names(joined), "bigint"))
+    return materialise(cohort.truncated(joined, feature_names(joined)))

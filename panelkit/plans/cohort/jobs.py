@@ -31,8 +31,7 @@ def flat_imputed_tables(cohort: Cohort) -> dict[str, DataFrame]:
 
 def write_once_daily(spark: SparkSession, cohort_dir: str, output: str) -> Release:
     """Write the once-daily table of each pain scale."""
-    names = ("scores", "doses", "drugs", "fluids")
-    table = daily.once_daily(*[read_cohort_table(spark, cohort_dir, name) for name in names])
+    table = daily.once_daily(read_cohort(spark, cohort_dir, with_cases=False))
     return save_tables(spark, tables_per_scale("once_daily", table), output)
 
 
@@ -100,4 +99,4 @@ def write_feature_selection(
 
 
 def _no_cases(cohort: Cohort) -> DataFrame:
-    return cohort.scores.select(*flat.KEYS).limit(0)
+    return cohort.slots.select(*flat.KEYS).limit(0)

@@ -13,6 +13,8 @@ from panelkit.plans.cohort.tables import (
     STUDY_DAYS,
     read_cohort,
     read_cohort_table,
+    read_days,
+    read_slots,
 )
 from panelkit.session import scratch_folder
 
@@ -42,12 +44,12 @@ def flat_imputed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exposure_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yes/no flags per case and day for painkillers, infusion, and nausea or vomiting."""
-    return daily.exposure_flags(*_read(spark, data_dir, "drugs", "fluids"))
+    return daily.exposure_flags(read_days(spark, data_dir))
 
 
 def scores_with_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pain rating with the opioid dose of its slot."""
-    return daily.scores_with_doses(*_read(spark, data_dir, "scores", "doses"))
+    return daily.scores_with_doses(read_slots(spark, data_dir))
 
 
 def scores_and_doses(spark: SparkSession, data_dir: str) -> DataFrame:

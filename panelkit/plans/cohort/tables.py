@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType
 
+from panelkit.operators.columns import cast_columns
+from panelkit.operators.joins import merge_panels
 from panelkit.sources.tables import read_table, schema_of, table_path
 
 CASE = "case_id"
@@ -56,13 +58,29 @@ SCHEMAS = {name: schema_of({CASE: LongType()} | columns) for name, columns in CO
 
 
 class Cohort(NamedTuple):
-    """The long tables by name."""
+    """What the analyses start from: the ``cases``, their :func:`rated_slots` and :func:`case_days`.
 
-    cases: DataFrame
-    scores: DataFrame
-    doses: DataFrame
-    drugs: DataFrame
-    fluids: DataFrame
+    A feature whose whole part does not fit the type ``whole_range`` is null.
+    """
+
+    cases: DataFrame | None
+    slots: DataFrame
+    days: DataFrame
+    whole_range: str = "bigint"
+
+    def truncated(self, table: DataFrame, features: list[str]) -> DataFrame:
+        """``table`` with its ``features`` truncated toward zero."""
+        return cast_columns(cast_columns(table, features, self.whole_range), features, "bigint")
+
+
+def rated_slots(scores: DataFrame, doses: DataFrame) -> DataFrame:
+    """Each rating once, with the dose of its slot; ``in_doses`` tells whether there was a row."""
+    return merge_panels({"scores": scores, "doses": doses}).where("in_scores")
+
+
+def case_days(drugs: DataFrame, fluids: DataFrame) -> DataFrame:
+    """Each day of a case once, with its drugs, its fluids or both."""
+    return merge_panels({"drugs": drugs, "fluids": fluids})
 
 
 def read_cohort_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,6 +90,17 @@ def read_cohort_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return table.selectExpr(*schema.names)
 
 
-def read_cohort(spark: SparkSession, data_dir: str) -> Cohort:
-    """Read all five tables."""
-    return Cohort(*[read_cohort_table(spark, data_dir, name) for name in Cohort._fields])
+def read_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the scores and the doses as :func:`rated_slots`."""
+    return rated_slots(*[read_cohort_table(spark, data_dir, name) for name in ("scores", "doses")])
+
+
+def read_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the drugs and the fluids as :func:`case_days`."""
+    return case_days(*[read_cohort_table(spark, data_dir, name) for name in ("drugs", "fluids")])
+
+
+def read_cohort(spark: SparkSession, data_dir: str, with_cases: bool = True) -> Cohort:
+    """Read all five tables, or only the four with details."""
+    cases = read_cohort_table(spark, data_dir, "cases") if with_cases else None
+    return Cohort(cases, read_slots(spark, data_dir), read_days(spark, data_dir))

@@ -11,11 +11,11 @@ from panelkit.operators.columns import rename
 from panelkit.operators.reshape import bind_rows, bind_tagged, pivot_longer
 from panelkit.plans.cohort import daily
 from panelkit.plans.cohort import jobs as cohort_jobs
-from panelkit.plans.cohort.tables import CASE, SCORES, Cohort
+from panelkit.plans.cohort.tables import CASE, SCORES, Cohort, rated_slots
 from panelkit.plans.registry import inspection, panels
 from panelkit.plans.registry.export import read_export
 from panelkit.plans.registry.forms import attribute_emptiness, case_attributes, current_forms
-from panelkit.session import materialise, side_by_side
+from panelkit.session import side_by_side, stored
 from panelkit.sources.files import SharedPath
 from panelkit.sources.releases import Release, Tables, new_release, run_stage
 
@@ -42,15 +42,19 @@ def attribute_tables(forms: DataFrame) -> Tables:
 
 
 def long_tables(export: DataFrame) -> Tables:
-    """The ``LONG_TABLES``, the ids of each pain scale, and how empty each attribute is."""
-    forms = materialise(current_forms(export))
-    drugs, fluids = panels.daily_drugs(forms), panels.daily_fluids(forms)
+    """The ``LONG_TABLES``, the ids of each pain scale, and how empty each attribute is.
+
+    ``days`` has the drugs and the fluids side by side, so that no analysis needs to join them.
+    """
+    forms = stored(current_forms(export), "forms")
+    days = panels.drugs_and_fluids(forms)
     tables = {
         **attribute_tables(forms),
         "doses": panels.dose_panel(forms),
-        "drugs": drugs,
-        "fluids": fluids,
-        "flags": daily.exposure_flags(drugs, fluids, case="id"),
+        "drugs": panels.daily_drugs(forms),
+        "fluids": panels.daily_fluids(forms),
+        "days": days,
+        "flags": daily.exposure_flags(days, case="id"),
     }
     for scale, panel in panels.scores_per_scale(panels.score_panel(forms)).items():
         tables[f"scores_{scale.lower()}"] = panel
@@ -84,13 +88,17 @@ def describe_import(saved: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def as_cohort(saved: Mapping[str, DataFrame]) -> Cohort:
-    """The imported tables in the shape that the analyses take. A dropped score is all null."""
+def merged_slots(saved: Mapping[str, DataFrame]) -> DataFrame:
+    """The imported scores of all scales with their doses. A dropped score is all null."""
     scores = bind_rows(saved[name] for name in SCORE_TABLES)
     dropped = {name: F.lit(None).cast("double") for name in SCORES if name not in scores.columns}
-    tables = {name: saved[name] for name in ("cases", "doses", "drugs", "fluids")}
-    tables["scores"] = scores.withColumns(dropped)
-    return Cohort(**{name: rename(table, {"id": CASE}) for name, table in tables.items()})
+    return rated_slots(scores.withColumns(dropped), saved["doses"])
+
+
+def as_cohort(saved: Mapping[str, DataFrame], slots: DataFrame) -> Cohort:
+    """The imported tables as the analyses take them, with the import's 32-bit whole numbers."""
+    tables = (saved["cases"], slots, saved["days"])
+    return Cohort(*[rename(table, {"id": CASE}) for table in tables], whole_range="int")
 
 
 def run_study(spark: SparkSession, export_path: str, output: str) -> dict[str, Release]:
@@ -99,19 +107,18 @@ def run_study(spark: SparkSession, export_path: str, output: str) -> dict[str, R
     After a stop, the stages that finished for this export are not run again.
     """
     imported = import_export(spark, export_path, f"{output}/long")
-    cohort = as_cohort(imported)
+    source = imported.notes["source"]
+    merged = run_stage(spark, f"{output}/slots", source, lambda: {"slots": merged_slots(imported)})
+    cohort = as_cohort(imported, merged["slots"])
 
     def stage(name: str, build: Callable[[], Mapping[str, DataFrame]]) -> Release:
         def keyed_by_id() -> dict[str, DataFrame]:
             return {table: rename(df, {CASE: "id"}) for table, df in build().items()}
 
-        return run_stage(spark, f"{output}/{name}", imported.notes["source"], keyed_by_id)
+        return run_stage(spark, f"{output}/{name}", source, keyed_by_id)
 
     stages = {
-        "once_daily": lambda: cohort_jobs.tables_per_scale(
-            "once_daily",
-            daily.once_daily(cohort.scores, cohort.doses, cohort.drugs, cohort.fluids),
-        ),
+        "once_daily": lambda: cohort_jobs.tables_per_scale("once_daily", daily.once_daily(cohort)),
         "flat": lambda: cohort_jobs.flat_tables(cohort),
         "flat_imputed": lambda: cohort_jobs.flat_imputed_tables(cohort),
     }

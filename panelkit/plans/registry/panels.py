@@ -10,6 +10,7 @@ from panelkit.functions.numbers import per_unit, to_int
 from panelkit.functions.rowwise import change, dominant_measure, row_max, row_sum
 from panelkit.operators.prune import more_values_than, split_and_prune
 from panelkit.operators.reshape import pivot_longer_sets
+from panelkit.operators.tidy import tidy_block
 from panelkit.plans.registry.export import (
     DRUG_DOSES,
     FLUID_COLUMNS,
@@ -28,6 +29,19 @@ PANEL_KEYS = ("id", "day_no", "slot", "pain_scale")
 # A score with at most this many values among a scale's cases is a stray entry.
 STRAY_VALUES = 10
 
+# The ends of the export's block of fluid columns, and what each holds as day_category[_unit].
+FLUID_BLOCK = ("op_tag_trinkmennge_ml", "vome2")
+FLUID_BLOCK_NAMES = (
+    *(f"{day}_{fluid}_ml" for day in FLUID_COLUMNS for fluid in ("trinkmenge", "infusion")),
+    *(f"{day}_{event}" for event in ("erbrechen", "vomex") for day in FLUID_COLUMNS),
+)
+
+# For each day, the column of a form that holds each measure.
+_DRUG_SETS = {(day,): {drug: f"{drug}_{day}" for drug in DRUG_DOSES[day]} for day in DRUG_DOSES}
+_FLUID_SETS = {
+    (day,): dict(zip(FLUID_MEASURES, FLUID_COLUMNS[day], strict=True)) for day in FLUID_COLUMNS
+}
+
 
 def measures_long(export: DataFrame) -> DataFrame:
     """One row per form and slot column, with what the column's name encodes and its cell."""
@@ -35,6 +49,13 @@ def measures_long(export: DataFrame) -> DataFrame:
     return pivot_longer_sets(with_numbers(export), ["nr"], SlotCell._fields, cells)
 
 
+def fluid_cells(export: DataFrame) -> DataFrame:
+    """One row per form with any fluid entry and fluid column, with its day, category and unit."""
+    keys = ["day_no", "category", "unit"]
+    cells = tidy_block(export, ["nr"], *FLUID_BLOCK, FLUID_BLOCK_NAMES, keys, default="count")
+    return cells.withColumn("day_no", to_int("day_no"))
+
+
 def dose_panel(forms: DataFrame) -> DataFrame:
     """Nine rows per case: ``dipi``, the first opioid dose in µg/kg, and ``dipi_repeat``.
 
@@ -101,30 +122,40 @@ def scores_per_scale(panel: DataFrame) -> dict[str, DataFrame]:
 
 def daily_drugs(forms: DataFrame) -> DataFrame:
     """Three rows per case with each painkiller's daily total in whole mg/kg; 0 if unknown."""
-    totals = {
-        f"{drug}_{day}": sum(map(_whole_mg_per_kg, doses), F.lit(0).cast("bigint"))
-        for day, drugs in DRUG_DOSES.items()
-        for drug, doses in drugs.items()
-    }
-    days = {(day,): {drug: f"{drug}_{day}" for drug in drugs} for day, drugs in DRUG_DOSES.items()}
-    return pivot_longer_sets(forms.withColumns(totals), ["id"], ["day_no"], days)
+    return pivot_longer_sets(_with_drug_totals(forms), ["id"], ["day_no"], _DRUG_SETS)
 
 
 def daily_fluids(forms: DataFrame) -> DataFrame:
     """Three rows per case with fluids in ml/kg. No entry for vomiting or its drug means none."""
-    days = {
-        (day,): dict(zip(FLUID_MEASURES, columns, strict=True))
-        for day, columns in FLUID_COLUMNS.items()
-    }
+    days = pivot_longer_sets(forms, ["id", "weight"], ["day_no"], _FLUID_SETS)
+    return days.select("id", "day_no", *_fluid_values())
+
+
+def drugs_and_fluids(forms: DataFrame) -> DataFrame:
+    """:func:`daily_drugs` and :func:`daily_fluids` side by side, without a join."""
+    sets = {day: drugs | _FLUID_SETS[day] for day, drugs in _DRUG_SETS.items()}
+    days = pivot_longer_sets(_with_drug_totals(forms), ["id", "weight"], ["day_no"], sets)
+    return days.select("id", "day_no", *DRUG_DOSES[0], *_fluid_values())
+
+
+def _with_drug_totals(forms: DataFrame) -> DataFrame:
+    return forms.withColumns(
+        {
+            _DRUG_SETS[day,][drug]: sum(map(_whole_mg_per_kg, doses), F.lit(0).cast("bigint"))
+            for day, drugs in DRUG_DOSES.items()
+            for drug, doses in drugs.items()
+        }
+    )
+
+
+def _fluid_values() -> list[Column]:
     drink, infusion = (per_unit(to_int(name), "weight") for name in ("trinkmenge", "infusion"))
-    return pivot_longer_sets(forms, ["id", "weight"], ["day_no"], days).select(
-        "id",
-        "day_no",
+    return [
         drink.alias("trinkmenge"),
         infusion.alias("infusion"),
         (drink + infusion).alias("total_fluids"),
         *[replace_na(to_int(name)).alias(name) for name in ("erbrechen", "vomex")],
-    )
+    ]
 
 
 def _whole_mg_per_kg(synonyms: list[str]) -> Column:

@@ -88,6 +88,11 @@ def measures_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.measures_long(export(spark, data_dir))
 
 
+def fluid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fluid and nausea cell, as entered, of the forms that have any."""
+    return panels.fluid_cells(export(spark, data_dir))
+
+
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forms per code of each coded column, with unlabelled codes and unused labels."""
     code_book = read_table(spark, table_path(data_dir, CODE_BOOK_TABLE), CODE_BOOK_SCHEMA)

@@ -23,7 +23,7 @@ days AS (
 )
 SELECT
     id, pain_scale, day_no,
-    TRY_CAST(trunc(COLUMNS('^(kuss|faces|ppmd|dipi)_')) AS BIGINT),
+    TRY_CAST(trunc(COLUMNS('^(kuss|faces|ppmd|dipi)_')) AS INTEGER)::BIGINT,
     least(COLUMNS('metamizol|paracetamol|ibuprofen'), 1)::INTEGER,
     trunc(CASE WHEN infusion > 0 THEN 1 ELSE infusion END)::INTEGER AS infusion,
     greatest(erbrechen, vomex) AS ponv

@@ -84,6 +84,27 @@ def test_merging_the_same_uploads_again_changes_nothing(spark, data_dir, tmp_pat
     assert_as_stated(set_aside_store(spark, str(tmp_path)).read(), data_dir, "invalid_uploads")
 
 
+def test_every_table_of_the_quality_report(spark, data_dir, tmp_path):
+    cli.main(["quality-report", f"{data_dir}/sheet_rows.parquet", str(tmp_path)], spark)
+    statements = {
+        "sheet_scores_by_sequence": "scores_by_sequence",
+        "sheet_missing_share": "missing_share",
+        "sheet_numeric_profile": "numeric_profile",
+        "ppmd_item_domain": "item_domain",
+        "ppmd_partly_missing": "partly_missing_items",
+        "score_shares": "score_shares",
+        "child_count_frequencies": "child_count_frequencies",
+        "zero_score_first_rows": "first_pain_free_rows",
+        "positive_subset_export": "positive_subset",
+        "positive_score_counts": "positive_score_counts",
+        "headline": "quality_headline",
+    }
+    report = load_tables(spark, str(tmp_path))
+    assert set(report) == set(statements)
+    for name, statement in statements.items():
+        assert_as_stated(report[name], data_dir, statement)
+
+
 def test_an_export_replaces_the_one_before(spark, data_dir, tmp_path):
     uploads = f"{data_dir}/sheet_uploads.parquet"
     cli.main(["export-positive", uploads, str(tmp_path), "--source", "uploads"], spark)

@@ -5,9 +5,12 @@ import re
 import pytest
 
 from panelkit.plans.brewing import queries as brewing
+from panelkit.plans.cohort import daily
 from panelkit.plans.cohort import queries as cohort
+from panelkit.plans.registry import jobs as registry_jobs
 from panelkit.plans.registry import queries as registry
 from panelkit.plans.sheets import queries as sheets
+from panelkit.session import stored
 from tests.support import setting
 
 # The JVM interprets a longer method instead of compiling it.
@@ -35,6 +38,7 @@ def explained(spark, data_dir, capsys):
     ("query", "shuffles"),
     [
         (registry.measures_long, 0),
+        (registry.fluid_cells, 0),
         (registry.dose_panel, 1),
         (sheets.typed_cells, 0),
         (sheets.delivered_rows, 1),
@@ -53,6 +57,20 @@ def test_shuffles_are_few_and_rows_stay_in_the_jvm(explained, query, shuffles):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
 
 
+def test_the_study_merges_nothing_twice(spark, data_dir, explained):
+    tables = dict(registry_jobs.long_tables(registry.export(spark, data_dir)))
+    flags = explained(lambda *_: tables["flags"])
+    assert "Exchange" not in flags and "FileScan parquet" in flags and "kuss" not in flags
+    slots = stored(registry_jobs.merged_slots(tables), "slots")
+    merged = registry_jobs.as_cohort(tables | {"cases": tables["ids_kuss"]}, slots)
+    assert explained(lambda *_: daily.once_daily(merged)).count("Exchange ") == 2
+
+
+def test_each_brewery_is_fitted_in_one_scan(explained):
+    plan = explained(brewing.brewery_fits)
+    assert plan.count("FileScan") == 1 and plan.count("Exchange ") == 2
+
+
 def test_filters_and_column_choices_reach_the_scan(explained):
     (pushed,) = re.findall("PushedFilters: (.*)", explained(brewing.monthly_wide))
     assert "LessThan(report_year,2016)" in pushed and "In(material" in pushed
