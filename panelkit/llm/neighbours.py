@@ -28,7 +28,7 @@ def nearest_neighbours(
     k: int = 10,
     relaxation: float = 1.0,
     shard_values: int = 2**21,
-    block_values: int = 2**19,
+    block_values: int = 2**22,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 

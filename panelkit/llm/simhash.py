@@ -54,9 +54,9 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
         text, first = owners(n_shingles), run_positions(bounds_of(words.per_text)[:-1], n_shingles)
         starts, ends = words.offsets[first], words.offsets[first + width[text]] - 1
         spelled = words.spelled.tobytes()
-        shingles = [spelled[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        shingles = (spelled[start:end] for start, end in zip(starts.data, ends.data))
         digests = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED))
-        hash_bytes = np.fromiter(digests, "<u8", len(shingles)).view(np.uint8).reshape(-1, 8)
+        hash_bytes = np.fromiter(digests, "<u8", len(starts)).view(np.uint8).reshape(-1, 8)
         tallies = (np.bincount(text * 256 + byte, None, len(texts) * 256) for byte in hash_bytes.T)
         votes = np.hstack([tally.reshape(-1, 256) @ _BITS_OF_BYTE for tally in tallies])
         return pa.array(np.packbits(2 * votes > n_shingles[:, None]).view("<i8"))
@@ -91,7 +91,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the :func:`near_duplicate_groups`, with all its columns.
 
-    It is the one with the smallest id. Of several rows with that id, the least by value stays.
+    It is the one with the smallest id. Of several rows with that id, the least as JSON stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     fates = materialise(groups.selectExpr("doc_id AS id", "fingerprint", "doc_id <=> component_id"))
@@ -109,7 +109,7 @@ def drop_near_duplicates(
     rows = docs.join(shared, docs["doc_id"].eqNullSafe(shared["shared_id"]), "semi").select(
         "doc_id", fingerprint(shingle_words).alias("own"), F.struct("*").alias("row")
     )
-    chosen = rows.groupBy("doc_id", "own").agg(F.min("row").alias("row"))
+    chosen = rows.groupBy("doc_id", "own").agg(F.min_by("row", F.to_json("row")).alias("row"))
     chosen = chosen.join(wanted, F.expr("doc_id <=> id AND own = fingerprint"), "semi")
     return kept.union(chosen.select("row.*"))
 
