@@ -1,17 +1,22 @@
 """Logistic regression with one predictor, one model per category, by maximum likelihood.
 
-Rows are first counted by predictor value. Each Newton step is then one aggregation over those
-counts for all models together; only a few sums per model leave the cluster.
+Rows are first counted by predictor value. A category with few such counts is then fitted by one
+task, however many categories there are. For the others, each Newton step is one aggregation over
+their counts, of which only a few sums per model leave the cluster.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelkit.functions.syntax import Scalar, as_column, literal, quoted, struct_sql
 from panelkit.functions.tails import normal_p_value
+from panelkit.operators.groups import split_by_size
 from panelkit.operators.sizes import collect_levels
 from panelkit.session import materialise
 
@@ -20,6 +25,8 @@ MAX_STEPS = 100
 # A step is the last one if its squared length, measured in standard errors, is below this.
 TOLERANCE = 1e-14
 
+_COEFFICIENTS = ("centre", "level", "slope")
+
 
 @dataclass
 class _Model:
@@ -51,8 +58,7 @@ class _Model:
         self.converged = rise**2 * sums.w + turn**2 * spread < TOLERANCE
 
     def sql(self) -> str:
-        values = [self.centre, self.level, self.slope]
-        return struct_sql(["centre", "level", "slope"], map(literal, values))
+        return struct_sql(_COEFFICIENTS, map(literal, astuple(self)[:3]))
 
 
 def fit_logit(
@@ -69,12 +75,52 @@ def fit_logit(
         .groupBy(as_column(category).alias("category"), as_column(x).cast("double").alias("x"))
         .agg(F.count("*").alias("n"), F.count_if(as_column(outcome) == 1).alias("ones"))
     )
+    fitted = split_by_size(cells, ["category"]).apply(_fit_each_in_a_task, _fit_step_by_step)
+    return _coefficient_table(_sums(fitted), category, term or x)
+
+
+def _fit_each_in_a_task(cells: DataFrame) -> DataFrame:
+    """The cells with their category's fitted ``model``."""
+    kind = pa.struct(dict.fromkeys(_COEFFICIENTS, pa.float64()))
+
+    def fit(group: pa.Table) -> pa.Table:
+        group = group.sort_by("x")
+        model = _fit_counts(*[group[name].to_numpy() for name in ("x", "n", "ones")])
+        fitted = pa.scalar(model and astuple(model)[:3], kind)
+        return group.append_column("model", pa.repeat(fitted, len(group)))
+
+    added = StructType.fromDDL(f"model struct<{', '.join(f'{c}: double' for c in _COEFFICIENTS)}>")
+    return cells.groupBy("category").applyInArrow(fit, StructType([*cells.schema, *added]))
+
+
+def _fit_counts(x: np.ndarray, n: np.ndarray, ones: np.ndarray) -> _Model | None:
+    """Newton's method on one category's counts, with the same sums as :func:`_sums`."""
+    zeros = n - ones
+    at_one, at_zero = x[ones > 0], x[zeros > 0]
+    if not (len(at_one) and len(at_zero) and at_one[-1] > at_zero[0] and at_zero[-1] > at_one[0]):
+        return None
+    model = _Model(np.average(x, weights=n))
+    for _ in range(MAX_STEPS):
+        dx = x - model.centre
+        odds = model.level + model.slope * dx
+        log_p, log_q = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
+        residual, w = ones * np.exp(log_q) - zeros * np.exp(log_p), n * np.exp(log_p + log_q)
+        gradient = {"residual": residual.sum(), "residual_x": residual @ dx}
+        information = {"w": w.sum(), "wx": w @ dx, "wxx": w @ dx**2}
+        model.improve(Row(log_likelihood=ones @ log_p + zeros @ log_q, **gradient, **information))
+        if model.converged:
+            return model
+    raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps.")
+
+
+def _fit_step_by_step(cells: DataFrame) -> DataFrame:
+    """The cells with their category's fitted ``model``, for categories too large for a task."""
     models = _starting_models(cells)
     for _ in range(MAX_STEPS):
         unfinished = {level: model for level, model in models.items() if not model.converged}
         if not unfinished:
-            return _coefficient_table(_sums(cells, models), category, term or x)
-        for sums in _sums(cells, unfinished).where("model IS NOT NULL").collect():
+            return _with_models(cells, models)
+        for sums in _sums(_with_models(cells, unfinished)).where("model IS NOT NULL").collect():
             unfinished[sums.category].improve(sums)
     raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps.")
 
@@ -89,14 +135,17 @@ def _starting_models(cells: DataFrame) -> dict[Scalar, _Model]:
     return {level: _Model(centre) for level, centre, fits in collect_levels(outline) if fits}
 
 
-def _sums(cells: DataFrame, models: dict[Scalar, _Model]) -> DataFrame:
-    """Each category's log-likelihood, gradient and information; null without a model."""
+def _with_models(cells: DataFrame, models: dict[Scalar, _Model]) -> DataFrame:
     cases = " ".join(
         f"WHEN category <=> {literal(level)} THEN {model.sql()}" for level, model in models.items()
     )
+    return cells.selectExpr("*", f"CASE {cases} WHEN false THEN {_Model(0.0).sql()} END AS model")
+
+
+def _sums(cells: DataFrame) -> DataFrame:
+    """Each category's log-likelihood, gradient and information; null without a model."""
     return (
-        cells.selectExpr("*", f"CASE {cases} WHEN false THEN {_Model(0.0).sql()} END AS model")
-        .selectExpr("*", "x - model.centre AS dx", "model.level + model.slope * dx AS odds")
+        cells.selectExpr("*", "x - model.centre AS dx", "model.level + model.slope * dx AS odds")
         .selectExpr("*", "1 / (1 + exp(-odds)) AS p", "1 / (1 + exp(odds)) AS q")
         .groupBy("category", "model")
         .agg(

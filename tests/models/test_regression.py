@@ -57,7 +57,7 @@ def test_line_with_intercept(table):
     np.testing.assert_allclose(drawn, np.column_stack([grid[:, 0], grid @ line, errors]))
 
 
-def test_logit_per_category(table):
+def test_logit_per_category(table, both_plans):
     random = np.random.default_rng(1)
     x = random.integers(0, 11, 300)
     samples = {
@@ -74,14 +74,14 @@ def test_logit_per_category(table):
             assert found[key, term] == pytest.approx((len(x), *expected), rel=1e-6)
 
 
-def test_logit_survives_an_extreme_outlier(table):
+def test_logit_survives_an_extreme_outlier(table, both_plans):
     x, y = [0, 0, 1, 1, 2, 2, 3, 3], [0, 0, 0, 1, 0, 1, 1, 1]
     df = table(SCHEMA, *points("a", [*x, 2e9], [*y, 1]))
     for row, expected in zip(rows(fit_logit(df, "y", "x", "k")), brute_force.logit(x, y)):
         assert row[3:] == pytest.approx(expected, rel=1e-6)
 
 
-def test_separated_outcomes_have_no_estimate(table):
+def test_separated_outcomes_have_no_estimate(table, both_plans):
     df = table(
         SCHEMA,
         *points("apart", [1, 2, 3, 4], [0, 0, 1, 1]),
