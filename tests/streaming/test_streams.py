@@ -68,7 +68,7 @@ def test_an_empty_inbox_and_then_a_backlog_in_small_batches(spark, data_dir, tmp
         pq.write_table(table.take(list(range(part, len(table), 4))), inbox / f"{part}.parquet")
     result = job(spark, str(inbox), str(output), files_per_batch=1)
     assert len(list(output.glob("checkpoint/commits/[0-9]"))) == 4
-    assert result.dtypes == nothing.dtypes
+    assert dict(result.dtypes) == dict(nothing.dtypes)
     expected = run_sql(data_dir, expected_sql(name))
     assert_same_table(result.select(expected.column_names).toArrow(), expected)
 
