@@ -71,7 +71,7 @@ def pack_pieces(
         number = shard["sequence_id"][0].as_py()
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
         shard = shard.drop_columns("sequence_id").sort_by(order)
-        sequences, offsets = place_by_squares(shard["length"].to_pylist(), capacity)
+        sequences, offsets = place_in_rounds(shard["length"].to_numpy(), capacity)
         placed = shard.append_column("sequence_id", pa.array(sequences * n_shards + number))
         return placed.append_column("offset", pa.array(offsets))
 
@@ -79,6 +79,24 @@ def pack_pieces(
     return spread_groups(dealt, "sequence_id", n_shards).applyInArrow(pack, schema)
 
 
+def place_in_rounds(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Place all lengths, close the fuller half of the sequences, and place the rest again.
+
+    The rule leaves gaps for pieces that never come. Each round shrinks that waste, and the round
+    with the fewest sequences counts.
+    """
+    sequences, offsets = np.zeros((2, len(lengths)), np.int64)
+    rest, n_closed, rounds = np.arange(len(lengths)), 0, []
+    while len(rest):
+        placed, offsets[rest] = place_by_squares(lengths[rest].tolist(), capacity)
+        rank_by_fill = np.argsort(-np.bincount(placed, lengths[rest]), kind="stable").argsort()
+        sequences[rest] = n_closed + rank_by_fill[placed]
+        rounds.append((sequences.copy(), offsets.copy()))
+        n_closed += (len(rank_by_fill) + 1) // 2
+        rest = rest[sequences[rest] >= n_closed]
+    return min(rounds, key=lambda outcome: outcome[0].max())
+
+
 def place_by_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Each length's sequence and offset, in turn. Among equal sums the tightest fit wins."""
     n_open = np.zeros(capacity + 1)
@@ -120,6 +138,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame, tokenizer: BytePairs, capacity: int = CAPACITY) -> DataFrame:
-    """Where every piece of every document goes, with ``ids_crc32`` in place of its ids."""
+    """Where every piece of every document goes, with ``ids_crc32`` in place of its ids.
+
+    Further columns of ``docs`` are left out, and an empty table gives an empty one.
+    """
     pieces = cut_pieces(docs, tokenizer, capacity)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

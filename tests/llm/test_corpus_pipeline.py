@@ -40,6 +40,13 @@ def test_each_stage_acts_on_its_cases_and_keeps_the_rest(spark, table, library_i
     assert packed == {row.doc_id: len(library_ids(row.text)) + 1 for row in cleaned}
 
 
+def test_empty_tables_pass_through_all_stages(spark, table, tmp_path):
+    schemas = {"labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}
+    for name, schema in {"documents": DOCUMENTS, **schemas}.items():
+        table(schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, table, tmp_path):
     docs = table("doc_id long, text string", *[(n, f"word{n}") for n in range(40)])
     docs.write.parquet(f"{tmp_path}/documents.parquet")

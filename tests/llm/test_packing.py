@@ -36,9 +36,10 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest(lengths):
 
 
 def test_little_room_is_wasted_and_no_piece_is_too_long():
-    lengths = sorted(np.random.default_rng(1).lognormal(6.3, 0.9, 8000).astype(int) % 2048 + 1)
-    sequences, _ = packing.place_by_squares(lengths[::-1], 2048)
-    assert sequences.max() + 1 < 1.02 * sum(lengths) / 2048
+    drawn = np.random.default_rng(1).lognormal(6.3, 0.9, 2000).astype(int) % 2048 + 1
+    lengths = np.sort(drawn)[::-1]
+    fills = np.bincount(packing.place_in_rounds(lengths, 2048)[0], lengths)
+    assert fills.max() <= 2048 and fills.mean() > 0.99 * 2048
     with pytest.raises(ValueError, match="does not fit"):
         packing.place_by_squares([2049], 2048)
 
