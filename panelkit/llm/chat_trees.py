@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from panelkit.llm.byte_pairs import BytePairs
 from panelkit.llm.chat_template import ChatTemplate
-from panelkit.llm.texts import even_slices
+from panelkit.llm.texts import even_slices, limit_batches
 
 TREE_TOKENS = 8192
 TREE_CONVERSATIONS = 1024
@@ -69,6 +69,7 @@ def format_conversations(
         conversations = (c for batch in batches for c in _tokenised(batch, tokenizer, turn_end))
         return _as_batches(_grow_trees(conversations, tree_tokens), to_arrow_schema(schema))
 
+    limit_batches(rows.sparkSession)
     return (
         rows.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
         .agg(escaped.alias("turns"), F.sum(F.octet_length(text)).alias("n_bytes"))

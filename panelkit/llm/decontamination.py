@@ -37,7 +37,10 @@ _WORDS_HIT = """
 
 
 class Search(NamedTuple):
-    """The fewest words of a match, and the most text in a shard and in a benchmark block."""
+    """The fewest words of a match, and the most text in a shard and in a benchmark block.
+
+    A shard is also no larger than an Arrow batch, for which Spark has its own settings.
+    """
 
     window: int = 10
     shard_bytes: int = CHUNK_BYTES

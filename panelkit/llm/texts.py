@@ -7,12 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time. A longer text is a chunk of its own, never cut.
 CHUNK_BYTES = 2**22
 
+# Spark's default of 64 MB a batch would be held several times over, by the JVM and by Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -38,6 +41,12 @@ def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     return even_slices(pc.binary_length(texts).fill_null(0).to_numpy(), chunk_bytes)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over about one chunk at a time, unless the session sets its own limit."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_column(
     compute: Callable[[pa.Array], pa.Array], kind: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
@@ -47,6 +56,7 @@ def text_column(
         for texts in batches:
             yield from (compute(texts[rows]) for rows in chunks(texts, chunk_bytes))
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(by_chunk, kind)(F.expr(TEXT))
 
 
@@ -62,6 +72,7 @@ def map_documents(
         for ids, texts in (batch.columns for batch in batches):
             yield from (compute(ids[rows], texts[rows]) for rows in chunks(texts, chunk_bytes))
 
+    limit_batches(docs.sparkSession)
     return docs.selectExpr("bigint(doc_id)", TEXT).mapInArrow(by_chunk, schema)
 
 

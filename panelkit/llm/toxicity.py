@@ -21,6 +21,7 @@ from panelkit.llm.texts import (
     chain_hashes,
     chunks,
     hashes_of,
+    limit_batches,
     owners,
     split_words,
     text_column,
@@ -41,7 +42,7 @@ PAIR_VALUE, BIAS_VALUE = 0.25, 3.0
 # The log odds before anything is learned, so that a model without examples rejects nothing.
 PRIOR = -2.0
 
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,10 @@ class Ftrl:
     min_updates: int = 5_000
 
     def fit(self, examples: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features with a weight, and what each adds to the log odds of a text that has it."""
+        """The features with a weight, and what each adds to the log odds of a text that has it.
+
+        To save memory, the arrays in ``examples`` are overwritten.
+        """
         epochs = max(self.epochs, math.ceil(self.min_updates / len(examples)))
         features, examples = self._admit(examples, toxic, epochs)
         values, l1 = _values(features), np.where(features == BIAS, 0, self.l1)
@@ -73,7 +77,7 @@ class Ftrl:
 
         random = np.random.default_rng(0)
         for row in np.concatenate([random.permutation(len(examples)) for _ in range(epochs)]):
-            at = examples[row].astype(np.intp)
+            at = np.append(examples[row], len(features) - 1)
             w, x, before = weights(at), values[at], root_n[at]
             error = _sigmoid(PRIOR + w @ x) - toxic[row]
             gradient = x * (error * self.toxic_weight if toxic[row] else error)
@@ -91,10 +95,14 @@ class Ftrl:
             pull[present] += self.toxic_weight if is_toxic else 1
         seen = np.flatnonzero(pull > self.l1 / epochs)
         features = np.append(seen[pull[seen] * _values(seen) > self.l1 / epochs], BIAS)
-        number = np.full(N_FEATURES + 1, -1, np.int32)
-        number[features] = np.arange(len(features))
-        numbered = (number[np.append(present, BIAS)] for present in examples)
-        return features, [at[at >= 0] for at in numbered]
+        number, admitted = pull.view(np.int32), []
+        number[:], number[features] = -1, np.arange(len(features))
+        for present in examples:
+            numbered = number[present]
+            kept = numbered[numbered >= 0]
+            present[: len(kept)] = kept
+            admitted.append(present[: len(kept)])
+        return features, admitted
 
 
 class ToxicityModel(NamedTuple):
@@ -129,13 +137,17 @@ def train_toxicity(
     n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0]
     n_shards = count_blocks(n_bytes or 0, shard_bytes)
 
-    def fit(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = shard["text"].combine_chunks()
-        present = [row for rows in chunks(texts, _CHUNK_BYTES) for row in feature_sets(texts[rows])]
-        features, effects = learner.fit(present, shard["toxic"].to_numpy())
-        return pa.table({"feature": features, "effect": effects / n_shards})
-
+    def fit(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in shard:
+            texts = batch["text"]
+            sets = [s for some in chunks(texts, _CHUNK_BYTES) for s in feature_sets(texts[some])]
+            rows += zip(batch["doc_id"].to_pylist(), sets, batch["toxic"].to_pylist())
+        _, present, toxic = zip(*sorted(rows, key=lambda row: (row[0], row[1].sum())))
+        features, effects = learner.fit(list(present), np.array(toxic))
+        yield pa.record_batch({"feature": features, "effect": effects / n_shards})
+
+    limit_batches(docs.sparkSession)
     dealt = examples.withColumn("shard", block_number(["doc_id"], n_shards, 1))
     weights = (
         spread_groups(dealt, "shard", n_shards)
