@@ -13,12 +13,13 @@ from panelkit.functions.syntax import literal
 
 CONTEXT_CHARS = 48
 
-_NO_URL = r"(?![a-z+]{2,16}://)"
+# A value that is a URL or an assignment itself is passed over, and what it holds is found.
+_PLAIN = r"(?![a-z+]{2,16}://|[A-Za-z_-]{2,40}=[^=\s\"']{6})"
 _CANDIDATE_KINDS = (
     # A quoted value, the password of a URL, and a bare value after '=' or ':'.
-    rf"""(?<=[=:][ \t]{{0,2}}["']){_NO_URL}[^\s"']{{6,}}+(?=["'])""",
+    rf"""(?<=[=:][ \t]{{0,2}}["']){_PLAIN}[^\s"']{{6,}}+(?=["'])""",
     r"""(?<=:)[^\s"'@/:]{6,}+(?=@)""",
-    rf"""(?<=[=:][ \t]{{0,2}}){_NO_URL}[^\s"'`,;&/=:][^\s"'`,;&]{{5,}}+""",
+    rf"""(?<=[=:][ \t]{{0,2}}){_PLAIN}[^\s"'`,;&/=:][^\s"'`,;&]{{5,}}+""",
     # A long run of token characters anywhere, unless it is just a long word.
     r"(?![A-Za-z][a-z]*+(?![\w+/-]))[\w+/-]{16,}+(?:\.[\w+/-]{16,}+){0,4}+={0,2}",
 )

@@ -138,7 +138,9 @@ def _on_findings(path: Column, use: Callable[[Column, Column], Column]) -> Colum
 
     def with_context(candidates: Column, gaps: Column) -> Column:
         def finding(candidate: Column, i: Column) -> Column:
-            before = F.right(gaps[i], F.lit(CONTEXT_CHARS))
+            # A long name in front of a value is a candidate itself, and still says what that is.
+            earlier = F.concat_ws("", F.get(candidates, i - 1), gaps[i])
+            before = F.right(earlier, F.lit(CONTEXT_CHARS))
             after = F.left(gaps[i + 1], F.lit(CONTEXT_CHARS))
             parts = (F.coalesce(path.cast("string"), F.lit("")), before, candidate, after)
             return F.struct(*[part.alias(name) for part, name in zip(parts, FINDING)])
