@@ -49,7 +49,8 @@ def format_conversations(
     a longer conversation is never cut, and has a tree to itself.
 
     A null role or text is empty, null turns come last, and ties go by role and text. Repeated rows
-    are repeated turns. The rows without an id form one conversation. Further columns are ignored.
+    are repeated turns. The rows without an id form one conversation. Further columns are ignored,
+    and an empty table gives no trees.
     """
     template = replace(template, reserved=(*template.reserved, *tokenizer.special))
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))

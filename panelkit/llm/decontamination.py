@@ -56,6 +56,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Search = Sear
 
     Null and empty texts have no words, on either side. Items with one id are listed once, and one
     without an id matches but is not listed. Repeated rows and null ids get their own reports.
+    A long text is searched whole, further columns are left out, and either table may be empty.
     """
     found, earlier = _search(docs, benchmark, how)
     report = docs.select("doc_id", F.expr(_ROW_KEY).alias("row"), found.alias("found"))

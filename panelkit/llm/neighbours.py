@@ -40,7 +40,8 @@ def nearest_neighbours(
 
     A query never finds its own id, nor vectors of another length. Rows take no part if their id is
     null, or their vector is null, zero, or has a null or non-finite component. Of rows with one
-    id, that with the least vector counts. With fewer than ``k`` candidates, all are returned.
+    id, that with the least vector counts. With fewer than ``k`` candidates, all are returned; so
+    an empty table on either side gives an empty one. Further columns are left out.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1.")

@@ -92,7 +92,8 @@ def scan_secrets(
     Gives ``doc_id``, ``start`` (characters before it), ``length``, ``sha256`` of the candidate,
     which is not itself repeated, the forest's ``score``, and ``is_secret`` from ``threshold`` on.
     Null and empty texts have no candidates, and a null path is empty. Repeated rows and null ids
-    are scanned like any others.
+    are scanned like any others, and long texts to their end. Further columns are left out, and an
+    empty table gives an empty one.
     """
 
     def locate(findings: Column, gaps: Column) -> Column:

@@ -72,6 +72,7 @@ def near_duplicate_groups(
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the
     smallest id that links lead to. Texts without words form a group like any other. Repeated rows
     are all returned. A null id links too, but names a group only if that has no other id.
+    Long texts are hashed whole, further columns are left out, and an empty table has no groups.
     """
     rows = materialise(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
     distinct = materialise(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

@@ -13,7 +13,8 @@ def count_tokens(docs: DataFrame, tokenizer: BytePairs, limit: int = 1024) -> Da
 
     Pre-tokens that are proven to be whole tokens count 1; only the others are merged. A special
     string inside a text is one token, and none is added. Null and empty texts count 0, long ones
-    are counted to their end, and repeated rows and null ids are returned like any others.
+    are counted to their end, and repeated rows and null ids are returned like any others. Further
+    columns are left out, and an empty table gives an empty one.
     """
     n_tokens = text_column(lambda texts: pa.array(tokenizer.count(texts)), "long")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

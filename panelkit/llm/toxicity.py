@@ -6,7 +6,7 @@ an insult. Each feature has its own learning rate, and L1 leaves few weights tha
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -163,7 +163,9 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, from the whole text alone) and ``predicted`` for every row.
 
-    Null and empty texts get the score of the bias. ``predicted`` is 1 from ``threshold`` on.
+    ``predicted`` is 1 from ``threshold`` on. Null and empty texts get the score of the bias, and
+    repeated rows and null ids are scored like any others. Further columns are left out, and an
+    empty table gives an empty one.
     """
     scored = docs.select("doc_id", _score(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -187,11 +189,11 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
         features, effects = weights.value
         weighted = np.zeros(N_FEATURES + 1, bool)
         weighted[features] = True
-        text, feature = _distinct(
-            (text[kept], feature[kept])
-            for text, feature in _features(texts)
-            for kept in [weighted[feature]]
-        )
+        found = []
+        for text, feature in _features(texts):
+            kept = weighted[feature]
+            found.append((text[kept], feature[kept]))
+        text, feature = _distinct(found)
         evidence = np.bincount(text, effects[np.searchsorted(features, feature)], len(texts))
         return pa.array(_sigmoid(PRIOR + effects[features == BIAS].sum() + evidence))
 
@@ -213,7 +215,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield text[step:][inside], _slots(pairs[inside]) + (1 << HASH_BITS)
 
 
-def _distinct(features: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def _distinct(features: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     cells = np.sort(np.concatenate([text << 32 | feature for text, feature in features]))
     cells = cells[np.diff(cells, prepend=-1) != 0]
     return cells >> 32, cells & 0xFFFFFFFF

@@ -39,6 +39,7 @@ def judge_urls(
     longer host, and then 'block'. Where none fits, ``rule`` is null and the verdict ``default``.
     A rule's null path fits every path, and rules without a host or an action are ignored. Repeated
     rows and null ids are judged like any others, and further columns of either table are left out.
+    URLs may be of any length, and either table may be empty.
     """
     rows = _url_rows(pages).unionByName(_rule_rows(rules), allowMissingColumns=True)
     cuts = _range_cuts(rows, range_rows)
