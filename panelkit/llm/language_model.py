@@ -10,6 +10,7 @@ an n-gram is, its bucket gets it once per block.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -110,7 +111,7 @@ def _word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 "n_words": [len(numbers)],
                 "doc_ids": pa.ListArray.from_arrays([0, len(texts)], doc_ids),
                 "lengths": [words.per_text],
-                "words": [numbers.tobytes()],
+                "words": [_to_planes(numbers)],
                 "hashes": [hashes_of(vocabulary).tobytes()],
             }
         )
@@ -127,7 +128,7 @@ class _Block:
         self.lengths = row["lengths"][0].values.to_numpy()
         self.document = owners(self.lengths)
         self.place = run_positions(np.zeros_like(self.lengths), self.lengths)
-        numbers = np.frombuffer(row["words"][0].as_buffer(), np.int32)
+        numbers = _from_planes([row["words"][0].as_py()], np.int32)
         self.words = np.frombuffer(row["hashes"][0].as_py(), np.uint64)[numbers]
 
     def ngrams(self, order: int) -> np.ndarray:
@@ -193,7 +194,8 @@ def _join_counts(blocks: DataFrame, model: NgramModel, order: int) -> DataFrame:
     def join(rows: pa.Table, table: pa.Table) -> pa.Table:
         ngrams, bounds = _unpack(rows["ngrams"])
         counts = table["count"].take(pc.index_in(ngrams, table["ngram"])).fill_null(0).to_numpy()
-        return rows.drop_columns("ngrams").append_column("counts", binary_slices(counts, bounds))
+        per_row = [_to_planes(counts[start:end]) for start, end in pairwise(bounds.tolist())]
+        return rows.drop_columns("ngrams").append_column("counts", pa.array(per_row, pa.binary()))
 
     exploded = _explode(blocks, order, model.n_buckets).drop("counts").groupBy("bucket")
     joined = exploded.cogroup(model.tables[order - 1].groupBy("bucket"))
@@ -208,7 +210,7 @@ def _score(blocks: DataFrame, model: NgramModel, backoff: float, own_counts: boo
     def counts_at_words(block: _Block, joined: pa.Table, order: int) -> np.ndarray:
         rows = joined.filter(pc.equal(joined["order"], order)).sort_by("bucket")
         _, which = np.unique(block.ngrams(order), return_inverse=True)
-        found = text_bytes(rows["counts"].combine_chunks())[0].view(np.int64)[which]
+        found = _from_planes(rows["counts"].to_pylist(), np.int64)[which]
         has_ngram, counts = block.place >= order - 1, np.zeros(len(block.words))
         if own_counts:
             same, _ = pd.factorize(block.document[has_ngram] << 32 | which)
@@ -245,6 +247,18 @@ def _score(blocks: DataFrame, model: NgramModel, backoff: float, own_counts: boo
     )
 
 
+def _to_planes(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: small numbers compress far better so."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(parts: list[bytes], kind: type) -> np.ndarray:
+    """The numbers of several results of :func:`_to_planes`, in a row."""
+    width = np.dtype(kind).itemsize
+    planes = np.hstack([np.frombuffer(part, np.uint8).reshape(width, -1) for part in [b"", *parts]])
+    return planes.T.flatten().view(kind)
+
+
 def _saved(table: DataFrame) -> DataFrame:
     """Write a step's result and have Spark drop its shuffle, so that only one is ever on disk."""
     settings = table.sparkSession.conf
