@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, product
 from operator import attrgetter
 from typing import NamedTuple
@@ -85,9 +86,17 @@ class Grower:
         return [Bundle(number, *part) for number, part in enumerate(parts)]
 
     def walks(
-        self, block: int, rows: pa.StructArray, bundles: list[Bundle], levels: list[dict]
+        self,
+        block: int,
+        rows: pa.StructArray,
+        bundles: list[Bundle],
+        levels: list[dict],
+        undrawn: bool,
     ) -> Iterator[Walk]:
-        """Send the rows down each bundle's trees, as far as ``levels`` has their nodes."""
+        """Send the rows down each bundle's trees, as far as ``levels`` has their nodes.
+
+        Rows that those trees did not draw count for nothing, and go along only with ``undrawn``.
+        """
         # Once it has freed a large array, the C library stops handing smaller ones back to the
         # system after each use, which would otherwise take a third of the time.
         np.empty(2**24, np.uint8)
@@ -98,11 +107,12 @@ class Grower:
             rivals = np.concatenate([codes[forest.predictors, :], copies])
             for trees, of_trees in groupby(of_forest, attrgetter("trees")):
                 columns, cuts = self._candidates(forest, trees)
-                beyond, draws = rivals[columns] > cuts, self._draws(forest, trees, block, len(rows))
+                draws = self._draws(forest, trees, block, len(rows))
+                going = np.asarray if undrawn else partial(np.compress, draws.any(axis=0), axis=-1)
+                beyond, draws = going(rivals[columns] > cuts), going(draws).astype(complex)
                 for bundle in of_trees:
-                    descent = Descent(beyond, draws, targets[bundle.targets, :])
-                    for level in levels:
-                        descent.step(np.frombuffer(level[bundle.number], NODE))
+                    descent = Descent(beyond, draws, going(targets[bundle.targets, :]))
+                    descent.levels += [np.frombuffer(at[bundle.number], NODE) for at in levels]
                     yield Walk(block, bundle, columns, descent)
 
     def statistics(self, walk: Walk) -> Terms:
@@ -126,15 +136,16 @@ class Grower:
     def votes(self, walk: Walk) -> Terms:
         """By block and target, each row's predictions by trees that lack it, and their number."""
         descent = self._finished(walk.descent)
-        voting = descent.terms.real.reshape(descent.node.shape) == 0
-        predicted = np.rint(descent.levels[-1]["means"].astype(float)).take(descent.node) * voting
+        leaves = descent.nodes()
+        voting = descent.terms.real.reshape(leaves.shape) == 0
+        predicted = np.rint(descent.levels[-1]["means"].astype(float)).take(leaves) * voting
         for position, total, n in zip(walk.bundle.targets, predicted.sum(0), voting.sum(0)):
             yield (walk.block, position), np.concatenate([total, n])
 
     def _finished(self, descent: Descent) -> Descent:
         """Levels are still lacking only if this block is the whole table."""
         while len(descent.levels) < self.shape.depth:
-            descent.step(best_splits(descent.statistics(), self.shape))
+            descent.levels.append(best_splits(descent.statistics(), self.shape))
         return descent
 
     def _candidates(self, forest: Forest, trees: range) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +159,7 @@ class Grower:
         """Each tree draws from each block, with replacement, as many rows as that has."""
         random = np.random.default_rng([self.seed, forest.number, 2, trees.start, block])
         drawn = random.integers(n_rows, size=(len(trees), n_rows))
-        return np.array([np.bincount(rows, minlength=n_rows) for rows in drawn], complex)
+        return np.array([np.bincount(rows, minlength=n_rows) for rows in drawn])
 
     def _coded(self, rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
         """Each variable as a predictor (the number of cuts below it) and as a target."""

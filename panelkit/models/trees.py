@@ -27,30 +27,34 @@ class Descent:
 
     def __init__(self, beyond: np.ndarray, draws: np.ndarray, targets: np.ndarray):
         self.n_candidates = beyond.shape[2]
-        # Rows are tallied once, by the byte of all their answers; a further bit is always set.
-        patterns = np.arange(2**self.n_candidates, 2 ** (self.n_candidates + 1))
-        counted_in = patterns[:, None] >> np.arange(self.n_candidates + 1) & 1
-        self.counted_in = counted_in.astype(complex)
         bits = (1 << np.arange(self.n_candidates)).astype(np.uint8)[:, None]
         self.answers = (beyond.view(np.uint8) * bits).sum(axis=2, dtype=np.uint8, keepdims=True)
         self.terms = (draws[:, None] * targets).ravel()
-        self.n_nodes = len(draws) * len(targets)
-        self.node = np.arange(self.n_nodes).reshape(len(draws), len(targets), 1)
+        self.n_roots = len(draws) * len(targets)
         self.levels: list[np.ndarray] = []
+        self._node, self._depth = np.arange(self.n_roots).reshape(len(draws), len(targets), 1), 0
+
+    def nodes(self) -> np.ndarray:
+        """By tree and target, the node that each row reaches below the ``levels`` so far."""
+        for answers, level in zip(self.answers[self._depth :], self.levels[self._depth :]):
+            bit = (1 << level["split"].astype(int)).astype(np.uint8)
+            self._node = 2 * self._node + (answers & bit.take(self._node, mode="clip") > 0)
+        self._depth = len(self.levels)
+        return self._node
 
     def statistics(self) -> np.ndarray:
         """Per node, the count and the sum above each candidate's cut, and then of all its rows."""
-        cell = (self.node << self.n_candidates) + self.answers[len(self.levels)]
-        by_answer = np.zeros(self.n_nodes << self.n_candidates, complex)
-        np.add.at(by_answer, cell.ravel(), self.terms)
-        return (by_answer.reshape(self.n_nodes, -1) @ self.counted_in).view(float).ravel()
-
-    def step(self, nodes: np.ndarray) -> None:
-        """Move every row to its child under the splits of the next level."""
-        bit = (1 << nodes["split"].astype(int)).astype(np.uint8)
-        self.node = 2 * self.node + (self.answers[len(self.levels)] & bit.take(self.node) > 0)
-        self.n_nodes *= 2
-        self.levels.append(nodes)
+        depth = len(self.levels)
+        # Each row is tallied once, by the byte of all its answers, whose bits are then summed out.
+        tally = np.zeros((2**self.n_candidates, self.n_roots << depth), complex)
+        cell = self.nodes() + self.answers[depth] * np.intp(tally.shape[1])
+        np.add.at(tally.ravel(), cell.ravel(), self.terms)
+        above = []
+        while len(tally) > 1:
+            tally, upper = tally.reshape(2, len(tally) // 2, -1)
+            tally += upper
+            above.insert(0, upper.sum(axis=0))
+        return np.column_stack([*above, tally[0]]).view(float).ravel()
 
 
 def best_splits(statistics: np.ndarray, shape: TreeShape) -> np.ndarray:

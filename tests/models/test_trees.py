@@ -28,7 +28,7 @@ def test_every_node_takes_the_split_that_a_full_search_finds(grove):
         nodes = best_splits(descent.statistics(), SHAPE)
         for number, node in enumerate(nodes):
             tree = number >> level
-            weight = draws[tree] * (target != 0) * (descent.node[tree, 0] == number)
+            weight = draws[tree] * (target != 0) * (descent.nodes()[tree, 0] == number)
             drawn = np.repeat(np.arange(200), weight)
             values = target.imag[drawn]
             gains = [
@@ -37,7 +37,7 @@ def test_every_node_takes_the_split_that_a_full_search_finds(grove):
                 if min(high.sum(), (~high).sum()) >= SHAPE.min_leaf
             ]
             assert node["gain"] == pytest.approx(max(gains, default=0), rel=1e-5)
-        descent.step(nodes)
+        descent.levels.append(nodes)
 
 
 def test_the_statistics_of_blocks_add_up_to_those_of_the_table(grove):
