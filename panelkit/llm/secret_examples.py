@@ -51,8 +51,8 @@ CASES = (
     (True, "issued issued issued mixed key_block", "prose setting", "any"),
     (False, "hex hex mixed base64 uuid number", "digest", "any"),
     (False, "hex uuid number identifier file shouted", "prose prose setting", "any"),
-    (False, "placeholder reference identifier word", "credential credential setting", "any"),
-    (False, "placeholder reference word", "url bearer", "any"),
+    (False, "placeholder variable identifier word", "credential credential setting", "any"),
+    (False, "placeholder variable word", "url bearer", "any"),
     (False, "weak", "credential credential url", "test"),
     (False, "word word date weak", "setting", "any"),
 )
@@ -121,7 +121,7 @@ class _Maker(Random):
                 forms = [joined, joined.upper(), camel, f"{plain}_{words[0]}_{self.run(digits, 2)}"]
             case "file":
                 forms = ["/".join([words[0], plain, words[1], self.run(digits, 1, 4), words[2]])]
-            case "reference":
+            case "variable":
                 name = "_".join(words[:2])
                 forms = [f"${{{name.upper()}}}", f"<{name}>", f"{plain}.{name}()", f"env[{name}]"]
             case _:
