@@ -34,8 +34,10 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """``text`` without any control string."""
-        any_control = "|".join(map(re.escape, self.controls))
-        return F.regexp_replace(text, rf"(?s)\\|(?={any_control}).", r"$0\\")
+        escaped = F.replace(text, F.lit("\\"), F.lit("\\\\"))
+        for control in dict.fromkeys(self.controls):
+            escaped = F.replace(escaped, F.lit(control), F.lit(f"{control[0]}\\{control[1:]}"))
+        return escaped
 
     def unescape(self, text: Column) -> Column:
         """What :meth:`escape` was given."""
@@ -47,10 +49,11 @@ class ChatTemplate:
 
     def parse(self, formatted: Column) -> Column:
         """The ``role`` and ``text`` of each turn of a formatted conversation."""
-        start, end, stop = map(re.escape, (self.role_start, self.role_end, self.turn_end))
-        pattern = F.lit(f"(?s){start}(.*?){end}(.*?){stop}")
-        roles, texts = (
-            F.transform(F.regexp_extract_all(formatted, pattern, group), self.unescape)
-            for group in (1, 2)
-        )
-        return F.arrays_zip(roles.alias("role"), texts.alias("text"))
+
+        def turn(written: Column) -> Column:
+            heading, text = (F.split_part(written, F.lit(self.role_end), F.lit(n)) for n in (1, 2))
+            role = F.substr(heading, F.lit(len(self.role_start) + 1))
+            return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+
+        parts = F.split(formatted, re.escape(self.turn_end))
+        return F.transform(F.array_remove(parts, ""), turn)

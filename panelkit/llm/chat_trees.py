@@ -55,15 +55,16 @@ def format_conversations(
     template = replace(template, reserved=(*template.reserved, *tokenizer.special))
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     turn = F.struct(F.col("turn").isNull(), "turn", role.alias("role"), text.alias("text"))
+    in_order = F.sort_array(F.collect_list(turn))
     escaped = F.transform(
-        F.sort_array(F.collect_list(turn)),
+        "turns",
         lambda t: F.struct(
             template.heading(t["role"]).alias("heading"),
             template.escape(t["text"]).alias("text"),
             (t["role"] == trained_role).alias("trained"),
         ),
     )
-    path = [F.transform("turns", lambda t: F.xxhash64(t)), F.col("conv_id")]
+    path = F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"]))
     schema, turn_end = StructType.fromDDL(TREES), template.turn_end
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,8 +74,9 @@ def format_conversations(
     limit_batches(rows.sparkSession)
     return (
         rows.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(escaped.alias("turns"), F.sum(F.octet_length(text)).alias("n_bytes"))
-        .orderBy(*path)
+        .agg(in_order.alias("turns"), F.sum(F.octet_length(text)).alias("n_bytes"))
+        .orderBy(path, "conv_id")
+        .withColumn("turns", escaped)
         .mapInArrow(grow, schema)
     )
 
