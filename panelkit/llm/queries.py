@@ -74,7 +74,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every string in the documents that might be a credential, and whether it is taken for one."""
-    return scan_secrets(_documents(spark, data_dir), train_secret_model(starter_findings(spark)))
+    model = train_secret_model(starter_findings(spark))
+    return scan_secrets(read(spark, data_dir, "documents"), model)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
