@@ -2,12 +2,15 @@
 
 A text's features are the hashes of its words, of their stems, of its word bigrams and of its pairs
 that skip one or two words. They count once however often they occur, so a long text cannot dilute
-an insult. Each feature has its own learning rate, and L1 leaves few weights that are not zero.
+an insult. Before training, each is scaled by how clearly it goes with the toxic label, in the
+manner of Wang and Manning (2012); otherwise a few hundred examples are learned by heart from their
+rare words. Each feature has its own learning rate, and L1 leaves few weights that are not zero.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +27,7 @@ from panelkit.llm.texts import (
     limit_batches,
     owners,
     split_words,
+    text_bytes,
     text_column,
 )
 from panelkit.models.blocks import block_number, count_blocks, spread_groups
@@ -33,9 +37,14 @@ from panelkit.session import materialise
 # most N_FEATURES weights whatever it learns from; BIAS is the feature that every text has.
 HASH_BITS = 22
 N_FEATURES = BIAS = 2 << HASH_BITS
-STEM_BYTES = (6, 8)
 MAX_SKIP = 2
 
+# A stem is a beginning of one of these lengths that the word goes on after.
+STEM_BYTES = range(4, 9)
+
+# G statistics: a feature takes part from significance at 1% on, and in full from the second value.
+MIN_EVIDENCE, FULL_EVIDENCE = 6.63, 20.0
+
 # Pairs far outnumber words. A smaller value makes them need more evidence to get a weight.
 PAIR_VALUE, BIAS_VALUE = 0.25, 3.0
 
@@ -53,23 +62,24 @@ class Ftrl:
     more as it takes to make ``min_updates`` updates.
     """
 
-    alpha: float = 2.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 12.0
+    l1: float = 2.0
     l2: float = 0.01
     toxic_weight: float = 3.0
     epochs: int = 4
     min_updates: int = 5_000
 
-    def fit(self, examples: list[np.ndarray], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features with a weight, and what each adds to the log odds of a text that has it.
+    def fit(self, examples: list[np.ndarray], toxic: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """What each feature adds to the log odds of a text that has it.
 
-        To save memory, the arrays in ``examples`` are overwritten.
+        An example lists its features by their places in ``values``. The last of those is the bias,
+        which no example lists and L1 leaves alone.
         """
         epochs = max(self.epochs, math.ceil(self.min_updates / len(examples)))
-        features, examples = self._admit(examples, toxic, epochs)
-        values, l1 = _values(features), np.where(features == BIAS, 0, self.l1)
-        z, root_n = np.zeros(len(features)), np.zeros(len(features))
+        bias = len(values) - 1
+        l1 = np.append(np.full(bias, self.l1), 0)
+        z, root_n = np.zeros((2, len(values)))
 
         def weights(at: np.ndarray | slice) -> np.ndarray:
             beyond_l1 = np.copysign(np.maximum(np.abs(z[at]) - l1[at], 0), z[at])
@@ -77,32 +87,13 @@ class Ftrl:
 
         random = np.random.default_rng(0)
         for row in np.concatenate([random.permutation(len(examples)) for _ in range(epochs)]):
-            at = np.append(examples[row], len(features) - 1)
+            at = np.append(examples[row], bias)
             w, x, before = weights(at), values[at], root_n[at]
             error = _sigmoid(PRIOR + w @ x) - toxic[row]
             gradient = x * (error * self.toxic_weight if toxic[row] else error)
             after = root_n[at] = np.sqrt(before**2 + gradient**2)
             z[at] += gradient - (after - before) / self.alpha * w
-        effects = weights(slice(None)) * values
-        return features[effects != 0], effects[effects != 0]
-
-    def _admit(
-        self, examples: list[np.ndarray], toxic: np.ndarray, epochs: int
-    ) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Renumber the features, without those too rare for their gradients ever to outweigh L1."""
-        pull = np.zeros(N_FEATURES + 1, np.float32)
-        for present, is_toxic in zip(examples, toxic):
-            pull[present] += self.toxic_weight if is_toxic else 1
-        seen = np.flatnonzero(pull > self.l1 / epochs)
-        features = np.append(seen[pull[seen] * _values(seen) > self.l1 / epochs], BIAS)
-        number, admitted = pull.view(np.int32), []
-        number[:], number[features] = -1, np.arange(len(features))
-        for present in examples:
-            numbered = number[present]
-            kept = numbered[numbered >= 0]
-            present[: len(kept)] = kept
-            admitted.append(present[: len(kept)])
-        return features, admitted
+        return weights(slice(None)) * values
 
 
 class ToxicityModel(NamedTuple):
@@ -124,6 +115,7 @@ def train_toxicity(
     At most ``max_examples`` labelled documents are used, chosen by hash. They are dealt into shards
     of about ``shard_bytes``, each shard runs FTRL in one task, and Spark averages the weights.
     Labels with a null are ignored, of conflicting ones toxic wins, and repeated rows count once.
+    Labels of one kind only teach the bias alone.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -144,8 +136,9 @@ def train_toxicity(
             sets = [s for some in chunks(texts, _CHUNK_BYTES) for s in feature_sets(texts[some])]
             rows += zip(batch["doc_id"].to_pylist(), sets, batch["toxic"].to_pylist())
         _, present, toxic = zip(*sorted(rows, key=lambda row: (row[0], row[1].sum())))
-        features, effects = learner.fit(list(present), np.array(toxic))
-        yield pa.record_batch({"feature": features, "effect": effects / n_shards})
+        features, values = telling_features(present, toxic)
+        effects = learner.fit(_places(present, features), np.array(toxic), values) / n_shards
+        yield pa.record_batch({"feature": features, "effect": effects}).filter(effects != 0)
 
     limit_batches(docs.sparkSession)
     dealt = examples.withColumn("shard", block_number(["doc_id"], n_shards, 1))
@@ -182,14 +175,49 @@ def feature_sets(texts: pa.Array) -> list[np.ndarray]:
     return np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, len(texts))))
 
 
+def telling_features(
+    examples: Sequence[np.ndarray], toxic: Sequence[bool]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that are significantly commoner in toxic examples, then the bias; and values.
+
+    A value is the smoothed share of toxic examples among those with the feature, lowered while the
+    evidence for it is weak.
+    """
+    counts = np.zeros(N_FEATURES, np.int32)
+    for present in compress(examples, toxic):
+        counts[present] += 1
+    features = np.flatnonzero(counts > 1)
+    n_toxic, counts[:] = counts[features], 0
+    for present in compress(examples, np.logical_not(toxic)):
+        counts[present] += 1
+    n_clean, rate = counts[features], (sum(toxic) + 1) / (len(toxic) + 2)
+    n = n_toxic + n_clean
+    evidence = 2 * n_toxic * np.log(n_toxic / (n * rate))
+    evidence += 2 * n_clean * np.log(np.maximum(n_clean, 1) / (n * (1 - rate)))
+    values = (n_toxic + rate) / (n + 1) * np.minimum(evidence / FULL_EVIDENCE, 1)
+    values[features >> HASH_BITS == 1] *= PAIR_VALUE
+    telling = (n_toxic > n * rate) & (evidence > MIN_EVIDENCE)
+    return np.append(features[telling], BIAS), np.append(values[telling], BIAS_VALUE)
+
+
+def _places(examples: Sequence[np.ndarray], features: np.ndarray) -> list[np.ndarray]:
+    """For each example, where those of its features that are among the sorted ones stand."""
+    listed = _marked(features)
+    return [np.searchsorted(features, present[listed[present]]) for present in examples]
+
+
+def _marked(features: np.ndarray) -> np.ndarray:
+    marks = np.zeros(N_FEATURES + 1, bool)
+    marks[features] = True
+    return marks
+
+
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     weights = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def score(texts: pa.Array) -> pa.Array:
         features, effects = weights.value
-        weighted = np.zeros(N_FEATURES + 1, bool)
-        weighted[features] = True
-        found = []
+        weighted, found = _marked(features), []
         for text, feature in _features(texts):
             kept = weighted[feature]
             found.append((text[kept], feature[kept]))
@@ -201,14 +229,20 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
 
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the text and the feature of each occurrence."""
+    """For each kind of feature, which text has which; some more than once."""
     words = split_words(texts)
     (numbers, vocabulary), text = words.numbered(), owners(words.per_text)
-    hashes = hashes_of(vocabulary)[numbers]
-    yield text, _slots(hashes)
-    for n_bytes in STEM_BYTES:
-        stems = pc.binary_slice(vocabulary, 0, n_bytes).dictionary_encode()
-        yield text, _slots(hashes_of(stems.dictionary))[stems.indices.to_numpy()][numbers]
+    of_word, (in_text, word) = hashes_of(vocabulary), _distinct([(text, numbers)])
+    yield in_text, _slots(of_word)[word]
+    spelled, bounds = text_bytes(vocabulary)
+    word_bytes, of_stem = np.diff(bounds) - 1, np.zeros_like(of_word)
+    for n_bytes in range(1, STEM_BYTES.stop):
+        of_stem = chain_hashes(of_stem, spelled.take(bounds[:-1] + n_bytes - 1, mode="clip"))
+        if n_bytes in STEM_BYTES:
+            goes_on = word_bytes[word] > n_bytes
+            in_text, word = in_text[goes_on], word[goes_on]
+            yield in_text, _slots(of_stem)[word]
+    hashes = of_word[numbers]
     for step in range(1, MAX_SKIP + 2):
         inside = text[step:] == text[:-step]
         pairs = chain_hashes(hashes[:-step] + np.uint64(step > 1), hashes[step:])
@@ -225,9 +259,5 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - HASH_BITS)).view(np.int64)
 
 
-def _values(features: np.ndarray) -> np.ndarray:
-    return np.array([1, PAIR_VALUE, BIAS_VALUE])[features >> HASH_BITS]
-
-
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-log_odds, 700)))

@@ -32,22 +32,54 @@ def test_updates_follow_the_per_coordinate_rule():
     toxic = np.array([0 in present for present in examples])
     rule = Ftrl(alpha=0.5, l1=2.0, l2=0.1, toxic_weight=1.0, epochs=2, min_updates=0)
     z, n, order = defaultdict(float), defaultdict(float), np.random.default_rng(0)
-    x = defaultdict(lambda: 1, {toxicity.BIAS: toxicity.BIAS_VALUE})
+    x, bias = [chance.uniform(0.5, 3) for _ in range(141)], 140
 
     def weight(i):
-        l1 = 0 if i == toxicity.BIAS else rule.l1
+        l1 = 0 if i == bias else rule.l1
         step = (rule.beta + math.sqrt(n[i])) / rule.alpha + rule.l2
         return 0 if abs(z[i]) <= l1 else -(z[i] - math.copysign(l1, z[i])) / step
 
     for row in [*order.permutation(40), *order.permutation(40)]:
-        w = {i: weight(i) for i in [*examples[row], toxicity.BIAS]}
+        w = {i: weight(i) for i in [*examples[row], bias]}
         p = 1 / (1 + math.exp(-toxicity.PRIOR - sum(w[i] * x[i] for i in w)))
         for i in w:
             g = (p - toxic[row]) * x[i]
             z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / rule.alpha * w[i]
             n[i] += g * g
-    found = dict(zip(*rule.fit([np.array(present) for present in examples], toxic)))
-    assert found == pytest.approx({i: weight(i) * x[i] for i in z if weight(i)})
+    found = rule.fit([np.array(present) for present in examples], toxic, np.array(x))
+    assert found.tolist() == pytest.approx([weight(i) * x[i] for i in range(len(x))])
+    assert 1 < np.count_nonzero(found) < 20
+
+
+def test_only_features_that_go_with_the_toxic_label_take_part():
+    everywhere, rude, mostly_rude, polite, rare = range(5)
+    toxic = [n < 20 for n in range(100)]
+    examples = [
+        np.array([everywhere, rude if n < 20 else polite, *[mostly_rude] * (n < 30)])
+        for n in range(100)
+    ]
+    examples[0] = np.append(examples[0], rare)
+    features, values = toxicity.telling_features(examples, toxic)
+    assert features.tolist() == [rude, mostly_rude, toxicity.BIAS]
+    assert 1 > values[0] > values[1] > 0.5
+
+
+def test_few_labels_teach_a_stem_and_spare_the_harmless_word_it_spells(documents, table):
+    chance = random.Random(5)
+    said = [f"grelk{n}" if n % 8 == 0 else "grelk" for n in range(160)]
+    docs = documents(*[(n, babble(chance, 200, 5000) + word) for n, word in enumerate(said)])
+    model = train_toxicity(docs, table(LABELS, *[(n, int(n % 8 == 0)) for n in range(160)]))
+    new = ["grelkish", "grelk"] * 20
+    new = documents(*[(n, babble(chance, 200, 5000) + word) for n, word in enumerate(new)])
+    assert [row[2] for row in rows(score_toxicity(new, model))] == [1, 0] * 20
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_kind_teach_only_the_bias(documents, table, label):
+    docs = documents((1, "the same words"), (2, "the same words"), (3, None))
+    model = train_toxicity(docs, table(LABELS, *[(n, label) for n in (1, 2, 3)]))
+    assert model.features.tolist() == [toxicity.BIAS]
+    assert {row[2] for row in rows(score_toxicity(docs, model))} == {label}
 
 
 def test_held_out_texts_are_judged_by_words_and_pairs(documents, table):
