@@ -3,7 +3,8 @@
 Sorting conversations by their turns puts them in the depth-first order of their prefix tree, where
 each shares a beginning with the one before it. Spark does that sort by range, with the id as the
 last key, so an opening that very many conversations have spreads over many tasks. Each task then
-streams through its part and emits trees of bounded size.
+streams through its part and emits trees of bounded size. A conversation whose opening no other has
+is a tree by itself, so it skips the sort and its text is shuffled only once.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,9 +54,6 @@ def format_conversations(
     and an empty table gives no trees.
     """
     template = replace(template, reserved=(*template.reserved, *tokenizer.special))
-    role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
-    turn = F.struct(F.col("turn").isNull(), "turn", role.alias("role"), text.alias("text"))
-    in_order = F.sort_array(F.collect_list(turn))
     escaped = F.transform(
         "turns",
         lambda t: F.struct(
@@ -64,7 +62,6 @@ def format_conversations(
             (t["role"] == trained_role).alias("trained"),
         ),
     )
-    path = F.transform("turns", lambda t: F.xxhash64(t["role"], t["text"]))
     schema, turn_end = StructType.fromDDL(TREES), template.turn_end
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,13 +69,7 @@ def format_conversations(
         return _as_batches(_grow_trees(conversations, tree_tokens), to_arrow_schema(schema))
 
     limit_batches(rows.sparkSession)
-    return (
-        rows.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(in_order.alias("turns"), F.sum(F.octet_length(text)).alias("n_bytes"))
-        .orderBy(path, "conv_id")
-        .withColumn("turns", escaped)
-        .mapInArrow(grow, schema)
-    )
+    return _depth_first(rows).withColumn("turns", escaped).mapInArrow(grow, schema)
 
 
 def read_conversations(
@@ -137,6 +128,40 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def _depth_first(rows: DataFrame) -> DataFrame:
+    """Each conversation's ``turns`` and ``n_bytes``, next to those that begin most like it."""
+    said = [f"make_valid_utf8(coalesce({name}, '')) AS {name}" for name in ("role", "text")]
+    # A struct is never null. So no join filters this key, and both joins read the same shuffle.
+    turns = rows.selectExpr("struct(bigint(conv_id) AS conv_id) AS key", "turn", *said)
+    lone = _lone_conversations(turns).hint("shuffle_hash")
+    in_order = F.expr("sort_array(collect_list(struct(turn IS NULL, turn, role, text))) AS turns")
+    alone, related = (
+        turns.repartition("key")
+        .join(lone, "key", how)
+        .groupBy("key")
+        .agg(in_order, F.expr("sum(octet_length(text)) AS n_bytes"))
+        .select("key.conv_id", "turns", "n_bytes")
+        for how in ("semi", "anti")
+    )
+    order = [F.expr("transform(turns, t -> xxhash64(t.role, t.text))"), "conv_id"]
+    return alone.union(related.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def _lone_conversations(turns: DataFrame) -> DataFrame:
+    """The ``key`` of each conversation with one first turn that no other has; only hashes move."""
+    own = Window.partitionBy("key")
+    return (
+        turns.selectExpr("key", "turn", "xxhash64(role, text) AS opening")
+        .withColumn("place", F.rank().over(own.orderBy(F.asc_nulls_last("turn"))))
+        .where("place = 1")
+        .withColumn("n_tied", F.count("*").over(own))
+        .groupBy("opening")
+        .agg(F.expr("sum(n_tied) AS n"), F.expr("struct(min(key.conv_id) AS conv_id) AS key"))
+        .where("n = 1")
+        .select("key")
+    )
+
+
 class _Turn(NamedTuple):
     """What a turn says, its tokens, and those of them that are under the loss."""
 

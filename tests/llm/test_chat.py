@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -65,6 +66,18 @@ def test_every_conversation_reads_back_whatever_its_texts_hold(table, tokenizer)
         assert [formatted.count(control) for control in CONTROLS] == [len(turns)] * 3 + [0] * 4
 
 
+def test_conversations_share_a_tree_just_if_they_open_alike(table, tokenizer):
+    talks = {n: [("user", f"question {n % 20}"), ("assistant", "same")] for n in range(25)}
+    talks[None] = talks[19]
+    tied = [(30, 0, "user", text) for text in ("question 18", "question 9", "question 99")]
+    trees = format_conversations(table(TURNS, *as_rows(talks), *tied), tokenizer)
+    members = [{c.conv_id for c in tree.conversations} for tree in trees.collect()]
+    expected = [{n, n + 20} if n < 5 else {n} for n in range(18)] + [{18, 30}, {19, None}]
+    assert len(members) == len(expected) and all(ids in members for ids in expected)
+    plan = trees._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[key#\d+, turn#\w+, role#\d+, text#", plan)
+
+
 def test_digests_and_an_empty_table(table, tokenizer):
     def digests(*turns):
         trees = format_conversations(table(TURNS, *turns), tokenizer)
