@@ -44,16 +44,20 @@ class Descent:
 
     def statistics(self) -> np.ndarray:
         """Per node, the count and the sum above each candidate's cut, and then of all its rows."""
-        depth = len(self.levels)
-        # Each row is tallied once, by the byte of all its answers, whose bits are then summed out.
-        tally = np.zeros((2**self.n_candidates, self.n_roots << depth), complex)
-        cell = self.nodes() + self.answers[depth] * np.intp(tally.shape[1])
-        np.add.at(tally.ravel(), cell.ravel(), self.terms)
-        above = []
-        while len(tally) > 1:
-            tally, upper = tally.reshape(2, len(tally) // 2, -1)
-            tally += upper
-            above.insert(0, upper.sum(axis=0))
+        depth, nodes = len(self.levels), self.nodes()
+        n_nodes, width, above = self.n_roots << depth, self.n_candidates, []
+        # Rows are tallied by the byte of their answers, whose bits are then summed out. Where most
+        # cells of that tally would stay empty, two small ones by half bytes are less work.
+        if width % 2 == 0 and n_nodes << width > 2 * len(self.terms):
+            width //= 2
+        for shift in reversed(range(0, self.n_candidates, width)):
+            answers = self.answers[depth] >> shift & 2**width - 1
+            tally = np.zeros((2**width, n_nodes), complex)
+            np.add.at(tally.ravel(), (nodes + answers * np.intp(n_nodes)).ravel(), self.terms)
+            while len(tally) > 1:
+                tally, upper = tally.reshape(2, len(tally) // 2, -1)
+                tally += upper
+                above.insert(0, upper.sum(axis=0))
         return np.column_stack([*above, tally[0]]).view(float).ravel()
 
 

@@ -45,6 +45,15 @@ def test_the_statistics_of_blocks_add_up_to_those_of_the_table(grove):
     assert (sum(block.statistics() for block in blocks) == Descent(*grove).statistics()).all()
 
 
+@pytest.mark.parametrize("n_candidates", [1, 5, 6, 8])
+@pytest.mark.parametrize("n_rows", [3, 200])
+def test_statistics_are_the_sums_above_each_cut_for_few_rows_and_many(grove, n_candidates, n_rows):
+    beyond, draws, targets = (part[..., :n_rows] for part in grove)
+    beyond, terms = beyond[:, :, :n_candidates], draws * targets
+    expected = np.column_stack([(beyond[0] * terms[:, None]).sum(axis=2), terms.sum(axis=1)])
+    assert (Descent(beyond, draws, targets).statistics() == expected.view(float).ravel()).all()
+
+
 def test_a_constant_target_is_not_split(grove):
     beyond, draws, _ = grove
     nodes = best_splits(Descent(beyond, draws, np.full((1, 200), 1 + 7j)).statistics(), SHAPE)
