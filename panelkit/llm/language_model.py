@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.texts import (
     CHUNK_BYTES,
+    LONG_ROWS,
     binary_slices,
     bounds_of,
     chain_hashes,
@@ -44,13 +45,6 @@ BACKOFF = 0.4
 BUCKET_WORDS = 2**20
 KEY_BYTES = 6
 
-# Rows are up to megabytes long, so the Parquet writer has to check its buffers after every one.
-_LONG_ROWS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.block.size": str(2**23),
-    "parquet.page.size.row.check.min": "1",
-}
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -265,6 +259,6 @@ def _saved(table: DataFrame) -> DataFrame:
     before = settings.get(_DROP_SHUFFLES)
     settings.set(_DROP_SHUFFLES, "true")
     try:
-        return stored(table, "ngrams", _LONG_ROWS)
+        return stored(table, "ngrams", LONG_ROWS)
     finally:
         settings.set(_DROP_SHUFFLES, before)

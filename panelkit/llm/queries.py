@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.syntax import literal
 from panelkit.llm.byte_pairs import BytePairs
+from panelkit.llm.chat_trees import conversation_digests, format_conversations, read_conversations
 from panelkit.llm.decontamination import find_contamination
 from panelkit.llm.language_model import score_corpus
+from panelkit.llm.lexical_search import search
+from panelkit.llm.manifest import build_manifest
+from panelkit.llm.multiproofs import audit
 from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.packing import packing_plan
 from panelkit.llm.secret_examples import starter_findings
 from panelkit.llm.secret_scan import scan_secrets, train_secret_model
+from panelkit.llm.sharding import Ring, write_shards
+from panelkit.llm.signatures import build_index
 from panelkit.llm.simhash import near_duplicate_groups
 from panelkit.llm.token_counts import count_tokens
 from panelkit.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from panelkit.llm.url_filter import judge_urls
+from panelkit.session import scratch_folder
 from panelkit.sources.tables import on_all_cores, table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -32,6 +39,8 @@ URL_RULES = (
     ("org", "/fr/", "allow"),
 )
 
+N_SHARDS = 24
+
 # On the 64-dimensional sample embeddings this still finds over 99% of the true neighbours.
 RELAXATION = 4.0
 
@@ -113,5 +122,49 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), relaxation=RELAXATION)
 
 
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format the conversations as prefix trees, and give the digests of each as read back."""
+    tokenizer = load_tokenizer()
+    trees = format_conversations(conversations, tokenizer)
+    return conversation_digests(read_conversations(trees, tokenizer))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as 24 shards of equally many rows, and list what the files hold.
+
+    ``size`` counts a text's bytes and the 8 of its id. Under the ``law`` of equal rows, a row's
+    place in a larger ring depends on the other rows too, so there is no ``grown_shard``.
+    """
+    docs, output = read(spark, data_dir, "documents"), scratch_folder(spark, "shards")
+    return write_shards(docs, Ring(N_SHARDS), output).selectExpr(
+        "doc_id",
+        "coalesce(octet_length(text), 0) + 8L AS size",
+        "coalesce(crc32(text), 0) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def lexical_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return search(build_index(_documents(spark, data_dir)), read(spark, data_dir, "benchmark"))
+
+
+def audit_report(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Build the manifest of ``docs`` and check a copy against it, with a digest of each proof."""
+    siblings = "array_join(transform(proof, step -> step.before || step.after), '')"
+    return audit(build_manifest(docs), copy).selectExpr(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        f"sha2({siblings}, 256) AS proof_sha256",
+        "folded_root",
+        "verified",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read(spark, data_dir, "documents"), ["doc_id"])

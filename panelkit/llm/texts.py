@@ -1,6 +1,6 @@
 """Handing texts to tasks in bounded chunks, and cutting a whole chunk into words at once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,16 @@ _ROW_BYTES = 64
 # Tasks see well-formed text: broken byte sequences have become U+FFFD.
 TEXT = "make_valid_utf8(string(text))"
 
+# Parquet options for rows of up to megabytes: the writer has to check its buffers after every one.
+LONG_ROWS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(2**23),
+    "parquet.page.size.row.check.min": "1",
+}
+
+_ARROW_TYPES = {"int": pa.int32(), "long": pa.int64(), "string": pa.string()}
+
 SPACE = ord(" ")
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -76,6 +86,17 @@ def map_documents(
     return docs.selectExpr("bigint(doc_id)", TEXT).mapInArrow(by_chunk, schema)
 
 
+def arrow_rows(table: pa.Table) -> Iterator[tuple]:
+    """The rows of a task's table as tuples."""
+    return zip(*(column.to_pylist() for column in table.columns), strict=True)
+
+
+def rows_as_arrow(rows: Sequence[tuple], schema: str) -> pa.Table:
+    """Tuples as a table of int, long and string columns, such as ``"tree long, digest string"``."""
+    fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
+    return pa.table([[row[at] for row in rows] for at in range(len(fields))], pa.schema(fields))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the bounds between them. Null has no bytes."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
