@@ -1,4 +1,4 @@
-"""Two-sided p-values, from the special functions of the Commons Math that ships with Spark."""
+"""P-values, from the special functions of the Commons Math that ships with Spark."""
 
 import math
 
@@ -31,6 +31,14 @@ def student_p_value(statistic: ColumnOrName, degrees: ColumnOrName) -> Column:
     )
 
 
+def fisher_p_value(statistic: ColumnOrName, first: ColumnOrName, second: ColumnOrName) -> Column:
+    """The probability that Fisher's F with these degrees of freedom exceeds ``statistic``."""
+    statistic, first, second = (as_column(c).cast("double") for c in (statistic, first, second))
+    cut = second / (second + first * statistic)
+    tail = _special_function("Beta", "regularizedBeta", cut, second / 2, first / 2)
+    return F.when(statistic.isNotNull() & (first > 0) & (second > 0), _reported(tail))
+
+
 def _special_function(family: str, name: str, *arguments: Column) -> Column:
     owner = F.lit(f"org.apache.commons.math3.special.{family}")
     return F.java_method(owner, F.lit(name), *arguments).cast("double")

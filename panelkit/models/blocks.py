@@ -29,9 +29,11 @@ def spread_groups(df: DataFrame, number: str, n_groups: int) -> GroupedData:
     These groups are few bytes but much work. Left to itself, Spark would size tasks by their
     bytes and put them all in one.
     """
+    return df.repartitionById(min(n_groups, most_tasks(df)), number).groupBy(number)
+
+
+def most_tasks(df: DataFrame) -> int:
+    """Enough tasks to keep the cluster busy, whatever the size of their input."""
     spark = df.sparkSession
-    most = max(
-        4 * spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
-    return df.repartitionById(min(n_groups, most), number).groupBy(number)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(4 * spark.sparkContext.defaultParallelism, configured)

@@ -8,6 +8,7 @@ of times each row was drawn, inside the task that holds the block.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,15 @@ MAX_BLOCK_CELLS = 2**22
 RELATIVE_PRECISION = 1e-13
 
 
+class Resampling(Protocol):
+    """Some resamples of ``rows``, however they are drawn."""
+
+    rows: DataFrame
+
+    def sums(self, terms: Mapping[str, Column]) -> DataFrame:
+        """For every ``replicate``, the sum of each named term over its rows, null as 0."""
+
+
 class Bootstrap:
     """``times`` resamples of a table, numbered from 1; replicate 0 is the table itself.
 
@@ -82,13 +92,7 @@ class Bootstrap:
         parts = self._per_block(
             self.rows.select(*all_quoted(self.key), *values), block_sums, schema
         )
-        # Even an empty table has all its replicates.
-        replicates = parts.sparkSession.range(self.times + 1, numPartitions=1)
-        return (
-            parts.unionByName(replicates.selectExpr("int(id) AS replicate"), True)
-            .groupBy("replicate")
-            .agg(*[replace_na(F.sum(as_column(name))).alias(name) for name in names])
-        )
+        return sums_by_replicate(parts, self.times)
 
     def _per_block(
         self,
@@ -131,7 +135,17 @@ class Bootstrap:
         return paired.applyInArrow(split, "_node int, draws array<bigint>")
 
 
-def fit_replicates(bootstrap: Bootstrap, y: str, x: str) -> DataFrame:
+def sums_by_replicate(parts: DataFrame, times: int) -> DataFrame:
+    """Add up the columns after ``replicate``. Even an empty table gives all the replicates."""
+    replicates = parts.sparkSession.range(times + 1, numPartitions=1)
+    return (
+        parts.unionByName(replicates.selectExpr("int(id) AS replicate"), True)
+        .groupBy("replicate")
+        .agg(*[replace_na(F.sum(as_column(name))).alias(name) for name in parts.columns[1:]])
+    )
+
+
+def fit_replicates(bootstrap: Resampling, y: str, x: str) -> DataFrame:
     """Fit ``y = estimate * x`` on every replicate: ``n_drawn`` and the coefficient table.
 
     Rows that lack ``x`` or ``y`` are drawn like any other, but take no part in the fit.
@@ -161,20 +175,21 @@ def percentile_interval(replicates: DataFrame, level: float = 0.95) -> DataFrame
     """
     original = F.col("replicate") == 0
     resampled = F.when(~original, F.col("estimate"))
-    tail = (1 - level) / 2
-    # There is one row per replicate, so the built-in exact percentile is safe here.
-    summary = {
-        "boot_mean": F.avg(resampled),
-        "boot_sd": F.stddev_samp(resampled),
-        "ci_low": F.percentile(resampled, tail),
-        "ci_high": F.percentile(resampled, 1 - tail),
-    }
+    moments = {"boot_mean": F.avg(resampled), "boot_sd": F.stddev_samp(resampled)}
+    summary = moments | interval_ends(resampled, level)
     return replicates.agg(
         *[F.max(F.when(original, F.col(name))).alias(name) for name in ("n_rows", "estimate")],
         *[F.when(F.count(resampled) >= 2, value).alias(name) for name, value in summary.items()],
     )
 
 
+def interval_ends(estimates: Column, level: float) -> dict[str, Column]:
+    """``ci_low`` and ``ci_high`` as aggregates of resampled estimates, linearly interpolated."""
+    tail = (1 - level) / 2
+    # There is one row per replicate, so the built-in exact percentile is safe here.
+    return {"ci_low": F.percentile(estimates, tail), "ci_high": F.percentile(estimates, 1 - tail)}
+
+
 def _draw_rows(random: np.random.Generator, n_rows: int, shares: np.ndarray) -> np.ndarray:
     """How often each of a block's rows is drawn, given the block's share of each resample."""
     draws = np.ones((len(shares) + 1, n_rows), np.int32)

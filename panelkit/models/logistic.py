@@ -1,182 +1,148 @@
-"""Logistic regression with one predictor, one model per category, by maximum likelihood.
+"""Logistic regression with any number of predictors, by maximum likelihood without a penalty.
 
-Rows are first counted by predictor value. A category with few such counts is then fitted by one
-task, however many categories there are. For the others, each Newton step is one aggregation over
-their counts, of which only a few sums per model leave the cluster.
+Equal rows are counted first. Each Newton step then takes one summary of the counts.
+
+The steps also tell whether there is a maximum. If one raises no row's log odds of its own outcome
+by 1 or more, the rows can be balanced with positive weights, so by Stiemke's lemma no combination
+of terms separates the outcomes. If one raises some and lowers none, it is such a combination.
 """
 
 import math
-from dataclasses import astuple, dataclass
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from panelkit.functions.syntax import Scalar, as_column, literal, quoted, struct_sql
+from panelkit.functions.syntax import all_quoted, as_column, quoted
 from panelkit.functions.tails import normal_p_value
-from panelkit.operators.groups import split_by_size
-from panelkit.operators.sizes import collect_levels
+from panelkit.models.design import (
+    Sample,
+    Summary,
+    by_term,
+    design_rows,
+    fit_models,
+    gram_root,
+    independent_columns,
+    term_names,
+)
+from panelkit.operators.impute import null_when
 from panelkit.session import materialise
 
-MAX_STEPS = 100
+FIGURES = ("estimate", "std_error", "statistic", "p_value")
 
-# A step is the last one if its squared length, measured in standard errors, is below this.
-TOLERANCE = 1e-14
+MAX_STEPS = 300
 
-_COEFFICIENTS = ("centre", "level", "slope")
+# The likelihood is flat once a step promises to raise its logarithm by less than this per row.
+TOLERANCE = 1e-13
 
+# A step has raised log odds from the first amount on, and lowered them from the second.
+_RAISED, _LOWERED = 0.5, 1e-11
 
-@dataclass
-class _Model:
-    """The log odds ``level + slope * (x - centre)``."""
+# From these log odds of its own outcome on, a row adds nothing to any sum in double precision.
+_CERTAIN = 100
 
-    centre: float
-    level: float = 0.0
-    slope: float = 0.0
-    last_step: tuple[float, float] = (0.0, 0.0)
-    log_likelihood: float = -math.inf
-    converged: bool = False
 
-    def improve(self, sums: Row) -> None:
-        if sums.log_likelihood < self.log_likelihood * (1 + 1e-12):
-            # The last step overshot the maximum, so half of it is taken back.
-            self.last_step = (self.last_step[0] / 2, self.last_step[1] / 2)
-            self.level -= self.last_step[0]
-            self.slope -= self.last_step[1]
-            return
-        # Around the weighted mean of x the two coefficients are independent. Following that mean
-        # also keeps the sums precise when an outlier loses its weight.
-        shift = sums.wx / sums.w
-        spread = sums.wxx - shift * sums.wx
-        rise, turn = sums.residual / sums.w, (sums.residual_x - shift * sums.residual) / spread
-        self.centre += shift
-        self.level += self.slope * shift + rise
-        self.slope += turn
-        self.last_step, self.log_likelihood = (rise, turn), sums.log_likelihood
-        self.converged = rise**2 * sums.w + turn**2 * spread < TOLERANCE
+def fit_logistic(
+    df: DataFrame,
+    outcome: str,
+    predictors: Sequence[str],
+    by: Sequence[str] = (),
+    intercept: bool = True,
+    weight: str | None = None,
+) -> DataFrame:
+    """Fit the log odds of ``outcome`` = 1 (against 0) on the ``n_rows`` rows with all predictors.
 
-    def sql(self) -> str:
-        return struct_sql(_COEFFICIENTS, map(literal, astuple(self)[:3]))
+    Each group, or else the table, gets a row per ``term`` with the ``FIGURES``. They are null for
+    a term that is ``aliased``: all zero, or a linear combination of the terms before it. They are
+    null for all terms if the likelihood has no finite maximum, because only one outcome occurs or
+    the terms separate the two, even with ties on the boundary. A row counts ``weight`` times.
+    """
+    coded = as_column(outcome).cast("double")
+    binary = df.withColumn("_outcome", F.when(coded.isin(0, 1), coded))
+    counts = (
+        design_rows(binary, "_outcome", predictors, by, intercept, weight)
+        .groupBy(*all_quoted(by), "_values")
+        .agg(F.sum("_weight").alias("_weight"))
+    )
+    return (
+        fit_models(materialise(counts), by, partial(Logistic, term_names(predictors, intercept)))
+        .withColumn("statistic", F.try_divide("estimate", "std_error"))
+        .withColumn("p_value", normal_p_value("statistic"))
+    )
 
 
 def fit_logit(
     df: DataFrame, outcome: str, x: str, category: str, term: str | None = None
 ) -> DataFrame:
-    """Fit the log odds of ``outcome`` = 1 (against 0) as a straight line in ``x``.
+    """Fit the log odds as a straight line in ``x``, for each category that has a usable row.
 
-    Each category has two rows, with ``term`` 'intercept' and the slope's name, by default that of
-    ``x``: ``n_rows``, ``estimate``, ``std_error``, ``statistic`` and ``p_value``. If ``x``
-    separates the outcomes, the likelihood has no finite maximum and the last four are null.
+    There are two rows, with ``term`` 'intercept' and the slope's name, by default that of ``x``:
+    ``n_rows`` and the ``FIGURES``. If ``x`` is constant or separates the outcomes, those are null.
     """
-    cells = materialise(
-        df.where(as_column(x).isNotNull() & as_column(outcome).isin(0, 1))
-        .groupBy(as_column(category).alias("category"), as_column(x).cast("double").alias("x"))
-        .agg(F.count("*").alias("n"), F.count_if(as_column(outcome) == 1).alias("ones"))
-    )
-    fitted = split_by_size(cells, ["category"]).apply(_fit_each_in_a_task, _fit_step_by_step)
-    return _coefficient_table(_sums(fitted), category, term or x)
-
-
-def _fit_each_in_a_task(cells: DataFrame) -> DataFrame:
-    """The cells with their category's fitted ``model``."""
-    kind = pa.struct(dict.fromkeys(_COEFFICIENTS, pa.float64()))
-
-    def fit(group: pa.Table) -> pa.Table:
-        group = group.sort_by("x")
-        model = _fit_counts(*[group[name].to_numpy() for name in ("x", "n", "ones")])
-        fitted = pa.scalar(model and astuple(model)[:3], kind)
-        return group.append_column("model", pa.repeat(fitted, len(group)))
-
-    added = StructType.fromDDL(f"model struct<{', '.join(f'{c}: double' for c in _COEFFICIENTS)}>")
-    return cells.groupBy("category").applyInArrow(fit, StructType([*cells.schema, *added]))
-
-
-def _fit_counts(x: np.ndarray, n: np.ndarray, ones: np.ndarray) -> _Model | None:
-    """Newton's method on one category's counts, with the same sums as :func:`_sums`."""
-    zeros = n - ones
-    at_one, at_zero = x[ones > 0], x[zeros > 0]
-    if not (len(at_one) and len(at_zero) and at_one[-1] > at_zero[0] and at_zero[-1] > at_one[0]):
-        return None
-    model = _Model(np.average(x, weights=n))
-    for _ in range(MAX_STEPS):
-        dx = x - model.centre
-        odds = model.level + model.slope * dx
-        log_p, log_q = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
-        residual, w = ones * np.exp(log_q) - zeros * np.exp(log_p), n * np.exp(log_p + log_q)
-        gradient = {"residual": residual.sum(), "residual_x": residual @ dx}
-        information = {"w": w.sum(), "wx": w @ dx, "wxx": w @ dx**2}
-        model.improve(Row(log_likelihood=ones @ log_p + zeros @ log_q, **gradient, **information))
-        if model.converged:
-            return model
-    raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps.")
-
-
-def _fit_step_by_step(cells: DataFrame) -> DataFrame:
-    """The cells with their category's fitted ``model``, for categories too large for a task."""
-    models = _starting_models(cells)
-    for _ in range(MAX_STEPS):
-        unfinished = {level: model for level, model in models.items() if not model.converged}
-        if not unfinished:
-            return _with_models(cells, models)
-        for sums in _sums(_with_models(cells, unfinished)).where("model IS NOT NULL").collect():
-            unfinished[sums.category].improve(sums)
-    raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps.")
-
-
-def _starting_models(cells: DataFrame) -> dict[Scalar, _Model]:
-    """A flat model for each category in which the two outcomes overlap in ``x``."""
-    overlap = (
-        "max(x) FILTER (WHERE ones > 0) > min(x) FILTER (WHERE ones < n)"
-        " AND max(x) FILTER (WHERE ones < n) > min(x) FILTER (WHERE ones > 0)"
-    )
-    outline = cells.groupBy("category").agg(F.expr("sum(x * n) / sum(n)"), F.expr(overlap))
-    return {level: _Model(centre) for level, centre, fits in collect_levels(outline) if fits}
+    named = df.select(quoted(category), quoted(outcome), as_column(x).alias(term or x))
+    fits = fit_logistic(named, outcome, [term or x], [category]).where("n_rows > 0")
+    fits = fits.withColumn("aliased", F.max("aliased").over(Window.partitionBy(quoted(category))))
+    return null_when(fits, FIGURES, F.col("aliased")).drop("aliased")
 
 
-def _with_models(cells: DataFrame, models: dict[Scalar, _Model]) -> DataFrame:
-    cases = " ".join(
-        f"WHEN category <=> {literal(level)} THEN {model.sql()}" for level, model in models.items()
-    )
-    return cells.selectExpr("*", f"CASE {cases} WHEN false THEN {_Model(0.0).sql()} END AS model")
-
+class Logistic:
+    """Newton's method from zero, in which a step that lowers the likelihood is shortened."""
 
-def _sums(cells: DataFrame) -> DataFrame:
-    """Each category's log-likelihood, gradient and information; null without a model."""
-    return (
-        cells.selectExpr("*", "x - model.centre AS dx", "model.level + model.slope * dx AS odds")
-        .selectExpr("*", "1 / (1 + exp(-odds)) AS p", "1 / (1 + exp(odds)) AS q")
-        .groupBy("category", "model")
-        .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr(
-                "sum(ones * least(odds, 0) - (n - ones) * greatest(odds, 0)"
-                " - n * log1p(exp(-abs(odds)))) AS log_likelihood"
-            ),
-            F.expr("sum(ones * q - (n - ones) * p) AS residual"),
-            F.expr("sum((ones * q - (n - ones) * p) * dx) AS residual_x"),
-            F.expr("sum(n * p * q) AS w"),
-            F.expr("sum(n * p * q * dx) AS wx"),
-            F.expr("sum(n * p * q * dx * dx) AS wxx"),
-        )
+    columns = pa.schema(
+        {"term": pa.string(), "n_rows": pa.int64(), "aliased": pa.bool_()}
+        | dict.fromkeys(["estimate", "std_error"], pa.float64())
     )
 
-
-def _coefficient_table(sums: DataFrame, category: str, slope_term: str) -> DataFrame:
-    """Undo the centring, and read the variances off the inverse of the information matrix."""
-    fields = ["term", "estimate", "variance"]
-    intercept = [
-        "'intercept'",
-        "model.level - model.slope * model.centre",
-        "1 / w + pow(model.centre + wx / w, 2) / spread",
-    ]
-    slope = [literal(slope_term), "model.slope", "1 / spread"]
-    terms = f"inline(array({struct_sql(fields, intercept)}, {struct_sql(fields, slope)}))"
-    return (
-        sums.selectExpr("*", "nullifzero(wxx - wx * wx / w) AS spread")
-        .selectExpr(f"category AS {quoted(category)}", "n_rows", terms)
-        .selectExpr(quoted(category), "term", "n_rows", "estimate", "sqrt(variance) AS std_error")
-        .withColumn("statistic", F.try_divide("estimate", "std_error"))
-        .withColumn("p_value", normal_p_value("statistic"))
-    )
+    def __init__(self, terms: Sequence[str]):
+        self.terms, self.finished = terms, False
+        self.fitted = np.ones(len(terms), bool)
+        self.start, self.step = np.zeros((2, len(terms)))
+        self.estimates, self.errors = np.full((2, len(terms)), np.nan)
+        self.n_rows, self.n_steps = 0.0, 0
+        self.log_likelihood, self.promise = -math.inf, math.inf
+
+    def summarise(self, sample: Sample) -> Summary:
+        """After the step: information, rows, likelihood, gradient, and how far log odds moved."""
+        x, y, weight = sample
+        towards_outcome = x * (2 * y - 1)[:, None]
+        odds, moved = towards_outcome @ (self.start + self.step), towards_outcome @ self.step
+        log_right, log_wrong = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
+        root = gram_root(x * np.sqrt(weight * np.exp(log_right + log_wrong))[:, None])
+        gradient = (weight * np.exp(log_wrong)) @ towards_outcome
+        moved = moved[odds < _CERTAIN]
+        peaks = np.array([moved.max(initial=0), -moved.min(initial=0)])
+        return Summary(root, np.array([weight.sum(), weight @ log_right, *gradient]), peaks)
+
+    def update(self, summary: Summary) -> None:
+        """Judge the last step, and finish or plan the next."""
+        root, (self.n_rows, log_likelihood, *gradient), (raised, lowered) = summary
+        self.n_steps += 1
+        if self.n_steps > MAX_STEPS:
+            raise ArithmeticError(f"The logistic fit did not converge in {MAX_STEPS} steps.")
+        if self.n_steps == 1:
+            self.fitted = independent_columns(root)
+        if log_likelihood < self.log_likelihood * (1 + 1e-9):
+            # An outlier can make a step too long by many powers of two.
+            self.step /= max(2, math.sqrt(lowered))
+            return
+        root, flat = gram_root(root[:, self.fitted]), self.promise < TOLERANCE * self.n_rows
+        separated = flat and raised >= _RAISED and lowered < _LOWERED
+        if separated or not (self.fitted.any() and root.diagonal().all()):
+            self.finished = True
+            return
+        inverse = np.linalg.inv(root)
+        self.start, self.log_likelihood = self.start + self.step, log_likelihood
+        if flat and raised < _RAISED:
+            self.estimates = by_term(self.start[self.fitted], self.fitted)
+            self.errors, self.finished = by_term(np.linalg.norm(inverse, axis=1), self.fitted), True
+        else:
+            scaled = np.compress(self.fitted, gradient) @ inverse
+            self.step[self.fitted], self.promise = inverse @ scaled, scaled @ scaled / 2
+
+    def coefficients(self) -> Mapping[str, object]:
+        """The estimates, with standard errors from the information at the maximum."""
+        figures = [self.terms, round(self.n_rows), ~self.fitted, self.estimates, self.errors]
+        return dict(zip(self.columns.names, figures, strict=True))

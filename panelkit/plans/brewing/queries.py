@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.models.bootstrap import fit_replicates, percentile_interval
 from panelkit.models.linear import COEFFICIENT_COLUMNS, fit_through_origin, origin_fit_diagnostics
+from panelkit.models.poisson import PoissonBootstrap
 from panelkit.operators.quantiles import approximate_quantiles
 from panelkit.plans.brewing import jobs, materials
 from panelkit.plans.brewing.materials import MALT, MONTH_KEY, SUGAR
-from panelkit.session import scratch_folder
-from panelkit.sources.tables import table_path
+from panelkit.session import materialise, scratch_folder
+from panelkit.sources.tables import on_all_cores, table_path
 
 REPORT_TABLE = "brewing_materials"
 
@@ -82,3 +83,11 @@ def slope_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sugar-per-malt slope with its 95% bootstrap percentile interval."""
     months = monthly_wide(spark, data_dir).select(*MONTH_KEY, SUGAR, MALT)
     return percentile_interval(fit_replicates(jobs.monthly_bootstrap(months), SUGAR, MALT))
+
+
+def poisson_slope_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same interval from Poisson weights, in one aggregation and without any Python."""
+    months = materialise(monthly_wide(spark, data_dir).select(*MONTH_KEY, SUGAR, MALT))
+    spread = on_all_cores(months, MONTH_KEY)
+    bootstrap = PoissonBootstrap(spread, MONTH_KEY, jobs.RESAMPLES, jobs.SEED)
+    return percentile_interval(fit_replicates(bootstrap, SUGAR, MALT))

@@ -32,6 +32,7 @@ from panelkit.plans.cohort.tables import (
 from panelkit.session import materialise, side_by_side
 
 KEYS = (CASE, SCALE)
+ATTRIBUTE_PREFIX = "nr_"
 
 # The study drops a feature that is null or 0 in 95 of 158 cases or more.
 EMPTY_FEATURE_SHARE = Fraction(95, 158)
@@ -45,7 +46,7 @@ ALL_FAMILIES = (
     *SCORES_THEN_DOSES,
     "^(metamizol|paracetamol|ibuprofen)_",
     "^(infusion|ponv)_",
-    "^nr_",
+    f"^{ATTRIBUTE_PREFIX}",
 )
 
 CELL_SCHEMA = f"{CASE} bigint, {SCALE} string, feature string, feature_value bigint"
@@ -140,7 +141,7 @@ def _flatten_slots(
 
 def _attributes(cohort: Cohort) -> DataFrame:
     attributes = cohort.cases.drop(*DOSE_ATTRIBUTES)
-    return add_affix(attributes, columns_except(attributes, [CASE]), prefix="nr_")
+    return add_affix(attributes, columns_except(attributes, [CASE]), prefix=ATTRIBUTE_PREFIX)
 
 
 def _joined_as_integers(

@@ -1,12 +1,14 @@
 """Jobs that write the analysis tables of a saved cohort."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.models.importance import leading_features, square_matrix
+from panelkit.models.least_squares import COEFFICIENTS, model_summaries
 from panelkit.operators.reshape import bind_tagged, split_by
-from panelkit.plans.cohort import daily, flat, learning
+from panelkit.plans.cohort import daily, discharge, flat, learning
 from panelkit.plans.cohort.tables import SCALE, Cohort, read_cohort, read_cohort_table
 from panelkit.session import materialise, side_by_side
 from panelkit.sources.releases import Release, new_release, save_tables
@@ -45,6 +47,33 @@ def write_flat_imputed(spark: SparkSession, cohort_dir: str, output: str) -> Rel
     return save_tables(spark, flat_imputed_tables(read_cohort(spark, cohort_dir)), output)
 
 
+def write_discharge_models(
+    spark: SparkSession,
+    cohort_dir: str,
+    output: str,
+    target: str = discharge.DISCHARGE_DAY,
+    predictors: Sequence[str] | None = None,
+) -> Release:
+    """Write one linear model per pain scale of a case attribute on the imputed flat features.
+
+    ``coefficients`` has a row per scale and term, and ``summaries`` one per scale.
+    """
+    cohort = read_cohort(spark, cohort_dir)
+    tables = flat.flat_imputed(cohort)
+    known = {name for table in tables.values() for name in flat.feature_names(table)}
+    if tables and (unknown := set(predictors or ()) - known):
+        raise ValueError(f"No pain scale has the features {sorted(unknown)}.")
+
+    def fit(table: DataFrame) -> DataFrame:
+        return discharge.attribute_model(table, cohort.cases, target, predictors)
+
+    fits = side_by_side(spark, *[partial(fit, table) for table in tables.values()])
+    by_scale = dict(zip(tables, fits, strict=True)) or {"": fit(_no_cases(cohort)).limit(0)}
+    models = bind_tagged(by_scale, SCALE).coalesce(1)
+    coefficients, summaries = models.select(SCALE, *COEFFICIENTS), model_summaries(models, [SCALE])
+    return save_tables(spark, {"coefficients": coefficients, "summaries": summaries}, output)
+
+
 def write_forest_imputed(
     spark: SparkSession, cohort_dir: str, output: str, **forest: int
 ) -> Release:
@@ -58,7 +87,7 @@ def write_forest_imputed(
 
 
 def write_importance(
-    spark: SparkSession, cohort_dir: str, output: str, scale: str = "KUSS", **test: int
+    spark: SparkSession, cohort_dir: str, output: str, scale: str = "KUSS", **test: int | str
 ) -> Release:
     """Write how one scale's imputed features predict each other, as ``pairs`` and ``matrix``."""
     cohort = read_cohort(spark, cohort_dir)
@@ -70,7 +99,7 @@ def write_importance(
 
 
 def write_feature_selection(
-    spark: SparkSession, cohort_dir: str, output: str, fraction: float = 0.25, **test: int
+    spark: SparkSession, cohort_dir: str, output: str, fraction: float = 0.25, **test: int | str
 ) -> Release:
     """Choose the features that matter most both as predictors and as targets, for each scale.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.models.least_squares import GOODNESS
 from panelkit.operators.flatten import flatten_days
 from panelkit.operators.impute import impute_mean
 from panelkit.operators.reshape import bind_rows, bind_tagged
@@ -10,6 +11,7 @@ from panelkit.plans.cohort.tables import (
     ATTRIBUTES,
     CASE,
     DAY,
+    SCALE,
     STUDY_DAYS,
     read_cohort,
     read_cohort_table,
@@ -100,6 +102,12 @@ def stacked_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_tagged(tables, "source_table")
 
 
+def discharge_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each scale's linear model of the day of discharge, and give its terms and its fit."""
+    saved = jobs.write_discharge_models(spark, data_dir, scratch_folder(spark, "discharge"))
+    return saved["coefficients"].join(saved["summaries"].select(SCALE, *GOODNESS), SCALE)
+
+
 def forest_imputed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases with each unknown attribute filled by chained random forests."""
     return learning.imputed_cases(read_cohort_table(spark, data_dir, "cases"))

@@ -1,8 +1,10 @@
 """Jobs that take bedside sheets and write a folder of tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from panelkit.plans.sheets import account, interventions, quality, scores, uploads
+from panelkit.plans.sheets import account, interventions, odds, quality, scores, uploads
 from panelkit.plans.sheets.cells import bad_cells, is_identified, typed_cells
 from panelkit.session import materialise, side_by_side, stored
 from panelkit.sources.releases import Release, new_release, save_tables
@@ -34,6 +36,35 @@ def analyse_interventions(
     return release
 
 
+def model_items(
+    rows: DataFrame,
+    output: str,
+    target: str = "interv",
+    predictors: Sequence[str] = odds.ITEM_PREDICTORS,
+) -> Release:
+    """Write what time and the parents' items add to each pain scale, as ``coefficients``."""
+    models = odds.item_models(scores.scores_by_slot(typed_cells(rows)), target, predictors)
+    return save_tables(rows.sparkSession, {"coefficients": models.coalesce(1)}, output)
+
+
+def bootstrap_interventions(
+    rows: DataFrame, output: str, resamples: int = odds.RESAMPLES, seed: int = odds.SEED
+) -> Release:
+    """Refit each pain score's logistic model on Poisson-weighted resamples of the children.
+
+    ``weights`` has every child's weight in every replicate, for use with any other model.
+    ``replicates`` has the coefficients of each fit, and ``intervals`` their 95% intervals.
+    """
+    summary = interventions.contrast_summary(scores.scores_by_slot(typed_cells(rows)))
+    with new_release(rows.sparkSession, output, seed=seed) as release:
+        bootstrap = odds.child_bootstrap(release.save("contrast_summary", summary), resamples, seed)
+        release.save_all(
+            {"replicates": lambda: odds.replicate_fits(bootstrap), "weights": bootstrap.weights}
+        )
+        release.save("intervals", odds.odds_intervals(release["replicates"]))
+    return release
+
+
 def report_quality(rows: DataFrame, output: str) -> Release:
     """Write the scores by sequence, the tables of the quality report, and its ``headline``."""
     typed = materialise(typed_cells(rows).where(is_identified()))

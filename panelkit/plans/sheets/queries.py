@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.plans.registry.queries import export
-from panelkit.plans.sheets import cells, interventions, jobs, quality, scores, uploads
+from panelkit.plans.sheets import cells, interventions, jobs, odds, quality, scores, uploads
 from panelkit.session import scratch_folder
 from panelkit.sources.tables import table_path
 
@@ -123,6 +123,19 @@ def intervention_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     return interventions.intervention_logit(contrast_summary(spark, data_dir))
 
 
+def item_logit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pain scale, the log odds of an intervention by score, time and the parents' 15 items."""
+    return odds.item_models(scores_by_slot(spark, data_dir))
+
+
+def resampled_logits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the logistic models on 1000 resamples of children; give each fit with its interval."""
+    output = scratch_folder(spark, "resampled-logits")
+    saved = jobs.bootstrap_interventions(stored_rows(spark, data_dir), output)
+    intervals = saved["intervals"].select("measure", "ci_low", "ci_high")
+    return saved["replicates"].join(intervals, "measure")
+
+
 def one_row_per_child(spark: SparkSession, data_dir: str) -> DataFrame:
     """One random observation of each child."""
     return interventions.one_row_per_child(scores_by_slot(spark, data_dir))

@@ -1,6 +1,8 @@
 """Textbook versions of the models, for one machine, to check the distributed ones against."""
 
 import math
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 
@@ -34,8 +36,9 @@ def origin_fit(x, y):
 
 
 def logit(x, y):
-    """The intercept's and the slope's estimate, std_error, statistic and p_value, row by row."""
-    design, coefficients = np.column_stack([np.ones(len(x)), x]), np.zeros(2)
+    """The intercept's and each slope's estimate, std_error, statistic and p_value, row by row."""
+    design = np.column_stack([np.ones(len(x)), x])
+    coefficients = np.zeros(design.shape[1])
     for _ in range(60):
         p = 1 / (1 + np.exp(-design @ coefficients))
         covariance = np.linalg.inv(design.T * (p * (1 - p)) @ design)
@@ -44,3 +47,26 @@ def logit(x, y):
         (b, error, b / error, reported(math.erfc(abs(b / error) / math.sqrt(2))))
         for b, error in zip(coefficients, np.sqrt(np.diag(covariance)), strict=True)
     ]
+
+
+def exact_least_squares(design, y):
+    """For whole numbers, by fractions: each term's estimate and std_error or None, and the RSS."""
+    table = np.column_stack([design, y]).astype(np.int64).astype(object)
+    swept = (table.T @ table) * Fraction(1)
+    lengths, fitted = swept.diagonal().copy(), []
+    for term in range(len(swept) - 1):
+        if (pivot := swept[term, term]) > lengths[term] * Fraction(1, 10**14):
+            row = swept[term] / pivot
+            swept -= np.outer(row, swept[term])
+            swept[term], swept[:, term], swept[term, term] = row, row, -1 / pivot
+            fitted.append(term)
+    variance = swept[-1, -1] / (len(y) - len(fitted))
+    terms = {at: (float(swept[at, -1]), math.sqrt(-swept[at, at] * variance)) for at in fitted}
+    return [terms.get(at) for at in range(len(swept) - 1)], float(swept[-1, -1])
+
+
+def separable(x, y):
+    """Whether a line has the outcomes on either side or on it; ``x`` are points not all in line."""
+    signed = np.column_stack([np.ones(len(x), int), x]).astype(object) * (2 * y - 1)[:, None]
+    margins = (signed @ np.cross(first, second) for first, second in combinations(signed, 2))
+    return any(any(side) and (all(side >= 0) or all(side <= 0)) for side in margins)
