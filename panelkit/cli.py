@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelkit.models.importance import RATERS
 from panelkit.plans.brewing import jobs as brewing
 from panelkit.plans.cohort import jobs as cohort
 from panelkit.plans.registry import jobs as registry
@@ -37,7 +38,11 @@ OPTIONS = {
     "scale": {"help": "the pain scale whose table is used"},
     "fraction": {"type": float, "help": "the share of the features to keep"},
     "trees": {"type": int, "help": "the number of trees in each forest"},
+    "method": {"choices": list(RATERS), "help": "what rates the predictors in each trial"},
     "max_trials": {"type": int, "help": "the most trials for one target"},
+    "target": {"help": "the column to explain"},
+    "predictors": {"nargs": "+", "help": "the columns to explain it by, in this order"},
+    "resamples": {"type": int, "help": "the number of bootstrap resamples"},
     "seed": {"type": int, "help": "the seed of all random choices"},
     "every": {"help": "keep running, and look for new files this often, such as '1 minute'"},
     "files_per_batch": {"type": int, "help": "the most files that one batch reads"},
@@ -93,13 +98,19 @@ JOBS = {
     "once-daily": (cohort.write_once_daily, []),
     "flat": (cohort.write_flat, []),
     "flat-imputed": (cohort.write_flat_imputed, []),
+    "discharge-models": (cohort.write_discharge_models, ["target", "predictors"]),
     "forest-impute": (cohort.write_forest_imputed, ["trees", "seed"]),
-    "importance": (cohort.write_importance, ["scale", "trees", "max_trials", "seed"]),
+    "importance": (cohort.write_importance, ["scale", "method", "trees", "max_trials", "seed"]),
     "select-features": (
         cohort.write_feature_selection,
-        ["fraction", "trees", "max_trials", "seed"],
+        ["fraction", "method", "trees", "max_trials", "seed"],
     ),
     "interventions": (_on_sheets(sheets.analyse_interventions), ["source", "seed"]),
+    "item-models": (_on_sheets(sheets.model_items), ["source", "target", "predictors"]),
+    "bootstrap-interventions": (
+        _on_sheets(sheets.bootstrap_interventions),
+        ["source", "resamples", "seed"],
+    ),
     "quality-report": (_on_sheets(sheets.report_quality), ["source"]),
     "export-positive": (_on_sheets(sheets.export_positive), ["source"]),
     "quarantine": (_on_sheets(sheets.quarantine_bad_cells), ["source"]),
