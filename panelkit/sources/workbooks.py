@@ -1,37 +1,33 @@
 """Reading the first sheet of many small Excel workbooks.
 
-Python only opens the archives. Spark's XML reader parses their parts, and column expressions
-follow the links between them, look up the shared strings and put each cell in its place.
+Python only opens the archives. Spark's XML reader parses the sheet and its shared strings, and
+column expressions look those up and put each cell in its place. The work grows in step with the
+sheet, even if that is formatted down to its last row.
 """
 
-import io
-import lzma
-import zipfile
-import zlib
-from contextlib import suppress
 from string import ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.syntax import all_quoted, array_sql, literal, once_sql, quoted
 from panelkit.operators.columns import columns_except
-
-# All that a cut, overwritten, encrypted or strangely packed archive makes the unpacking raise.
-_BAD_DATA = (zipfile.BadZipFile, zlib.error, lzma.LZMAError)
-_DAMAGED = (*_BAD_DATA, EOFError, OSError, OverflowError, RuntimeError, ValueError)
+from panelkit.sources.archives import unpack_workbooks
 
 _RICH_TEXT = "struct<t: string, r: array<struct<t: string>>>"
 _CELL = f"struct<_r: string, _t: string, v: string, is: {_RICH_TEXT}>"
-_SHEET = f"sheetData struct<row: array<struct<_r: int, c: array<{_CELL}>>>>"
-_LINKS = "Relationship array<struct<_Id: string, _Target: string>>"
-_TABS = "sheets struct<sheet: array<struct<_id: string>>>"
+_ROW = f"struct<_r: int, c: array<{_CELL}>>"
 _SHARED_STRING = "get(_strings, try_cast(c.v AS int))"
 
 # The last row that the file format allows. A greater number is damage.
 _LAST_ROW = 2**20
 
+# Spark's XML reader copies a list for every element that it adds, so long lists are cut into runs.
+_RUN_CHARACTERS = 2**15
+
+# A character that XML cannot hold is written as its UTF-16 units, each like _x000D_.
+_ESCAPE = r"_x(?i:d[89ab]\p{XDigit}{2}__xd[c-f]\p{XDigit}{2}|(?!d[89a-f])\p{XDigit}{4})_"
+
 
 def first_sheets(files: DataFrame, content: str, name: str, n_columns: int) -> DataFrame:
     """Replace the ``.xlsx`` bytes in ``content`` by a column ``name`` with the first tab's cells.
@@ -40,24 +36,22 @@ def first_sheets(files: DataFrame, content: str, name: str, n_columns: int) -> D
     ``n_columns`` (26 at most). Numbers are as stored, booleans 'TRUE' or 'FALSE', formulas their
     stored result, and empty cells and errors null. It is null unless the sheet is wholly readable.
     """
-    first_link = "filter(_links.Relationship, link -> link._Id = get(_tabs.sheets.sheet, 0)._id)"
     blank = f"array_repeat(string(NULL), {n_columns})"
     steps = {
-        "_links": _parsed("'xl/_rels/workbook.xml.rels'", _LINKS),
-        "_tabs": _parsed("'xl/workbook.xml'", _TABS),
-        "_target": f"get({first_link}, 0)._Target",
-        "_shared": _parsed("'xl/sharedStrings.xml'", f"si array<{_RICH_TEXT}>"),
-        "_strings": f"transform(_shared.si, item -> {_joined('item')})",
-        "_sheet": _parsed("IF(_target LIKE '/%', substr(_target, 2), 'xl/' || _target)", _SHEET),
+        "_shared": _parsed("'<all>' || _parts.strings || '</all>'", "sst", "si", _RICH_TEXT),
+        "_strings": f"transform(flatten(array_compact(_shared.sst.si)), s -> {_joined('s')})",
+        "_sheet": _parsed("_parts.sheet", "sheetData", "row", _ROW),
+        "_rows": "flatten(array_compact(_sheet.sheetData.row))",
+        "_addressed": "array_compact(transform(_rows, (r, at) -> IF(r._r IS NULL, NULL, at)))",
         "_filled": f"filter({_placed_rows(n_columns)}, r -> r.cells <> {blank})",
     }
-    parts = F.arrow_udf(_unzip, "map<string, string>")(quoted(content))
+    parts = F.arrow_udf(unpack_workbooks, "sheet string, strings string")(quoted(content))
     parsed = files.withColumn("_parts", parts)
     for step, sql in steps.items():
         parsed = parsed.selectExpr("*", once_sql(sql, step))
 
     lost_string = f"exists(r.c, c -> c._t = 's' AND c.v <> '' AND {_SHARED_STRING} IS NULL)"
-    unsound = f"exists(_sheet.sheetData.row, r -> r._r > {_LAST_ROW} OR {lost_string})"
+    unsound = f"exists(_rows, r -> r._r < 1 OR r._r > {_LAST_ROW} OR {lost_string})"
     readable = f"_sheet IS NOT NULL AND _sheet._corrupt_record IS NULL AND {unsound} IS NOT TRUE"
     gap = "int(coalesce(r.number - get(_filled, i - 1).number - 1, 0))"
     rows = f"flatten(transform(_filled, (r, i) -> array_repeat({blank}, {gap}) || array(r.cells)))"
@@ -68,46 +62,61 @@ def first_sheets(files: DataFrame, content: str, name: str, n_columns: int) -> D
 
 
 def _placed_rows(n_columns: int) -> str:
-    """SQL for the stored rows of the sheet, each with its ``number`` and its ``cells`` in place."""
+    """SQL for the rows that store a value, each with its ``number`` and its ``cells`` in place."""
     text = f"""nullif(CASE c._t
         WHEN 's' THEN {_SHARED_STRING}
         WHEN 'inlineStr' THEN {_joined("c.is")}
+        WHEN 'str' THEN {_unescaped("c.v")}
         WHEN 'b' THEN upper(string(try_cast(c.v AS boolean)))
         WHEN 'e' THEN NULL
         ELSE c.v END, '')"""
-    letters = array_sql(map(literal, ascii_uppercase[:n_columns]))
-    found_at = f"int(array_position({letters}, btrim(c._r, '0123456789')))"
-    # The position 0 of a column further right becomes the first one beyond.
-    columns = _numbered(f"transform(r.c, c -> pmod({found_at} - 1, {n_columns + 1}) + 1)")
-    stored = f"""zip_with(_sheet.sheetData.row, {_numbered("_sheet.sheetData.row._r")}, (r, n) ->
-        struct(n AS number, transform(r.c, c -> {text}) AS texts, {columns} AS columns))"""
+    parts = f"transform(r.c, c -> {text}) AS texts, {_column_numbers(n_columns)} AS columns"
+    has_value = "exists(r.c, c -> c.v IS NOT NULL OR c.is IS NOT NULL)"
+    row = f"IF({has_value}, struct({_row_number()} AS number, {parts}), NULL)"
     cell = "get(r.texts, int(array_position(r.columns, n)) - 1)"
     cells = f"transform(sequence(1, {n_columns}), n -> {cell})"
+    stored = f"array_compact(transform(_rows, (r, at) -> {row}))"
     return f"transform({stored}, r -> struct(r.number AS number, {cells} AS cells))"
 
 
-def _unzip(archives: pa.Array) -> pa.Array:
-    """The XML parts of each archive by name, without those that are damaged."""
-    unpacked = [{} for _ in archives]
-    for parts, content in zip(unpacked, archives.to_pylist()):
-        with suppress(*_DAMAGED), zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for part in (name for name in archive.namelist() if name.endswith((".xml", ".rels"))):
-                with suppress(*_DAMAGED):
-                    parts[part] = archive.read(part).decode("utf-8-sig")
-    return pa.array(unpacked, pa.map_(pa.string(), pa.string()))
+def _row_number() -> str:
+    """SQL for the number of the row ``r``, which is stored in place ``at``.
+
+    Without an address, it counts on from the last row that has one, found by binary search.
+    """
+    steps = array_sql(str(2**power) for power in range(_LAST_ROW.bit_length(), -1, -1))
+    search = "(last, step) -> IF(get(_addressed, last + step) < at, last + step, last)"
+    lead = "last -> IF(last < 0, 1L, bigint(_rows[_addressed[last]]._r) - _addressed[last])"
+    return f"coalesce(r._r, at + reduce({steps}, -1, {search}, {lead}))"
 
 
-def _parsed(part: str, fields: str) -> str:
+def _column_numbers(n_columns: int) -> str:
+    """SQL for the columns of the cells of ``r``. One without an address follows the one before."""
+    letters = array_sql(map(literal, ascii_uppercase[:n_columns]))
+    found_at = f"int(array_position({letters}, btrim(c._r, '0123456789')))"
+    # The position 0 of a column further right becomes the first one beyond.
+    given = f"transform(r.c, c -> pmod({found_at} - 1, {n_columns + 1}) + 1)"
+    following = "(so_far, n) -> array_append(so_far, coalesce(n, element_at(so_far, -1) + 1))"
+    all_but_first = f"so_far -> slice(so_far, 2, {n_columns})"
+    counted = f"reduce(slice({given}, 1, {n_columns}), array(0), {following}, {all_but_first})"
+    return f"IF(exists(r.c, c -> c._r IS NULL), {counted}, {given})"
+
+
+def _parsed(xml: str, holder: str, element: str, kind: str) -> str:
+    """SQL that parses a part, in which the list ``holder`` becomes several short ones."""
+    between = rf"(?s)\G.{{{_RUN_CHARACTERS}}}.*?(?:{element}|/)>(?=\s*<(\w+:)?{element}\b)"
+    in_runs = f"regexp_replace({xml}, {literal(between)}, '$0</$1{holder}><$1{holder}>')"
+    fields = f"{holder} array<struct<{element}: array<{kind}>>>, _corrupt_record string"
     options = "map('ignoreNamespace', 'true', 'ignoreSurroundingSpaces', 'false')"
-    return f"from_xml(_parts[{part}], '{fields}, _corrupt_record string', {options})"
+    return f"from_xml({in_runs}, '{fields}', {options})"
 
 
 def _joined(rich_text: str) -> str:
-    return f"concat_ws('', {rich_text}.t, {rich_text}.r.t)"
+    return _unescaped(f"concat_ws('', {rich_text}.t, {rich_text}.r.t)")
 
 
-def _numbered(addresses: str) -> str:
-    """SQL that fills the gaps among addresses: what has none follows the one before it."""
-    following = "array_append(so_far, coalesce(given, element_at(so_far, -1) + 1))"
-    all_but_first = "so_far -> slice(so_far, 2, size(so_far))"
-    return f"reduce({addresses}, array(0L), (so_far, given) -> {following}, {all_but_first})"
+def _unescaped(text: str) -> str:
+    pieces = f"regexp_extract_all({text}, {literal(_ESCAPE + '|[^_]+|_')}, 0)"
+    character = "decode(unhex(translate(piece, '_xX', '')), 'UTF-16BE')"
+    decoded = f"transform({pieces}, piece -> IF(startswith(piece, '_x'), {character}, piece))"
+    return f"IF(contains({text}, '_x'), array_join({decoded}, ''), {text})"
