@@ -8,19 +8,18 @@ rare words. Each feature has its own learning rate, and L1 leaves few weights th
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.texts import (
     TEXT,
+    binary_slices,
     chain_hashes,
     chunks,
     hashes_of,
@@ -30,7 +29,7 @@ from panelkit.llm.texts import (
     text_bytes,
     text_column,
 )
-from panelkit.models.blocks import block_number, count_blocks, spread_groups
+from panelkit.models.blocks import count_blocks, spread_groups
 from panelkit.session import materialise
 
 # Words and stems hash to the lower half of the features, and pairs to the upper. So a model has at
@@ -53,6 +52,9 @@ PRIOR = -2.0
 
 _CHUNK_BYTES = 2**20
 
+# The counts of so many neighbouring features travel as one row.
+_RANGE_FEATURES = 2**16
+
 
 @dataclass(frozen=True)
 class Ftrl:
@@ -112,8 +114,11 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` (0 or 1) from the texts of the documents with the same ``doc_id``.
 
-    At most ``max_examples`` labelled documents are used, chosen by hash. They are dealt into shards
-    of about ``shard_bytes``, each shard runs FTRL in one task, and Spark averages the weights.
+    At most ``max_examples`` labelled documents are used, chosen by hash, each with its whole text.
+    Tasks count the features of about ``shard_bytes`` of text each, and Spark adds up the counts to
+    choose the telling ones. The examples, cut down to those, then go through one run of FTRL. So
+    the model does not depend on the shards.
+
     Labels with a null are ignored, of conflicting ones toxic wins, and repeated rows count once.
     Labels of one kind only teach the bias alone.
     """
@@ -126,29 +131,30 @@ def train_toxicity(
     )
     texts = docs.selectExpr("doc_id", f"coalesce({TEXT}, '') AS text")
     examples = materialise(texts.join(F.broadcast(chosen), "doc_id").distinct())
-    n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0]
-    n_shards = count_blocks(n_bytes or 0, shard_bytes)
-
-    def fit(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for batch in shard:
-            texts = batch["text"]
-            sets = [s for some in chunks(texts, _CHUNK_BYTES) for s in feature_sets(texts[some])]
-            rows += zip(batch["doc_id"].to_pylist(), sets, batch["toxic"].to_pylist())
-        _, present, toxic = zip(*sorted(rows, key=lambda row: (row[0], row[1].sum())))
-        features, values = telling_features(present, toxic)
-        effects = learner.fit(_places(present, features), np.array(toxic), values) / n_shards
-        yield pa.record_batch({"feature": features, "effect": effects}).filter(effects != 0)
-
+    totals = examples.agg(F.count("*"), F.count_if("toxic"), F.sum(F.octet_length("text")))
+    n_examples, n_toxic, n_bytes = totals.first()
     limit_batches(docs.sparkSession)
-    dealt = examples.withColumn("shard", block_number(["doc_id"], n_shards, 1))
+    shards = examples.coalesce(count_blocks(n_bytes or 0, shard_bytes))
+    features, values = _choose_features(shards, rate=(n_toxic + 1) / (n_examples + 2))
+    telling = docs.sparkSession.sparkContext.broadcast((features, values))
+
+    def places(texts: pa.Array) -> pa.Array:
+        text, place = _occurrences(texts, telling.value[0])
+        bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds, place.astype(np.int32))
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample, (features, values) = sample.sort_by("lot"), telling.value
+        effects = learner.fit(list(sample["places"].to_numpy()), sample["toxic"].to_numpy(), values)
+        return pa.table({"feature": features, "effect": effects}).filter(effects != 0)
+
+    lot = F.xxhash64("doc_id", "places").alias("lot")
     weights = (
-        spread_groups(dealt, "shard", n_shards)
+        examples.withColumn("places", text_column(places, "array<int>", _CHUNK_BYTES))
+        .select(lot, "places", "toxic")
+        .groupBy()
         .applyInArrow(fit, "feature long, effect double")
-        .groupBy("feature")
-        .agg(F.expr("double(sum(CAST(effect AS decimal(18, 9)))) AS effect"))
         .toArrow()
-        .sort_by("feature")
     )
     return ToxicityModel(weights["feature"].to_numpy(), weights["effect"].to_numpy())
 
@@ -175,41 +181,58 @@ def feature_sets(texts: pa.Array) -> list[np.ndarray]:
     return np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, len(texts))))
 
 
-def telling_features(
-    examples: Sequence[np.ndarray], toxic: Sequence[bool]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features that are significantly commoner in toxic examples, then the bias; and values.
+def feature_values(n_toxic: np.ndarray, n_clean: np.ndarray, rate: float) -> np.ndarray:
+    """The values of features that so many toxic and clean examples have; ``rate`` of all are toxic.
 
     A value is the smoothed share of toxic examples among those with the feature, lowered while the
-    evidence for it is weak.
+    evidence for it is weak. It is 0 unless that share is significantly above the rate.
     """
-    counts = np.zeros(N_FEATURES, np.int32)
-    for present in compress(examples, toxic):
-        counts[present] += 1
-    features = np.flatnonzero(counts > 1)
-    n_toxic, counts[:] = counts[features], 0
-    for present in compress(examples, np.logical_not(toxic)):
-        counts[present] += 1
-    n_clean, rate = counts[features], (sum(toxic) + 1) / (len(toxic) + 2)
-    n = n_toxic + n_clean
-    evidence = 2 * n_toxic * np.log(n_toxic / (n * rate))
+    n = np.maximum(n_toxic + n_clean, 1)
+    evidence = 2 * n_toxic * np.log(np.maximum(n_toxic, 1) / (n * rate))
     evidence += 2 * n_clean * np.log(np.maximum(n_clean, 1) / (n * (1 - rate)))
-    values = (n_toxic + rate) / (n + 1) * np.minimum(evidence / FULL_EVIDENCE, 1)
-    values[features >> HASH_BITS == 1] *= PAIR_VALUE
-    telling = (n_toxic > n * rate) & (evidence > MIN_EVIDENCE)
-    return np.append(features[telling], BIAS), np.append(values[telling], BIAS_VALUE)
-
-
-def _places(examples: Sequence[np.ndarray], features: np.ndarray) -> list[np.ndarray]:
-    """For each example, where those of its features that are among the sorted ones stand."""
-    listed = _marked(features)
-    return [np.searchsorted(features, present[listed[present]]) for present in examples]
-
-
-def _marked(features: np.ndarray) -> np.ndarray:
-    marks = np.zeros(N_FEATURES + 1, bool)
-    marks[features] = True
-    return marks
+    telling = (n_toxic > np.maximum(n * rate, 1)) & (evidence > MIN_EVIDENCE)
+    return telling * (n_toxic + rate) / (n + 1) * np.minimum(evidence / FULL_EVIDENCE, 1)
+
+
+def _choose_features(examples: DataFrame, rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """The features that their counts over all examples give a value, then the bias; and values."""
+    bounds = np.arange(0, N_FEATURES + 1, _RANGE_FEATURES)
+    numbers = np.arange(len(bounds) - 1, dtype=np.int32)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((N_FEATURES, 2), np.int32)
+        for texts, labels in (batch.columns for batch in batches):
+            for some in chunks(texts, _CHUNK_BYTES):
+                for present, toxic in zip(feature_sets(texts[some]), labels[some].to_pylist()):
+                    counts[present, int(toxic)] += 1
+        by_range = pa.table({"range": numbers, "counts": binary_slices(counts, bounds)})
+        yield from by_range.to_batches(max_chunksize=4)
+
+    def choose(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((_RANGE_FEATURES, 2), np.int64)
+        for batch in parts:
+            first, (data, _) = bounds[batch["range"][0].as_py()], text_bytes(batch["counts"])
+            counts += data.view(np.int32).reshape(-1, *counts.shape).sum(axis=0)
+        values = feature_values(counts[:, 1], counts[:, 0], rate)
+        values *= PAIR_VALUE if first >> HASH_BITS else 1
+        telling = np.flatnonzero(values)
+        yield pa.record_batch({"feature": first + telling, "value": values[telling]})
+
+    counted = examples.select("text", "toxic").mapInArrow(count, "range int, counts binary")
+    ranges = spread_groups(counted, "range", len(numbers))
+    chosen = ranges.applyInArrow(choose, "feature long, value double").toArrow().sort_by("feature")
+    return np.append(chosen["feature"], BIAS), np.append(chosen["value"], BIAS_VALUE)
+
+
+def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which text has which of the sorted ``features``, by its place among them; each pair once."""
+    listed, found = np.zeros(N_FEATURES + 1, bool), []
+    listed[features] = True
+    for text, feature in _features(texts):
+        kept = listed[feature]
+        found.append((text[kept], feature[kept]))
+    text, feature = _distinct(found)
+    return text, np.searchsorted(features, feature)
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
@@ -217,12 +240,8 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         features, effects = weights.value
-        weighted, found = _marked(features), []
-        for text, feature in _features(texts):
-            kept = weighted[feature]
-            found.append((text[kept], feature[kept]))
-        text, feature = _distinct(found)
-        evidence = np.bincount(text, effects[np.searchsorted(features, feature)], len(texts))
+        text, place = _occurrences(texts, features)
+        evidence = np.bincount(text, effects[place], len(texts))
         return pa.array(_sigmoid(PRIOR + effects[features == BIAS].sum() + evidence))
 
     return text_column(score, "double", _CHUNK_BYTES)

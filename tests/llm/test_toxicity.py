@@ -3,14 +3,18 @@
 import math
 import random
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from panelkit.llm import toxicity
 from panelkit.llm.toxicity import Ftrl, drop_toxic, score_toxicity, train_toxicity
-from tests.llm.prose import ODD_ROWS, babble
-from tests.support import rows
+from tests.llm.prose import ODD_ROWS, babble, words
+from tests.support import rows, setting
 
 LABELS = "doc_id long, toxic int"
 
@@ -52,16 +56,64 @@ def test_updates_follow_the_per_coordinate_rule():
 
 
 def test_only_features_that_go_with_the_toxic_label_take_part():
-    everywhere, rude, mostly_rude, polite, rare = range(5)
-    toxic = [n < 20 for n in range(100)]
-    examples = [
-        np.array([everywhere, rude if n < 20 else polite, *[mostly_rude] * (n < 30)])
-        for n in range(100)
-    ]
-    examples[0] = np.append(examples[0], rare)
-    features, values = toxicity.telling_features(examples, toxic)
-    assert features.tolist() == [rude, mostly_rude, toxicity.BIAS]
-    assert 1 > values[0] > values[1] > 0.5
+    n_toxic, n_clean = np.array([20, 20, 20, 0, 1]), np.array([80, 0, 10, 80, 0])
+    everywhere, rude, mostly_rude, polite, rare = toxicity.feature_values(n_toxic, n_clean, 0.2)
+    assert 1 > rude > mostly_rude > 0.5 and everywhere == polite == rare == 0
+
+
+def plain_features(text):
+    """A text's features, one word at a time."""
+
+    def chained(first, then):
+        mixed = ((first ^ first >> 29) * 0x9E3779B97F4A7C15 + then) % 2**64
+        return (mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93 % 2**64
+
+    said = [word.encode() for word in words(text)]
+    hashes = [xxhash.xxh3_64_intdigest(word + b" ") for word in said]
+    stems = [reduce(chained, word[:n], 0) for word in said for n in range(4, min(len(word), 9))]
+    pairs = [chained(a + (n > 1), b) for n in (1, 2, 3) for a, b in zip(hashes, hashes[n:])]
+    return {h >> 42 for h in hashes + stems} | {2**22 + (h >> 42) for h in pairs}
+
+
+def test_features_counts_and_scores_are_those_of_a_plain_version(documents, table):
+    training = [*labelled(random.Random(6), 300), (300, "interminable " * 50_000 + "grelk", 1)]
+    present = [plain_features(text) for _, text, _ in training]
+    found = toxicity.feature_sets(pa.array([text for _, text, _ in training]))
+    assert [set(features) for features in found] == present
+
+    counts = defaultdict(lambda: [0, 0])
+    for features, (*_, toxic) in zip(present, training, strict=True):
+        for feature in features:
+            counts[feature][1 - toxic] += 1
+    values = toxicity.feature_values(*np.transpose([*counts.values()]), 102 / 303)
+    expected = {f: v * (0.25 if f >= 2**22 else 1) for f, v in zip(counts, values) if v}
+
+    class Unlearned(Ftrl):
+        def fit(self, examples, toxic, values):
+            return values
+
+    docs = documents(*[row[:2] for row in training])
+    labels = table(LABELS, *[row[::2] for row in training])
+    model = train_toxicity(docs, labels, shard_bytes=200_000, learner=Unlearned())
+    assert dict(zip(*model)) == pytest.approx(expected | {toxicity.BIAS: 3})
+    log_odds = [-2 + 3 + sum(expected.get(f, 0) for f in features) for features in present]
+    scores = [row[1] for row in rows(score_toxicity(docs, model))]
+    assert scores == pytest.approx([1 / (1 + math.exp(-odds)) for odds in log_odds])
+
+
+def test_rare_insults_are_learned_whatever_the_padding_and_the_shards(spark, documents, table):
+    chance = random.Random(7)
+    insults = ["".join(chance.choices("bdfgklprstvz", k=7)) for _ in range(40)]
+    texts = [babble(chance, 30, 3000) + chance.choice(insults) * (n % 10 == 0) for n in range(5000)]
+    docs = documents(*enumerate(texts))
+    labels = table(LABELS, *[(n, int(n % 10 == 0)) for n in range(4000)])
+    padded = docs.withColumn("text", F.rpad("text", 4000, " "))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        models = [train_toxicity(source, labels, shard_bytes=10**6) for source in (docs, padded)]
+    np.testing.assert_array_equal(*models)
+    judged = rows(score_toxicity(padded.where("doc_id >= 4000"), models[1]))
+    assert np.mean([predicted for n, _, predicted in judged if n % 10 == 0]) > 0.95
+    assert not any(predicted for n, _, predicted in judged if n % 10)
 
 
 def test_few_labels_teach_a_stem_and_spare_the_harmless_word_it_spells(documents, table):
