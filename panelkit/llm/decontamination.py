@@ -8,6 +8,7 @@ Words are runs of anything but ASCII signs and blanks, with A-Z lower-cased. A m
 ``window`` words on; an item that has fewer words, but some, counts if it occurs whole.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +25,13 @@ from panelkit.operators.reshape import bind_rows
 from panelkit.operators.sizes import broadcast_if_small
 from panelkit.session import materialise
 
+_SPAN = "struct<start: long, length: long>"
 _MATCH = "struct<start: long, length: long, item_id: string, item_start: long>"
 _ROW_KEY = "sha2(concat_ws(':', coalesce(string(doc_id), ''), text), 256)"
 
-# Going through the matches by their starts, count the words that lie beyond all earlier ones.
+# Going through the spans by their starts, count the words that lie beyond all earlier ones.
 _WORDS_HIT = """
-    reduce(matches, struct(0L AS n, 0L AS reach), (so_far, m) -> struct(
+    reduce(sort_array(spans), struct(0L AS n, 0L AS reach), (so_far, m) -> struct(
         so_far.n + greatest(m.start + m.length - greatest(m.start, so_far.reach), 0) AS n,
         greatest(m.start + m.length, so_far.reach) AS reach
     )).n
@@ -52,7 +54,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Search = Sear
 
     Gives ``doc_id``, ``n_words``, ``n_hit`` (words inside any match), ``item_ids`` (as sorted
     strings), ``longest_match`` in words, and ``matches``: the ``start``, ``length``, ``item_id``
-    and ``item_start`` of every verbatim match that cannot be extended, counted in words from 0.
+    and ``item_start`` of the longest verbatim match with each item, counted in words from 0. Of
+    equally long ones, that is the first.
 
     Null and empty texts have no words, on either side. Items with one id are listed once, and one
     without an id matches but is not listed. Repeated rows and null ids get their own reports.
@@ -62,9 +65,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, how: Search = Sear
     report = docs.select("doc_id", F.expr(_ROW_KEY).alias("row"), found.alias("found"))
     report = report.select("doc_id", "row", "found.*")
     if earlier is not None:
-        more = earlier.groupBy("row").agg(F.flatten(F.collect_list("matches")).alias("more"))
-        report = report.join(more, "row", "left")
-        report = report.withColumn("matches", F.expr("coalesce(matches || more, matches)"))
+        lists = ("spans", "matches")
+        more = [F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in lists]
+        report = report.join(earlier.groupBy("row").agg(*more), "row", "left").withColumns(
+            {name: F.expr(f"coalesce({name} || more_{name}, {name})") for name in lists}
+        )
     return report.withColumn("matches", F.sort_array("matches")).selectExpr(
         "doc_id",
         "n_words",
@@ -86,7 +91,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, how: Search = Searc
 
 
 def leaked_items(report: DataFrame) -> DataFrame:
-    """Per item that occurs, its longest match in any shard and where that is; ties to the first."""
+    """Per item, the rows that match it, and its longest match and where; ties to the first."""
     matches = report.select("doc_id", F.inline("matches"))
     longest = F.expr(
         "min_by(struct(length, item_start, doc_id, start), (-length, doc_id, start, item_start))"
@@ -112,17 +117,18 @@ def _search(docs: DataFrame, benchmark: DataFrame, how: Search) -> tuple[Column,
 
     def affected(number: int) -> DataFrame:
         block = broadcast(number)
-        rows = docs.select(F.expr(_ROW_KEY).alias("row"), _matches(block, how).alias("found"))
-        rows = materialise(rows.select("row", "found.matches"))
+        searched = docs.select("doc_id", "text", _matches(block, how).alias("found"))
+        hit = searched.where("size(found.matches) > 0")
+        rows = materialise(hit.selectExpr(f"{_ROW_KEY} AS row", "found.spans", "found.matches"))
         block.unpersist()
-        return rows.where("size(matches) > 0").distinct()
+        return rows.distinct()
 
     further = [affected(number) for number in range(1, n_blocks)]
     return _matches(broadcast(0), how), bind_rows(further) if further else None
 
 
 def _matches(block: Broadcast, how: Search) -> Column:
-    """Each text's ``n_words`` and its ``matches`` with one block of items."""
+    """Each text's ``n_words``, its ``matches`` with one block of items, and the ``spans`` hit."""
 
     def search_shard(texts: pa.Array) -> pa.Array:
         item_ids, item_lengths, item_words, item_vocabulary = block.value
@@ -134,18 +140,50 @@ def _matches(block: Broadcast, how: Search) -> Column:
         in_shard = pc.index_in(item_vocabulary, vocabulary).fill_null(NO_MATCH).to_numpy()
         test = np.insert(in_shard[item_words], np.cumsum(item_lengths), NO_MATCH)
         item_of = owners(item_lengths + 1)
-        found = shard.maximal_matches(test, np.minimum(item_lengths, how.window)[item_of])
-
-        test_start, start, length = found[found[:, 1].argsort()].T
-        text_starts, item = bounds_of(words.per_text + 1), item_of[test_start]
-        bounds = np.searchsorted(start, text_starts)
-        matches = {
-            "start": start - text_starts[owners(np.diff(bounds))],
-            "length": length,
-            "item_id": item_ids.take(item),
-            "item_start": test_start - bounds_of(item_lengths + 1)[item],
+        passages = shard.passages(test, np.minimum(item_lengths, how.window)[item_of])
+        matches, reach = _longest_matches(passages, owners(words.per_text + 1), item_of)
+
+        (start, length, test_start), text_starts = matches.T, bounds_of(words.per_text + 1)
+        item = item_of[test_start]
+        item_start = test_start - bounds_of(item_lengths + 1)[item]
+        details = {"length": length, "item_id": item_ids.take(item), "item_start": item_start}
+        hit = np.maximum.accumulate(reach) > np.arange(len(reach))
+        first, end = np.flatnonzero(np.diff(hit, prepend=False)).reshape(-1, 2).T
+        found = {
+            "n_words": words.per_text,
+            "spans": _by_text(text_starts, first, length=end - first),
+            "matches": _by_text(text_starts, start, **details),
         }
-        per_text = pa.ListArray.from_arrays(bounds, pa.record_batch(matches).to_struct_array())
-        return pa.record_batch({"n_words": words.per_text, "matches": per_text}).to_struct_array()
-
-    return text_column(search_shard, f"n_words long, matches array<{_MATCH}>", how.shard_bytes)
+        return pa.record_batch(found).to_struct_array()
+
+    kind = f"n_words long, spans array<{_SPAN}>, matches array<{_MATCH}>"
+    return text_column(search_shard, kind, how.shard_bytes)
+
+
+def _longest_matches(
+    passages: Iterable[tuple[np.ndarray, ...]], text_of: np.ndarray, item_of: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start, length and test start per text and item; and how far matches reach from each word."""
+    found, reach = [np.empty((0, 3), np.int64)], np.zeros(len(text_of), np.int64)
+    for starts, test_starts, lengths in passages:
+        reach[starts] = np.maximum(reach[starts], starts + lengths.max())
+        starts = starts[_leaders(text_of[starts], starts)]
+        best = np.tile(_leaders(item_of[test_starts], -lengths, test_starts), len(starts))
+        starts = starts.repeat(len(best) // len(starts))
+        found.append(np.column_stack([starts, lengths[best], test_starts[best]]))
+    start, length, test_start = matches = np.concatenate(found).T
+    pair = text_of[start] << 32 | item_of[test_start]
+    return matches.T[_leaders(pair, -length, start, test_start)], reach
+
+
+def _leaders(groups: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """For each group in turn, the place of its member that comes first in ``order``."""
+    ranked = np.lexsort([*order[::-1], groups])
+    return ranked[np.diff(groups[ranked], prepend=-1) != 0]
+
+
+def _by_text(text_starts: np.ndarray, start: np.ndarray, **fields: np.ndarray) -> pa.Array:
+    """Entries that are listed text by text as one list for each, with ``start`` counted in it."""
+    text = np.searchsorted(text_starts, start, "right") - 1
+    entries = pa.record_batch({"start": start - text_starts[text], **fields}).to_struct_array()
+    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(text_starts))), entries)

@@ -1,8 +1,8 @@
 """The suffix array of one shard of training text, with words as its symbols."""
 
-import numpy as np
+from collections.abc import Iterator
 
-from panelkit.llm.texts import run_positions
+import numpy as np
 
 # In a test text this stands between items, and for a word that the shard does not have.
 NO_MATCH = -1
@@ -15,26 +15,37 @@ class SuffixArray:
         self.symbols = symbols
         self.order = _sort_suffixes(symbols)
 
-    def maximal_matches(self, test: np.ndarray, shortest: np.ndarray) -> np.ndarray:
-        """All matches that cannot be extended either way: rows of test start, start and length.
+    def passages(
+        self, test: np.ndarray, shortest: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """What the shard shares with ``test``: sorted starts, with test starts and their lengths.
+
+        Each of a passage's starts matches each of its test starts for at least that length, and
+        every match that cannot be extended is among these. The pairs are never spelled out, so a
+        passage takes as much room as its occurrences on both sides together.
+        """
+        found = self._ranges(test, shortest)
+        found = found[np.lexsort(found.T[:2])]
+        firsts = np.flatnonzero(np.diff(found[:, :2], axis=0, prepend=-1).any(axis=1))
+        for same_range in np.split(found, firsts)[1:]:
+            low, high, test_starts, lengths = same_range.T
+            yield np.sort(self.order[low[0] : high[0]]), test_starts, lengths
+
+    def _ranges(self, test: np.ndarray, shortest: np.ndarray) -> np.ndarray:
+        """Rows of the bounds of a range of the array, a test start, and how far they match.
 
-        Every suffix of ``test``, which ends in ``NO_MATCH``, narrows its range of the array by
-        binary search, one symbol at a time. What drops out of the range at some depth matches for
-        exactly that long, and counts if that reaches the suffix's entry in ``shortest``.
+        Every suffix of ``test``, which ends in ``NO_MATCH``, narrows its range by binary search,
+        one symbol at a time. A range is noted before it shrinks, if the match has by then reached
+        the suffix's entry in ``shortest``.
         """
         suffix = np.flatnonzero(test != NO_MATCH)
         low, high = np.zeros_like(suffix), np.full_like(suffix, len(self.order))
-        found, depth = [np.empty((0, 3), np.int64)], 0
+        found, depth = [np.empty((0, 4), np.int64)], 0
         while len(suffix):
             new_low, new_high = self._narrow(low, high, depth, test[suffix + depth])
             size, new_size = high - low, new_high - new_low
-            if len(ending := np.flatnonzero((new_size < size) & (depth >= shortest[suffix]))):
-                for first, end in ((low, new_low), (new_high, high)):
-                    n_dropped = (end - first)[ending]
-                    starts = self.order[run_positions(first[ending], n_dropped)]
-                    in_test = np.repeat(suffix[ending], n_dropped)
-                    matches = np.column_stack([in_test, starts, np.full_like(starts, depth)])
-                    found.append(matches[self.symbols[starts - 1] != test[in_test - 1]])
+            ending = (new_size < size) & (depth >= shortest[suffix])
+            found.append(np.column_stack([low, high, suffix, np.full_like(low, depth)])[ending])
             # If all its matches continue those of the suffix before it, a suffix can add nothing.
             goes_on = new_size > 0
             goes_on[1:] &= (np.diff(suffix) > 1) | (size[1:] > new_size[:-1])

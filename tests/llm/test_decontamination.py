@@ -44,8 +44,10 @@ def test_suffixes_are_sorted_and_every_maximal_match_is_found(texts, test, short
     symbols = [symbol for n, text in enumerate(texts) for symbol in [*text, 2 + n]]
     test, shard = [*test, NO_MATCH], SuffixArray(np.array(symbols))
     assert shard.order.tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
-    found = shard.maximal_matches(np.array(test), np.full(len(test), shortest))
-    assert sorted(found.tolist()) == sorted(all_maximal_matches(test, symbols, shortest))
+    passages = shard.passages(np.array(test), np.full(len(test), shortest))
+    found = [[i, j, n] for starts, *rest in passages for j in starts for i, n in zip(*rest)]
+    assert all(n >= shortest and test[i : i + n] == symbols[j : j + n] for i, j, n in found)
+    assert all(match in found for match in all_maximal_matches(test, symbols, shortest))
 
 
 @pytest.mark.parametrize("how", [Search(), Search(shard_bytes=900, block_bytes=700)])
@@ -73,6 +75,29 @@ def test_the_longest_match_is_located_at_the_end_of_a_long_text(documents, table
     assert rows(leaked_items(report)) == [("7", 2, 2995, 5, 1, 200_000)]
 
 
+def test_each_item_has_its_longest_and_first_match(documents, table):
+    chance = random.Random(3)
+    texts, items = ([chance.choices("ab", k=25) for _ in range(n)] for n in (8, 6))
+    docs = documents(*enumerate(map(" ".join, texts)))
+    report = find_contamination(docs, table(ITEMS, *enumerate(map(" ".join, items))), Search(6))
+    for text, (*_, found) in zip(texts, rows(report), strict=True):
+        expected = []
+        for number, item in enumerate(items):
+            matches = all_maximal_matches([*item, "end"], [*text, "stop"], 6)
+            best = sorted(matches, key=lambda match: (-match[2], match[1]))[:1]
+            expected += [(start, length, str(number), at) for at, start, length in best]
+        assert found == sorted(expected)
+
+
+def test_a_preamble_that_all_items_share_gives_one_match_for_each(documents, table):
+    preamble = "choose the one best answer to each of the following questions "
+    benchmark = table(ITEMS, *[(n, f"{preamble} q{n}") for n in range(2000)])
+    docs = documents((1, "".join(f"{preamble} q{n} or " for n in range(1000))))
+    report = find_contamination(docs, benchmark).first()
+    assert (report.n_hit, len(report.item_ids), len(report.matches)) == (12_000, 2000, 2000)
+    assert sum(match.length == 12 for match in report.matches) == 1000
+
+
 def test_empty_tables(documents, table):
     assert rows(find_contamination(documents(), table(ITEMS, (1, "a")))) == []
     assert rows(find_contamination(documents((1, "a")), table(ITEMS))) == [(1, 1, 0, [], 0, [])]
