@@ -188,11 +188,12 @@ def _count_holders(index: SignatureIndex, terms: pa.Array) -> np.ndarray:
 
 
 def _best_of_tasks(index: SignatureIndex, items: DataFrame, k: int) -> DataFrame:
-    queries = items.sparkSession.sparkContext.broadcast(weighed_queries(index, items.toArrow()))
     blocks, *totals = index
+    weighed = tuple(weighed_queries(index, items.toArrow()))
+    queries = blocks.sparkSession.sparkContext.broadcast(weighed)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranking = Ranking(queries.value, k, *totals)
+        ranking = Ranking(Queries(*queries.value), k, *totals)
         for batch in batches:
             for row in range(len(batch)):
                 ranking.consider(Block(batch, row))
