@@ -13,7 +13,7 @@ from string import ascii_letters, ascii_uppercase, digits
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.secret_features import DICTIONARY
+from panelkit.llm.secret_features import CONTEXT_CHARS, DICTIONARY
 
 # Names that credentials are assigned to, names of public digests and ids, and other settings.
 CREDENTIAL_NAMES = """
@@ -26,6 +26,12 @@ DIGEST_NAMES = """
     serial sha1 sha256 trace_id uuid
 """.split()
 SETTING_NAMES = "author class color date file host language name note region title type".split()
+OPTION_NAMES = "api-key client-secret db-password pass password secret token".split()
+
+# Names that sound like credentials and are not, and parameters that identify a public page.
+KEY_NAMES = "cache foreign group lookup partition primary row shortcut sort unique".split()
+LINK_PARAMETERS = "article doc id list p page ref si source utm_campaign v".split()
+ACRONYMS = "AES API CBC DB EC2 H264 HTTP2 ID IO IPV6 JSON MD5 PKCS12 S3 SQL SSL UTF8 XML".split()
 
 PLACEHOLDERS = """
     ******** <REDACTED> <your-token> YOUR_API_KEY_HERE changeme example password replace_me
@@ -44,20 +50,27 @@ SYLLABLES = "an ber ch de ein en er ge he in ing la ment on ou que re sch st ta
 
 # Whether it is a secret, the kinds of value, the kinds of surroundings, and the kind of path.
 CASES = (
-    (True, "hex mixed base64 uuid password issued", "credential credential", "any"),
-    (True, "weak", "credential credential url", "live"),
+    (True, "hex mixed base64 uuid password password issued", "credential credential", "any"),
+    (True, "hex mixed password password", "option tag", "any"),
+    (True, "weak", "credential credential url option tag", "live"),
+    (True, "passphrase", "password password", "live"),
     (True, "mixed password", "url", "any"),
-    (True, "hex mixed issued", "bearer", "any"),
+    (True, "hex mixed issued", "bearer signed_link", "any"),
     (True, "issued issued issued mixed key_block", "prose setting", "any"),
     (False, "hex hex mixed base64 uuid number", "digest", "any"),
     (False, "hex uuid number identifier file shouted", "prose prose setting", "any"),
+    (False, "class_name class_name constant constant release", "prose prose setting", "any"),
     (False, "placeholder variable identifier word", "credential credential setting", "any"),
-    (False, "placeholder variable word", "url bearer", "any"),
+    (False, "placeholder variable word", "url bearer option tag", "any"),
+    (False, "identifier identifier column column constant", "key_name", "any"),
+    (False, "message", "password password", "any"),
+    (False, "page_id page_id mixed hex", "link", "any"),
+    (False, "page_path", "host host host", "any"),
     (False, "weak", "credential credential url", "test"),
-    (False, "word word date weak", "setting", "any"),
+    (False, "word word date weak release", "setting setting_tag", "any"),
 )
 
-_ASSIGNMENTS = [' = "', "='", "=", ": ", '": "']
+_ASSIGNMENTS = [' = "', "='", "=", ": ", '": "', "' => '"]
 _HEX, _MIXED = digits + "abcdef", digits + ascii_letters
 
 
@@ -68,7 +81,7 @@ def starter_findings(spark: SparkSession, per_kind: int = 40, seed: int = 0) ->
     findings = [
         {
             "path": maker.choice(paths[path]),
-            "before": maker.before(around),
+            "before": maker.before(around)[-CONTEXT_CHARS:],
             "candidate": maker.value(value),
             "after": "@db.example.org" if around == "url" else maker.prose(),
             "is_secret": is_secret,
@@ -98,7 +111,7 @@ class _Maker(Random):
             case "uuid":
                 forms = ["-".join(self.run(_HEX, n) for n in (8, 4, 4, 4, 12))]
             case "password":
-                forms = [self.run(_MIXED + digits + "!#$%*+?^", 8, 22)]
+                forms = [self.run(_MIXED + digits + "!#$%&*+?@^", 8, 22)]
             case "weak":
                 ending = self.run(digits, 2, 4) + self.choice(["", "!", "#"])
                 forms = [words[0] + ending, plain.title() + ending]
@@ -119,6 +132,30 @@ class _Maker(Random):
                 joined = self.choice("_-").join(words)
                 camel = words[0] + words[1].title() + plain.title()
                 forms = [joined, joined.upper(), camel, f"{plain}_{words[0]}_{self.run(digits, 2)}"]
+            case "column":
+                forms = [f"{plain}_{words[0]}{self.run(digits, 0, 2)}"]
+            case "class_name":
+                parts = [self.choice(ACRONYMS), plain.title(), *map(str.title, words)]
+                forms = ["".join(self.sample(parts, 4))]
+            case "constant":
+                parts = [*self.sample(ACRONYMS, 4), *map(str.upper, words), self.run(digits, 1, 4)]
+                forms = [self.choice("__-").join(self.sample(parts, self.randint(3, 8)))]
+            case "release":
+                number = ".".join(self.run(digits, 1, 2) for _ in range(3))
+                build = self.choice(ACRONYMS).lower()
+                forms = [f"{number}-{plain}", f"{plain}-{build}-{number[0]}"]
+            case "passphrase":
+                forms = [" ".join(self.run(SYLLABLES, 2, 4) for _ in range(self.randint(3, 6)))]
+                forms.append(f"{forms[0]} {self.run(digits, 1, 4)}")
+            case "message":
+                subject = self.choice(["password", "secret", "your password"])
+                forms = [f"{words[0].title()} {self.choice(SMALL_WORDS)} {subject}"]
+                forms.append(f"{subject.capitalize()} {self.choice(SMALL_WORDS)} {plain}.")
+            case "page_id":
+                forms = [self.run(_MIXED + "_-", 8, 22)]
+            case "page_path":
+                page = self.value(self.choice(["page_id", "mixed", "hex", "number"]))
+                forms = [f"com/{words[0]}/{page}", f"org/{plain}/{words[0]}/{page}/{words[1]}"]
             case "file":
                 forms = ["/".join([words[0], plain, words[1], self.run(digits, 1, 4), words[2]])]
             case "variable":
@@ -130,7 +167,17 @@ class _Maker(Random):
 
     def before(self, surroundings: str) -> str:
         """The text in front of a candidate in one of the surroundings in ``CASES``."""
+        host = f"https://{self.choice(['www', 'docs', 'api'])}.{self.run(SYLLABLES, 3)}."
+        page = f"{host}com/{self.choice(DICTIONARY)}?"
         names, links = {
+            "password": (["db_password", "passphrase", "password", "secret"], [' = "', '": "']),
+            "option": ([f"--{name}" for name in OPTION_NAMES] + ["password is"], [" ", " '"]),
+            "tag": ([f"<{name}" for name in CREDENTIAL_NAMES], [">"]),
+            "setting_tag": ([f"<{name}" for name in SETTING_NAMES], [">"]),
+            "key_name": ([f"{name}{self.choice(' _')}key" for name in KEY_NAMES], _ASSIGNMENTS),
+            "signed_link": ([page + name for name in CREDENTIAL_NAMES], ["="]),
+            "link": ([page + name for name in LINK_PARAMETERS], ["="]),
+            "host": ([host], [""]),
             "credential": (CREDENTIAL_NAMES, _ASSIGNMENTS),
             "digest": (DIGEST_NAMES, [*_ASSIGNMENTS, " ", " "]),
             "setting": ([self.choice(SETTING_NAMES), self.run(SYLLABLES, 3)], _ASSIGNMENTS),

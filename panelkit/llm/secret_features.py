@@ -4,31 +4,46 @@ Everything here is a built-in Spark expression. A *finding* is a struct, or a ro
 of a document, a ``candidate`` in it, and the text ``before`` and ``after`` the candidate.
 """
 
+import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.functions.syntax import literal
-
 CONTEXT_CHARS = 48
 
 # A value that is a URL or an assignment itself is passed over, and what it holds is found.
 _PLAIN = r"(?![a-z+]{2,16}://|[A-Za-z_-]{2,40}=[^=\s\"']{6})"
+_ASSIGNED = r"(?:=>|[=:])[ \t]{0,2}"
+_BARE = r"""[^\s"'`,;&]"""
+_OPTION = r"--[a-z-]{0,20}(?:pass|password|passwd|pwd|secret|token|key)|(?i:password) is"
 _CANDIDATE_KINDS = (
-    # A quoted value, the password of a URL, and a bare value after '=' or ':'.
-    rf"""(?<=[=:][ \t]{{0,2}}["']){_PLAIN}[^\s"']{{6,}}+(?=["'])""",
+    # A quoted value, the content of a tag, and the password of a URL.
+    rf"""(?<=["'])(?<={_ASSIGNED}.){_PLAIN}[^\s"']{{6,}}+(?=["'])""",
+    rf"(?<=>){_PLAIN}[^\s<>]{{6,}}+(?=</)",
     r"""(?<=:)[^\s"'@/:]{6,}+(?=@)""",
-    rf"""(?<=[=:][ \t]{{0,2}}){_PLAIN}[^\s"'`,;&/=:][^\s"'`,;&]{{5,}}+""",
+    # A bare value. An '&' belongs to it unless the next parameter of a link follows.
+    rf"""(?<={_ASSIGNED}){_PLAIN}(?![/=:>])(?=[^\s"'`,;]{{6}})"""
+    rf"{_BARE}++(?:&(?![\w.-]++=){_BARE}*+){{0,8}}+",
+    # The value of an option such as --password. Its last letters are the cheaper test.
+    r"""(?<=(?:ss|rd|wd|et|en|ey|is) |. ["'])"""
+    rf"""(?<=(?:{_OPTION}) ["']?)(?!-)[^\s"']{{6,}}+""",
     # A long run of token characters anywhere, unless it is just a long word.
     r"(?![A-Za-z][a-z]*+(?![\w+/-]))[\w+/-]{16,}+(?:\.[\w+/-]{16,}+){0,4}+={0,2}",
 )
 _KEY_LABEL = "[A-Z ]{0,16}PRIVATE KEY-----"
+_KEY_BLOCK = rf"-----BEGIN {_KEY_LABEL}[A-Za-z0-9+/=\s\\]*+-----END {_KEY_LABEL}"
+
+# Only what is assigned to a password may hold spaces; elsewhere, the single words are looked at.
+_PASSWORD = r"""(?i:pass|password|passwd|passphrase|pwd|secret)["']?[ \t]{0,2}"""
+_PHRASE = rf"""(?<=["'])(?<={_PASSWORD}{_ASSIGNED}.)[^\s"']++ [^"'\n]{{4,200}}+(?=["'])"""
 CANDIDATE = (
-    rf"(?<![A-Za-z0-9])(?:-----BEGIN {_KEY_LABEL}[A-Za-z0-9+/=\s\\]*+-----END {_KEY_LABEL}"
-    rf"|(?=\S{{6}})(?:{'|'.join(_CANDIDATE_KINDS)}))"
+    rf"(?<![A-Za-z0-9])(?:{_KEY_BLOCK}|{_PHRASE}|(?=\S{{6}})(?:{'|'.join(_CANDIDATE_KINDS)}))"
 )
 
+# How the tokens of some well-known services begin.
+_ISSUED = r"^(?:AKIA|ASIA|AIza|eyJ|gh[opsu]_|glpat-|[rs]k_live_|sk-|xox[abp]-|-----BEGIN)"
+
 # Common words of English, of program identifiers and of placeholders. Random keys contain few.
 DICTIONARY = """
     access account address admin and api application args array auth base bin body buffer build
@@ -73,8 +88,11 @@ def features(finding: Column, leanings: Mapping[str, Mapping[str, float]]) -> Co
     def share(pattern: str) -> Column:
         return F.regexp_count(candidate, F.lit(pattern)) / F.greatest(length, F.lit(1))
 
+    def covered(pattern: str) -> Column:
+        return 1 - F.length(F.regexp_replace(candidate, pattern, "")) / F.greatest(length, F.lit(1))
+
     longest_first = "|".join(sorted(DICTIONARY, key=len, reverse=True))
-    uncovered = F.length(F.regexp_replace(candidate, f"(?i){longest_first}", ""))
+    coverage = [covered(f"(?i){longest_first}"), covered("[A-Za-z][a-z]{3,}+")]
     transitions = [
         share("[a-z]++|[A-Z]++|[0-9]++|[^a-zA-Z0-9]++"),
         share("[a-zA-Z](?=[0-9])|[0-9](?=[a-zA-Z])"),
@@ -82,19 +100,20 @@ def features(finding: Column, leanings: Mapping[str, Mapping[str, float]]) -> Co
         share("(?i)[b-df-hj-np-tv-z](?=[aeiou])"),
         share(r"(.)(?=\1)"),
     ]
-    alphabet = [share(p) for p in ("[0-9]", "[A-Z]", "[g-zG-Z]", "[-_./]", r"[<>{}()\[\]]")]
-    setting = [before.rlike(r"""[=:]\s*["']?\z"""), finding["after"].startswith("@")]
+    alphabet = ["[0-9]", "[A-Z]", "[g-zG-Z]", "[-_./]", r"[<>{}()\[\]]", "[!#$%&*?@^]", " "]
+    runs = F.transform(F.split(candidate, "[-_./ ]"), lambda run: F.length(run))
+    form = [F.array_max(runs), candidate.rlike(_ISSUED), *map(share, alphabet)]
+    assigned, in_link = r"""(?:[=:>]|--[\w-]+)\s*["']?\z""", r"[?/]\S*\z"
+    setting = [before.rlike(assigned), before.rlike(in_link), finding["after"].startswith("@")]
     neighbours = [
         F.coalesce(extreme(_leanings_of(words, leanings.get(place, {}))), F.lit(0))
         for place, words in words_by_place(finding).items()
         for extreme in (F.array_min, F.array_max)
     ]
-    coverage = 1 - uncovered / F.greatest(length, F.lit(1))
-    columns = [length, coverage, *transitions, *alphabet, *setting, *neighbours]
+    columns = [length, *coverage, *transitions, *form, *setting, *neighbours]
     return F.array(*[column.cast("double") for column in columns])
 
 
 def _leanings_of(words: Column, known: Mapping[str, float]) -> Column:
-    entries = ", ".join(f"{literal(word)}, {value}D" for word, value in known.items())
-    table = F.expr(f"CAST(map({entries}) AS map<string, double>)")
-    return F.transform(words, lambda word: F.try_element_at(table, word))
+    table = F.from_json(F.lit(json.dumps(known)), "map<string, double>")
+    return let(table, lambda known: F.transform(words, lambda word: F.try_element_at(known, word)))

@@ -23,9 +23,8 @@ from panelkit.session import materialise
 
 FINDING = ("path", "before", "candidate", "after")
 
-# A word gets a leaning if so many findings have it in one place; only the commonest are kept.
+# A word gets a leaning if so many findings have it in one place.
 MIN_WORD_FINDINGS = 5
-MAX_WORDS = 512
 
 # Every tree ends in one of these two nodes, which lead to themselves: a vote is a node's number.
 _LEAVES = [{"feature": 0, "limit": 0.0, "low": vote, "high": vote} for vote in (0, 1)]
@@ -61,12 +60,13 @@ class SecretModel:
 
 
 def train_secret_model(
-    findings: DataFrame, max_findings: int = 50_000, trees: int = 25, depth: int = 10, seed: int = 7
+    findings: DataFrame, max_findings: int = 50_000, trees: int = 31, depth: int = 12, seed: int = 7
 ) -> SecretModel:
     """Learn ``is_secret`` from findings with a ``path``, ``before``, ``candidate`` and ``after``.
 
-    At most ``max_findings`` distinct ones are used, chosen by hash. Null texts are empty, and rows
-    without a label are ignored. Without any false positive to learn from, all candidates count.
+    At most ``max_findings`` distinct ones are used, chosen by hash. That also bounds their
+    neighbouring words, of which all that recur are learned. Null texts are empty, and rows without
+    a label are ignored. Without any false positive to learn from, all candidates count.
     """
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in FINDING]
     label = F.col("is_secret").cast("boolean").cast("int").alias("label")
@@ -179,7 +179,6 @@ def _word_leanings(sample: DataFrame) -> dict[str, dict[str, float]]:
         .agg(F.count("*").alias("n"), F.round(2 * F.avg("label") - 1, 3).alias("leaning"))
         .where(F.col("n") >= MIN_WORD_FINDINGS)
         .orderBy(F.desc("n"), "place", "word")
-        .limit(MAX_WORDS)
     )
     leanings = {place: {} for place in places}
     for place, word, _, leaning in common.collect():
