@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelkit.functions.syntax import quoted
 from panelkit.llm.decontamination import drop_contaminated
-from panelkit.llm.packing import packing_plan
+from panelkit.llm.packing import assemble_sequences, pack_documents
 from panelkit.llm.queries import load_tokenizer, read, toxicity_model
 from panelkit.llm.secret_examples import starter_findings
 from panelkit.llm.secret_scan import redact_secrets, train_secret_model
@@ -42,19 +42,24 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all rows, mask their credentials, and count ``n_chars`` anew where the text changed."""
+    """Keep all rows and mask their credentials.
+
+    A column ``source`` serves as the path, and one named ``n_chars`` is counted anew where the text
+    changed. Either may be absent.
+    """
     model = train_secret_model(starter_findings(spark))
-    masked = redact_secrets(docs.select("text", "source", F.struct("*").alias("row")), model)
-    n_chars = F.when(F.col("text") != F.col("row.text"), F.length("text"))
-    changed = {"text": F.col("text"), "n_chars": F.coalesce(n_chars, "row.n_chars")}
+    path = F.col("source") if "source" in docs.columns else F.lit("").alias("source")
+    masked = redact_secrets(docs.select("text", path, F.struct("*").alias("row")), model)
+    n_chars = F.expr("IF(text <> row.text, length(text), row.n_chars)")
+    changed = {"text": F.col("text"), "n_chars": n_chars}
     return masked.select(
         *[changed.get(name, F.col(f"row.{quoted(name)}")).alias(name) for name in docs.columns]
     )
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of 2048 tokens."""
-    return packing_plan(docs, load_tokenizer())
+    """Every row's token ``ids`` in pieces, which follow each other as sequences of 2048 tokens."""
+    return pack_documents(docs, load_tokenizer())
 
 
 STAGES = [
@@ -72,9 +77,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def save(spark: SparkSession, sf_dir: str, output: str) -> None:
-    """Publish the result of each stage under its name, as one release in ``output``."""
+    """Publish each stage's result and the joined ``sequences``, as one release in ``output``."""
     with new_release(spark, output) as release:
-        _run_stages(spark, sf_dir, release.save)
+        release.save("sequences", assemble_sequences(_run_stages(spark, sf_dir, release.save)))
 
 
 def _run_stages(spark: SparkSession, sf_dir: str, write_and_read) -> DataFrame:

@@ -6,21 +6,32 @@ Pieces are dealt into shards by hash, and each shard is packed by one task.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit.llm.byte_pairs import BytePairs
-from panelkit.llm.texts import binary_slices, bounds_of, map_documents, owners, run_positions
+from panelkit.llm.texts import (
+    LONG_ROWS,
+    binary_slices,
+    bounds_of,
+    map_documents,
+    owners,
+    run_positions,
+)
 from panelkit.models.blocks import count_blocks, spread_groups
-from panelkit.session import materialise
+from panelkit.session import stored
 
 CAPACITY = 2048
 SHARD_PIECES = 16_384
 
+_BATCH_PIECES = 512
+
 
 def cut_pieces(
     docs: DataFrame, tokenizer: BytePairs, capacity: int = CAPACITY, end_id: int = 0
@@ -58,22 +69,27 @@ def pack_pieces(
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Other columns stay, so drop ``ids`` first if only the plan is needed; an earlier placement is
-    replaced. Pieces go in from the longest down, ties by ``doc_id`` and ``piece``.
+    replaced. Pieces go in from the longest down, ties by ``doc_id`` and ``piece``. They come out
+    sequence by sequence, in the order of their offsets.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    # Rows without an id are told apart by their place, which the checkpoint then fixes.
+    # Rows without an id are told apart by their place, which writing them then fixes.
     lot = F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()), "piece")
-    pieces = materialise(pieces.withColumn("sequence_id", lot))
+    pieces = stored(pieces.withColumn("sequence_id", lot), "pieces", LONG_ROWS)
     n_shards = count_blocks(pieces.count(), shard_pieces)
 
-    def pack(shard: pa.Table) -> pa.Table:
-        number = shard["sequence_id"][0].as_py()
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = pa.Table.from_batches(batches).combine_chunks()
+        number, shard = shard["sequence_id"][0].as_py(), shard.drop_columns("sequence_id")
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        shard = shard.drop_columns("sequence_id").sort_by(order)
-        sequences, offsets = place_in_rounds(shard["length"].to_numpy(), capacity)
-        placed = shard.append_column("sequence_id", pa.array(sequences * n_shards + number))
-        return placed.append_column("offset", pa.array(offsets))
+        arrivals = pc.sort_indices(shard, order).to_numpy()
+        sequences, offsets = place_in_rounds(shard["length"].to_numpy()[arrivals], capacity)
+        in_sequence = np.lexsort([offsets, sequences])
+        for some in np.split(in_sequence, range(_BATCH_PIECES, len(shard), _BATCH_PIECES)):
+            places = {"sequence_id": sequences[some] * n_shards + number, "offset": offsets[some]}
+            own = dict(zip(shard.column_names, shard.take(arrivals[some]).columns, strict=True))
+            yield from pa.table(own | places).to_batches()
 
     dealt = pieces.withColumn("sequence_id", F.pmod("sequence_id", F.lit(n_shards)).cast("int"))
     return spread_groups(dealt, "sequence_id", n_shards).applyInArrow(pack, schema)
@@ -137,10 +153,18 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer: BytePairs, capacity: int = CAPACITY) -> DataFrame:
-    """Where every piece of every document goes, with ``ids_crc32`` in place of its ids.
+def pack_documents(
+    docs: DataFrame, tokenizer: BytePairs, capacity: int = CAPACITY, with_ids: bool = True
+) -> DataFrame:
+    """Every piece of every document in its place, with its ``ids`` and their ``ids_crc32``.
 
-    Further columns of ``docs`` are left out, and an empty table gives an empty one.
+    Without the ids this is only the plan, for which no token is shuffled. Further columns of
+    ``docs`` are left out, and an empty table gives an empty one.
     """
-    pieces = cut_pieces(docs, tokenizer, capacity)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    pieces = cut_pieces(docs, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"), capacity)
+
+
+def packing_plan(docs: DataFrame, tokenizer: BytePairs, capacity: int = CAPACITY) -> DataFrame:
+    """:func:`pack_documents` without the ids."""
+    return pack_documents(docs, tokenizer, capacity, with_ids=False)

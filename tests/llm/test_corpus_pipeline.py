@@ -1,6 +1,11 @@
 """The pipeline on a corpus with one planted case for each stage. All its texts are made up."""
 
+import os
 import random
+from collections import defaultdict
+
+import numpy as np
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from panelkit.llm import queries
@@ -39,6 +44,23 @@ def test_each_stage_acts_on_its_cases_and_keeps_the_rest(spark, table, library_i
     packed = dict(saved["packing"].groupBy("doc_id").sum("length").collect())
     assert packed == {row.doc_id: len(library_ids(row.text)) + 1 for row in cleaned}
 
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    sequences = {row[0]: np.frombuffer(row.ids, "<u4") for row in saved["sequences"].collect()}
+    assert max(map(len, sequences.values())) <= 2048
+    assert sum(map(len, sequences.values())) == sum(packed.values())
+    read_back = defaultdict(list)
+    for piece in saved["packing"].drop("ids").orderBy("piece").collect():
+        ids = sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        read_back[piece.doc_id] += ids.tolist()
+    decoded = {doc_id: library.decode(ids[:-1]) for doc_id, ids in read_back.items()}
+    assert decoded == {row.doc_id: row.text or "" for row in cleaned}
+
+
+def test_secrets_are_masked_in_a_table_of_ids_and_texts_alone(spark, table):
+    docs = table("doc_id long, text string", (1, f"token={SECRET}"), (2, None))
+    masked = corpus_pipeline.mask_secrets(spark, docs, "")
+    assert sorted(masked.collect()) == [(1, "token=<REDACTED>"), (2, None)]
+
 
 def test_empty_tables_pass_through_all_stages(spark, table, tmp_path):
     schemas = {"labels": "doc_id long, toxic int", "benchmark": "item_id long, text string"}
