@@ -1,177 +1,220 @@
-"""Nearest neighbours by Euclidean distance, with one vantage-point tree per shard.
+"""Nearest neighbours by Euclidean distance, with vantage-point trees between and within shards.
 
-Vectors are dealt into shards and queries into blocks, both by a hash of the id, so that even many
-copies of one vector spread evenly. A task builds a shard's tree and searches it for a block of
-queries. Spark then keeps each query's best results over all shards.
+A tree of a bounded sample cuts the space into regions, and every vector goes to a shard of its
+region. A query first searches a shard of its own region. It then visits only those regions that the
+triangle inequality leaves within its k-th distance. A task searches a shard by a tree of its own,
+and Spark keeps each query's best results over all shards.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import logging
+import math
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from panelkit.models.blocks import block_number, count_blocks
+from panelkit.functions.keys import row_uniform
+from panelkit.llm.vantage_trees import Nearest, Tree, build_tree, home_leaves, leaves_in_reach
+from panelkit.models.blocks import count_blocks, most_tasks
+from panelkit.operators.sizes import broadcast_if_small
+from panelkit.session import materialise
 
-LEAF_ROWS = 128
+log = logging.getLogger(__name__)
 
-# Bounds are loosened by this share of the terms they are made of, so that rounding prunes nothing.
-_ROUNDING = 1e-10
-_CELL = ["n_dimensions", "shard", "block"]
+FACTORS = (1.5, 2.0, 3.0, 4.0, 6.0)
 
+_SAMPLES_PER_SHARD, _SEARCHES_PER_TASK = 256, 16
+_ONE_REGION = np.zeros(1, np.int64)
+_REGION = ["n_dimensions", "region"]
+_SHARD = [*_REGION, "part"]
+_SEARCH = ["query_id", "factor"]
+_FOUND = "query_id long, factor double, vec_id long, score double"
 
-def nearest_neighbours(
-    vectors: DataFrame,
-    queries: DataFrame,
-    k: int = 10,
-    relaxation: float = 1.0,
-    shard_values: int = 2**21,
-    block_values: int = 2**22,
-) -> DataFrame:
-    """Each query's ``k`` nearest vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both tables have ``vec_id`` and ``embedding``. A subtree is skipped if ``relaxation`` times its
-    distance by the triangle inequality exceeds the k-th best so far. So 1 is an exact search, and
-    otherwise no missed vector is more than that factor nearer than the k-th result. ``score`` is
-    always the exact distance; ties go to the smaller id. A shard and a block hold about
-    ``shard_values`` and ``block_values`` components.
+class VectorIndex:
+    """The ``vec_id`` and ``embedding`` of a table, in shards for finding the ``k`` nearest.
 
-    A query never finds its own id, nor vectors of another length. Rows take no part if their id is
-    null, or their vector is null, zero, or has a null or non-finite component. Of rows with one
-    id, that with the least vector counts. With fewer than ``k`` candidates, all are returned; so
-    an empty table on either side gives an empty one. Further columns are left out.
-    """
-    if k < 1 or relaxation < 1:
-        raise ValueError("k and relaxation must be at least 1.")
-    vectors, n_shards = _dealt(vectors, "shard", shard_values)
-    queries, n_blocks = _dealt(queries, "block", block_values)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        best = _Best(*_as_arrays(block), k)
-        if len(shard) and len(block):
-            ids, points = _as_arrays(shard)
-            for rows, asking in _leaves_to_search(_build_tree(points), best, relaxation):
-                best.offer(asking, ids[rows], points[rows])
-        return best.table()
-
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(2 * n_shards * n_blocks, max(16 * cores, n_shards))
-
-    def cells(rows: DataFrame, other: str, n_others: int):
-        repeated = rows.withColumn(other, F.explode(F.expr(f"sequence(0, {n_others - 1})")))
-        return repeated.repartition(n_tasks, *_CELL).groupBy(*_CELL)
-
-    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (
-        cells(vectors, "block", n_blocks)
-        .cogroup(cells(queries, "shard", n_shards))
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    A shard holds about ``shard_values`` components, and so does the block of queries that a task
+    searches it for. The regions come from a sample of at most about ``sample_values`` components.
 
+    On either side, rows take no part if their id is null, or their vector is null, zero, or has a
+    null or non-finite component. Of rows with one id, that with the least vector counts. Of the
+    copies of a vector only the ``k + 1`` with the smallest ids can ever be found, so no others are
+    searched. Further columns are left out, and either table may be empty.
+    """
 
-def _dealt(rows: DataFrame, part: str, part_values: int) -> tuple[DataFrame, int]:
-    """The usable rows with the number of their ``part``, and how many parts there are."""
-    n_values = rows.agg(F.sum(F.array_size("embedding"))).first()[0]
-    n_parts = count_blocks(n_values or 0, part_values)
+    def __init__(
+        self, vectors: DataFrame, k: int = 10, shard_values: int = 2**19, sample_values: int = 2**23
+    ):
+        self.k, self.shard_values = k, shard_values
+        copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+        needed = _usable(vectors).withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy")
+        needed = materialise(needed)
+        routers = _fit_routers(needed, shard_values, sample_values)
+        self.routers = vectors.sparkSession.sparkContext.broadcast(routers)
+
+        located = materialise(needed.withColumn("region", self._home_region()))
+        n_parts = F.ceil(F.sum("n_dimensions") / (2 * shard_values)).alias("n_parts")
+        self.regions = broadcast_if_small(located.groupBy(_REGION).agg(n_parts))
+        self.shards = self._in_home_part(located)
+
+    def search(self, queries: DataFrame, factor: float = 1.0) -> DataFrame:
+        """Each query's nearest vectors: ``query_id``, ``rank``, ``vec_id`` and ``score``.
+
+        A region or subtree is skipped if ``factor`` times its distance by the triangle inequality
+        exceeds the k-th best so far. So 1 is an exact search, and otherwise no missed vector is
+        more than that factor nearer than the k-th result. ``score`` is always the exact distance;
+        ties go to the smaller id. A query never finds its own id, nor vectors of another length.
+        With fewer than ``k`` candidates, all are returned.
+        """
+        return self._search(_usable(queries), [factor]).drop("factor")
+
+    def choose_factor(self, queries: DataFrame, recall: float = 0.95, n_tried: int = 100) -> float:
+        """The greatest of the ``FACTORS`` that finds this share of the true neighbours, or else 1.
+
+        The right factor depends on how the vectors lie. So all are tried on ``n_tried`` of the
+        queries against an exact search, and must reach ``recall`` by two standard errors.
+        """
+        tried = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(n_tried)
+        is_true = F.max(F.expr("int(factor = 1)")).over(Window.partitionBy("query_id", "vec_id"))
+        measured = (
+            self._search(tried, [1.0, *FACTORS])
+            .withColumn("is_true", is_true)
+            .groupBy(_SEARCH)
+            .agg(F.avg("is_true").alias("found"))
+            .groupBy("factor")
+            .agg(F.expr("avg(found) - 2 * stddev_pop(found) / sqrt(count(1))"))
+        )
+        least_recall = dict(measured.collect())
+        log.info("Least recall by factor: %s", sorted(least_recall.items()))
+        sufficient = takewhile(lambda factor: least_recall.get(factor, 0) >= recall, FACTORS)
+        return max(sufficient, default=1.0)
+
+    def _search(self, queries: DataFrame, factors: Sequence[float]) -> DataFrame:
+        if self.k < 1 or min(factors) < 1:
+            raise ValueError("k and the factor must be at least 1.")
+        at_home = materialise(
+            self._in_home_part(queries.withColumn("region", self._home_region()))
+            .withColumnRenamed("vec_id", "query_id")
+            .withColumn("factor", F.explode(F.lit([float(factor) for factor in factors])))
+        )
+        first = materialise(self._visit(at_home.withColumn("reach", F.lit(math.inf))))
+        further = self._visit(materialise(self._further_visits(at_home, first)))
+        nearest_first = Window.partitionBy(_SEARCH).orderBy("score", "vec_id")
+        return (
+            first.union(further)
+            .select(*_SEARCH, F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= self.k)
+        )
+
+    def _further_visits(self, at_home: DataFrame, first: DataFrame) -> DataFrame:
+        """Each query with every other shard that may hold something within its k-th distance."""
+        known = first.groupBy(_SEARCH).agg(F.expr(f"IF(count(1) = {self.k}, max(score), NULL) kth"))
+        reach = ["coalesce(kth, double('inf')) AS reach", "(region, part) AS home"]
+        return (
+            self._in_reachable_regions(at_home.join(known, _SEARCH, "left").selectExpr("*", *reach))
+            .join(self.regions, _REGION)
+            .withColumn("part", F.expr("explode(sequence(0, n_parts - 1))"))
+            .where("NOT home <=> (region, part)")
+            .select(*_SEARCH, *_SHARD, "embedding", "reach")
+        )
+
+    def _visit(self, visits: DataFrame) -> DataFrame:
+        """The best that each query finds in the shard that it visits."""
+        k = self.k
+
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            shard, factors = shard.sort_by("vec_id"), block["factor"].to_numpy()
+            ids, width = shard["vec_id"].to_numpy(), shard["n_dimensions"][0].as_py()
+            points, queries = _points(shard["embedding"], width), _points(block["embedding"], width)
+            best = Nearest(block["query_id"].to_numpy(), queries, block["reach"].to_numpy(), k)
+            for rows, asking in leaves_in_reach(build_tree(points), queries, best.reach, factors):
+                best.offer(asking, ids[rows], points[rows])
+            query, _ = met = np.nonzero(np.isfinite(best.distances))
+            found = [best.query_ids[query], factors[query], best.ids[met], best.distances[met]]
+            return pa.table(found, [*_SEARCH, "vec_id", "score"])
+
+        # A shard that many queries visit is copied to several tasks.
+        n_blocks = F.ceil(F.sum("n_dimensions") / self.shard_values).alias("n_blocks")
+        loads = broadcast_if_small(visits.groupBy(_SHARD).agg(n_blocks))
+        n_searches = loads.agg(F.sum("n_blocks")).first()[0] or 1
+        n_tasks = max(min(n_searches, most_tasks(visits)), n_searches // _SEARCHES_PER_TASK)
+
+        def by_task(rows: DataFrame, block: str) -> GroupedData:
+            dealt = rows.join(loads, _SHARD).withColumn("block", F.expr(block))
+            task = [*_SHARD, "block"]
+            return dealt.toDF(*dealt.columns).repartition(n_tasks, *task).groupBy(task)
+
+        shards = by_task(self.shards, "explode(sequence(0, n_blocks - 1))")
+        paired = shards.cogroup(by_task(visits, "pmod(xxhash64(query_id, 1), n_blocks)"))
+        return paired.applyInArrow(search, _FOUND)
+
+    def _in_home_part(self, located: DataFrame) -> DataFrame:
+        """A region that proves too large for one shard is dealt into parts by a hash of the id."""
+        part = F.expr("pmod(xxhash64(vec_id, 0), n_parts)")
+        return located.join(self.regions, _REGION, "left").withColumn("part", part).drop("n_parts")
+
+    def _home_region(self) -> Column:
+        routers = self.routers
+
+        def locate(embeddings: pa.Array) -> pa.Array:
+            regions = np.empty(len(embeddings), np.int64)
+            for rows, points in _by_length(embeddings):
+                regions[rows] = home_leaves(routers.value.get(points.shape[1], _ONE_REGION), points)
+            return pa.array(regions)
+
+        return F.arrow_udf(locate, "long")("embedding")
+
+    def _in_reachable_regions(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every ``region`` that it cannot rule out."""
+        routers, place = self.routers, queries.columns.index("region")
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, points in _by_length(batch["embedding"]):
+                    router = routers.value.get(points.shape[1], _ONE_REGION)
+                    limits = batch["reach"].to_numpy()[rows], batch["factor"].to_numpy()[rows]
+                    for leaf, asking in leaves_in_reach(router, points, *limits):
+                        region = pa.repeat(leaf[0], len(asking))
+                        yield batch.take(rows[asking]).set_column(place, "region", region)
+
+        return queries.mapInArrow(route, queries.schema.toNullable())
+
+
+def _fit_routers(vectors: DataFrame, shard_values: int, sample_values: int) -> dict[int, Tree]:
+    """By length of vector, a tree of a sample in which each leaf stands for about one shard."""
+    n_rows, n_values = vectors.agg(F.count("*"), F.sum("n_dimensions")).first()
+    if not n_rows:
+        return {}
+    wanted = _SAMPLES_PER_SHARD * count_blocks(n_values, shard_values)
+    share, routers = min(wanted / n_rows, sample_values / n_values, 1), {}
+    sample = vectors.where(row_uniform(["vec_id"], 0) < share).toArrow().sort_by("vec_id")
+    for _, points in _by_length(sample["embedding"]):
+        length = points.shape[1]
+        routers[length] = build_tree(points, math.ceil(share * shard_values / length))
+    return routers
+
+
+def _usable(rows: DataFrame) -> DataFrame:
     usable = rows.select(F.col("vec_id").cast("long"), "embedding").where(
         "vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)"
         " AND forall(embedding, x -> abs(x) < double('inf'))"
     )
-    sized = usable.withColumn("n_dimensions", F.size("embedding"))
-    return sized.withColumn(part, block_number(["vec_id"], n_parts, 0)), n_parts
-
-
-def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and a vector for each."""
-    ids = rows["vec_id"].to_numpy()
-    values = rows["embedding"].combine_chunks().flatten().to_numpy().astype(float)
-    points = values.reshape(len(ids), -1 if len(ids) else 0)
-    distinct, first = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        order = np.lexsort([*points.T[::-1], ids])
-        first = order[np.searchsorted(ids[order], distinct)]
-    return distinct, points[first]
+    distinct = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return distinct.withColumn("n_dimensions", F.size("embedding"))
 
 
-@dataclass
-class _Node:
-    """Points within ``radius`` of the vantage point, and those beyond; a leaf is their rows."""
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of vector, the rows that have it and their points."""
+    lengths = pc.list_value_length(embeddings).to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        yield rows, _points(embeddings.take(rows), length)
 
-    vantage: np.ndarray
-    radius: float
-    inside: "_Node | np.ndarray"
-    outside: "_Node | np.ndarray"
-
-
-def _build_tree(points: np.ndarray) -> _Node | np.ndarray:
-    def grow(rows: np.ndarray) -> _Node | np.ndarray:
-        if len(rows) <= LEAF_ROWS:
-            return rows
-        # Points at the rim split best, and the last row is the farthest from the vantage above.
-        vantage, half = points[rows[-1]], len(rows) // 2
-        distances = np.linalg.norm(points[rows] - vantage, axis=1)
-        order = distances.argsort(kind="stable")
-        inside, outside = grow(rows[order[:half]]), grow(rows[order[half:]])
-        return _Node(vantage, distances[order[half]], inside, outside)
-
-    return grow(np.arange(len(points)))
-
-
-def _leaves_to_search(
-    tree: _Node | np.ndarray, best: "_Best", relaxation: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Leaves, each with the queries that cannot rule it out by what ``best`` holds by then.
-
-    Queries first go to the leaves that they lie in, so that the walk over the others can prune.
-    """
 
-    def walk(node, asking: np.ndarray, bound: np.ndarray, own_leaves: bool):
-        going = bound == 0 if own_leaves else relaxation * bound <= best.distances[asking, -1]
-        if not isinstance(node, _Node):
-            yield node, asking[going & ((bound == 0) == own_leaves)]
-        elif going.any():
-            asking, bound = asking[going], bound[going]
-            distance = np.linalg.norm(best.queries[asking] - node.vantage, axis=1)
-            beyond, doubt = distance - node.radius, _ROUNDING * (distance + node.radius)
-            for child, gap in ((node.inside, beyond), (node.outside, -beyond)):
-                yield from walk(child, asking, np.maximum(bound, gap - doubt), own_leaves)
-
-    for own_leaves in (True, False):
-        yield from walk(tree, np.arange(len(best.queries)), np.zeros(len(best.queries)), own_leaves)
-
-
-class _Best:
-    """The ``k`` nearest points that each query has met so far, nearest first."""
-
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
-        self.query_ids, self.queries = query_ids, queries
-        self.distances = np.full((len(queries), k), np.inf)
-        self.ids = np.zeros((len(queries), k), np.int64)
-
-    def offer(self, asking: np.ndarray, ids: np.ndarray, points: np.ndarray) -> None:
-        """Let some queries consider a leaf. A matrix product picks the pairs worth measuring."""
-        k, at_once = self.ids.shape[1], max(1, 2**22 // points.size)
-        for some in np.split(asking, range(at_once, len(asking), at_once)):
-            queries = self.queries[some]
-            squares = (queries**2).sum(axis=1)[:, None] + (points**2).sum(axis=1)
-            at_least = squares * (1 - _ROUNDING) - 2 * queries @ points.T
-            near = at_least <= self.distances[some, -1:] ** 2
-            query, point = np.nonzero(near & (ids != self.query_ids[some, None]))
-            measured = np.linalg.norm(queries[query] - points[point], axis=1)
-            changed = np.unique(some[query])
-            owner = np.concatenate([some[query], changed.repeat(k)])
-            distances = np.concatenate([measured, self.distances[changed].ravel()])
-            found = np.concatenate([ids[point], self.ids[changed].ravel()])
-            order = np.lexsort([found, distances, owner])
-            kept = order[np.searchsorted(owner[order], changed)[:, None] + np.arange(k)]
-            self.distances[changed], self.ids[changed] = distances[kept], found[kept]
-
-    def table(self) -> pa.Table:
-        """One row per query and neighbour."""
-        query, _ = met = np.nonzero(np.isfinite(self.distances))
-        columns = [self.query_ids[query], self.ids[met], self.distances[met]]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
+def _points(embeddings: pa.Array, length: int) -> np.ndarray:
+    return pc.list_flatten(embeddings).to_numpy().astype(float).reshape(-1, length)

@@ -13,7 +13,7 @@ from panelkit.llm.language_model import score_corpus
 from panelkit.llm.lexical_search import search
 from panelkit.llm.manifest import build_manifest
 from panelkit.llm.multiproofs import audit
-from panelkit.llm.neighbours import nearest_neighbours
+from panelkit.llm.neighbours import VectorIndex
 from panelkit.llm.packing import packing_plan
 from panelkit.llm.secret_examples import starter_findings
 from panelkit.llm.secret_scan import scan_secrets, train_secret_model
@@ -41,9 +41,6 @@ URL_RULES = (
 
 N_SHARDS = 24
 
-# On the 64-dimensional sample embeddings this still finds over 99% of the true neighbours.
-RELAXATION = 4.0
-
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a data folder."""
@@ -119,7 +116,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all vectors for each vector whose id is divisible by 100."""
     vectors = read(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), relaxation=RELAXATION)
+    index, queries = VectorIndex(vectors), vectors.where("vec_id % 100 = 0")
+    return index.search(queries, index.choose_factor(queries))
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelkit.llm import neighbours
-from panelkit.llm.neighbours import nearest_neighbours
+from panelkit.llm.neighbours import VectorIndex
 from panelkit.llm.queries import similar_vectors
+from panelkit.llm.vantage_trees import Nearest, build_tree, leaves_in_reach
 from tests.support import rows
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -29,17 +29,17 @@ def test_factor_one_is_exact_with_ties_copies_and_odd_rows(table):
     vectors = table(VECTORS, *listed, listed[0], (50, [99.0] * 3))
     vectors = vectors.selectExpr("*", "'other' AS shard", "'other' AS score")
     queries = vectors.where("vec_id % 50 = 0 OR vec_id >= 1500")
-    found = nearest_neighbours(vectors, queries, shard_values=2000, block_values=60)
+    found = VectorIndex(vectors, shard_values=24, sample_values=60).search(queries)
     assert rows(found) == list(exact(points, range(0, 1500, 50)))
 
 
 def test_a_larger_factor_prunes_more_and_errs_by_at_most_that_factor():
     points, asked = np.random.default_rng(11).normal(size=(8000, 4)), np.arange(0, 8000, 50)
     tenth = np.array([row[3] for row in exact(points, asked)][9::10])
-    tree, measured = neighbours._build_tree(points), {}
+    tree, measured = build_tree(points), {}
     for factor in (1, 3):
-        best, measured[factor] = neighbours._Best(asked, points[asked], 10), 0
-        for leaf, asking in neighbours._leaves_to_search(tree, best, factor):
+        best, measured[factor] = Nearest(asked, points[asked], np.full(160, np.inf), 10), 0
+        for leaf, asking in leaves_in_reach(tree, best.queries, best.reach, np.full(160, factor)):
             best.offer(asking, leaf, points[leaf])
             measured[factor] += len(leaf) * len(asking)
         assert (best.distances[:, -1] <= factor * tenth).all()
@@ -54,9 +54,47 @@ def test_recall_on_the_sample_embeddings(spark, data_dir):
     assert len(found) == len(true) and len(found & true) >= 0.95 * len(true)
 
 
+def structured(kind, n_rows):
+    """Vectors of 64 components that lie in a few dimensions, or whose components fade."""
+    random = np.random.default_rng(12)
+    if kind == "fading":
+        points = random.normal(size=(n_rows, 64)) / np.arange(1, 65)
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+    else:
+        points = random.normal(size=(n_rows, kind)) @ random.normal(size=(kind, 64))
+    return points.astype(np.float32)
+
+
+@pytest.mark.parametrize("kind", [4, 8, "fading"])
+def test_the_chosen_factor_keeps_recall_on_structured_vectors(spark, tmp_path, kind):
+    points = structured(kind, 20_000)
+    embeddings = pd.DataFrame({"vec_id": range(20_000), "embedding": list(points)})
+    embeddings.to_parquet(tmp_path / "embeddings.parquet")
+    true = {(row[0], row[2]) for row in exact(points.astype(float), range(0, 20_000, 100))}
+    found = {(row[0], row[2]) for row in rows(similar_vectors(spark, str(tmp_path)))}
+    assert len(found) == len(true) and len(found & true) >= 0.93 * len(true)
+
+
+def test_queries_skip_most_shards_even_in_an_exact_search(table, monkeypatch):
+    points, visits, visit = structured(4, 4000).astype(float), [], VectorIndex._visit
+
+    def counted(index, asking):
+        visits.append(asking.count())
+        return visit(index, asking)
+
+    monkeypatch.setattr(VectorIndex, "_visit", counted)
+    vectors = table(VECTORS, *enumerate(points.tolist()))
+    index = VectorIndex(vectors, shard_values=64 * 64)
+    found = rows(index.search(vectors.where("vec_id % 50 = 0")))
+    assert found == list(exact(points, range(0, 4000, 50)))
+    assert visits[0] == 80 and sum(visits) < 0.25 * 80 * index.regions.count()
+
+
 def test_few_candidates_and_none(table):
     two, none = table(VECTORS, (1, [3.0]), (2, [5.0])), table(VECTORS)
-    assert rows(nearest_neighbours(two, two)) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
-    assert rows(nearest_neighbours(none, two)) == rows(nearest_neighbours(two, none)) == []
+    index = VectorIndex(two)
+    assert rows(index.search(two)) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
+    assert rows(VectorIndex(none).search(two)) == rows(index.search(none)) == []
+    assert index.choose_factor(none) == 1
     with pytest.raises(ValueError, match="at least 1"):
-        nearest_neighbours(two, two, relaxation=0.5)
+        index.search(two, factor=0.5)
