@@ -46,8 +46,9 @@ def format_conversations(
     A tree's ``nodes`` are its turns, depth-first, as half-open intervals of ``token_ids``. A token
     attends to its node's ``ancestors`` and to its own node up to itself, and ``position_ids`` count
     along that path. ``loss_mask`` covers just the texts of ``trained_role``. Each conversation is
-    in one tree's ``conversations``. A tree that would exceed ``tree_tokens`` goes on in a new one;
-    a longer conversation is never cut, and has a tree to itself.
+    in one tree's ``conversations``. A tree that would exceed ``tree_tokens``, or that holds
+    ``TREE_CONVERSATIONS``, goes on in a new one. A longer conversation is never cut, and has a tree
+    to itself.
 
     A null role or text is empty, null turns come last, and ties go by role and text. Repeated rows
     are repeated turns. The rows without an id form one conversation. Further columns are ignored,

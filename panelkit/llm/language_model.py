@@ -4,13 +4,12 @@ For each order the plan is: explode the n-grams, group them into a count table t
 by hash, and join that table back to the exploded n-grams. The scores are then summed per document.
 No table is broadcast or collected, so the model may be far larger than any machine.
 
-One row per n-gram would shuffle many times the corpus. So documents are held in blocks, each block
-sends an n-gram only once, and those that it sends to one hash bucket share a row. However frequent
-an n-gram is, its bucket gets it once per block.
+One shuffled row per n-gram would be many times the corpus. So documents are held in blocks, each
+block sends an n-gram only once, and those that it sends to one hash bucket travel as an array,
+which Spark explodes on arrival. However frequent an n-gram is, its bucket gets it once per block.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,10 +39,11 @@ from panelkit.session import stored
 ORDER = 3
 BACKOFF = 0.4
 
-# There is one bucket for so many words of the corpus. Within its bucket an n-gram goes by 48 bits
-# of its hash, so at every corpus size it is taken for another with a probability below 1e-8.
-BUCKET_WORDS = 2**20
-KEY_BYTES = 6
+# There is one bucket, and one task, for so many words of the corpus. Past the limit, they grow.
+BUCKET_WORDS, MAX_BUCKETS = 2**20, 2**18
+
+# Numbers from this one on do not fit the byte that they are packed into.
+_LARGE = 255
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -59,8 +59,16 @@ class NgramModel(NamedTuple):
 def fit_model(
     corpus: DataFrame, order: int = ORDER, bucket_words: int = BUCKET_WORDS
 ) -> NgramModel:
-    """Count all n-grams of all rows. Words are runs of letters and digits, with A-Z lower-cased."""
-    return _count(_word_blocks(corpus, CHUNK_BYTES), order, bucket_words, min_count=1)
+    """Count all n-grams of all rows, by their 64-bit hashes.
+
+    Words are runs of letters and digits, with A-Z lower-cased. Null and empty texts have none, long
+    ones count whole, and repeated rows as often as they occur. Further columns are ignored, and an
+    empty table gives a model that knows nothing.
+    """
+    blocks = _word_blocks(corpus, CHUNK_BYTES)
+    n_words, n_buckets = _extent(blocks, bucket_words)
+    tables = [_counted(_explode(blocks, n, n_buckets)) for n in range(1, order + 1)]
+    return NgramModel([_saved(table.drop("n_blocks")) for table in tables], n_words, n_buckets)
 
 
 def score_documents(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF) -> DataFrame:
@@ -70,11 +78,16 @@ def score_documents(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF
     n-gram's context, times ``backoff`` for each word of context given up. An unknown word counts
     as ``backoff`` occurrences. N-grams do not reach across documents.
 
-    Gives ``doc_id``, ``n_words``, ``n_unknown``, ``log_score`` (the sum of the natural logarithms)
-    and ``perplexity``. A text without words, null included, has zeros and no perplexity. Repeated
-    rows and null ids are scored like any others.
+    Gives ``doc_id``, ``n_words``, ``n_unknown``, ``log_score`` (the sum of the natural logarithms),
+    ``mean_log_score`` per word and ``perplexity``. A text without words, null included, has zeros
+    and neither of the last two. Repeated rows and null ids are scored like any others, and long
+    texts to their end. Further columns are left out, and an empty table gives an empty one.
     """
-    return _score(_word_blocks(docs, CHUNK_BYTES), model, backoff, own_counts=False)
+    blocks, joined = _word_blocks(docs, CHUNK_BYTES), []
+    for order, table in enumerate(model.tables, 1):
+        by_bucket = table.repartitionById(model.n_buckets, "bucket")
+        joined.append(_join_counts(_explode(blocks, order, model.n_buckets), by_bucket, "count"))
+    return _score(blocks, joined, model.n_words, backoff, own_counts=False)
 
 
 def score_corpus(
@@ -86,12 +99,17 @@ def score_corpus(
 ) -> DataFrame:
     """As :func:`score_documents`, but score each row by the counts of all the other rows.
 
-    Otherwise every n-gram would be known from the document itself. N-grams that occur only once
-    then cannot affect any score, and are left out of the tables.
+    Otherwise every n-gram would be known from the document itself. Counting and joining share one
+    shuffle. A block knows the counts of the n-grams that no other has, so the tables omit those.
     """
-    blocks = _word_blocks(docs, block_bytes)
-    model = _count(blocks, order, bucket_words, min_count=2)
-    return _score(blocks, model, backoff, own_counts=True)
+    blocks, joined = _word_blocks(docs, block_bytes), []
+    n_words, n_buckets = _extent(blocks, bucket_words)
+    # The highest order has the largest shuffle, so it runs while the least is on disk.
+    for n in range(order, 0, -1):
+        exploded = _explode(blocks, n, n_buckets)
+        shared = _counted(exploded).where("n_blocks > 1")
+        joined.insert(0, _join_counts(exploded, shared, "count - n"))
+    return _score(blocks, joined, n_words, backoff, own_counts=True)
 
 
 def _word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -105,7 +123,8 @@ def _word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
                 "n_words": [len(numbers)],
                 "doc_ids": pa.ListArray.from_arrays([0, len(texts)], doc_ids),
                 "lengths": [words.per_text],
-                "words": [_to_planes(numbers)],
+                # All first bytes, then all second ones: small numbers compress far better so.
+                "words": [numbers.view(np.uint8).reshape(-1, 4).T.tobytes()],
                 "hashes": [hashes_of(vocabulary).tobytes()],
             }
         )
@@ -122,7 +141,8 @@ class _Block:
         self.lengths = row["lengths"][0].values.to_numpy()
         self.document = owners(self.lengths)
         self.place = run_positions(np.zeros_like(self.lengths), self.lengths)
-        numbers = _from_planes([row["words"][0].as_py()], np.int32)
+        planes = np.frombuffer(row["words"][0].as_py(), np.uint8).reshape(4, -1)
+        numbers = planes.T.flatten().view(np.int32)
         self.words = np.frombuffer(row["hashes"][0].as_py(), np.uint64)[numbers]
 
     def ngrams(self, order: int) -> np.ndarray:
@@ -133,83 +153,102 @@ class _Block:
         return hashes[self.place[order - 1 :] >= order - 1]
 
 
+def _extent(blocks: DataFrame, bucket_words: int) -> tuple[int, int]:
+    """The number of words, and of buckets for them."""
+    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
+    return n_words, min(count_blocks(n_words, bucket_words), MAX_BUCKETS)
+
+
 def _explode(blocks: DataFrame, order: int, n_buckets: int) -> DataFrame:
-    """Per block and bucket, the distinct ``ngrams`` in hash order, and their ``counts``."""
+    """Each block's distinct n-grams with their number ``n`` in it, partitioned by ``bucket``.
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    In the hash order of its block, an ``ngram`` has the place ``origin.first + at``.
+    """
+
+    def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
             hashes, counts = np.unique(_Block(row).ngrams(order), return_counts=True)
             bucket = ((hashes >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
             buckets, sizes = np.unique(bucket.astype(np.int32), return_counts=True)
-            keys = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+            bounds, block = bounds_of(sizes), pa.repeat(row["block"][0], len(buckets))
             yield pa.record_batch(
                 {
-                    "block": pa.repeat(row["block"][0], len(buckets)),
                     "bucket": buckets,
-                    "ngrams": binary_slices(keys, bounds_of(sizes)),
-                    "counts": binary_slices(counts.astype(np.int32), bounds_of(sizes)),
+                    "origin": pa.StructArray.from_arrays([block, bounds[:-1]], ["block", "first"]),
+                    "ngrams": pa.ListArray.from_arrays(bounds, hashes.view(np.int64)),
+                    "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
                 }
             )
 
-    schema = "block long, bucket int, ngrams binary, counts binary"
-    return blocks.drop("doc_ids").mapInArrow(explode, schema)
-
+    origin = "origin struct<block: long, first: long>"
+    return (
+        blocks.drop("doc_ids")
+        .mapInArrow(by_bucket, f"bucket int, {origin}, ngrams array<long>, counts array<int>")
+        .repartitionById(n_buckets, "bucket")
+        .selectExpr("bucket", "origin", "counts", "posexplode(ngrams) AS (at, ngram)")
+        .selectExpr("bucket", "ngram", "counts[at] AS n", "origin", "at")
+    )
 
-def _unpack(ngrams: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of exploded rows as numbers, and the bounds between the rows."""
-    data, bounds = text_bytes(ngrams.combine_chunks())
-    wide = np.zeros((len(data) // KEY_BYTES, 8), np.uint8)
-    wide[:, :KEY_BYTES] = data.reshape(-1, KEY_BYTES)
-    return wide.view("<i8").ravel(), bounds // KEY_BYTES
 
+def _counted(exploded: DataFrame) -> DataFrame:
+    """The count table: each n-gram's ``count`` in the corpus, and the ``n_blocks`` with it."""
+    totals = F.sum("n").alias("count"), F.count("origin").alias("n_blocks")
+    return exploded.groupBy("bucket", "ngram").agg(*totals)
 
-def _count(blocks: DataFrame, order: int, bucket_words: int, min_count: int) -> NgramModel:
-    n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
-    n_buckets = count_blocks(n_words, bucket_words)
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        ngrams, which = np.unique(_unpack(rows["ngrams"])[0], return_inverse=True)
-        parts = text_bytes(rows["counts"].combine_chunks())[0].view(np.int32)
-        counts = np.bincount(which, parts).astype(np.int64)
-        bucket = pa.repeat(rows["bucket"][0], len(counts))
-        table = pa.table({"bucket": bucket, "ngram": ngrams, "count": counts})
-        return table.filter(counts >= min_count)
+def _join_counts(exploded: DataFrame, table: DataFrame, elsewhere: str) -> DataFrame:
+    """Join the exploded n-grams to a count table, and pack each block's counts ``elsewhere``.
 
-    def table_of(n: int) -> DataFrame:
-        grouped = _explode(blocks, n, n_buckets).drop("block").groupBy("bucket")
-        return _saved(grouped.applyInArrow(add_up, "bucket int, ngram long, count long"))
-
-    return NgramModel([table_of(n) for n in range(1, order + 1)], n_words, n_buckets)
+    A packed row has, for some n-grams of a block, the step from place to place and the count.
+    Nearly all of these fit into the ``small`` bytes; the others are listed as ``large``.
+    """
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block, place, count = (column.to_numpy() for column in batch.columns)
+            bounds = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+            numbers = np.column_stack([np.diff(place, prepend=0), count])
+            numbers[bounds[:-1], 0] = place[bounds[:-1]]
+            small = np.minimum(numbers.view(np.uint64), _LARGE).astype(np.uint8)
+            large = np.flatnonzero(small == _LARGE)
+            yield pa.record_batch(
+                {
+                    "block": block[bounds[:-1]],
+                    "small": binary_slices(small, bounds),
+                    "large": binary_slices(numbers.take(large), np.searchsorted(large, 2 * bounds)),
+                }
+            )
 
-def _join_counts(blocks: DataFrame, model: NgramModel, order: int) -> DataFrame:
-    """Left-join the exploded n-grams to their count table. Only the counts travel on."""
+    joined = exploded.join(table.hint("shuffle_hash"), ["bucket", "ngram"])
+    found = joined.selectExpr("origin.block", "origin.first + at AS place", f"{elsewhere} AS n")
+    return _saved(found.mapInArrow(pack, "block long, small binary, large binary"))
 
-    def join(rows: pa.Table, table: pa.Table) -> pa.Table:
-        ngrams, bounds = _unpack(rows["ngrams"])
-        counts = table["count"].take(pc.index_in(ngrams, table["ngram"])).fill_null(0).to_numpy()
-        per_row = [_to_planes(counts[start:end]) for start, end in pairwise(bounds.tolist())]
-        return rows.drop_columns("ngrams").append_column("counts", pa.array(per_row, pa.binary()))
 
-    exploded = _explode(blocks, order, model.n_buckets).drop("counts").groupBy("bucket")
-    joined = exploded.cogroup(model.tables[order - 1].groupBy("bucket"))
-    counts = joined.applyInArrow(join, "block long, bucket int, counts binary")
-    return _saved(counts).withColumn("order", F.lit(order))
+def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places and the counts in some packed rows."""
+    (small, bounds), (large, _) = (text_bytes(rows[n].combine_chunks()) for n in ("small", "large"))
+    numbers = small.astype(np.int64)
+    numbers[small == _LARGE] = large.view(np.int64)
+    walked, bounds = bounds_of(numbers[0::2]), bounds // 2
+    return walked[1:] - walked[bounds[:-1]].repeat(np.diff(bounds)), numbers[1::2]
 
 
-def _score(blocks: DataFrame, model: NgramModel, backoff: float, own_counts: bool) -> DataFrame:
-    """``own_counts`` tells that the model has counted these documents too."""
-    orders, n_words = range(1, len(model.tables) + 1), model.n_words
+def _score(
+    blocks: DataFrame, by_order: list[DataFrame], n_words: int, backoff: float, own_counts: bool
+) -> DataFrame:
+    """Score by each order's joined counts and, with ``own_counts``, the rest of the own block."""
+    orders = range(1, len(by_order) + 1)
 
     def counts_at_words(block: _Block, joined: pa.Table, order: int) -> np.ndarray:
-        rows = joined.filter(pc.equal(joined["order"], order)).sort_by("bucket")
-        _, which = np.unique(block.ngrams(order), return_inverse=True)
-        found = _from_planes(rows["counts"].to_pylist(), np.int64)[which]
+        _, which, known = np.unique(block.ngrams(order), return_inverse=True, return_counts=True)
+        known *= own_counts
+        places, elsewhere = _unpack(joined.filter(pc.equal(joined["order"], order)))
+        known[places] += elsewhere
         has_ngram, counts = block.place >= order - 1, np.zeros(len(block.words))
+        counts[has_ngram] = known[which]
         if own_counts:
             same, _ = pd.factorize(block.document[has_ngram] << 32 | which)
-            found = np.maximum(found - np.bincount(same)[same], 0)
-        counts[has_ngram] = found
+            counts[has_ngram] -= np.bincount(same)[same]
         return counts
 
     def sum_up(row: pa.Table, joined: pa.Table) -> pa.Table:
@@ -231,28 +270,16 @@ def _score(blocks: DataFrame, model: NgramModel, backoff: float, own_counts: boo
             }
         )
 
-    # The highest order has the largest shuffle, so it runs while the least is on disk.
-    joined = bind_rows([_join_counts(blocks, model, order) for order in reversed(orders)])
+    joined = bind_rows(rows.withColumn("order", F.lit(n)) for n, rows in zip(orders, by_order))
     return (
         blocks.groupBy("block")
         .cogroup(joined.groupBy("block"))
         .applyInArrow(sum_up, "doc_id long, n_words long, n_unknown long, log_score double")
-        .withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
+        .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
+        .withColumn("perplexity", F.exp(-F.col("mean_log_score")))
     )
 
 
-def _to_planes(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second ones, and so on: small numbers compress far better so."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-
-
-def _from_planes(parts: list[bytes], kind: type) -> np.ndarray:
-    """The numbers of several results of :func:`_to_planes`, in a row."""
-    width = np.dtype(kind).itemsize
-    planes = np.hstack([np.frombuffer(part, np.uint8).reshape(width, -1) for part in [b"", *parts]])
-    return planes.T.flatten().view(kind)
-
-
 def _saved(table: DataFrame) -> DataFrame:
     """Write a step's result and have Spark drop its shuffle, so that only one is ever on disk."""
     settings = table.sparkSession.conf

@@ -41,6 +41,30 @@ def test_shared_turns_are_emitted_once_with_positions_and_ancestors(table, token
     assert last[4] == 0 and last[1] == last[3] and {last[1], last[2]} == {2, 3}
 
 
+def test_positions_and_attention_are_those_of_a_naive_trie(table, tokenizer):
+    chance, roles = random.Random(11), ["user", "assistant"] * 3
+    texts = ["yes", "no, not at all", "perhaps so"]
+    talks = {n: [(role, chance.choice(texts)) for role in roles[: 1 + n % 5]] for n in range(80)}
+    given = table(TURNS, *as_rows(talks))
+    for tree in format_conversations(given, tokenizer).collect():
+        trie, path_of = {}, {}
+        for conv_id, _ in tree.conversations:
+            turns = [f"[ROLE]{role}[/ROLE]{text}</s>" for role, text in talks[conv_id]]
+            trie |= {"".join(turns[: n + 1]): turn for n, turn in enumerate(turns)}
+            path_of[conv_id] = "".join(turns)
+        paths = []
+        for start, end, ancestors in tree.nodes:
+            seen = [at for span in [*ancestors, (start, end)] for at in range(*span)]
+            paths.append(tokenizer.decode([tree.token_ids[at] for at in seen]))
+            assert [tree.position_ids[at] for at in seen] == list(range(len(seen)))
+            assert tokenizer.decode(tree.token_ids[start:end]) == trie[paths[-1]]
+        assert sorted(paths) == sorted(trie)
+        parents = [path.removesuffix(trie[path]) for path in paths]
+        assert all(before.startswith(parent) for before, parent in zip(paths, parents[1:]))
+        assert sum(end - start for start, end, _ in tree.nodes) == len(tree.token_ids)
+        assert {conv_id: paths[node] for conv_id, node in tree.conversations} == path_of
+
+
 def test_every_conversation_reads_back_whatever_its_texts_hold(table, tokenizer):
     chance = random.Random(12)
     parts = [*CONTROLS, "\\", "\\\\", "<", "[", "/s>", "\n", " ", "é😀", "$1", "hello"]

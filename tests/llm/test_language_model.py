@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 
+from panelkit.llm import language_model
 from panelkit.llm.language_model import fit_model, score_corpus, score_documents
 from tests.llm.prose import ODD_ROWS, babble, words
-from tests.support import in_order, rows
+from tests.support import in_order, rows, setting
 
 
 def ngram_counts(texts, order):
@@ -30,7 +31,8 @@ def expected_row(doc_id, text, counts, order):
     ngrams = [tuple(said[max(0, end - order) : end]) for end in range(1, len(said) + 1)]
     total = sum(math.log(score(ngram)) for ngram in ngrams)
     unknown = sum(not counts[word,] for word in said)
-    return doc_id, len(said), unknown, total, math.exp(-total / len(said)) if said else None
+    per_word = (total / len(said), math.exp(-total / len(said))) if said else (None, None)
+    return doc_id, len(said), unknown, total, *per_word
 
 
 def assert_close(found, expected):
@@ -54,5 +56,15 @@ def test_new_texts_are_scored_by_a_model_of_another_corpus(documents):
     assert rows(scores)[0][3] == pytest.approx(math.log(3 / 9 * 2 / 3 * 1 / 2))
 
 
+def test_spark_counts_and_joins_from_one_shuffle(spark, documents, monkeypatch, capsys):
+    save = language_model._saved
+    monkeypatch.setattr(language_model, "_saved", lambda table: table.explain() or save(table))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        score_corpus(documents((1, "one two"), (2, "two three")), order=1, bucket_words=2)
+    plan = capsys.readouterr().out
+    steps = [" Exchange ", "ReusedExchange", "HashAggregate", "ShuffledHashJoin"]
+    assert [plan.count(step) for step in steps] == [1, 1, 2, 1], plan
+
+
 def test_an_empty_table(documents):
     assert rows(score_corpus(documents(), order=1)) == []

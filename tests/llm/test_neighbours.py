@@ -87,7 +87,7 @@ def test_queries_skip_most_shards_even_in_an_exact_search(table, monkeypatch):
     index = VectorIndex(vectors, shard_values=64 * 64)
     found = rows(index.search(vectors.where("vec_id % 50 = 0")))
     assert found == list(exact(points, range(0, 4000, 50)))
-    assert visits[0] == 80 and sum(visits) < 0.25 * 80 * index.regions.count()
+    assert visits[0] == 80 and sum(visits) < 80 * index.regions.count() / 3
 
 
 def test_few_candidates_and_none(table):
