@@ -62,7 +62,7 @@ def test_spark_counts_and_joins_from_one_shuffle(spark, documents, monkeypatch,
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         score_corpus(documents((1, "one two"), (2, "two three")), order=1, bucket_words=2)
     plan = capsys.readouterr().out
-    steps = [" Exchange ", "ReusedExchange", "HashAggregate", "ShuffledHashJoin"]
+    steps = ["- Exchange", "ReusedExchange", "HashAggregate", "ShuffledHashJoin"]
     assert [plan.count(step) for step in steps] == [1, 1, 2, 1], plan
 
 
