@@ -73,8 +73,8 @@ def test_resampled_children_agree_with_the_clustered_sandwich(spark, larger_data
     sheet_rows = f"{larger_data_dir}/sheet_rows.parquet"
     cli.main(["bootstrap-interventions", sheet_rows, str(tmp_path)], spark)
     saved = load_tables(spark, str(tmp_path))
-    replicates, weights = frame(saved["replicates"], "measure", "replicate"), frame(saved["weights"])
-    intervals = frame(saved["intervals"], "measure")
+    replicates = frame(saved["replicates"], "measure", "replicate")
+    weights, intervals = frame(saved["weights"]), frame(saved["intervals"], "measure")
     for measure, summary in stated(larger_data_dir, "contrast_summary").groupby("measure"):
         fits, n = replicates.loc[measure], len(summary) // 2
         assert list(fits.index) == list(range(1001)) and set(fits.n_children) == {n}
