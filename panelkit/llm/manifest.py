@@ -85,7 +85,7 @@ def build_manifest(
     if arity < 2 or part_leaves < arity:
         raise ValueError("arity must be at least 2, and part_leaves at least as great.")
     hashed = hash_rows(docs, fields).withColumn("has_source", F.col("source").isNotNull())
-    in_order = with_sequence(hashed, [], ["has_source", "source", "doc_id", "leaf"])
+    in_order = with_sequence(hashed, [], ["has_source", "source", "doc_id", "leaf", "copy"])
     numbered = stored(in_order.selectExpr("*", f"int((seq - 1) div {part_leaves}) AS part"), "rows")
 
     extents = numbered.groupBy("source").agg(
@@ -112,9 +112,12 @@ def build_manifest(
 
 
 def hash_rows(docs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Each row's ``doc_id``, ``source`` and ``leaf``, written once so that texts are read once."""
-    leaf = leaf_digest(fields).alias("leaf")
-    return stored(docs.select("doc_id", F.col("source").cast("string"), leaf), "digests")
+    """Each row's ``doc_id``, ``source`` and ``leaf``, written so that texts are read only once.
+
+    ``copy`` tells equal rows apart, so that any number of them can be ordered by many tasks.
+    """
+    leaf, copy = leaf_digest(fields).alias("leaf"), F.monotonically_increasing_id().alias("copy")
+    return stored(docs.select("doc_id", F.col("source").cast("string"), leaf, copy), "digests")
 
 
 def leaf_digest(fields: Sequence[str]) -> Column:

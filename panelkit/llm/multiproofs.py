@@ -97,13 +97,13 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     Rows are paired by id, null included; those that share one, in the order of their digests.
     Texts and other columns count as in :func:`build_manifest`, and either side may be empty.
     """
-    presented = hash_rows(docs, manifest.fields).selectExpr("doc_id", "leaf AS presented")
+    presented = hash_rows(docs, manifest.fields).selectExpr("doc_id", "leaf AS presented", "copy")
     paired = natural_join(
-        with_sequence(manifest.leaves.drop("source"), ["doc_id"], ["leaf"]),
-        with_sequence(presented, ["doc_id"], ["presented"]),
+        with_sequence(manifest.leaves.drop("source"), ["doc_id"], ["leaf", "position"]),
+        with_sequence(presented, ["doc_id"], ["presented", "copy"]),
         "full",
     )
-    paired = stored(paired.drop("seq"), "audit")
+    paired = stored(paired.drop("seq", "copy"), "audit")
     proven = prove(manifest, paired.where("leaf IS NOT NULL"))
     root = F.lit(manifest.root).cast("string").alias("root")
     folded = fold(F.col("presented"), F.col("proof")).alias("folded_root")

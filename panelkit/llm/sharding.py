@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.groups import max_group_rows
 from panelkit.operators.ordered import with_sequence
 from panelkit.session import stored
 from panelkit.sources.releases import new_release
@@ -47,8 +48,9 @@ class Ring:
     """``n_shards`` shards, which together have room for ``1 + slack`` times the rows.
 
     Without slack, their counts are at most one apart; with more, fewer rows leave their first
-    choice. The ring has ``2 ** position_bits`` positions, which should far outnumber the shards.
-    To keep rows in place from one run to the next, change nothing but ``n_shards``.
+    choice. The ring has ``2 ** position_bits`` positions. They should far outnumber the shards, and
+    hold a few thousand rows each at most, or the rows take a second shuffle. To keep rows in place
+    from one run to the next, change nothing but ``n_shards``.
     """
 
     n_shards: int
@@ -114,14 +116,21 @@ def assign_shards(docs: DataFrame, ring: Ring, file_rows: int = FILE_ROWS) -> Da
     plan, n_parts = _in_parts(list(poured), file_rows)
     runs = stored(docs.sparkSession.createDataFrame(plan).coalesce(1), "ring")
 
-    homes = F.broadcast(runs.where("start = 0").select("position", "part"))
-    dealt = placed.join(homes, "position").repartitionById(n_parts, "part")
-    return (
-        with_sequence(dealt, ["part", "position"], ["arrival"])
-        .join(F.broadcast(runs.drop("part")), "position")
-        .where("seq > start AND seq <= start + n_rows")
-        .selectExpr("row.*", "int(shard) AS shard", "slot + seq - 1 - start AS slot")
-    )
+    def in_runs(numbered: DataFrame) -> DataFrame:
+        joined = numbered.drop("part").join(F.broadcast(runs), "position")
+        own = joined.where("seq > start AND seq <= start + n_rows")
+        return own.withColumn("slot", F.expr("slot + seq - 1 - start"))
+
+    if max(loads["count"], default=0) <= max_group_rows(docs):
+        homes = F.broadcast(runs.where("start = 0").select("position", "part"))
+        dealt = placed.join(homes, "position").repartitionById(n_parts, "part")
+        settled = in_runs(with_sequence(dealt, ["part", "position"], ["arrival"]))
+    else:
+        # A crowded position is numbered in slices first, for which even equal rows need an order.
+        told_apart = stored(placed.withColumn("copy", F.monotonically_increasing_id()), "arrivals")
+        numbered = with_sequence(told_apart, ["position"], ["arrival", "copy"])
+        settled = in_runs(numbered).repartition(n_parts, "shard", F.expr(f"slot div {file_rows}"))
+    return settled.selectExpr("row.*", "int(shard) AS shard", "slot")
 
 
 def write_shards(docs: DataFrame, ring: Ring, output: str, file_rows: int = FILE_ROWS) -> DataFrame:

@@ -18,6 +18,7 @@ CORPUS = [
     *((n, SOURCES[n % len(SOURCES)], "en", n, f"line\n{n}") for n in range(230)),
     *((1000 + n, f"lone {n}", None, None, "x") for n in range(25)),
     *((doc_id, "odd", "de", 0, text) for doc_id, text in ODD_ROWS),
+    *[(1500, "hot", "en", 4, "copy")] * 60,
     (2000, "hot", "en", 1, "long " * 200_000),
 ]
 

@@ -28,8 +28,8 @@ def one_by_one(doc_ids, ring):
         filled[shard] += 1
 
 
-def test_odd_rows_and_a_hot_id_are_placed_as_one_by_one(documents, sliced):
-    corpus = [(n, "copy") for n in range(400)] + [(7, f"hot {n}") for n in range(200)]
+def test_odd_rows_and_a_hot_id_are_placed_as_one_by_one(documents, both_plans):
+    corpus = [(n, "copy") for n in range(400)] + [(7, f"hot {n % 2}") for n in range(200)]
     corpus += [*ODD_ROWS, (1000, "long " * 200_000)]
     docs = documents(*corpus).selectExpr("*", "'old' AS shard", "1 AS position", "map(1, 2) AS seq")
     ring = Ring(7, virtual_nodes=5, position_bits=8)
