@@ -10,7 +10,7 @@ from panelkit.functions.numbers import cap
 from panelkit.functions.rowwise import composite_score, reconcile_total, row_sum
 from panelkit.functions.syntax import array_sql
 from panelkit.operators.columns import across, columns_except
-from panelkit.operators.filters import exclude_where
+from panelkit.operators.filters import exclude_where, filter_row_sum
 from panelkit.operators.impute import fill_partial, null_when
 from panelkit.operators.ordered import fill_down_up, with_sequence
 from panelkit.plans.sheets.cells import (
@@ -114,7 +114,7 @@ def with_sum_of_scales(scores: DataFrame) -> DataFrame:
 
 def positive_subset(scores: DataFrame) -> DataFrame:
     """The observations that show any pain."""
-    return with_sum_of_scales(scores).where("sum_scales > 0")
+    return with_sum_of_scales(filter_row_sum(scores, PAIN_SCORES))
 
 
 def _with_time(rows: DataFrame) -> DataFrame:
