@@ -7,16 +7,17 @@ No table is broadcast or collected, so the model may be far larger than any mach
 One shuffled row per n-gram would be many times the corpus. So documents are held in blocks, each
 block sends an n-gram only once, and those that it sends to one hash bucket travel as an array,
 which Spark explodes on arrival. However frequent an n-gram is, its bucket gets it once per block.
+A long n-gram is not sent at all if its beginning or its end is known to occur nowhere else.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from panelkit.llm.texts import (
@@ -42,9 +43,15 @@ BACKOFF = 0.4
 # There is one bucket, and one task, for so many words of the corpus. Past the limit, they grow.
 BUCKET_WORDS, MAX_BUCKETS = 2**20, 2**18
 
+# Nearly all single words recur, so looking at the shorter n-grams pays only from this order on.
+_PRUNED_FROM = 3
+
 # Numbers from this one on do not fit the byte that they are packed into.
 _LARGE = 255
 
+_ARRAYS = """
+    bucket int, origin struct<block: long, first: long>, ngrams array<long>, counts array<int>
+"""
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -86,7 +93,8 @@ def score_documents(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF
     blocks, joined = _word_blocks(docs, CHUNK_BYTES), []
     for order, table in enumerate(model.tables, 1):
         by_bucket = table.repartitionById(model.n_buckets, "bucket")
-        joined.append(_join_counts(_explode(blocks, order, model.n_buckets), by_bucket, "count"))
+        exploded = _explode(blocks, order, model.n_buckets, joined)
+        joined.append(_join_counts(exploded, by_bucket, "count"))
     return _score(blocks, joined, model.n_words, backoff, own_counts=False)
 
 
@@ -104,11 +112,10 @@ def score_corpus(
     """
     blocks, joined = _word_blocks(docs, block_bytes), []
     n_words, n_buckets = _extent(blocks, bucket_words)
-    # The highest order has the largest shuffle, so it runs while the least is on disk.
-    for n in range(order, 0, -1):
-        exploded = _explode(blocks, n, n_buckets)
+    for n in range(1, order + 1):
+        exploded = _explode(blocks, n, n_buckets, joined)
         shared = _counted(exploded).where("n_blocks > 1")
-        joined.insert(0, _join_counts(exploded, shared, "count - n"))
+        joined.append(_join_counts(exploded, shared, "count - n"))
     return _score(blocks, joined, n_words, backoff, own_counts=True)
 
 
@@ -145,12 +152,62 @@ class _Block:
         numbers = planes.T.flatten().view(np.int32)
         self.words = np.frombuffer(row["hashes"][0].as_py(), np.uint64)[numbers]
 
-    def ngrams(self, order: int) -> np.ndarray:
-        """The hash of the n-gram that ends at each word with enough words before it."""
-        hashes = self.words
+
+class _Ngrams:
+    """A block's n-grams of one order, sorted by hash.
+
+    ``shorter`` tells at each word how often the n-gram of one word less that ends there occurs
+    outside the block. It decides which of the distinct ``hashes`` are ``sent``.
+    """
+
+    def __init__(self, block: _Block, order: int, shorter: np.ndarray | None = None):
+        hashes, ends = block.words, np.flatnonzero(block.place >= order - 1)
         for reach in range(1, order):
-            hashes = chain_hashes(hashes[:-1], self.words[reach:])
-        return hashes[self.place[order - 1 :] >= order - 1]
+            hashes = chain_hashes(hashes[:-1], block.words[reach:])
+        self.block, self.ends = block, ends[_stable_order(hashes[ends - (order - 1)])]
+        hashes = hashes[self.ends - (order - 1)]
+        self.leads = np.diff(hashes, prepend=~hashes[:1]) != 0
+        firsts = np.flatnonzero(self.leads)
+        self.hashes, self.counts = hashes[firsts], np.diff(firsts, append=len(hashes))
+        self.sent = np.arange(len(firsts))
+        if shorter is not None and order >= _PRUNED_FROM:
+            possible = (shorter > 0) & (np.roll(shorter, 1) > 0)
+            self.sent = np.flatnonzero(possible[self.ends[firsts]])
+
+    def elsewhere(self, packed: pa.Table) -> np.ndarray:
+        """At each word, the joined count of the n-gram that ends there."""
+        places, found = _unpack(packed)
+        counts = np.zeros(len(self.hashes))
+        counts[self.sent[places]] = found
+        return self._at_words(counts.repeat(self.counts))
+
+    def in_other_documents(self) -> np.ndarray:
+        """At each word, how often the block's other documents have the n-gram that ends there."""
+        leads = self.leads | (np.diff(self.block.document[self.ends], prepend=-1) != 0)
+        own = np.diff(np.flatnonzero(leads), append=len(leads))
+        return self._at_words(self.counts.repeat(self.counts) - own.repeat(own))
+
+    def _at_words(self, counts: np.ndarray) -> np.ndarray:
+        placed = np.zeros(len(self.block.words))
+        placed[self.ends] = counts
+        return placed
+
+
+def _stable_order(hashes: np.ndarray) -> np.ndarray:
+    """A stable argsort. A plain sort, with places in the low bits, does most of it far faster."""
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    nearly = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    return nearly[hashes[nearly].argsort(kind="stable")]
+
+
+def _of_order(joined: pa.Table, order: int) -> pa.Table:
+    return joined.filter(pc.equal(joined["order"], order))
+
+
+def _with_joined(blocks: DataFrame, joined: Sequence[DataFrame], least: int) -> PandasCogroupedOps:
+    """Each block with its joined counts from the order ``least`` up."""
+    tagged = [rows.withColumn("order", F.lit(n)) for n, rows in enumerate(joined, 1) if n >= least]
+    return blocks.groupBy("block").cogroup(bind_rows(tagged).groupBy("block"))
 
 
 def _extent(blocks: DataFrame, bucket_words: int) -> tuple[int, int]:
@@ -159,32 +216,43 @@ def _extent(blocks: DataFrame, bucket_words: int) -> tuple[int, int]:
     return n_words, min(count_blocks(n_words, bucket_words), MAX_BUCKETS)
 
 
-def _explode(blocks: DataFrame, order: int, n_buckets: int) -> DataFrame:
+def _explode(
+    blocks: DataFrame, order: int, n_buckets: int, joined: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Each block's distinct n-grams with their number ``n`` in it, partitioned by ``bucket``.
 
-    In the hash order of its block, an ``ngram`` has the place ``origin.first + at``.
+    The ``joined`` counts of the lower orders rule some out. Among those that its block sends, an
+    ``ngram`` has the place ``origin.first + at``.
     """
 
-    def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_bucket(row: pa.Table, lower: pa.Table | None) -> pa.Table:
+        block, shorter = _Block(row), None
+        for n in range(_PRUNED_FROM - 1, order) if lower is not None else ():
+            shorter = _Ngrams(block, n, shorter).elsewhere(_of_order(lower, n))
+        ngrams = _Ngrams(block, order, shorter)
+        hashes, counts = ngrams.hashes[ngrams.sent], ngrams.counts[ngrams.sent]
+        bucket = ((hashes >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
+        buckets, sizes = np.unique(bucket.astype(np.int32), return_counts=True)
+        bounds, number = bounds_of(sizes), pa.repeat(row["block"][0], len(buckets))
+        return pa.table(
+            {
+                "bucket": buckets,
+                "origin": pa.StructArray.from_arrays([number, bounds[:-1]], ["block", "first"]),
+                "ngrams": pa.ListArray.from_arrays(bounds, hashes.view(np.int64)),
+                "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
+            }
+        )
+
+    def all_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-            hashes, counts = np.unique(_Block(row).ngrams(order), return_counts=True)
-            bucket = ((hashes >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
-            buckets, sizes = np.unique(bucket.astype(np.int32), return_counts=True)
-            bounds, block = bounds_of(sizes), pa.repeat(row["block"][0], len(buckets))
-            yield pa.record_batch(
-                {
-                    "bucket": buckets,
-                    "origin": pa.StructArray.from_arrays([block, bounds[:-1]], ["block", "first"]),
-                    "ngrams": pa.ListArray.from_arrays(bounds, hashes.view(np.int64)),
-                    "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
-                }
-            )
+            yield from by_bucket(row, None).to_batches()
 
-    origin = "origin struct<block: long, first: long>"
+    if joined and order >= _PRUNED_FROM:
+        arrays = _with_joined(blocks, joined, _PRUNED_FROM - 1).applyInArrow(by_bucket, _ARRAYS)
+    else:
+        arrays = blocks.drop("doc_ids").mapInArrow(all_by_bucket, _ARRAYS)
     return (
-        blocks.drop("doc_ids")
-        .mapInArrow(by_bucket, f"bucket int, {origin}, ngrams array<long>, counts array<int>")
-        .repartitionById(n_buckets, "bucket")
+        arrays.repartitionById(n_buckets, "bucket")
         .selectExpr("bucket", "origin", "counts", "posexplode(ngrams) AS (at, ngram)")
         .selectExpr("bucket", "ngram", "counts[at] AS n", "origin", "at")
     )
@@ -237,23 +305,14 @@ def _score(
     blocks: DataFrame, by_order: list[DataFrame], n_words: int, backoff: float, own_counts: bool
 ) -> DataFrame:
     """Score by each order's joined counts and, with ``own_counts``, the rest of the own block."""
-    orders = range(1, len(by_order) + 1)
-
-    def counts_at_words(block: _Block, joined: pa.Table, order: int) -> np.ndarray:
-        _, which, known = np.unique(block.ngrams(order), return_inverse=True, return_counts=True)
-        known *= own_counts
-        places, elsewhere = _unpack(joined.filter(pc.equal(joined["order"], order)))
-        known[places] += elsewhere
-        has_ngram, counts = block.place >= order - 1, np.zeros(len(block.words))
-        counts[has_ngram] = known[which]
-        if own_counts:
-            same, _ = pd.factorize(block.document[has_ngram] << 32 | which)
-            counts[has_ngram] -= np.bincount(same)[same]
-        return counts
+    n_orders = len(by_order)
 
     def sum_up(row: pa.Table, joined: pa.Table) -> pa.Table:
-        block = _Block(row)
-        counts = [counts_at_words(block, joined, order) for order in orders]
+        block, counts, elsewhere = _Block(row), [], None
+        for order in range(1, n_orders + 1):
+            ngrams = _Ngrams(block, order, elsewhere)
+            elsewhere = ngrams.elsewhere(_of_order(joined, order))
+            counts.append(elsewhere + ngrams.in_other_documents() if own_counts else elsewhere)
         total = np.maximum(n_words - own_counts * block.lengths, 1)[block.document]
         scores = np.maximum(counts[0], backoff) / total
         for reach, (shorter, longer) in enumerate(zip(counts, counts[1:]), 1):
@@ -270,10 +329,8 @@ def _score(
             }
         )
 
-    joined = bind_rows(rows.withColumn("order", F.lit(n)) for n, rows in zip(orders, by_order))
     return (
-        blocks.groupBy("block")
-        .cogroup(joined.groupBy("block"))
+        _with_joined(blocks, by_order, 1)
         .applyInArrow(sum_up, "doc_id long, n_words long, n_unknown long, log_score double")
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
         .withColumn("perplexity", F.exp(-F.col("mean_log_score")))

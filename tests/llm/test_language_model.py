@@ -56,6 +56,14 @@ def test_new_texts_are_scored_by_a_model_of_another_corpus(documents):
     assert rows(scores)[0][3] == pytest.approx(math.log(3 / 9 * 2 / 3 * 1 / 2))
 
 
+def test_long_ngrams_are_pruned_without_changing_a_score(documents):
+    chance = random.Random(2)
+    corpus, new = ([(n, babble(chance, 60, 4)) for n in range(size)] for size in (20, 5))
+    counts = ngram_counts([text for _, text in corpus], 4)
+    scores = score_documents(documents(*new), fit_model(documents(*corpus), 4, bucket_words=500))
+    assert_close(scores, [expected_row(*row, counts, 4) for row in new])
+
+
 def test_spark_counts_and_joins_from_one_shuffle(spark, documents, monkeypatch, capsys):
     save = language_model._saved
     monkeypatch.setattr(language_model, "_saved", lambda table: table.explain() or save(table))
@@ -68,3 +76,4 @@ def test_spark_counts_and_joins_from_one_shuffle(spark, documents, monkeypatch,
 
 def test_an_empty_table(documents):
     assert rows(score_corpus(documents(), order=1)) == []
+    assert rows(score_corpus(documents((1, None)))) == [(1, 0, 0, 0, None, None)]
