@@ -7,17 +7,16 @@ No table is broadcast or collected, so the model may be far larger than any mach
 One shuffled row per n-gram would be many times the corpus. So documents are held in blocks, each
 block sends an n-gram only once, and those that it sends to one hash bucket travel as an array,
 which Spark explodes on arrival. However frequent an n-gram is, its bucket gets it once per block.
-A long n-gram is not sent at all if its beginning or its end is known to occur nowhere else.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, PandasCogroupedOps
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.texts import (
@@ -43,16 +42,19 @@ BACKOFF = 0.4
 # There is one bucket, and one task, for so many words of the corpus. Past the limit, they grow.
 BUCKET_WORDS, MAX_BUCKETS = 2**20, 2**18
 
-# Nearly all single words recur, so looking at the shorter n-grams pays only from this order on.
-_PRUNED_FROM = 3
-
 # Numbers from this one on do not fit the byte that they are packed into.
 _LARGE = 255
 
 _ARRAYS = """
     bucket int, origin struct<block: long, first: long>, ngrams array<long>, counts array<int>
 """
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_STEP_SETTINGS = {
+    # A step's shuffle is dropped once its result is written, so only one is ever on disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The lists of one bucket fit into memory, so Spark need not sort to collect them.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**16),
+}
 
 
 class NgramModel(NamedTuple):
@@ -93,7 +95,7 @@ def score_documents(docs: DataFrame, model: NgramModel, backoff: float = BACKOFF
     blocks, joined = _word_blocks(docs, CHUNK_BYTES), []
     for order, table in enumerate(model.tables, 1):
         by_bucket = table.repartitionById(model.n_buckets, "bucket")
-        exploded = _explode(blocks, order, model.n_buckets, joined)
+        exploded = _explode(blocks, order, model.n_buckets)
         joined.append(_join_counts(exploded, by_bucket, "count"))
     return _score(blocks, joined, model.n_words, backoff, own_counts=False)
 
@@ -112,10 +114,11 @@ def score_corpus(
     """
     blocks, joined = _word_blocks(docs, block_bytes), []
     n_words, n_buckets = _extent(blocks, bucket_words)
-    for n in range(1, order + 1):
-        exploded = _explode(blocks, n, n_buckets, joined)
+    # The highest order has the largest shuffle, so it runs while the least is on disk.
+    for n in range(order, 0, -1):
+        exploded = _explode(blocks, n, n_buckets)
         shared = _counted(exploded).where("n_blocks > 1")
-        joined.append(_join_counts(exploded, shared, "count - n"))
+        joined.insert(0, _join_counts(exploded, shared, "count - n"))
     return _score(blocks, joined, n_words, backoff, own_counts=True)
 
 
@@ -154,13 +157,9 @@ class _Block:
 
 
 class _Ngrams:
-    """A block's n-grams of one order, sorted by hash.
+    """A block's distinct n-grams of one order: their sorted ``hashes`` and their ``counts``."""
 
-    ``shorter`` tells at each word how often the n-gram of one word less that ends there occurs
-    outside the block. It decides which of the distinct ``hashes`` are ``sent``.
-    """
-
-    def __init__(self, block: _Block, order: int, shorter: np.ndarray | None = None):
+    def __init__(self, block: _Block, order: int):
         hashes, ends = block.words, np.flatnonzero(block.place >= order - 1)
         for reach in range(1, order):
             hashes = chain_hashes(hashes[:-1], block.words[reach:])
@@ -169,16 +168,12 @@ class _Ngrams:
         self.leads = np.diff(hashes, prepend=~hashes[:1]) != 0
         firsts = np.flatnonzero(self.leads)
         self.hashes, self.counts = hashes[firsts], np.diff(firsts, append=len(hashes))
-        self.sent = np.arange(len(firsts))
-        if shorter is not None and order >= _PRUNED_FROM:
-            possible = (shorter > 0) & (np.roll(shorter, 1) > 0)
-            self.sent = np.flatnonzero(possible[self.ends[firsts]])
 
     def elsewhere(self, packed: pa.Table) -> np.ndarray:
         """At each word, the joined count of the n-gram that ends there."""
         places, found = _unpack(packed)
         counts = np.zeros(len(self.hashes))
-        counts[self.sent[places]] = found
+        counts[places] = found
         return self._at_words(counts.repeat(self.counts))
 
     def in_other_documents(self) -> np.ndarray:
@@ -200,59 +195,37 @@ def _stable_order(hashes: np.ndarray) -> np.ndarray:
     return nearly[hashes[nearly].argsort(kind="stable")]
 
 
-def _of_order(joined: pa.Table, order: int) -> pa.Table:
-    return joined.filter(pc.equal(joined["order"], order))
-
-
-def _with_joined(blocks: DataFrame, joined: Sequence[DataFrame], least: int) -> PandasCogroupedOps:
-    """Each block with its joined counts from the order ``least`` up."""
-    tagged = [rows.withColumn("order", F.lit(n)) for n, rows in enumerate(joined, 1) if n >= least]
-    return blocks.groupBy("block").cogroup(bind_rows(tagged).groupBy("block"))
-
-
 def _extent(blocks: DataFrame, bucket_words: int) -> tuple[int, int]:
     """The number of words, and of buckets for them."""
     n_words = blocks.agg(F.sum("n_words")).first()[0] or 0
     return n_words, min(count_blocks(n_words, bucket_words), MAX_BUCKETS)
 
 
-def _explode(
-    blocks: DataFrame, order: int, n_buckets: int, joined: Sequence[DataFrame] = ()
-) -> DataFrame:
+def _explode(blocks: DataFrame, order: int, n_buckets: int) -> DataFrame:
     """Each block's distinct n-grams with their number ``n`` in it, partitioned by ``bucket``.
 
-    The ``joined`` counts of the lower orders rule some out. Among those that its block sends, an
-    ``ngram`` has the place ``origin.first + at``.
+    In the hash order of its block, an ``ngram`` has the place ``origin.first + at``.
     """
 
-    def by_bucket(row: pa.Table, lower: pa.Table | None) -> pa.Table:
-        block, shorter = _Block(row), None
-        for n in range(_PRUNED_FROM - 1, order) if lower is not None else ():
-            shorter = _Ngrams(block, n, shorter).elsewhere(_of_order(lower, n))
-        ngrams = _Ngrams(block, order, shorter)
-        hashes, counts = ngrams.hashes[ngrams.sent], ngrams.counts[ngrams.sent]
-        bucket = ((hashes >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
-        buckets, sizes = np.unique(bucket.astype(np.int32), return_counts=True)
-        bounds, number = bounds_of(sizes), pa.repeat(row["block"][0], len(buckets))
-        return pa.table(
-            {
-                "bucket": buckets,
-                "origin": pa.StructArray.from_arrays([number, bounds[:-1]], ["block", "first"]),
-                "ngrams": pa.ListArray.from_arrays(bounds, hashes.view(np.int64)),
-                "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
-            }
-        )
-
-    def all_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-            yield from by_bucket(row, None).to_batches()
+            ngrams = _Ngrams(_Block(row), order)
+            bucket = ((ngrams.hashes >> np.uint64(32)) * np.uint64(n_buckets)) >> np.uint64(32)
+            buckets, sizes = np.unique(bucket.astype(np.int32), return_counts=True)
+            bounds, block = bounds_of(sizes), pa.repeat(row["block"][0], len(buckets))
+            yield pa.record_batch(
+                {
+                    "bucket": buckets,
+                    "origin": pa.StructArray.from_arrays([block, bounds[:-1]], ["block", "first"]),
+                    "ngrams": pa.ListArray.from_arrays(bounds, ngrams.hashes.view(np.int64)),
+                    "counts": pa.ListArray.from_arrays(bounds, ngrams.counts.astype(np.int32)),
+                }
+            )
 
-    if joined and order >= _PRUNED_FROM:
-        arrays = _with_joined(blocks, joined, _PRUNED_FROM - 1).applyInArrow(by_bucket, _ARRAYS)
-    else:
-        arrays = blocks.drop("doc_ids").mapInArrow(all_by_bucket, _ARRAYS)
     return (
-        arrays.repartitionById(n_buckets, "bucket")
+        blocks.drop("doc_ids")
+        .mapInArrow(by_bucket, _ARRAYS)
+        .repartitionById(n_buckets, "bucket")
         .selectExpr("bucket", "origin", "counts", "posexplode(ngrams) AS (at, ngram)")
         .selectExpr("bucket", "ngram", "counts[at] AS n", "origin", "at")
     )
@@ -273,22 +246,25 @@ def _join_counts(exploded: DataFrame, table: DataFrame, elsewhere: str) -> DataF
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, place, count = (column.to_numpy() for column in batch.columns)
-            bounds = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
+            place, count = (batch[name].flatten().to_numpy() for name in ("places", "counts"))
+            bounds = bounds_of(batch["places"].value_lengths().to_numpy())
             numbers = np.column_stack([np.diff(place, prepend=0), count])
             numbers[bounds[:-1], 0] = place[bounds[:-1]]
             small = np.minimum(numbers.view(np.uint64), _LARGE).astype(np.uint8)
             large = np.flatnonzero(small == _LARGE)
             yield pa.record_batch(
                 {
-                    "block": block[bounds[:-1]],
+                    "block": batch["block"],
                     "small": binary_slices(small, bounds),
                     "large": binary_slices(numbers.take(large), np.searchsorted(large, 2 * bounds)),
                 }
             )
 
     joined = exploded.join(table.hint("shuffle_hash"), ["bucket", "ngram"])
-    found = joined.selectExpr("origin.block", "origin.first + at AS place", f"{elsewhere} AS n")
+    found = joined.groupBy("bucket", F.col("origin.block").alias("block")).agg(
+        F.expr("collect_list(origin.first + at) AS places"),
+        F.expr(f"collect_list({elsewhere}) AS counts"),
+    )
     return _saved(found.mapInArrow(pack, "block long, small binary, large binary"))
 
 
@@ -305,13 +281,13 @@ def _score(
     blocks: DataFrame, by_order: list[DataFrame], n_words: int, backoff: float, own_counts: bool
 ) -> DataFrame:
     """Score by each order's joined counts and, with ``own_counts``, the rest of the own block."""
-    n_orders = len(by_order)
+    orders = range(1, len(by_order) + 1)
 
     def sum_up(row: pa.Table, joined: pa.Table) -> pa.Table:
-        block, counts, elsewhere = _Block(row), [], None
-        for order in range(1, n_orders + 1):
-            ngrams = _Ngrams(block, order, elsewhere)
-            elsewhere = ngrams.elsewhere(_of_order(joined, order))
+        block, counts = _Block(row), []
+        for order in orders:
+            ngrams = _Ngrams(block, order)
+            elsewhere = ngrams.elsewhere(joined.filter(pc.equal(joined["order"], order)))
             counts.append(elsewhere + ngrams.in_other_documents() if own_counts else elsewhere)
         total = np.maximum(n_words - own_counts * block.lengths, 1)[block.document]
         scores = np.maximum(counts[0], backoff) / total
@@ -329,8 +305,10 @@ def _score(
             }
         )
 
+    joined = bind_rows(rows.withColumn("order", F.lit(n)) for n, rows in zip(orders, by_order))
     return (
-        _with_joined(blocks, by_order, 1)
+        blocks.groupBy("block")
+        .cogroup(joined.groupBy("block"))
         .applyInArrow(sum_up, "doc_id long, n_words long, n_unknown long, log_score double")
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
         .withColumn("perplexity", F.exp(-F.col("mean_log_score")))
@@ -338,11 +316,10 @@ def _score(
 
 
 def _saved(table: DataFrame) -> DataFrame:
-    """Write a step's result and have Spark drop its shuffle, so that only one is ever on disk."""
+    """Compute a step under the ``_STEP_SETTINGS``, and write its result."""
     settings = table.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLES)
-    settings.set(_DROP_SHUFFLES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in _STEP_SETTINGS.items():
+            restore.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return stored(table, "ngrams", LONG_ROWS)
-    finally:
-        settings.set(_DROP_SHUFFLES, before)

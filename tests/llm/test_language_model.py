@@ -56,7 +56,7 @@ def test_new_texts_are_scored_by_a_model_of_another_corpus(documents):
     assert rows(scores)[0][3] == pytest.approx(math.log(3 / 9 * 2 / 3 * 1 / 2))
 
 
-def test_long_ngrams_are_pruned_without_changing_a_score(documents):
+def test_a_higher_order_in_several_buckets(documents):
     chance = random.Random(2)
     corpus, new = ([(n, babble(chance, 60, 4)) for n in range(size)] for size in (20, 5))
     counts = ngram_counts([text for _, text in corpus], 4)
@@ -70,7 +70,7 @@ def test_spark_counts_and_joins_from_one_shuffle(spark, documents, monkeypatch,
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         score_corpus(documents((1, "one two"), (2, "two three")), order=1, bucket_words=2)
     plan = capsys.readouterr().out
-    steps = ["- Exchange", "ReusedExchange", "HashAggregate", "ShuffledHashJoin"]
+    steps = ["- Exchange", "ReusedExchange", " HashAggregate", "ShuffledHashJoin"]
     assert [plan.count(step) for step in steps] == [1, 1, 2, 1], plan
 
 
