@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from panelkit.functions.missing import replace_na
+from panelkit.functions.ranges import range_number
 from panelkit.functions.syntax import all_quoted, as_column
 from panelkit.operators.groups import Step, max_group_rows, split_by_size
 
@@ -146,13 +147,8 @@ def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[str], n_rows: int)
     (listed,) = sample.agg(F.to_json(quantiles, _EXACT_TIMES)).first()
     kind = ArrayType(sample.schema["at"].dataType)
     ends = F.sort_array(F.from_json(F.lit(listed), kind, _EXACT_TIMES))
-
-    def search(passed: Column, step: Column) -> Column:
-        return F.when(F.get(ends, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    steps = F.lit([2**power for power in range(n_slices.bit_length(), -1, -1)])
     # One struct serves window and join alike, so they share a shuffle and null keys match.
-    slice_key = F.struct(*all_quoted(by), F.reduce(steps, F.lit(0), search).alias("_number"))
+    slice_key = F.struct(*all_quoted(by), range_number(position, ends, n_slices).alias("_number"))
     return df.withColumn("_slice", slice_key)
 
 

@@ -66,9 +66,11 @@ class Release(Mapping[str, DataFrame]):
         """The Parquet folder of a table."""
         return f"{self._home.location}/{quote(name, safe='')}"
 
-    def save(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def save(
+        self, name: str, table: DataFrame, partition_by: Sequence[str] = (), **options: str
+    ) -> DataFrame:
         """Write a table and return it as read back, so that later steps start from the files."""
-        table.write.partitionBy(*partition_by).parquet(self.path(name))
+        table.write.options(**options).partitionBy(*partition_by).parquet(self.path(name))
         self.schemas[name] = table.schema
         return self[name]
 
