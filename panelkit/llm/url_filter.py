@@ -3,11 +3,13 @@
 With its labels reversed, a host and all its subdomains share a prefix: ``example.net`` becomes
 ``net.example.``, and so an interval of the sorted keys. Such intervals nest and never overlap.
 URLs and rules are cut into the same key ranges and sorted together, and one sweep per range keeps
-a stack of the rules around the current key. Neither side is broadcast. A URL's key ends in a hash,
-so that the URLs of one busy host spread over many ranges.
+a stack of the rules around the current key. Neither side is broadcast.
+
+Ranges are cut by *places*: the start of a key, followed for a URL by a hash. So the cuts are short,
+and the URLs of one busy host spread over many ranges however long its name is.
 """
 
-from bisect import bisect_right
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -15,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.ranges import range_number
 from panelkit.functions.syntax import literal
 from panelkit.models.blocks import count_blocks
 
 RANGE_ROWS = 2**21
 
 _SAMPLES_PER_RANGE = 20
+_PLACE_CHARS = 300
 _HOST_AND_PATH = "'://([^/?#]*)([^?#]*)'"
 _LOWER_CASE = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _REVERSED_HOST = "array_join(reverse(split(host, '[.]')), '.')"
@@ -43,10 +47,8 @@ def judge_urls(
     """
     rows = _url_rows(pages).unionByName(_rule_rows(rules), allowMissingColumns=True)
     cuts = _range_cuts(rows, range_rows)
-    # A rule goes to every range that its interval reaches into, and a URL to exactly one.
-    ranges = F.sequence(_range_of("key", cuts), _range_of(F.coalesce("end_key", "key"), cuts))
     return (
-        rows.withColumn("range", F.explode(ranges))
+        rows.withColumn("range", F.explode(_ranges(cuts)))
         .repartitionById(len(cuts) + 1, "range")
         .select("key", "page_id", "host", "path", "action")
         .sortWithinPartitions("key")
@@ -57,15 +59,23 @@ def judge_urls(
 
 def _url_rows(pages: DataFrame) -> DataFrame:
     part = f"regexp_extract(make_valid_utf8(coalesce(url, '')), {_HOST_AND_PATH}, {{}})"
-    return pages.selectExpr(
-        "bigint(page_id) AS page_id",
-        f"{_LOWER_CASE.format(part.format(1))} AS host",
-        f"{part.format(2)} AS path",
-    ).withColumn("key", F.expr(f"{_REVERSED_HOST} || './' || hex(hash(page_id, path))"))
+    return (
+        pages.selectExpr(
+            "bigint(page_id) AS page_id",
+            f"{_LOWER_CASE.format(part.format(1))} AS host",
+            f"{part.format(2)} AS path",
+        )
+        .selectExpr("*", f"{_REVERSED_HOST} || './' AS key")
+        .selectExpr("*", f"left(key, {_PLACE_CHARS}) || hex(hash(page_id, path)) AS place")
+    )
 
 
 def _rule_rows(rules: DataFrame) -> DataFrame:
-    """The rules as intervals from ``key`` to ``end_key``: '/' is the character after '.'."""
+    """The rules as intervals from ``place`` to ``end_place``.
+
+    '/' is the character after '.', and '~' follows the hashes behind a key that was cut short.
+    """
+    end_place = f"IF(length(key) > {_PLACE_CHARS}, place || '~', {_REVERSED_HOST} || '/')"
     refusal = "raise_error('A rule must allow or block, not ' || action)"
     return (
         rules.where("host <> '' AND action IS NOT NULL")
@@ -74,25 +84,27 @@ def _rule_rows(rules: DataFrame) -> DataFrame:
             "coalesce(path, '') AS path",
             f"IF(action IN ('allow', 'block'), action, {refusal}) AS action",
         )
-        .selectExpr("*", f"{_REVERSED_HOST} || '.' AS key", f"{_REVERSED_HOST} || '/' AS end_key")
+        .selectExpr("*", f"{_REVERSED_HOST} || '.' AS key")
+        .selectExpr("*", f"left(key, {_PLACE_CHARS}) AS place")
+        .selectExpr("*", f"{end_place} AS end_place")
     )
 
 
 def _range_cuts(rows: DataFrame, range_rows: int) -> list[str]:
-    """Keys that cut the rows into even ranges, from a sample. No verdict depends on them."""
+    """Places that cut the rows into even ranges, from a sample. No verdict depends on them."""
     n_rows = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_samples = _SAMPLES_PER_RANGE * max(count_blocks(n_rows, range_rows), cores)
-    sample = rows.sample(n_samples / max(n_rows, n_samples), seed=0).selectExpr("left(key, 300)")
-    keys = sorted(key for (key,) in sample.collect())
-    return keys[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
-
+    sample = rows.sample(n_samples / max(n_rows, n_samples), seed=0).select("place")
+    places = sorted(place for (place,) in sample.collect())
+    return places[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
-def _range_of(key: Column | str, cuts: list[str]) -> Column:
-    def search(keys: pa.Array) -> pa.Array:
-        return pa.array([bisect_right(cuts, key) for key in keys.to_pylist()], pa.int32())
 
-    return F.arrow_udf(search, "int")(key)
+def _ranges(cuts: list[str]) -> Column:
+    """Every range that a rule's interval reaches into, or the one range of a URL."""
+    ends = F.from_json(F.lit(json.dumps(cuts)), "array<string>")
+    first, last = (range_number(F.col(name), ends, len(cuts)) for name in ("place", "end_place"))
+    return F.when(F.col("end_place").isNull(), F.array(first)).otherwise(F.sequence(first, last))
 
 
 @dataclass

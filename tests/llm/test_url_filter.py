@@ -47,9 +47,11 @@ def test_the_longest_fitting_rule_wins_across_ranges(table):
     assert rows(found) == in_order(expected_row(*page, rules) for page in pages)
 
 
-def test_one_busy_host_is_spread_over_the_ranges(spark, table):
-    pages = spark.range(4000).selectExpr("id AS page_id", "'http://www.busy.example/' AS url")
-    judged = judge_urls(pages, table(RULES, ("example", "/", "block")), range_rows=500)
+@pytest.mark.parametrize("domain", ["example", *("é" * n + ".a" for n in (296, 297, 298, 900))])
+def test_one_busy_host_is_spread_over_the_ranges(spark, table, domain):
+    pages = spark.range(4000).selectExpr("id AS page_id", f"'http://www.busy.{domain}/' AS url")
+    rules = table(RULES, (domain, "/", "block"), (f"idle.{domain}", "/", "allow"))
+    judged = judge_urls(pages, rules, range_rows=500)
     per_task = rows(judged.groupBy("verdict", F.spark_partition_id()).count())
     assert all(verdict == "block" and n < 1200 for verdict, _, n in per_task)
 
@@ -62,6 +64,12 @@ def test_empty_tables_and_unknown_actions(table):
         judge_urls(page, table(RULES, ("a", "/", "deny"))).collect()
 
 
+def test_only_the_sweep_runs_in_python(spark, data_dir, capsys):
+    url_verdicts(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan and "from_json" not in plan
+
+
 def test_sample_pages(spark, data_dir):
     expected = run_sql(data_dir, expected_sql("url_verdicts"))
     assert_same_table(url_verdicts(spark, data_dir).toArrow(), expected)
