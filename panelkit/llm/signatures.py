@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.texts import (
@@ -28,6 +28,7 @@ from panelkit.llm.texts import (
     split_words,
 )
 from panelkit.session import stored
+from panelkit.sources.releases import load_tables, new_release
 
 TIERS = (0, 1, 2, 4, 8, 16, 64)
 
@@ -57,6 +58,30 @@ class SignatureIndex(NamedTuple):
     n_documents: int
     n_terms: int
 
+    def merged(self, other: "SignatureIndex") -> "SignatureIndex":
+        """The index of both corpora, without reading a text again.
+
+        Terms are weighed only when they are searched for, so it ranks exactly as one that was built
+        in one go. A document that both have counts twice.
+        """
+        return SignatureIndex(
+            self.blocks.unionByName(other.blocks),
+            self.n_documents + other.n_documents,
+            self.n_terms + other.n_terms,
+        )
+
+    def save(self, output: str) -> None:
+        """Publish the index as a release of ``output``."""
+        totals = {"n_documents": self.n_documents, "n_terms": self.n_terms}
+        with new_release(self.blocks.sparkSession, output, **totals) as release:
+            release.save("blocks", self.blocks, **LONG_ROWS)
+
+    @classmethod
+    def load(cls, spark: SparkSession, output: str) -> "SignatureIndex":
+        """The index that was last saved to ``output``."""
+        release = load_tables(spark, output)
+        return cls(**release, **release.notes)
+
 
 def build_index(
     docs: DataFrame, block_bytes: int = CHUNK_BYTES, bits_per_entry: float = BITS_PER_ENTRY

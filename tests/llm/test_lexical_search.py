@@ -11,7 +11,7 @@ import pytest
 from panelkit.expected import expected_sql
 from panelkit.llm.lexical_search import Ranking, search, weighed_queries
 from panelkit.llm.queries import lexical_matches
-from panelkit.llm.signatures import Block, build_index
+from panelkit.llm.signatures import Block, SignatureIndex, build_index
 from panelkit.llm.texts import hashes_of
 from tests.llm.prose import ODD_ROWS, babble, words
 from tests.support import assert_same_table, in_order, rows, run_sql
@@ -68,6 +68,17 @@ def test_slices_never_underestimate_and_rule_out_most_documents(spark, larger_da
     assert n_scored < 0.1 * index.n_documents * len(queries.ids)
 
 
+def test_a_saved_index_grows_by_later_deliveries(spark, documents, table, tmp_path):
+    chance = random.Random(3)
+    corpus = [*((n, babble(chance, n, 80)) for n in range(200)), *ODD_ROWS]
+    items = [(f"q{n}", babble(chance, 5, 80)) for n in range(6)]
+    build_index(documents(*corpus[:120])).save(str(tmp_path))
+    index = SignatureIndex.load(spark, str(tmp_path))
+    for delivery in (corpus[120:], []):
+        index = index.merged(build_index(documents(*delivery)))
+    assert rows(search(index, table(QUERIES, *items), 9)) == in_order(scoring_all(corpus, items, 9))
+
+
 def test_the_sample_benchmark_is_ranked_as_stated(spark, data_dir):
     expected = run_sql(data_dir, expected_sql("lexical_matches"))
     assert_same_table(lexical_matches(spark, data_dir).toArrow(), expected)
