@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.keys import row_hash
-from panelkit.functions.syntax import all_quoted, as_column
+from panelkit.functions.syntax import all_quoted, array_sql, as_column
+from panelkit.models.blocks import most_tasks
 from panelkit.models.bootstrap import sums_by_replicate
 
 # A greater weight is less likely than 1 in 10^14.
 MAX_WEIGHT = 16
 
+# Finding a row's group takes far longer than a draw, so it is done once for so many replicates.
+_DRAWS_AT_ONCE = 16
+
 
 class PoissonBootstrap:
     """``times`` resamples of a table, numbered from 1; in replicate 0 every unit weighs 1.
@@ -43,15 +47,30 @@ class PoissonBootstrap:
 
     def weights(self) -> DataFrame:
         """Each unit once per ``replicate``, with its ``draws``."""
-        return self._weighted(self.rows.select(all_quoted(self.key)).distinct())
+        key = all_quoted(self.key)
+        # Spark would size these tasks by the keys' bytes, before each key becomes many rows.
+        units = self.rows.select(key).distinct().repartition(most_tasks(self.rows))
+        return self._weighted(units)
 
     def counts(self, by: Sequence[str]) -> DataFrame:
         """The ``draws`` of each ``replicate`` by the values of some columns.
 
         For a model of few distinct rows, this is all of the resamples that leaves a task.
         """
-        drawn = self.resamples().groupBy(*all_quoted(by), "replicate")
-        return drawn.agg(F.sum("draws").alias("draws"))
+        groups, steps = all_quoted(by), range(_DRAWS_AT_ONCE)
+        firsts = F.expr(f"explode(sequence(0, {self.times}, {_DRAWS_AT_ONCE}))")
+        lots = [f"xxhash64(_lot, _first + {step}) AS _lot{step}" for step in steps]
+        draws = [_draws_sql(f"_lot{step}", f"_first + {step}") for step in steps]
+        return (
+            self.rows.select(*groups, row_hash(self.key, self.seed).alias("_lot"))
+            .withColumn("_first", firsts)
+            .selectExpr(*groups, "_first", *lots)
+            .groupBy(*groups, "_first")
+            .agg(F.expr(array_sql(f"sum({draw})" for draw in draws)).alias("_sums"))
+            .selectExpr(*groups, "_first", "posexplode(_sums) AS (_step, draws)")
+            .selectExpr(*groups, "_first + _step AS replicate", "draws")
+            .where(f"replicate <= {self.times}")
+        )
 
     def sums(self, terms: Mapping[str, Column]) -> DataFrame:
         """For every ``replicate``, the weighted sum of each named term, null as 0."""
@@ -65,7 +84,7 @@ class PoissonBootstrap:
             rows.withColumn("_lot", row_hash(self.key, self.seed))
             .withColumn("replicate", F.expr(f"explode(sequence(0, {self.times}))"))
             .withColumn("_lot", F.xxhash64("_lot", "replicate"))
-            .withColumn("draws", F.expr(f"IF(replicate = 0, 1, {poisson_sql('_lot')})"))
+            .withColumn("draws", F.expr(_draws_sql("_lot", "replicate")))
             .drop("_lot")
         )
 
@@ -76,3 +95,7 @@ def poisson_sql(lot: str) -> str:
     limits = (int(share * 2**64) - 2**63 for share in shares)
     cases = " ".join(f"WHEN {lot} < {limit} THEN {weight}" for weight, limit in enumerate(limits))
     return f"CASE {cases} ELSE {MAX_WEIGHT} END"
+
+
+def _draws_sql(lot: str, replicate: str) -> str:
+    return f"IF({replicate} = 0, 1, {poisson_sql(lot)})"

@@ -64,3 +64,18 @@ def test_an_empty_table_has_all_its_replicates(spark):
 def test_drawing_takes_neither_a_shuffle_nor_python(spark, capsys):
     PoissonBootstrap(spark.range(9), ["id"]).resamples().explain()
     assert not re.search("Exchange|Python|Arrow|Join", capsys.readouterr().out)
+
+
+def test_weights_are_drawn_on_all_cores(spark):
+    weights = PoissonBootstrap(spark.range(200), ["id"], times=3).weights()
+    tasks = {task for task, _ in weights.select(F.spark_partition_id(), "draws").collect()}
+    assert len(tasks) >= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("times", [0, 16, 37])
+def test_counts_are_the_sums_of_the_resamples(spark, times):
+    df = spark.range(300).selectExpr("nullif(id div 2, 7) AS id", "nullif(id % 5, 0) AS x")
+    bootstrap = PoissonBootstrap(df, ["id"], times)
+    expected = bootstrap.resamples().groupBy("x", "replicate").agg(F.sum("draws").alias("draws"))
+    counts = bootstrap.counts(["x"])
+    assert counts.dtypes == expected.dtypes and rows(counts) == rows(expected)
