@@ -18,6 +18,10 @@ from panelkit.session import materialise
 LABEL = "column_label"
 MISSING_COUNTS = ("n_rows", "n_null", "n_null_or_zero")
 
+# A cell is zero, not zero or null. So many cells together have 729 states.
+_NONZERO, _NULL, _STATES = 1, 2, 3
+_CELLS_AT_ONCE = 6
+
 
 def count_missing(
     df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()
@@ -28,8 +32,7 @@ def count_missing(
     """
     columns = columns_except(df, by) if columns is None else columns
     schema, keys = df.schema, all_quoted(by)
-    nonzero = array_sql([_is_nonzero(schema[name]) for name in columns] or ["true"])
-    cells = df.selectExpr(*keys, f"posexplode({nonzero}) AS (_index, _nonzero)", "1 AS _row")
+    cells = _cell_counts(df, keys, [_is_nonzero(schema[name]) for name in columns] or ["true"])
     if not by:
         # Even an empty table lists its columns.
         listed = df.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) _index")
@@ -37,9 +40,9 @@ def count_missing(
     return (
         cells.groupBy(*keys, "_index")
         .agg(
-            F.expr("count(_row) AS n_rows"),
-            F.expr("count(_row) - count(_nonzero) AS n_null"),
-            F.expr("count(_row) - count_if(_nonzero) AS n_null_or_zero"),
+            F.expr("sum(nvl(_n, 0)) AS n_rows"),
+            F.expr(f"sum(IF(_state = {_NULL}, _n, 0)) AS n_null"),
+            F.expr(f"sum(IF(_state <> {_NONZERO}, _n, 0)) AS n_null_or_zero"),
         )
         .where(F.col("_index") < len(columns))
         .selectExpr(*keys, _label_of_index(columns), "_index + 1 AS column_no", *MISSING_COUNTS)
@@ -134,6 +137,30 @@ def profile_extended(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     ).withColumn("info_weight", (100 - F.col("pct_null_or_zero")) * F.col("sd"))
 
 
+def _cell_counts(df: DataFrame, keys: Sequence[str], nonzero: Sequence[str]) -> DataFrame:
+    """Per group, partial counts ``_n`` of the cells of the column ``_index`` in each ``_state``.
+
+    The states of neighbouring cells are counted together, as the digits of one number. That takes
+    a fraction of the look-ups that counting cell by cell does.
+    """
+    places = [_STATES**digit for digit in range(_CELLS_AT_ONCE)]
+    states = [f"coalesce(int({test}), {_NULL})" for test in nonzero]
+    numbers = [
+        " + ".join(f"{place} * {state}" for place, state in zip(places, states[first:]))
+        for first in range(0, len(states), _CELLS_AT_ONCE)
+    ]
+    digits = array_sql(f"_number div {place} % {_STATES}" for place in places)
+    # Ahead of an inner explode, Spark would build each array once more to see if it is empty.
+    return (
+        df.selectExpr(*keys, f"{array_sql(numbers)} AS _numbers")
+        .selectExpr(*keys, "posexplode_outer(_numbers) AS (_run, _number)")
+        .groupBy(*keys, "_run", "_number")
+        .agg(F.count("*").alias("_n"))
+        .selectExpr(*keys, "_run", "_n", f"posexplode({digits}) AS (_digit, _state)")
+        .selectExpr(*keys, f"_run * {_CELLS_AT_ONCE} + _digit AS _index", "_state", "_n")
+    )
+
+
 def _is_nonzero(field: StructField) -> str:
     """SQL that is null for a null cell and false for a zero."""
     name = quoted(field.name)
