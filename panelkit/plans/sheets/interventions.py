@@ -1,18 +1,22 @@
 """How pain scores relate to giving the rescue opioid. ``scores`` stands for the scores by slot."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.functions.syntax import array_sql, literal, struct_sql
 from panelkit.models.logistic import fit_logit
 from panelkit.operators import contrasts
 from panelkit.operators.columns import rename
 from panelkit.operators.counts import compare_distribution, count_by, count_where, share_of_total
-from panelkit.operators.quantiles import MEDIAN, QUARTILES, describe, describe_counts
+from panelkit.operators.quantiles import QUARTILES, describe
 from panelkit.operators.ranking import sample_per_group
-from panelkit.operators.reshape import label_table, pivot_longer
+from panelkit.operators.reshape import bind_tagged, label_table, pivot_longer
+from panelkit.operators.summaries import FIVE_STATISTICS, Feature, statistics_of, summarise
 from panelkit.plans.sheets.cells import CHILD, IDENTIFIERS, PAIN_SCORES
 from panelkit.plans.sheets.scores import RECOVERY_ROOM
-from panelkit.session import materialise
+from panelkit.session import side_by_side, stored
 
 SAMPLE_SEED = 1
 
@@ -111,23 +115,22 @@ def identifier_conflicts(scores: DataFrame) -> DataFrame:
 
 
 def summary_levels(scores: DataFrame) -> DataFrame:
-    """Five statistics of each pain score per child and day, per child, and overall."""
-    groups = ["grain", CHILD, "day_no", "measure"]
-    cells = _long(scores, CHILD, "day_no").withColumnRenamed("score", "value")
-    grain = "CASE grouping_id() WHEN 0 THEN 'child_day' WHEN 1 THEN 'child' ELSE 'overall' END"
-    keys = ["measure", "value", CHILD, "day_no"]
-    counts = cells.groupingSets([keys, keys[:3], keys[:2]], *keys).agg(
-        F.count("*").alias("n"), F.expr(grain).alias("grain")
-    )
-    return describe_counts(materialise(counts), groups, MEDIAN).selectExpr(
-        *groups,
-        "n_rows",
-        "min AS min_score",
-        "median AS median_score",
-        "max AS max_score",
-        "sum AS sum_score",
-        "IF(n_values = n_rows, max - min, NULL) AS range_score",
+    """Five statistics of each pain score per child and day, per child, and overall.
+
+    The scores of an observation travel in one row. Only the summaries get a row per measure.
+    """
+    rows = stored(scores.select(CHILD, "day_no", *PAIN_SCORES), "pain-scores")
+    features = [Feature("n_rows", lambda _: F.count("*"), "day_no"), *statistics_of(PAIN_SCORES)]
+    grains = {"child_day": [CHILD, "day_no"], "child": [CHILD], "overall": []}
+    steps = [partial(summarise, rows, by, features) for by in grains.values()]
+    summaries = dict(zip(grains, side_by_side(rows.sparkSession, *steps), strict=True))
+    fields = ["measure", "n_rows", *(f"{name}_score" for name in FIVE_STATISTICS)]
+    measures = array_sql(
+        struct_sql(fields, [literal(score), "n_rows", *(f"{score}_{s}" for s in FIVE_STATISTICS)])
+        for score in PAIN_SCORES
     )
+    together = bind_tagged(summaries, "grain")
+    return together.selectExpr("grain", CHILD, "day_no", f"inline({measures})")
 
 
 def digest(scores: DataFrame, quartiles: DataFrame, logit: DataFrame) -> DataFrame:

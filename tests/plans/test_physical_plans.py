@@ -94,3 +94,9 @@ def test_first_rows_are_cut_before_the_shuffle(explained):
 def test_generated_methods_are_short_enough_to_be_compiled(explained, query):
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(query, "codegen"))
     assert 0 < max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
+def test_summary_levels_shuffle_no_row_per_measure(explained):
+    shuffles = re.findall(r"\bExchange .*", explained(sheets.summary_levels))
+    by_child = [shuffle for shuffle in shuffles if "pseudo_id" in shuffle]
+    assert len(by_child) == 2 and not any("measure" in shuffle for shuffle in by_child)
